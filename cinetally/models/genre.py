@@ -1,44 +1,55 @@
-"""Suggest a genre from the overview alone, with multinomial naive Bayes over all its words."""
+"""Suggest a genre from the overview alone, with naive Bayes over the words that tell genres apart."""
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetally.catalog.movies import genres_of
 from cinetally.models import training
 from cinetally.models.training import TEST, TRAIN, Learned, in_split
-from cinetally.workspace import materialize
+from cinetally.workspace import materialize_table
 
-# The model holds one number per genre and word bucket and goes to every executor, so both are bounded.
-WORD_BUCKETS = 1 << 15
-MAX_GENRES = 256
+# The model holds one number per genre and word and goes to every executor, so both are bounded.
+MAX_GENRES = 128
+MAX_WORDS = 30_000
 
+# The G-test statistic that chance exceeds once in a thousand times.
+_SIGNIFICANT = 10.83
+_SMOOTHING = 0.5
+_ANY_GENRE = ""
 
-def predict_genre(movies: DataFrame, word_buckets: int = WORD_BUCKETS) -> Learned:
+
+def predict_genre(movies: DataFrame) -> Learned:
     """A ``predicted_genre`` for every movie with an overview, null only if there is nothing to learn from.
 
     The report gives the share of test movies that have the suggested genre, for the model and for the
     baseline of always naming the most frequent one.
     """
     genres = genres_of(movies)
-    described = movies.dropna(subset="overview").select(
-        "id", training.split_by(F.array_size(genres) > 0), genres.alias("genres"), training.words("overview").alias("words")
-    )
-    counter = HashingTF(numFeatures=word_buckets, inputCol="words", outputCol="features")
-    examples = materialize(counter.transform(described).drop("words"))
-    # A movie teaches each of its genres, and all of them together as much as any other movie.
-    train = (
-        examples.where(in_split(TRAIN))
-        .withColumn("weight", 1 / F.size("genres"))
-        .select(F.explode("genres").alias("genre"), "weight", "features")
+    examples = materialize_table(
+        movies.dropna(subset="overview").select(
+            "id",
+            training.split_by(F.array_size(genres) > 0),
+            genres.alias("genres"),
+            F.array_distinct(training.words("overview")).alias("words"),
+        )
     )
-    names = F.array(*map(F.lit, _genres_by_frequency(train))).cast("array<string>")
-    if train.isEmpty():
-        scored = examples.withColumn("prediction", F.lit(None))
+    train = examples.where(in_split(TRAIN))
+    shares = _genre_shares(train)
+    names = F.lit(list(shares)).cast("array<string>")
+    vocabulary = _telling_words(train, names, list(shares.values()))
+    if vocabulary:
+        encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
+        # A movie teaches each of its genres, and all of them together as much as any other movie.
+        lessons = (
+            encoder.transform(train)
+            .select(F.explode("genres").alias("genre"), (1 / F.size("genres")).alias("weight"), "features")
+            .withColumn("label", F.array_position(names, F.col("genre")) - 1.0)
+        )
+        scored = NaiveBayes(smoothing=_SMOOTHING, weightCol="weight").fit(lessons).transform(encoder.transform(examples))
     else:
-        labelled = train.withColumn("label", F.array_position(names, F.col("genre")) - 1.0)
-        scored = NaiveBayes(smoothing=0.1, weightCol="weight").fit(labelled).transform(examples)
+        scored = examples.withColumn("prediction", F.lit(0))
     scored = scored.withColumn("predicted_genre", F.get(names, F.col("prediction").cast("int")))
     report = scored.where(in_split(TEST)).agg(
         F.count("*").alias("test_movies"),
@@ -48,8 +59,37 @@ def predict_genre(movies: DataFrame, word_buckets: int = WORD_BUCKETS) -> Learne
     return Learned(scored.select("id", "split", "predicted_genre"), report)
 
 
-def _genres_by_frequency(train: DataFrame) -> list[str]:
-    counted = train.groupBy("genre").count().orderBy(F.desc("count"), "genre").take(MAX_GENRES + 1)
-    if len(counted) > MAX_GENRES:
+def _in_each_and_any_genre(train: DataFrame) -> DataFrame:
+    return train.withColumn("genre", F.explode(F.array_append("genres", _ANY_GENRE)))
+
+
+def _genre_shares(train: DataFrame) -> dict[str, float]:
+    """The share of the movies that has each genre, most frequent first."""
+    counted = _in_each_and_any_genre(train).groupBy("genre").count().orderBy(F.desc("count"), "genre")
+    counts = dict(counted.take(MAX_GENRES + 2))
+    total = counts.pop(_ANY_GENRE, 0)
+    if len(counts) > MAX_GENRES:
         raise ValueError(f"the catalog has more than {MAX_GENRES} genres")
-    return [row.genre for row in counted]
+    return {genre: count / total for genre, count in counts.items()}
+
+
+def _telling_words(train: DataFrame, names: Column, shares: list[float]) -> list[str]:
+    """The words that are significantly more common in some genre than in all movies, most telling first."""
+    uses, in_genre = F.col("uses"), F.col("count")
+    share = F.get(F.lit(shares).cast("array<double>"), (F.array_position(names, F.col("genre")) - 1).cast("int"))
+
+    def surprise(observed: Column, expected: Column) -> Column:
+        return F.zeroifnull(2 * observed * F.log(F.try_divide(observed, expected)))
+
+    words = (
+        _in_each_and_any_genre(train)
+        .select("genre", F.explode("words").alias("word"))
+        .groupBy("word", "genre")
+        .count()
+        .withColumn("uses", F.max("count").over(Window.partitionBy("word")))
+        .where(in_genre > uses * share)
+        .groupBy("word")
+        .agg(F.max(surprise(in_genre, uses * share) + surprise(uses - in_genre, uses * (1 - share))).alias("g"))
+        .where(F.col("g") > _SIGNIFICANT)
+    )
+    return [row.word for row in words.orderBy(F.desc("g"), "word").take(MAX_WORDS)]
