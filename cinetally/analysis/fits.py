@@ -26,11 +26,12 @@ def genre_fit_outliers(movies: DataFrame, n: int = 5) -> DataFrame:
         .agg(*least_squares("budget_musd", "revenue_musd"))
         .where(F.col("slope").isNotNull() & (F.col("pair_count") >= 2 * n))
     )
+    fitted = F.col("intercept") + F.col("slope") * F.col("budget_musd")
     residual = F.col("residual_musd")
     sides = F.create_map(F.lit("over"), -residual, F.lit("under"), residual)
     entries = (
         lookup_join(points, lines, ["genre"], spread_by="id")
-        .withColumn("residual_musd", F.col("revenue_musd") - (F.col("intercept") + F.col("slope") * F.col("budget_musd")))
+        .withColumn("residual_musd", F.col("revenue_musd") - fitted)
         .select("*", F.explode(sides).alias("side", "cost"))
     )
     return top_per_group(entries, ["genre", "side"], ["cost", "id"], n).select(

@@ -4,7 +4,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinetally.analysis import fit_band, fits, franchises, genres, people, rankings, robust_fit, scatter, search, trends
+from cinetally.analysis import (
+    fit_band,
+    fits,
+    franchises,
+    genres,
+    markets,
+    people,
+    rankings,
+    robust_fit,
+    scatter,
+    search,
+    trends,
+)
 from cinetally.analysis.rankings import STANDARD_RANKINGS, Ranking, rank_movies
 from cinetally.catalog.movies import load_movies
 from cinetally.sources.tables import read_table
@@ -51,6 +63,11 @@ def biggest_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_movies(load_movies(spark, data_dir), Ranking("profit_musd", lowest_first=True))
 
 
+def top_weighted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best ratings once a rating from few votes is pulled towards the catalog's mean."""
+    return rank_movies(rankings.add_weighted_rating(load_movies(spark, data_dir)), Ranking("weighted_rating"))
+
+
 def rank_by_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ranking in the ``ranking_specs`` table."""
     return rankings.rank_by_specs(load_movies(spark, data_dir), read_table(spark, data_dir, "ranking_specs"))
@@ -65,14 +82,14 @@ def search_actor_genres(
     spark: SparkSession, data_dir: str, actor: str = FEATURED_STAR, terms: Sequence[str] = FEATURED_GENRES
 ) -> DataFrame:
     """An actor's movies that have all the given genres, best rated first."""
-    return search.search_actor_genres(load_movies(spark, data_dir), actor, terms)
+    return search.list_by_rating(load_movies(spark, data_dir, search.has_actor(actor) & search.has_genres(terms)))
 
 
 def search_actor_director(
     spark: SparkSession, data_dir: str, actor: str = FEATURED_ACTOR, director: str = FEATURED_DIRECTOR
 ) -> DataFrame:
     """The movies that an actor made with a director, shortest first."""
-    return search.search_actor_director(load_movies(spark, data_dir), actor, director)
+    return search.list_by_runtime(load_movies(spark, data_dir, search.has_actor(actor) & search.has_director(director)))
 
 
 def saved_search_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,6 +153,11 @@ def company_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.company_performance(load_movies(spark, data_dir))
 
 
+def market_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies, money and rating by original language, spoken language and production country."""
+    return markets.market_performance(load_movies(spark, data_dir))
+
+
 def roi_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean ROI of each genre."""
     return genres.roi_by_genre(load_movies(spark, data_dir))

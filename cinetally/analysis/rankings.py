@@ -19,6 +19,11 @@ DEFAULT_LENGTH = 10
 MIN_BUDGET_FOR_ROI = 10
 MIN_VOTES_FOR_RATING = 10
 
+# A movie with this many votes has a weighted rating halfway between its own and the catalog's mean.
+PRIOR_VOTES = 100
+
+_SPECS_NAMED_IN_LOG = 20
+
 SCORES = ("revenue_musd", "budget_musd", "profit_musd", "roi", "vote_average", "popularity", "vote_count", "runtime")
 
 # The columns that a ranking shows of each movie.
@@ -74,6 +79,17 @@ def rank_movies(movies: DataFrame, ranking: Ranking) -> DataFrame:
     return top_rows(contenders.select(*present(movies, [*RANKING_COLUMNS, ranking.score])), order, ranking.top_n)
 
 
+def add_weighted_rating(movies: DataFrame, prior_votes: int = PRIOR_VOTES) -> DataFrame:
+    """Add ``weighted_rating``: the rating as if ``prior_votes`` more people had given the catalog's mean.
+
+    It ranks all voted movies in one list, where a minimum of votes lets a movie just above it lead.
+    """
+    votes = F.when(F.col("vote_count") > 0, F.col("vote_count").cast("double"))
+    mean_rating = movies.where(votes.isNotNull()).agg(F.avg("vote_average")).scalar()
+    own_share = votes / (votes + prior_votes)
+    return movies.withColumn("weighted_rating", own_share * F.col("vote_average") + (1 - own_share) * mean_rating)
+
+
 def _names_a_score() -> Column:
     return F.coalesce(F.col("score_col").isin(*SCORES), F.lit(False))
 
@@ -87,20 +103,17 @@ def rank_by_specs(movies: DataFrame, specs: DataFrame) -> DataFrame:
     """Answer a table of rankings in one job: a row per ``spec_id`` and ``position``.
 
     A spec has ``score_col``, ``top_n``, ``lowest_first``, ``min_budget`` and ``min_votes``; null means
-    not set. The catalog is never sorted. A first pass finds for each spec a score that enough movies
-    reach, and only the few movies that reach it are ranked.
+    not set. Specs with an unknown score give no rows and are reported in a warning. The catalog is
+    never sorted: a first pass finds for each spec a score that enough movies reach, and only the few
+    movies that reach it are ranked.
     """
-    longest, unknown = specs.agg(
-        F.max(F.when(_names_a_score(), F.coalesce("top_n", F.lit(DEFAULT_LENGTH)))), F.count_if(~_names_a_score())
-    ).first()
+    specs = specs.fillna({"top_n": DEFAULT_LENGTH, "lowest_first": False})
+    longest, unknown = specs.agg(F.max(F.when(_names_a_score(), F.col("top_n"))), F.count_if(~_names_a_score())).first()
     if unknown:
-        logger.warning("%d ranking specs name no known score and give no rows", unknown)
-    usable = (
-        specs.where(_names_a_score())
-        .fillna({"top_n": DEFAULT_LENGTH, "lowest_first": False})
-        .where(F.col("top_n") > 0)
-        .withColumn("score_no", (F.array_position(F.lit(list(SCORES)), F.col("score_col")) - 1).cast("int"))
-    )
+        first = unknown_score_specs(specs).select("spec_id", "score_col").orderBy("spec_id").take(_SPECS_NAMED_IN_LOG)
+        logger.warning("%d ranking specs name no known score and give no rows, starting with %s", unknown, dict(first))
+    score_no = (F.array_position(F.lit(list(SCORES)), F.col("score_col")) - 1).cast("int")
+    usable = specs.where(_names_a_score() & (F.col("top_n") > 0)).withColumn("score_no", score_no)
     scores = materialize(movies.select("id", "title", *SCORES)).select(
         "id",
         "title",
@@ -108,10 +121,14 @@ def rank_by_specs(movies: DataFrame, specs: DataFrame) -> DataFrame:
         "vote_count",
         F.posexplode(F.array(*[F.col(name).cast("double") for name in SCORES])).alias("score_no", "score"),
     )
-    with_cutoff = materialize(usable.join(_cutoffs(_contenders(scores, usable)), "spec_id", "left"))
-    finalists = _contenders(scores, with_cutoff).where(F.col("cutoff").isNull() | (F.col("cost") <= F.col("cutoff")))
+    cutoffs = _cutoffs(_contenders(scores, usable))
+    finalists = (
+        _contenders(scores, materialize(usable.join(cutoffs.hint("merge"), "spec_id", "left")))
+        .where(F.col("cutoff").isNull() | (F.col("cost") <= F.col("cutoff")))
+        .select("spec_id", "top_n", "cost", "id", "title", "score")
+    )
     return (
-        top_per_group(finalists.select("spec_id", "top_n", "cost", "id", "title", "score"), ["spec_id"], ["cost", "id"], longest or 1)
+        top_per_group(finalists, ["spec_id"], ["cost", "id"], longest or 1)
         .where(F.col("position") <= F.col("top_n"))
         .select("spec_id", "position", "id", "title", "score")
     )

@@ -18,13 +18,18 @@ def has_actor(actor: str) -> Column:
     return F.array_contains("cast", actor)
 
 
-def has_genres(movies: DataFrame, genres: Sequence[str], exact: bool = False) -> Column:
-    """Whether a movie has every genre. Unless ``exact``, a part is enough: ``Action`` finds ``Live Action``."""
-    if exact:
-        tests = [F.array_contains(names_in(movies, "genres"), genre) for genre in genres]
-    else:
-        tests = [F.col("genres").contains(genre) for genre in genres]
-    return reduce(and_, tests, F.lit(True))
+def has_director(director: str) -> Column:
+    return F.col("director") == director
+
+
+def has_genres(terms: Sequence[str]) -> Column:
+    """Whether every term is part of a movie's genre text, so ``Action`` also finds ``Live Action``."""
+    return reduce(and_, [F.col("genres").contains(term) for term in terms], F.lit(True))
+
+
+def has_exact_genres(movies: DataFrame, genres: Sequence[str]) -> Column:
+    """Whether every name is one of a movie's genres."""
+    return reduce(and_, [F.array_contains(names_in(movies, "genres"), genre) for genre in genres], F.lit(True))
 
 
 def best_rated_first() -> Column:
@@ -37,16 +42,25 @@ def shortest_first() -> Column:
     return F.coalesce("runtime", F.lit(-math.inf))
 
 
+def list_by_rating(hits: DataFrame) -> DataFrame:
+    """How a search by genres shows its hits: best rated first."""
+    return hits.select("id", "title", "vote_average", "genres", "release_date").orderBy(best_rated_first(), "id")
+
+
+def list_by_runtime(hits: DataFrame) -> DataFrame:
+    """How a search by director shows its hits: shortest first."""
+    return hits.select("id", "title", "director", "runtime", "release_date").orderBy(shortest_first(), "id")
+
+
 def search_actor_genres(movies: DataFrame, actor: str, genres: Sequence[str], exact: bool = False) -> DataFrame:
     """All of an actor's movies that have every given genre, best rated first."""
-    hits = movies.where(has_actor(actor) & has_genres(movies, genres, exact))
-    return hits.select("id", "title", "vote_average", "genres", "release_date").orderBy(best_rated_first(), "id")
+    in_genres = has_exact_genres(movies, genres) if exact else has_genres(genres)
+    return list_by_rating(movies.where(has_actor(actor) & in_genres))
 
 
 def search_actor_director(movies: DataFrame, actor: str, director: str) -> DataFrame:
     """All movies that an actor made with a director, shortest first; unknown runtimes lead."""
-    hits = movies.where(has_actor(actor) & (F.col("director") == director))
-    return hits.select("id", "title", "director", "runtime", "release_date").orderBy(shortest_first(), "id")
+    return list_by_runtime(movies.where(has_actor(actor) & has_director(director)))
 
 
 def match_saved_searches(movies: DataFrame, searches: DataFrame) -> DataFrame:

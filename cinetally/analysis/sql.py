@@ -25,6 +25,20 @@ TOP_POPULARITY = _RANKING.format(score="popularity", direction="DESC", condition
 BIGGEST_LOSSES = _RANKING.format(score="revenue - budget", direction="ASC", condition="true", n=10)
 RANK_BY_SCORE = _RANKING.format(score="vote_average", direction="ASC", condition="vote_count >= 10", n=10)
 
+TOP_WEIGHTED_RATINGS = f"""
+{WITH_MOVIES},
+weighted AS (
+    SELECT *, (vote_count * vote_average + 100 * avg(vote_average) OVER ()) / (vote_count + 100) AS weighted_rating
+    FROM movies
+    WHERE vote_count > 0 AND vote_average IS NOT NULL
+)
+SELECT row_number() OVER (ORDER BY weighted_rating DESC, id)::INT AS position, id, title, release_date,
+    budget_musd, revenue_musd, profit_musd, roi, vote_count, vote_average, popularity, weighted_rating
+FROM weighted
+ORDER BY position
+LIMIT 10
+"""
+
 RANK_BY_SPECS = f"""
 {WITH_MOVIES},
 scores AS (
@@ -178,6 +192,21 @@ FROM (SELECT *, unnest(company_list) AS company FROM movies)
 GROUP BY ALL
 """
 
+MARKET_PERFORMANCE = f"""
+{WITH_MOVIES},
+markets AS (
+    SELECT id, 'original_language' AS dimension, original_language AS market FROM movies
+    UNION SELECT id, 'spoken_language', unnest(raw.spoken_languages).name FROM movies
+    UNION SELECT id, 'production_country', unnest(raw.production_countries).name FROM movies
+)
+SELECT dimension, market, count(*) AS movie_count, {MONEY_TOTALS},
+    sum(revenue) FILTER (roi IS NOT NULL) / sum(budget) FILTER (roi IS NOT NULL) AS pooled_roi,
+    avg(vote_average) AS avg_rating
+FROM markets JOIN movies USING (id)
+WHERE market <> ''
+GROUP BY ALL
+"""
+
 SPLIT_EXPLODE_TAGS = f"""
 {WITH_MOVIES} SELECT * FROM (SELECT id, unnest(string_split(genres, ' | ')) AS genre, roi FROM movies) WHERE genre <> ''
 """
@@ -212,7 +241,8 @@ SELECT level, genre, year, count(*) AS movie_count, {MONEY_TOTALS} FROM counted
 
 _WITH_YEARS = f"""{WITH_MOVIES},
 years AS (
-    SELECT year(release_date)::INT AS year, count(*) AS movie_count, coalesce(sum(revenue), 0)::DOUBLE / 1e6 AS revenue_musd
+    SELECT year(release_date)::INT AS year, count(*) AS movie_count,
+        coalesce(sum(revenue), 0)::DOUBLE / 1e6 AS revenue_musd
     FROM movies
     WHERE release_date IS NOT NULL
     GROUP BY ALL

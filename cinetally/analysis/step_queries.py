@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cinetally.analysis import franchises, genres, rankings, search
 from cinetally.analysis.queries import FEATURED_ACTOR, FEATURED_DIRECTOR, FEATURED_GENRES, FEATURED_STAR
@@ -44,21 +43,20 @@ def rank_by_score(spark: SparkSession, data_dir: str, ranking: Ranking = WORST_R
 
 def filter_array_member(spark: SparkSession, data_dir: str, actor: str = FEATURED_STAR) -> DataFrame:
     """All movies of one actor."""
-    return load_movies(spark, data_dir).where(search.has_actor(actor)).select("id", "title", "release_date")
+    return load_movies(spark, data_dir, search.has_actor(actor)).select("id", "title", "release_date")
 
 
 def filter_all_tags(spark: SparkSession, data_dir: str, terms: Sequence[str] = FEATURED_GENRES) -> DataFrame:
     """All movies whose genre text contains every term."""
-    movies = load_movies(spark, data_dir)
-    return movies.where(search.has_genres(movies, terms)).select("id", "title", "genres")
+    return load_movies(spark, data_dir, search.has_genres(terms)).select("id", "title", "genres")
 
 
 def filter_member_and_equal(
     spark: SparkSession, data_dir: str, actor: str = FEATURED_ACTOR, director: str = FEATURED_DIRECTOR
 ) -> DataFrame:
     """The movies of one actor and director, unsorted."""
-    together = search.has_actor(actor) & (F.col("director") == director)
-    return load_movies(spark, data_dir).where(together).select("id", "title", "director")
+    together = search.has_actor(actor) & search.has_director(director)
+    return load_movies(spark, data_dir, together).select("id", "title", "director")
 
 
 def filter_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

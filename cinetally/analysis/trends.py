@@ -68,5 +68,8 @@ def distinct_cast_by_period(movies: DataFrame) -> DataFrame:
     return (
         years.select(F.explode(periods).alias("level", "from_year"), "movie_count", "sketch")
         .groupBy("level", "from_year")
-        .agg(F.sum("movie_count").alias("movie_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("actors"))
+        .agg(
+            F.sum("movie_count").alias("movie_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("actors"),
+        )
     )

@@ -72,7 +72,8 @@ def _only(data_type: DataType, names: set[str]) -> DataType:
     if isinstance(data_type, ArrayType):
         return ArrayType(_only(data_type.elementType, names))
     if isinstance(data_type, StructType):
-        return StructType([StructField(f.name, _only(f.dataType, _USED_NESTED_FIELDS)) for f in data_type if f.name in names])
+        kept = [field for field in data_type if field.name in names]
+        return StructType([StructField(field.name, _only(field.dataType, _USED_NESTED_FIELDS)) for field in kept])
     return data_type
 
 
@@ -109,22 +110,45 @@ def flatten_records(raw: DataFrame, extra: Mapping[str, Column] | None = None) -
 
 
 def clean_movies(
-    raw: DataFrame, arrival: Sequence[str] = ("record_id",), extra: Mapping[str, Column] | None = None
+    raw: DataFrame,
+    arrival: Sequence[str] = ("record_id",),
+    extra: Mapping[str, Column] | None = None,
+    where: Column | None = None,
 ) -> DataFrame:
     """The catalog: the clean columns of every listed winner.
 
-    ``arrival`` names the raw columns that rise with the order of arrival; a source without them has
-    ties settled by a hash of the values. ``extra`` adds columns computed from the winning raw record.
     Only ``id``, ``title`` and ``release_date`` are required: a step that needs an absent field is
     skipped, and its output is left out.
+
+    ``arrival`` names the raw columns that rise with the order of arrival; a source without them has
+    ties settled by a hash of the values. ``extra`` adds columns computed from the winning raw record.
+    ``where`` gives the same rows as filtering the result, but is applied before the shuffle.
     """
     arrived = {f"_arrival_{name}": F.col(name) for name in present(raw, arrival)}
     flat = flatten_records(raw, {**(extra or {}), **arrived})
-    precedence = [*present(flat, ["vote_count"]), *(arrived or [F.xxhash64(*flat.columns)])]
+    if not arrived:
+        arrived = {"_arrival": F.xxhash64(*flat.columns)}
+        flat = flat.withColumns(arrived)
+    precedence = [*present(flat, ["vote_count"]), *arrived]
+    if where is not None:
+        flat = _listed_only_if(flat, where, ["id", *precedence])
     winners = best_per_key(flat, ["id"], [F.desc(column) for column in precedence])
     return winners.where("listed").drop("listed", *arrived)
 
 
+def _listed_only_if(flat: DataFrame, condition: Column, deciding: Sequence[str]) -> DataFrame:
+    """A record that fails a filter can still beat one that passes, so it stays, with just its ``deciding`` values."""
+    values = [name for name in flat.columns if name not in ("listed", *deciding)]
+    listed = F.col("listed")
+    return flat.withColumn("listed", listed & condition).withColumns({n: F.when(listed, F.col(n)) for n in values})
+
+
+def first_movies(raw: DataFrame, n: int) -> DataFrame:
+    """The ``n`` movies with the lowest ids. A narrow pass finds the ids, and only their records are cleaned."""
+    last_id = clean_movies(raw).select("id").orderBy("id").limit(n).agg(F.max("id")).first()[0]
+    return clean_movies(coerce_numbers(raw).where(F.col("id") <= F.lit(last_id)))
+
+
 def add_kpis(movies: DataFrame) -> DataFrame:
     """Add ``profit_musd`` and ``roi``, if the catalog has both budget and revenue."""
     if not {"budget_musd", "revenue_musd"} <= set(movies.columns):

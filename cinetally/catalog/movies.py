@@ -9,18 +9,26 @@ from cinetally.operators.columns import present
 from cinetally.sources.tables import read_table
 
 # A name may itself hold the separator, so these joined texts are also kept as lists.
-NAME_LISTS = {"genres": "genre_names", "production_companies": "company_names"}
+NAME_LISTS = {
+    "genres": "genre_names",
+    "production_companies": "company_names",
+    "production_countries": "country_names",
+    "spoken_languages": "language_names",
+}
 
 
-def prepare_movies(raw: DataFrame) -> DataFrame:
-    """Clean raw records for analysis. The result is lazy: columns nobody uses are never read."""
-    lists = {NAME_LISTS[column]: F.col(column)["name"] for column in present(raw, NAME_LISTS)}
-    return add_kpis(clean_movies(raw, extra=lists))
+def prepare_movies(raw: DataFrame, where: Column | None = None) -> DataFrame:
+    """Clean raw records for analysis, keeping the movies that meet ``where`` on their clean columns.
 
+    The result is lazy: columns nobody uses are never read.
+    """
+    lists = {NAME_LISTS[column]: F.col(f"{column}.name") for column in present(raw, NAME_LISTS)}
+    return add_kpis(clean_movies(raw, extra=lists, where=where))
 
-def load_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def load_movies(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
     """The movies of a data folder's ``raw_movies`` table."""
-    return prepare_movies(read_table(spark, data_dir, "raw_movies"))
+    return prepare_movies(read_table(spark, data_dir, "raw_movies"), where)
 
 
 def names_in(movies: DataFrame, column: str) -> Column:

@@ -44,7 +44,7 @@ def rejected_records(raw: DataFrame, dispositions: DataFrame) -> DataFrame:
     )
     # Sound records are left out first, so that only a fraction of the wide rows is shuffled.
     faulty = raw.where(F.col("id").isNull() | F.col("title").isNull() | ~fields.is_released(F.col("status")))
-    return best_per_key(faulty, ["record_id"], ["record_id"]).join(reasons, "record_id")
+    return best_per_key(faulty, ["record_id"], ["record_id"]).join(reasons.hint("merge"), "record_id")
 
 
 def audit_records(raw: DataFrame, out_dir: str) -> DataFrame:
@@ -89,12 +89,9 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
         .distinct()
     )
     # Most movies have no conflict at all; finding the disputed fields first spares unpivoting the rest.
-    def differs(name: str) -> Column:
-        return F.count(name).between(1, F.count("*") - 1) | (F.min(name) < F.max(name))
-
     disputed = (
         records.groupBy("id")
-        .agg(F.array_compact(F.array(*[F.when(differs(name), name) for name in compared])).alias("disputed"))
+        .agg(F.array_compact(F.array(*[F.when(_differs(name), name) for name in compared])).alias("disputed"))
         .where(F.size("disputed") > 0)
     )
     value = F.coalesce(*[F.when(F.col("field") == name, F.col(name).cast("string")) for name in compared])
@@ -112,19 +109,6 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     )
 
 
-def double_entries(movies: DataFrame) -> DataFrame:
-    """Movies that are the same film under several ids: equal in date, director and normalized title.
-
-    ``canonical_id`` is the lowest id of the film and ``entries`` its number of ids.
-    """
-    film = ["plain_title", "release_date", "director"]
-    dated = materialize(
-        movies.select("id", "title", "release_date", "director", fields.plain_title(F.col("title")).alias("plain_title"))
-        .where(F.col("release_date").isNotNull() & (F.col("plain_title") != ""))
-    )
-    repeated = (
-        dated.groupBy(*film)
-        .agg(F.min("id").alias("canonical_id"), F.count("*").alias("entries"))
-        .where(F.col("entries") > 1)
-    )
-    return salted_join(dated, repeated, film, spread_by="id").drop("plain_title", "director")
+def _differs(name: str) -> Column:
+    """Aggregate: whether a column has more than one value, counting null as one."""
+    return F.count(name).between(1, F.count("*") - 1) | (F.min(name) < F.max(name))

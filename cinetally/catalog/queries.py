@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinetally.catalog import cleaning, credits, history, quality, refetch
+from cinetally.catalog import cleaning, credits, distortions, history, quality, refetch
 from cinetally.catalog.movies import load_movies
 from cinetally.catalog.store import CatalogStore
 from cinetally.sources import sinks
@@ -28,7 +28,8 @@ def clean_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_csv_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the first hundred movies as one CSV file and return it as read back."""
-    return sinks.write_csv_preview(cleaning.clean_movies(_raw(spark, data_dir)), scratch_folder(spark, "preview"))
+    movies = cleaning.first_movies(_raw(spark, data_dir), sinks.PREVIEW_ROWS)
+    return sinks.write_csv_preview(movies, scratch_folder(spark, "preview"))
 
 
 def movie_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,17 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def double_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Films that are entered under several ids."""
-    return quality.double_entries(load_movies(spark, data_dir))
+    return distortions.double_entries(load_movies(spark, data_dir))
+
+
+def split_franchises(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collections that the franchise report counts under several names."""
+    return distortions.split_franchises(_raw(spark, data_dir))
+
+
+def implausible_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Budgets, revenues and runtimes that pass the cleaning but cannot be right."""
+    return distortions.implausible_values(load_movies(spark, data_dir))
 
 
 def refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:

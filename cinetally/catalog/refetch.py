@@ -32,7 +32,7 @@ def refetch_list(requests: DataFrame, raw: DataFrame, stale_after: timedelta = S
     return (
         requests.select("movie_id")
         .distinct()
-        .join(latest, "movie_id", "left")
+        .join(latest.hint("merge"), "movie_id", "left")
         .select("movie_id", reason.alias("reason"), "last_fetched_at", "last_status")
         .where(F.col("reason").isNotNull())
     )

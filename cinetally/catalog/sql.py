@@ -5,7 +5,7 @@ from cinetally.sources.sql import PARSED_DOCUMENTS, READ_NESTED_JSON
 _DIRECTOR = "list_filter(credits.crew, lambda c: c.job = 'Director')[1].name"
 _PLACEHOLDERS = "('', ' ', 'No Data', 'N/A')"
 _JOINED_NAMES = ", ".join(
-    f"if({name} IS NULL, NULL, coalesce(list_aggr([entry.name FOR entry IN {name}], 'string_agg', ' | '), '')) AS {name}"
+    f"if({name} IS NULL, NULL, coalesce(list_aggr([e.name FOR e IN {name}], 'string_agg', ' | '), '')) AS {name}"
     for name in ("genres", "spoken_languages", "production_companies", "production_countries")
 )
 _DISTINCT_NAMES = ", ".join(
@@ -146,6 +146,30 @@ WINDOW film AS (PARTITION BY plain_title, release_date, director)
 QUALIFY entries > 1
 """
 
+SPLIT_FRANCHISES = f"""
+{WITH_MOVIES},
+names AS (
+    SELECT raw.belongs_to_collection.id AS collection_id, belongs_to_collection AS name,
+        count(*) AS movie_count, sum(revenue)::DOUBLE / 1e6 AS total_revenue
+    FROM movies
+    WHERE collection_id IS NOT NULL
+    GROUP BY ALL
+)
+SELECT *, first_value(name) OVER (PARTITION BY collection_id ORDER BY name IS NULL, movie_count DESC, name)
+    AS usual_name, count(*) OVER (PARTITION BY collection_id) AS spellings
+FROM names
+QUALIFY spellings > 1
+"""
+
+IMPLAUSIBLE_VALUES = f"""
+{WITH_MOVIES}
+SELECT id, title, 'negative_budget' AS problem, budget_musd AS value FROM movies WHERE budget < 0
+UNION ALL SELECT id, title, 'budget_typed_in_millions', budget_musd FROM movies WHERE budget BETWEEN 1 AND 999
+UNION ALL SELECT id, title, 'negative_revenue', revenue_musd FROM movies WHERE revenue < 0
+UNION ALL SELECT id, title, 'negative_runtime', runtime FROM movies WHERE runtime < 0
+UNION ALL SELECT id, title, 'overlong_runtime', runtime FROM movies WHERE runtime > 600
+"""
+
 REFETCH_LIST = """
 WITH latest AS (
     SELECT id AS movie_id, fetched_at AS last_fetched_at, status AS last_status FROM raw_movies
@@ -189,7 +213,9 @@ changes AS (
     SELECT *, state IS DISTINCT FROM lag(state) OVER (PARTITION BY id ORDER BY fetched_at, arrival) AS changed
     FROM states
 ),
-numbered AS (SELECT *, sum(changed::INT) OVER (PARTITION BY id ORDER BY fetched_at, arrival)::INT AS version FROM changes),
+numbered AS (
+    SELECT *, sum(changed::INT) OVER (PARTITION BY id ORDER BY fetched_at, arrival)::INT AS version FROM changes
+),
 versions AS (SELECT id, version, state, min(fetched_at) AS valid_from, count(*) AS records FROM numbered GROUP BY ALL)
 SELECT id, version, state.*, valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY version) AS valid_to, records
 FROM versions

@@ -12,6 +12,8 @@ from cinetally.sources.documents import read_records
 from cinetally.sources.tables import read_table
 
 _OUTLINE = ("record_id", "id", "title", "status", "vote_count")
+_NUMERIC = ("id", "budget", "revenue", "runtime", "popularity", "vote_count", "vote_average")
+_JOINED = ("genres", "spoken_languages", "production_companies", "production_countries")
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,12 +56,12 @@ def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def cast_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven numeric fields of each JSON document as numbers, however they were sent."""
     records = read_records(read_table(spark, data_dir, "movie_documents"), cleaning.cleaning_input_schema())
-    return records.select("document_id", "id", "budget", "revenue", "runtime", "popularity", "vote_count", "vote_average")
+    return records.select("document_id", *_NUMERIC)
 
 
 def join_nested_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genres, languages, companies and countries as joined names."""
-    return _cleaned_values(spark, data_dir, "genres", "spoken_languages", "production_companies", "production_countries")
+    return _cleaned_values(spark, data_dir, *_JOINED)
 
 
 def extract_struct_field(spark: SparkSession, data_dir: str) -> DataFrame:

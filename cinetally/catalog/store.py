@@ -35,6 +35,9 @@ class CatalogStore:
         """Store the catalog of a raw snapshot, unless that was done before."""
         self._apply(raw, FIRST_LOAD, is_update=False)
 
+    def is_loaded(self) -> bool:
+        return self.table.has(FIRST_LOAD)
+
     def merge(self, records: DataFrame, label: str) -> None:
         """Apply the inserts, updates and deletes that raw ``records`` cause, once per ``label``."""
         self._apply(records, label, is_update=True)
@@ -64,9 +67,8 @@ class CatalogStore:
             .otherwise(UNCHANGED)
         )
         values = [F.when(listed, F.col(name)).alias(name) for name in present(now, self.columns) if name != "id"]
-        return now.join(then, "id", "left").where(listed | was_listed).select(
-            "id", change.alias("change"), "record_id", *values
-        )
+        either = now.join(then.hint("merge"), "id", "left").where(listed | was_listed)
+        return either.select("id", change.alias("change"), "record_id", *values)
 
     def change_feed(self, label: str) -> DataFrame:
         """What one merge did: the ``tracked`` values it added, with ``sign`` 1, and took back, with -1."""

@@ -1,4 +1,11 @@
-"""Strict JSON validation and lenient typing: one unfit value becomes null and spoils nothing else."""
+"""Strict JSON validation and lenient typing: one unfit value becomes null and spoils nothing else.
+
+Most documents fit their schema, and Spark's JSON reader types those in one pass (``read_strictly``).
+The others are read again as a variant and converted value by value (``read_loosely``).
+
+The reader stops after the first value and ignores what follows. It is therefore given the list
+``[text, mark]``: the mark comes out as the second element only if the text was exactly one value.
+"""
 
 import json
 from collections.abc import Callable
@@ -6,25 +13,29 @@ from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegralType, NumericType, StructType
-
-_PLAIN_DECIMAL = r"\A[+-]?(\d+\.?\d*|\.\d+)\z"
-_SCIENTIFIC = r"\A-?\d\.\d+E-?\d+\z"
-_END_MARK = "end of document"
-
-
-def parse_document(text: Column) -> Column:
-    """Parse JSON text once, for ``is_complete_object`` and ``loose_record``.
-
-    Spark's parser stops after the first value. Parsing ``[text, mark]`` instead shows whether
-    anything followed it: the mark is the second element only if the text was exactly one value.
-    """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-
-
-def is_complete_object(text: Column, parsed: Column) -> Column:
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    IntegralType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
+
+_PLAIN_DECIMAL = r"[+-]?(\d+\.?\d*|\.\d+)"
+_MARK = StructField("end_of_document_mark", BooleanType())
+_MARK_JSON = json.dumps({_MARK.name: True})
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+
+
+def is_complete_object(text: Column) -> Column:
     """True if the text is one whole JSON object, with or without keys; never null."""
-    return F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(_END_MARK) & text.rlike(r"\A\s*\{")
+    listed = F.concat(F.lit("["), text, F.lit(f",{_MARK_JSON}]"))
+    values = F.from_json(listed, ArrayType(StructType([_MARK])), _STANDARD_JSON)
+    return text.rlike(r"\A\s*\{") & F.get(values, 1)[_MARK.name].eqNullSafe(True)
 
 
 def has_keys(object_text: Column) -> Column:
@@ -32,45 +43,47 @@ def has_keys(object_text: Column) -> Column:
     return object_text.rlike(r'\A\s*\{\s*"')
 
 
-def loose_record(parsed: Column, schema: StructType) -> Column:
-    """The document in the shape of ``schema``, with its numbers still untyped; see ``typed_value``."""
-    return F.try_variant_get(parsed, "$[0]", _with_untyped_numbers(schema))
+def read_strictly(text: Column, schema: StructType) -> Column:
+    """Parse JSON text with ``schema``. Keep the result as a column and pass that to ``fitting_object``."""
+    envelope = StructType().add("values", ArrayType(StructType([*schema, _MARK]))).add("error", StringType())
+    return F.from_json(F.concat(F.lit('{"values":['), text, F.lit(f",{_MARK_JSON}]}}")), envelope, _STANDARD_JSON)
 
 
-def _with_untyped_numbers(data_type: DataType) -> str:
-    if isinstance(data_type, StructType):
-        fields = (f"`{field.name}`: {_with_untyped_numbers(field.dataType)}" for field in data_type)
-        return f"struct<{', '.join(fields)}>"
-    if isinstance(data_type, ArrayType):
-        return f"array<{_with_untyped_numbers(data_type.elementType)}>"
-    return "variant" if isinstance(data_type, NumericType) else data_type.simpleString()
+def fitting_object(strict: Column) -> Column:
+    """The object that ``read_strictly`` found, or null unless it was complete and all its values fit."""
+    values = strict["values"]
+    return F.when(strict["error"].isNull() & F.get(values, 1)[_MARK.name], F.get(values, 0).dropFields(_MARK.name))
+
+
+def read_loosely(text: Column, schema: StructType) -> Column:
+    """A complete object in the shape of ``schema``, else null. Its numbers are left to ``typed_value``."""
+    return F.when(is_complete_object(text), F.try_parse_json(text).try_cast(_with_untyped_numbers(schema)))
 
 
-def _holds_numbers(data_type: DataType) -> bool:
+def _with_untyped_numbers(data_type: DataType) -> DataType:
     if isinstance(data_type, StructType):
-        return any(_holds_numbers(field.dataType) for field in data_type)
+        return StructType([StructField(field.name, _with_untyped_numbers(field.dataType)) for field in data_type])
     if isinstance(data_type, ArrayType):
-        return _holds_numbers(data_type.elementType)
-    return isinstance(data_type, NumericType)
+        return ArrayType(_with_untyped_numbers(data_type.elementType))
+    return VariantType() if isinstance(data_type, NumericType) else data_type
 
 
 def typed_value(loose: Column, data_type: DataType) -> Column:
-    """Finish a field of ``loose_record``: JSON numbers and plain decimal text become numbers."""
-    if not _holds_numbers(data_type):
+    """Finish a value of ``read_loosely``: JSON numbers and plain decimal text become numbers."""
+    if _with_untyped_numbers(data_type) == data_type:
         return loose
     if isinstance(data_type, StructType):
         fields = [typed_value(loose[field.name], field.dataType).alias(field.name) for field in data_type]
         return F.when(loose.isNotNull(), F.struct(*fields))
     if isinstance(data_type, ArrayType):
         return F.transform(loose, lambda element: typed_value(element, data_type.elementType))
-    text = loose.try_cast("string")
-    # As JSON, text keeps its quotes, so only a true number can match with an exponent.
-    return F.when(text.rlike(_PLAIN_DECIMAL) | F.to_json(loose).rlike(_SCIENTIFIC), _exact_cast(text, data_type))
+    is_number_or_decimal_text = F.to_json(loose).rlike(rf'\A(-?\d|"{_PLAIN_DECIMAL}"\z)')
+    return F.when(is_number_or_decimal_text, _exact_cast(loose.try_cast(StringType()), data_type))
 
 
 def number_from_text(text: Column, data_type: DataType) -> Column:
     """Plain decimal text as a number; ``1,200``, ``unknown`` and the like are null."""
-    return F.when(text.rlike(_PLAIN_DECIMAL), _exact_cast(text, data_type))
+    return F.when(text.rlike(rf"\A{_PLAIN_DECIMAL}\z"), _exact_cast(text, data_type))
 
 
 def _exact_cast(digits: Column, data_type: DataType) -> Column:
@@ -78,7 +91,7 @@ def _exact_cast(digits: Column, data_type: DataType) -> Column:
     if not isinstance(data_type, IntegralType):
         return digits.try_cast(data_type)
     decimal = digits.try_cast("decimal(38,18)")
-    return F.coalesce(digits.try_cast(data_type), F.when(decimal % 1 == 0, decimal.try_cast(data_type)))
+    return F.when(decimal % 1 == 0, decimal.try_cast(data_type))
 
 
 def load_object(text: str | None, make_object: Callable[[list], Any] = dict) -> Any:

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MILLION = 1_000_000.0
+SMALLEST_BUDGET_DOLLARS = 1_000
 
 
 def to_millions(dollars: Column) -> Column:
@@ -18,6 +19,11 @@ def to_dollars(millions: Column | str) -> Column:
     return F.rint((F.col(millions) if isinstance(millions, str) else millions) * MILLION)
 
 
+def typed_in_millions(budget_millions: Column) -> Column:
+    """Whether a budget is so small that it must have been entered in millions instead of dollars."""
+    return (budget_millions > 0) & (budget_millions < SMALLEST_BUDGET_DOLLARS / MILLION)
+
+
 def total_millions(millions: Column | str) -> Column:
     """Aggregate: the sum of the known amounts, null without any."""
     return to_millions(F.sum(to_dollars(millions)))

@@ -45,6 +45,7 @@ def roc_report(predictions: DataFrame) -> DataFrame:
     Probabilities count as tied within 1 / 10,000, which bounds the one sorted table at 10,001 rows.
     """
     hits, flops = F.col("hits"), F.col("flops")
+    pairs = F.sum(hits).cast("double") * F.sum(flops)
     flops_so_far = F.sum(flops).over(Window.partitionBy(F.lit(0)).orderBy("step"))
     return (
         predictions.groupBy(F.floor(F.col("probability") * _ROC_STEPS).alias("step"))
@@ -52,6 +53,6 @@ def roc_report(predictions: DataFrame) -> DataFrame:
         .withColumn("flops_below", flops_so_far - flops / 2)
         .agg(
             F.zeroifnull(F.sum(hits + flops)).alias("test_movies"),
-            F.try_divide(F.sum(hits * F.col("flops_below")), F.sum(hits).cast("double") * F.sum(flops)).alias("area_under_roc"),
+            F.try_divide(F.sum(hits * F.col("flops_below")), pairs).alias("area_under_roc"),
         )
     )

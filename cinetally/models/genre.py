@@ -46,8 +46,10 @@ def predict_genre(movies: DataFrame) -> Learned:
             encoder.transform(train)
             .select(F.explode("genres").alias("genre"), (1 / F.size("genres")).alias("weight"), "features")
             .withColumn("label", F.array_position(names, F.col("genre")) - 1.0)
+            .where(F.col("label") >= 0)
         )
-        scored = NaiveBayes(smoothing=_SMOOTHING, weightCol="weight").fit(lessons).transform(encoder.transform(examples))
+        model = NaiveBayes(smoothing=_SMOOTHING, weightCol="weight").fit(lessons)
+        scored = model.transform(encoder.transform(examples))
     else:
         scored = examples.withColumn("prediction", F.lit(0))
     scored = scored.withColumn("predicted_genre", F.get(names, F.col("prediction").cast("int")))
@@ -64,12 +66,10 @@ def _in_each_and_any_genre(train: DataFrame) -> DataFrame:
 
 
 def _genre_shares(train: DataFrame) -> dict[str, float]:
-    """The share of the movies that has each genre, most frequent first."""
+    """The genres that the model chooses from, most frequent first, with the share of the movies that has each."""
     counted = _in_each_and_any_genre(train).groupBy("genre").count().orderBy(F.desc("count"), "genre")
-    counts = dict(counted.take(MAX_GENRES + 2))
+    counts = dict(counted.take(MAX_GENRES + 1))
     total = counts.pop(_ANY_GENRE, 0)
-    if len(counts) > MAX_GENRES:
-        raise ValueError(f"the catalog has more than {MAX_GENRES} genres")
     return {genre: count / total for genre, count in counts.items()}
 
 

@@ -30,10 +30,11 @@ def actor_communities(
     null for an actor who never had a co-star.
     """
     labels = graph.actors.select("node", "movie_count", F.xxhash64("actor").alias("label"))
-    for vote in range(plain_votes + merging_votes):
-        tallies = _tally_casts(graph, labels)
-        movie_labels = _winners(tallies) if vote < plain_votes else _merged_winners(materialize_table(tallies), min_affinity)
-        labels = _vote_on_actors(graph, movie_labels)
+    for _ in range(plain_votes):
+        labels = _vote_on_actors(graph, _winners(_tally_casts(graph, labels)))
+    for _ in range(merging_votes):
+        tallies = materialize_table(_tally_casts(graph, labels))
+        labels = _vote_on_actors(graph, _merged_winners(tallies, min_affinity))
     return _describe(graph, materialize(labels))
 
 
@@ -125,7 +126,7 @@ def _describe(graph: CastGraph, labels: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.max("label").alias("label"), F.try_divide(F.sum("inside"), F.sum("costars")).alias("inside_share"))
     )
-    members = materialize(graph.actors.join(inside_shares, "node"))
+    members = materialize(graph.with_actors(inside_shares))
     communities = members.groupBy("label").agg(F.min("actor").alias("community"), F.count("*").alias("community_size"))
     return salted_join(members, communities, ["label"], spread_by="node").select(
         "actor", "community", "community_size", "movie_count", "inside_share"

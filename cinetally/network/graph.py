@@ -39,6 +39,10 @@ class CastGraph:
         """Repeat rows of movies (``movie``, ...) for each of their actors (``node``, ``movie_count``)."""
         return self.by_movie.join(values.hint("merge"), "movie")
 
+    def with_actors(self, values: DataFrame) -> DataFrame:
+        """Every actor with their row of ``values`` (``node``, ...), or with nulls."""
+        return self.actors.join(values.hint("merge"), "node", "left")
+
 
 def _shards(shard_size: int) -> Column:
     return F.least(F.ceil(F.col("movie_count") / shard_size), F.lit(MAX_SALTS))
@@ -47,12 +51,10 @@ def _shards(shard_size: int) -> Column:
 @contextmanager
 def cast_graph(movies: DataFrame, shard_size: int = ROWS_PER_SALT) -> Iterator[CastGraph]:
     """Build the graph and keep its edges cached inside the block; a lost part is reloaded from shared storage."""
-    roles = materialize(movies.select(F.col("id").alias("movie"), actors().alias("actor"))).withColumn(
-        "actor", F.explode("actor")
-    )
-    people = materialize(
-        roles.groupBy("actor").agg(F.count("*").alias("movie_count")).withColumn("node", F.monotonically_increasing_id())
-    )
+    casts = materialize(movies.select(F.col("id").alias("movie"), actors().alias("cast")))
+    roles = casts.select("movie", F.explode("cast").alias("actor"))
+    careers = roles.groupBy("actor").agg(F.count("*").alias("movie_count"))
+    people = materialize(careers.withColumn("node", F.monotonically_increasing_id()))
     actor_count, busiest = people.agg(F.count("*"), F.zeroifnull(F.max("movie_count"))).first()
     edges = materialize_table(salted_join(roles, people, ["actor"], spread_by="movie").drop("actor"))
     actor_key = ["node", "shard"] if busiest > shard_size else ["node"]

@@ -16,14 +16,15 @@ def actor_influence(graph: CastGraph, iterations: int = 20, damping: float = 0.8
     what it received evenly among its whole cast.
     """
     even_share = 1 / max(graph.actor_count, 1)
+    gift = F.col("score") / F.col("movie_count")
     scores = graph.actors.select("node", "movie_count", F.lit(even_share).alias("score"))
     for iteration in range(1, iterations + 1):
         # Every actor of a movie gives to it, so the mean gift is also what each of them gets back.
-        payouts = graph.to_movies(scores).groupBy("movie").agg(F.avg(F.col("score") / F.col("movie_count")).alias("payout"))
+        payouts = graph.to_movies(scores).groupBy("movie").agg(F.avg(gift).alias("payout"))
         scores = graph.to_actors(payouts).groupBy("node").agg(
             F.max("movie_count").alias("movie_count"),
             ((1 - damping) * even_share + damping * F.sum("payout")).alias("score"),
         )
         if iteration % _CHECKPOINT_EVERY == 0 or iteration == iterations:
             scores = materialize(scores)
-    return graph.actors.join(scores.drop("movie_count"), "node").select("actor", "movie_count", "score")
+    return graph.with_actors(scores.drop("movie_count")).select("actor", "movie_count", "score")

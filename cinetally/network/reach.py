@@ -45,4 +45,4 @@ def actor_separation(graph: CastGraph, start: str) -> DataFrame:
             break
         levels.append(frontier)
     found = reduce(DataFrame.unionByName, levels).drop("movie_count")
-    return graph.actors.join(found, "node", "left").select("actor", "distance", "via_movie_id")
+    return graph.with_actors(found).select("actor", "distance", "via_movie_id")

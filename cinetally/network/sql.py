@@ -3,7 +3,9 @@
 from cinetally.analysis.sql import WITH_ROLES
 
 _WITH_LINKS = f"""{WITH_ROLES.replace("WITH", "WITH RECURSIVE", 1)},
-links AS (SELECT a.actor, b.actor AS costar, min(id) AS movie FROM roles AS a JOIN roles AS b USING (id) GROUP BY ALL)"""
+links AS (
+    SELECT a.actor, b.actor AS costar, min(id) AS movie FROM roles AS a JOIN roles AS b USING (id) GROUP BY ALL
+)"""
 
 COSTAR_PAIRS = f"""
 {WITH_ROLES}

@@ -41,7 +41,8 @@ def _long_set_pairs(long_sets: DataFrame, sets: DataFrame) -> DataFrame:
     of_set = [name for name in sets.columns if name != "members"]
     memberships = sets.select(F.col("set_id").alias("other_set"), F.explode("members").alias("member"))
     recurring = memberships.groupBy("member").agg(F.count("*").alias("degree")).where(F.col("degree") > 1)
-    entries = long_sets.withColumn("size", F.size("members")).select(*of_set, "size", F.explode("members").alias("member"))
+    sized = long_sets.withColumn("size", F.size("members"))
+    entries = sized.select(*of_set, "size", F.explode("members").alias("member"))
     entries = materialize(
         salted_join(entries, recurring, ["member"], spread_by="set_id").select(
             *of_set, "member", (F.col("degree") >= F.col("size")).alias("frequent")

@@ -32,7 +32,8 @@ def nearest_in_lists(entries: DataFrame, k: int) -> DataFrame:
         .sortWithinPartitions(*_ORDER)
     )
     # The first and last k rows of every partition are all that can have neighbours in another one.
-    seams = in_order.mapInArrow(partial(_both_ends, k=k), in_order.schema).repartition(1).sortWithinPartitions(*_ORDER)
+    ends = in_order.mapInArrow(partial(_both_ends, k=k), in_order.schema)
+    seams = ends.repartition("list").sortWithinPartitions(*_ORDER)
     search = partial(_search_batches, k=k)
     return in_order.mapInArrow(search, _SCHEMA).unionByName(seams.mapInArrow(search, _SCHEMA))
 
@@ -73,5 +74,5 @@ def _search(rows: pa.RecordBatch, k: int) -> pa.RecordBatch:
         names=["closeness", "above", "size", "other_id"],
     )
     offsets = np.concatenate([[0], found.sum(axis=1).cumsum()]).astype(np.int32)
-    result = pa.record_batch({"id": ids, "tag": rows["tag"], "neighbours": pa.ListArray.from_arrays(offsets, neighbours)})
-    return result.filter(found[:, 0])
+    per_entry = pa.ListArray.from_arrays(offsets, neighbours)
+    return pa.record_batch({"id": ids, "tag": rows["tag"], "neighbours": per_entry}).filter(found[:, 0])

@@ -95,7 +95,6 @@ class OrderedGroups:
     keys: Sequence[str]
     ascending: Sequence[str]
     slice_count: int
-    in_slice_tasks: bool = False
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], ascending: Sequence[str]) -> OrderedGroups:
@@ -112,14 +111,15 @@ class OrderedGroups:
         return self.sliced.drop(_SLICE)
 
     def where(self, condition: Column) -> OrderedGroups:
-        return replace(self, sliced=self.sliced.where(condition))
+        """Keep some rows for a further pass, which then does not compute the earlier measures again."""
+        return replace(self, sliced=materialize(self.sliced.where(condition)))
 
     def with_columns(self, **measures: Measure) -> OrderedGroups:
         """Add one column per measure."""
         rows = self._join_carried(self._slice_tasks(), self.keys, measures)
         window = Window.partitionBy(_SLICE, *self.keys).orderBy(*self.ascending)
         finished = {name: measure.finish(F.col(name), window) for name, measure in measures.items()}
-        return replace(self, sliced=rows.withColumns(finished), in_slice_tasks=True)
+        return replace(self, sliced=rows.withColumns(finished))
 
     def with_rank(self, name: str) -> OrderedGroups:
         """Add the rank by the first order column: ties share a rank and leave a gap."""
@@ -128,10 +128,10 @@ class OrderedGroups:
         rows = self._join_carried(rows, [*self.keys, score], {"_earlier_ties": row_number()})
         in_slice = F.rank().over(Window.partitionBy(_SLICE, *self.keys).orderBy(score))
         ranked = rows.withColumn(name, in_slice + F.zeroifnull("_earlier") - F.zeroifnull("_earlier_ties"))
-        return replace(self, sliced=ranked.drop("_earlier", "_earlier_ties"), in_slice_tasks=True)
+        return replace(self, sliced=ranked.drop("_earlier", "_earlier_ties"))
 
     def _slice_tasks(self) -> DataFrame:
-        return self.sliced if self.in_slice_tasks else self.sliced.repartitionById(self.slice_count, _SLICE)
+        return self.sliced.repartitionById(self.slice_count, _SLICE)
 
     def _join_carried(self, rows: DataFrame, keys: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
         group = F.struct(*keys)

@@ -26,9 +26,14 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     carried = [name for name in sets.columns if name != "members"]
     content = F.unhex(F.sha2(F.to_json(F.sort_array("members")), 256))
     owners = materialize(sets.select(F.struct(*carried).alias("owner"), content.alias("content"), "members"))
-    contents = materialize(owners.groupBy("content").agg(F.first("members").alias("members"), F.count("*").alias("copies")))
+    contents = materialize(
+        owners.groupBy("content").agg(F.first("members").alias("members"), F.count("*").alias("copies"))
+    )
     equal = contents.where(F.col("copies") > 1).select(
-        "content", F.col("content").alias("other_content"), F.size("members").alias("shared"), F.lit(1.0).alias("similarity")
+        "content",
+        F.col("content").alias("other_content"),
+        F.size("members").alias("shared"),
+        F.lit(1.0).alias("similarity"),
     )
     matches = _similar_contents(contents, threshold).unionByName(equal)
 
@@ -61,7 +66,7 @@ def _similar_contents(contents: DataFrame, threshold: Fraction) -> DataFrame:
     union = F.col("size") + F.col("other_size") - shared
     return (
         _spread_join(larger, smaller, "member", spread_by="content")
-        .where(F.struct("size", "content") > F.struct(F.col("other_size").alias("size"), F.col("other_content").alias("content")))
+        .where(F.struct("size", "content") > F.struct("other_size", "other_content"))
         .where(_at_least(F.col("other_size"), threshold, F.col("size")))
         .withColumn("common", F.array_intersect("recurring", "other_recurring"))
         # A pair meets once per rare member it shares, and is kept at the rarest.
@@ -76,7 +81,8 @@ def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
 
 def _rarest_first(contents: DataFrame) -> DataFrame:
     """Each set's full ``size``, and the members that it shares with any other set, from rare to common."""
-    entries = contents.withColumn("size", F.size("members")).select("content", "size", F.explode("members").alias("member"))
+    sized = contents.withColumn("size", F.size("members"))
+    entries = sized.select("content", "size", F.explode("members").alias("member"))
     recurring = entries.groupBy("member").count().where(F.col("count") > 1)
     return (
         salted_join(entries, recurring, ["member"], spread_by="content")

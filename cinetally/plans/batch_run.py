@@ -24,12 +24,13 @@ def run_batch(
     If nothing is fetched, nothing is written there and the result is empty. A failed write fails the
     run, and running again repairs it. With a ``landing_dir``, a new run fetches only what is missing.
     """
-    payloads = steps.fetched_payloads(requests, service, landing_dir)
+    payloads = steps.fetch_payloads(requests, service, landing_dir)
     if payloads.isEmpty():
         logger.warning("no movie could be fetched, so %s is left as it is", out_dir)
         return {}
 
-    per_request = salted_join(requests.select("request_id", "movie_id"), read_records(payloads), ["movie_id"], "request_id")
+    listed = requests.select("request_id", "movie_id")
+    per_request = salted_join(listed, read_records(payloads), ["movie_id"], spread_by="request_id")
     raw = write_parquet(per_request, f"{out_dir}/raw_movies")
     logger.info("wrote the raw snapshot")
     clean = write_parquet(clean_movies(raw, steps.FETCH_ORDER), f"{out_dir}/clean_movies")

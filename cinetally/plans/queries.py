@@ -8,25 +8,20 @@ from cinetally.catalog.cleaning import clean_movies
 from cinetally.plans.batch_run import run_batch
 from cinetally.plans.report_run import ReportSearches, run_report
 from cinetally.schema import MOVIE_RECORD
-from cinetally.sources.services import RecordedService
-from cinetally.sources.tables import read_table
+from cinetally.sources.tables import recorded_fetch
 from cinetally.workspace import scratch_folder
 
 FEATURED_SEARCHES = ReportSearches(FEATURED_STAR, FEATURED_GENRES, FEATURED_ACTOR, FEATURED_DIRECTOR)
 
 
-def _requests_and_service(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RecordedService]:
-    return read_table(spark, data_dir, "fetch_requests"), RecordedService(read_table(spark, data_dir, "api_responses"))
-
-
 def catalog_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do the batch run and return its franchise report, which is empty if nothing was fetched."""
-    tables = run_batch(*_requests_and_service(spark, data_dir), scratch_folder(spark, "batch-run"))
+    tables = run_batch(*recorded_fetch(spark, data_dir), scratch_folder(spark, "batch-run"))
     if not tables:
         return franchise_performance(clean_movies(spark.createDataFrame([], MOVIE_RECORD)))
-    return franchise_performance(tables["clean_movies"])
+    return tables["franchise_performance"]
 
 
 def full_report_run(spark: SparkSession, data_dir: str, searches: ReportSearches = FEATURED_SEARCHES) -> DataFrame:
     """Do the report run and return its lines."""
-    return run_report(*_requests_and_service(spark, data_dir), searches, scratch_folder(spark, "report-run"))["report_lines"]
+    return run_report(*recorded_fetch(spark, data_dir), searches, scratch_folder(spark, "report-run"))["report_lines"]

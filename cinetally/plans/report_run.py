@@ -37,7 +37,7 @@ def run_report(
 
     Returns the tables by name, as read back. ``report_lines`` sums up all sections in one list.
     """
-    records = read_records(steps.fetched_payloads(requests, service, landing_dir), cleaning_input_schema())
+    records = read_records(steps.fetch_payloads(requests, service, landing_dir), cleaning_input_schema())
     movies = add_kpis(materialize_table(clean_movies(records, steps.FETCH_ORDER)))
     tables = write_tables(report_tables(movies, searches), out_dir)
     return {**tables, "report_lines": write_parquet(report_lines(tables), f"{out_dir}/report_lines")}
@@ -84,9 +84,7 @@ def _search_lines(tables: Mapping[str, DataFrame]) -> DataFrame:
         "search_actor_genres": ("vote_average", search.best_rated_first()),
         "search_actor_director": ("runtime", search.shortest_first()),
     }
-    hits = [
-        tables[name].select(F.lit(name), "id", "title", value, sort_key).toDF("section", "id", "label", "value", "sort_key")
-        for name, (value, sort_key) in sections.items()
-    ]
-    groups = ordered.OrderedGroups.of(reduce(DataFrame.unionByName, hits), ["section"], ["sort_key", "id"])
+    hits = [tables[name].select(F.lit(name), "id", "title", *shown) for name, shown in sections.items()]
+    lines = reduce(DataFrame.union, hits).toDF("section", "id", "label", "value", "sort_key")
+    groups = ordered.OrderedGroups.of(lines, ["section"], ["sort_key", "id"])
     return groups.with_columns(position=ordered.row_number()).rows.drop("sort_key")

@@ -1,11 +1,10 @@
 """Steps that both runs take."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cinetally.analysis import fits, franchises, genres, people, scatter, trends
-from cinetally.sources.fetch import land_movies
-from cinetally.sources.services import FETCHED, MovieService
+from cinetally.sources import fetch
+from cinetally.sources.services import MovieService
 from cinetally.workspace import scratch_folder
 
 LEADING_GROUPS = 5
@@ -15,10 +14,14 @@ CHARTED_FRANCHISES = 10
 FETCH_ORDER = ("movie_id",)
 
 
-def fetched_payloads(requests: DataFrame, service: MovieService, landing_dir: str | None) -> DataFrame:
-    """The ``payload`` of each distinct ``movie_id`` that could be fetched."""
-    landed = land_movies(requests, service, landing_dir or scratch_folder(requests.sparkSession, "landing"))
-    return landed.where(F.col("outcome") == FETCHED).select("movie_id", "payload")
+def fetch_payloads(requests: DataFrame, service: MovieService, landing_dir: str | None) -> DataFrame:
+    """The ``payload`` of each distinct requested ``movie_id`` that could be fetched."""
+    if landing_dir is None:
+        landed = fetch.land_movies(requests, service, scratch_folder(requests.sparkSession, "landing"))
+    else:
+        # A folder that was used before may also hold ids that are not on this list.
+        landed = fetch.fetch_ids(requests, service, landing_dir)
+    return fetch.fetched_payloads(landed)
 
 
 def leading_groups(movies: DataFrame) -> dict[str, DataFrame]:

@@ -27,14 +27,6 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("payload"))
 
 
-def with_parsed_json(df: DataFrame, text_column: str, name: str) -> DataFrame:
-    """Add the parsed form of a JSON text column, computed once however often later steps use it."""
-    # JSON allows a key to repeat, and the last value counts. Spark only accepts that with this setting.
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # A filter is not pushed below a generator, where it would parse the text a second time.
-    return df.withColumn(name, F.explode(F.array(json_values.parse_document(F.col(text_column)))))
-
-
 def parse_documents(documents: DataFrame, schema: StructType = MOVIE_RECORD) -> DataFrame:
     """Add an ``outcome`` and the fields of ``schema`` to a table or stream with a ``payload`` column.
 
@@ -42,17 +34,22 @@ def parse_documents(documents: DataFrame, schema: StructType = MOVIE_RECORD) ->
     else is quarantined: it keeps its payload and has null fields. Missing and unfit values are null,
     numbers may come as plain decimal text, and unknown fields are ignored.
     """
-    payload, parsed, accepted = F.col("payload"), F.col("_parsed"), F.col("_accepted")
-    is_record = json_values.is_complete_object(payload, parsed) & json_values.has_keys(payload)
+    # JSON allows a key to repeat, and the last value counts. A variant only accepts that with this setting.
+    documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    payload, accepted = F.col("payload"), F.col("_record").isNotNull()
+    fitting = json_values.fitting_object(F.col("_strict"))
+    repaired = json_values.typed_value(F.col("_loose"), schema)
+    record = F.when(json_values.has_keys(payload), F.coalesce(fitting, repaired))
     return (
-        with_parsed_json(documents, "payload", "_parsed")
-        .withColumn("_accepted", is_record)
-        .withColumn("_record", F.when(accepted, json_values.loose_record(parsed, schema)))
+        documents.withColumn("_strict", json_values.read_strictly(payload, schema))
+        .withColumn("_loose", F.when(fitting.isNull(), json_values.read_loosely(payload, schema)))
+        # No later filter is pushed below a generator, where it would parse the text a second time.
+        .withColumn("_record", F.explode(F.array(record)))
         .select(
             *[name for name in documents.columns if name != "payload"],
             F.when(accepted, ACCEPTED).otherwise(QUARANTINED).alias("outcome"),
             F.when(~accepted, payload).alias("payload"),
-            *[json_values.typed_value(F.col("_record")[f.name], f.dataType).alias(f.name) for f in schema],
+            "_record.*",
         )
     )
 

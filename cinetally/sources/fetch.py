@@ -1,27 +1,32 @@
 """Fetch a list of movie ids into a landing folder, so that nothing is asked for twice."""
 
+import logging
 import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cinetally.operators.joins import salted_join
+from cinetally.schema import MOVIE_RECORD
 from cinetally.sources import files
-from cinetally.sources.services import FAILED, RESULT_SCHEMA, MovieService
+from cinetally.sources.documents import read_records
+from cinetally.sources.services import FAILED, FETCHED, RESULT_SCHEMA, MovieService
 from cinetally.sources.sinks import write_parquet
 from cinetally.workspace import materialize, scratch_folder
 
+logger = logging.getLogger(__name__)
+
 RESULTS, RETRY_LIST = "results", "retry_list"
 
 
 def land_movies(requests: DataFrame, service: MovieService, landing_dir: str) -> DataFrame:
-    """Fetch every distinct ``movie_id`` of ``requests`` that ``landing_dir`` does not hold yet.
+    """Fetch every distinct ``movie_id`` of ``requests`` that ``landing_dir`` lacks, and return all it holds.
 
     Results are appended to ``landing_dir/results`` part by part, so a stopped fetch loses only the
     part it was working on and a new start asks only for the rest. The ids that failed are written
-    to ``landing_dir/retry_list``. Returns the landed row of each requested id, with its number of
-    ``requests``.
+    to ``landing_dir/retry_list``, which can serve as the id list of a fetch into a new folder.
     """
     spark = requests.sparkSession
     results_path = f"{landing_dir}/{RESULTS}"
@@ -30,18 +35,21 @@ def land_movies(requests: DataFrame, service: MovieService, landing_dir: str) ->
     def landed() -> DataFrame:
         return spark.read.schema(RESULT_SCHEMA).parquet(results_path)
 
-    wanted = requests.dropna(subset="movie_id").groupBy("movie_id").agg(F.count("*").alias("requests"))
-    pending = wanted.select("movie_id").join(landed(), "movie_id", "left_anti")
+    pending = requests.select("movie_id").dropna().distinct()
+    if landed().inputFiles():
+        pending = pending.join(landed().hint("merge"), "movie_id", "left_anti")
     for ids in _in_parts(pending, service.ids_per_landing):
         service.fetch(ids).write.mode("append").parquet(results_path)
     results = landed()
     write_parquet(results.where(F.col("outcome") == FAILED).select("movie_id"), f"{landing_dir}/{RETRY_LIST}")
-    return wanted.join(results, "movie_id")
+    return results
 
 
 def _in_parts(ids: DataFrame, ids_per_part: int) -> Iterator[DataFrame]:
     ids = materialize(ids)
-    parts = math.ceil(ids.count() / ids_per_part)
+    id_count = ids.count()
+    parts = math.ceil(id_count / ids_per_part)
+    logger.info("%d ids are not landed yet and will be fetched in %d parts", id_count, parts)
     if parts == 1:
         yield ids
     elif parts > 1:
@@ -53,7 +61,27 @@ def _in_parts(ids: DataFrame, ids_per_part: int) -> Iterator[DataFrame]:
             yield stored.where(F.col("part") == part).drop("part")
 
 
+def fetch_ids(requests: DataFrame, service: MovieService, landing_dir: str) -> DataFrame:
+    """The outcome of each distinct requested ``movie_id``, with its number of ``requests``."""
+    wanted = requests.groupBy("movie_id").agg(F.count("*").alias("requests"))
+    return wanted.join(land_movies(requests, service, landing_dir).hint("merge"), "movie_id")
+
+
 def fetch_requests(requests: DataFrame, service: MovieService, landing_dir: str) -> DataFrame:
     """The outcome of every request (``request_id``, ``movie_id``). Requests for one id share one fetch."""
-    results = land_movies(requests, service, landing_dir).drop("requests")
+    results = land_movies(requests, service, landing_dir)
     return salted_join(requests.select("request_id", "movie_id"), results, ["movie_id"], spread_by="request_id")
+
+
+def fetched_payloads(landed: DataFrame) -> DataFrame:
+    """The ``movie_id`` and ``payload`` of the landed ids that have a record."""
+    return landed.where(F.col("outcome") == FETCHED).select("movie_id", "payload")
+
+
+def mismatched_answers(landed: DataFrame) -> DataFrame:
+    """The ids that count as fetched although the record has another ``delivered_id``, or none.
+
+    Cleaning goes by the id in the record, so these movies are missing from the catalog without any failure.
+    """
+    records = read_records(fetched_payloads(landed), StructType([MOVIE_RECORD["id"], MOVIE_RECORD["title"]]))
+    return records.where(~F.col("id").eqNullSafe(F.col("movie_id"))).toDF("movie_id", "delivered_id", "delivered_title")

@@ -1,22 +1,24 @@
 """A stored Parquet table with one row per key that is updated in atomic steps.
 
-Each commit writes only the rows that change, to a folder of its own, and then creates an empty
-marker file. Readers follow the markers, so a stop midway leaves the last complete version readable
-and the cost of a commit follows the size of the change, not of the table. Now and then the changes
-are folded into a new full copy. No file is ever removed, and one writer at a time is assumed.
+Each commit writes only the rows that change, to a new folder, and then creates an empty marker
+file. Readers follow the markers, so a stop midway leaves the last complete version readable, and
+what a commit writes follows the size of the change, not of the table. Now and then the changes are
+folded into a new full copy. No file is ever removed, and one writer at a time is assumed.
 """
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cinetally.operators.joins import fits_broadcast
 from cinetally.operators.topk import best_per_key
 from cinetally.sources import files
-from cinetally.workspace import materialize
 
 _FULL, _CHANGES = "full", "changes"
 _VERSION, _DELETED = "_version", "_deleted"
@@ -24,18 +26,21 @@ _FOLDED = "folded"
 
 
 class Commit(NamedTuple):
+    """One step of a table. Its ``name`` is that of both its folder and its marker."""
+
     version: int
     kind: str
+    attempt: str
     label: str
 
     @property
     def name(self) -> str:
-        return f"{self.version:010d}.{self.kind}.{self.label}"
+        return f"{self.version:010d}.{self.kind}.{self.attempt}.{self.label}"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table stored at ``path``. Its ``keys`` are never null."""
+    """The table stored at ``path``. Its ``keys`` are never null, and its columns are those of its first commit."""
 
     spark: SparkSession
     path: str
@@ -44,8 +49,8 @@ class KeyedTable:
 
     def commits(self) -> list[Commit]:
         """The complete commits, oldest first."""
-        markers = (name.split(".", 2) for name in files.list_names(self.spark, f"{self.path}/commits"))
-        return [Commit(int(version), kind, label) for version, kind, label in markers]
+        markers = (name.split(".", 3) for name in files.list_names(self.spark, f"{self.path}/commits"))
+        return [Commit(int(version), *rest) for version, *rest in markers]
 
     def has(self, label: str) -> bool:
         """Whether a step was already committed under this label."""
@@ -66,12 +71,12 @@ class KeyedTable:
         return _visible(self._read([self._labelled(label)]))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match ``wanted`` on its columns, which are some or all of the keys.
+        """The current rows that match the distinct rows of ``wanted``, whose columns are some or all of the keys.
 
         While ``wanted`` is small enough to broadcast, the stored rows are scanned but not shuffled.
         """
         stored = self._read(self._live_commits())
-        keys = F.broadcast(wanted) if fits_broadcast(wanted) else wanted.hint("merge")
+        keys = F.broadcast(wanted) if fits_broadcast(wanted) else wanted.distinct().hint("merge")
         return _visible(self._newest(stored.join(keys, wanted.columns, "left_semi")))
 
     def upsert(self, rows: DataFrame, label: str, delete_where: Column | None = None) -> None:
@@ -84,7 +89,8 @@ class KeyedTable:
         deleted = F.lit(False) if delete_where is None else delete_where
         self._commit(rows.withColumn(_DELETED, deleted), _CHANGES if self.commits() else _FULL, label)
         if len(self._live_commits()) > self.fold_after:
-            self._commit(self.read().withColumn(_DELETED, F.lit(False)).sortWithinPartitions(*self.keys), _FULL, _FOLDED)
+            whole = self.read().withColumn(_DELETED, F.lit(False))
+            self._commit(whole.sortWithinPartitions(*self.keys), _FULL, _FOLDED)
 
     def upsert_greater(self, rows: DataFrame, by: Sequence[str], remember: Sequence[str], label: str) -> None:
         """Keep for each key the row that is greatest in the ``by`` columns, null being the least.
@@ -97,16 +103,17 @@ class KeyedTable:
         if not self.commits():
             self.upsert(candidates.withColumn("replaced", F.when(F.lit(False), F.struct(*remember))), label)
             return
-        candidates = materialize(candidates)
-        holders = self.lookup(candidates.select(*self.keys)).select(
+        holders = self.lookup(rows.select(*self.keys)).select(
             *self.keys, F.struct(*by).alias("_to_beat"), F.struct(*remember).alias("replaced")
         )
+        # Both sides are already partitioned and sorted by key, so this join moves nothing.
+        contests = candidates.join(holders.hint("merge"), list(self.keys), "left")
         greater = F.col("_to_beat").isNull() | (F.struct(*by) > F.col("_to_beat"))
-        self.upsert(candidates.join(holders, list(self.keys), "left").where(greater).drop("_to_beat"), label)
+        self.upsert(contests.where(greater).drop("_to_beat"), label)
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
-        commit = Commit(len(self.commits()), kind, label)
-        rows.withColumn(_VERSION, F.lit(commit.version)).write.mode("overwrite").parquet(self._folder(commit))
+        commit = Commit(len(self.commits()), kind, uuid.uuid4().hex, label)
+        rows.withColumn(_VERSION, F.lit(commit.version)).write.parquet(self._folder(commit))
         files.create_marker(self.spark, f"{self.path}/commits/{commit.name}")
 
     def _labelled(self, label: str) -> Commit:
@@ -127,8 +134,12 @@ class KeyedTable:
     def _folder(self, commit: Commit) -> str:
         return f"{self.path}/data/{commit.name}"
 
+    @cached_property
+    def _schema(self) -> StructType:
+        return self.spark.read.parquet(self._folder(self._live_commits()[0])).schema
+
     def _read(self, commits: Sequence[Commit]) -> DataFrame:
-        return self.spark.read.parquet(*map(self._folder, commits))
+        return self.spark.read.schema(self._schema).parquet(*map(self._folder, commits))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return best_per_key(rows, self.keys, [F.desc(_VERSION)])

@@ -6,25 +6,33 @@ from pyspark.sql import functions as F
 from cinetally.operators.topk import best_per_key
 from cinetally.sources import documents, fetch, sinks
 from cinetally.sources.schema_profile import profile_schema
-from cinetally.sources.services import RecordedService
-from cinetally.sources.tables import read_table
+from cinetally.sources.tables import read_table, recorded_fetch
 from cinetally.workspace import scratch_folder
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "movie_documents")
+
+
 def fetch_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome, attempts, waits and payload of every fetch request."""
-    service = RecordedService(read_table(spark, data_dir, "api_responses"))
-    return fetch.fetch_requests(read_table(spark, data_dir, "fetch_requests"), service, scratch_folder(spark, "landing"))
+    return fetch.fetch_requests(*recorded_fetch(spark, data_dir), scratch_folder(spark, "landing"))
+
+
+def mismatched_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested ids that the service answered with another movie's record."""
+    landed = fetch.land_movies(*recorded_fetch(spark, data_dir), scratch_folder(spark, "landing"))
+    return fetch.mismatched_answers(landed)
 
 
 def read_nested_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable JSON document as a typed, nested record."""
-    return documents.read_records(read_table(spark, data_dir, "movie_documents").select("document_id", "payload"))
+    return documents.read_records(_documents(spark, data_dir).select("document_id", "payload"))
 
 
 def ingest_raw_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw snapshot and the quarantine, and show the main fields of each stored record."""
-    ingested = documents.ingest_documents(read_table(spark, data_dir, "movie_documents"), scratch_folder(spark, "ingest"))
+    ingested = documents.ingest_documents(_documents(spark, data_dir), scratch_folder(spark, "ingest"))
     return ingested.snapshot.select(
         "document_id",
         *["id", "title", "status", "release_date", "budget", "revenue", "runtime"],
@@ -38,7 +46,7 @@ def ingest_raw_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_record_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path and type in the JSON documents, with how many distinct documents have it."""
-    return profile_schema(best_per_key(read_table(spark, data_dir, "movie_documents"), ["document_id"], ["document_id"]))
+    return profile_schema(best_per_key(_documents(spark, data_dir), ["document_id"], ["document_id"]))
 
 
 def sink_parquet_raw(spark: SparkSession, data_dir: str) -> DataFrame:

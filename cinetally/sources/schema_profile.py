@@ -6,9 +6,13 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from cinetally.functions.json_values import load_object
 
+# A feed with more paths than this uses its keys as data and has no schema worth inferring.
+MAX_INFERRED_PATHS = 2_000
+
 # Objects are loaded as tuples of their (key, value) pairs, so a repeated key shows all its values.
 _JSON_TYPES = {
     tuple: "object",
@@ -43,15 +47,44 @@ def profile_schema(documents: DataFrame) -> DataFrame:
     return counts.withColumn("inferred_type", inferred)
 
 
+def infer_schema(documents: DataFrame) -> StructType:
+    """A schema with every field of every document, for a snapshot that keeps unknown fields too.
+
+    Keys that hold a dot or brackets are left out. Lists and objects that are always empty become text.
+    """
+    paths = profile_schema(documents).select("path", "inferred_type").distinct().take(MAX_INFERRED_PATHS + 1)
+    if len(paths) > MAX_INFERRED_PATHS:
+        raise ValueError(f"the documents have more than {MAX_INFERRED_PATHS} different paths")
+    return _struct_under("", dict(sorted(paths)))
+
+
+def _struct_under(prefix: str, types: dict[str, str]) -> StructType:
+    below = (path.removeprefix(prefix) for path in types if path.startswith(prefix))
+    keys = [key for key in below if key and not set(key) & set(".[]")]
+    return StructType([StructField(key, _type_at(prefix + key, types)) for key in keys])
+
+
+def _type_at(path: str, types: dict[str, str]) -> DataType:
+    json_type = types.get(path, "string")
+    if json_type == "array":
+        return ArrayType(_type_at(f"{path}[]", types))
+    if json_type == "object":
+        return _struct_under(f"{path}.", types) or StringType()
+    return DataType.fromDDL("long" if json_type == "integer" else json_type)
+
+
 def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts = Counter()
         for payload in batch["payload"].to_pylist():
             counts.update(_typed_paths(load_object(payload, make_object=tuple) or ()))
-        if counts:
-            yield pa.RecordBatch.from_pylist(
-                [{"path": path, "json_type": _JSON_TYPES[kind], "documents": n} for (path, kind), n in counts.items()]
-            )
+        # A JSON escape can name half a character, which UTF-8 cannot hold.
+        rows = [
+            {"path": path.encode(errors="replace").decode(), "json_type": _JSON_TYPES[kind], "documents": documents}
+            for (path, kind), documents in counts.items()
+        ]
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
 
 
 def _typed_paths(fields: tuple) -> set[tuple[str, type]]:

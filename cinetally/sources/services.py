@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.functions import json_values
-from cinetally.sources.documents import with_parsed_json
 
 FETCHED, EMPTY, NOT_FOUND, FAILED = "fetched", "empty", "not_found", "failed"
 HTTP_OK, HTTP_NOT_FOUND, HTTP_RATE_LIMITED = 200, 404, 429
@@ -55,7 +54,8 @@ class RecordedService:
             F.when(ended_at <= attempt, 0).otherwise(F.coalesce(f"retry_after_{attempt}", F.lit(attempt)))
             for attempt in range(1, self.max_attempts + 1)
         ]
-        return ids.join(self._answers_by_id(), "movie_id", "left").select(
+        # Spark takes any text for 20 bytes, so without the hint it could choose to broadcast the payloads.
+        return ids.join(self._answers_by_id().hint("merge"), "movie_id", "left").select(
             "movie_id",
             F.coalesce("final.outcome", F.lit(FAILED)).alias("outcome"),
             F.coalesce(ended_at, F.lit(self.max_attempts)).alias("attempts"),
@@ -66,16 +66,13 @@ class RecordedService:
     def _answers_by_id(self) -> DataFrame:
         """Per id, its first final answer and the wait that each rate-limited attempt asked for."""
         attempt, status, body, header = map(F.col, ("attempt", "status_code", "body", "retry_after"))
-        complete = (status == HTTP_OK) & json_values.is_complete_object(body, F.col("parsed"))
-        outcome = (
-            F.when(complete & json_values.has_keys(body), FETCHED)
-            .when(complete, EMPTY)
-            .when(status == HTTP_NOT_FOUND, NOT_FOUND)
-        )
+        complete = (status == HTTP_OK) & json_values.is_complete_object(body)
+        delivered = F.when(json_values.has_keys(body), FETCHED).otherwise(EMPTY)
+        outcome = F.when(status == HTTP_NOT_FOUND, NOT_FOUND).when(complete, delivered)
         final = F.struct("attempt", "outcome", F.when(F.col("outcome") == FETCHED, body).alias("payload"))
         asked = F.when(header.rlike(rf"\A{_WHOLE_SECONDS}\z"), header.try_cast("long")).otherwise(_DEFAULT_RETRY_AFTER)
         return (
-            with_parsed_json(self.answers.where(attempt.between(1, self.max_attempts)), "body", "parsed")
+            self.answers.where(attempt.between(1, self.max_attempts))
             .withColumns({"outcome": outcome, "asked": F.when(status == HTTP_RATE_LIMITED, asked)})
             .groupBy("movie_id")
             .agg(

@@ -71,6 +71,13 @@ WITH {LANDED}
 SELECT request_id, movie_id, outcome, attempts, wait_seconds, payload FROM fetch_requests JOIN landed USING (movie_id)
 """
 
+MISMATCHED_ANSWERS = f"""
+WITH {LANDED}, documents AS (SELECT movie_id AS document_id, payload FROM landed), {PARSED_DOCUMENTS}
+SELECT document_id AS movie_id, id AS delivered_id, title AS delivered_title
+FROM parsed
+WHERE id IS DISTINCT FROM document_id
+"""
+
 READ_NESTED_JSON = f"WITH documents AS (FROM movie_documents), {PARSED_DOCUMENTS} SELECT * FROM parsed"
 
 INGEST_RAW_SNAPSHOT = f"""

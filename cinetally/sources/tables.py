@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cinetally.schema import TABLES
+from cinetally.sources.services import RecordedService
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+def recorded_fetch(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RecordedService]:
+    """A data folder's id list, and its log of answers as the service to ask."""
+    return read_table(spark, data_dir, "fetch_requests"), RecordedService(read_table(spark, data_dir, "api_responses"))

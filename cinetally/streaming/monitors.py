@@ -47,7 +47,8 @@ class DailyPopularity(StreamingJob):
         # Parquet can use this bound to skip the files of earlier days.
         earliest = days.agg(F.min("fetch_date")).first()[0]
         touched = self.readings.lookup(days).where(F.col("fetch_date") >= F.lit(earliest))
-        chart = top_per_group(touched.withColumn("cost", -F.col("popularity")), ["fetch_date"], ["cost", "id"], self.chart_length)
+        costs = touched.withColumn("cost", -F.col("popularity"))
+        chart = top_per_group(costs, ["fetch_date"], ["cost", "id"], self.chart_length)
         self.charts.upsert(chart.select("fetch_date", "position", "id", "title", "popularity"), batch_label(number))
 
 
@@ -87,7 +88,7 @@ class NewReleases(StreamingJob):
         sightings = materialize(sightings)
         was_released = F.col("was_released")
         new = (
-            sightings.join(self.known.lookup(sightings.select("id")), "id", "left")
+            sightings.join(self.known.lookup(sightings.select("id")).hint("merge"), "id", "left")
             .where(~was_released.eqNullSafe(True))
             .select("id", "title", "seen_at", was_released.isNotNull().alias("known_before"), "previous_status")
         )
@@ -109,7 +110,7 @@ class FetchHealth(StreamingJob):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         status = F.col("status_code")
         expected = {"ok": HTTP_OK, "not_found": HTTP_NOT_FOUND, "rate_limited": HTTP_RATE_LIMITED}
-        answers = drop_copies(stream.select("movie_id", "attempt", "responded_at", "status_code"), ["movie_id", "attempt"])
+        answers = drop_copies(stream.drop("body", "retry_after"), ["movie_id", "attempt"])
         hours = answers.groupBy(F.window("responded_at", "1 hour")["start"].alias("hour_start")).agg(
             F.count("*").alias("answers"),
             *[F.count_if(status == code).alias(name) for name, code in expected.items()],
