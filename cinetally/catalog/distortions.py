@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cinetally.catalog.cleaning import clean_movies
 from cinetally.functions import fields, money
-from cinetally.operators.joins import salted_join
+from cinetally.operators.joins import salted_join, with_group_totals
 from cinetally.workspace import materialize
 
 LONGEST_RUNTIME = 600
@@ -17,17 +17,13 @@ def double_entries(movies: DataFrame) -> DataFrame:
     ``canonical_id`` is the lowest id of the film and ``entries`` its number of ids.
     """
     film = ["plain_title", "release_date", "director"]
-    dated = materialize(
+    dated = (
         movies.select("id", "title", "release_date", "director")
         .withColumn("plain_title", fields.plain_title(F.col("title")))
         .where(F.col("release_date").isNotNull() & (F.col("plain_title") != ""))
     )
-    repeated = (
-        dated.groupBy(*film)
-        .agg(F.min("id").alias("canonical_id"), F.count("*").alias("entries"))
-        .where(F.col("entries") > 1)
-    )
-    return salted_join(dated, repeated, film, spread_by="id").drop("plain_title", "director")
+    repeated = with_group_totals(dated, film, [F.min("id").alias("canonical_id")], "entries", "id", min_size=2)
+    return repeated.drop("plain_title", "director")
 
 
 def split_franchises(raw: DataFrame) -> DataFrame:

@@ -1,10 +1,7 @@
 """Strict JSON validation and lenient typing: one unfit value becomes null and spoils nothing else.
 
-Most documents fit their schema, and Spark's JSON reader types those in one pass (``read_strictly``).
-The others are read again as a variant and converted value by value (``read_loosely``).
-
-The reader stops after the first value and ignores what follows. It is therefore given the list
-``[text, mark]``: the mark comes out as the second element only if the text was exactly one value.
+Spark's JSON reader stops after the first value and ignores what follows. It is therefore given the
+list ``[text, mark]``: the mark comes out as the second element only if the text was exactly one value.
 """
 
 import json
@@ -43,21 +40,29 @@ def has_keys(object_text: Column) -> Column:
     return object_text.rlike(r'\A\s*\{\s*"')
 
 
-def read_strictly(text: Column, schema: StructType) -> Column:
-    """Parse JSON text with ``schema``. Keep the result as a column and pass that to ``fitting_object``."""
-    envelope = StructType().add("values", ArrayType(StructType([*schema, _MARK]))).add("error", StringType())
-    return F.from_json(F.concat(F.lit('{"values":['), text, F.lit(f",{_MARK_JSON}]}}")), envelope, _STANDARD_JSON)
+def read_object(text: Column, schema: StructType) -> Column:
+    """The JSON object in ``text`` as a struct of ``schema``, or null unless the text is one whole object.
+
+    Most documents fit the schema and are typed in one pass. The others are read again as a variant
+    and converted value by value.
+    """
+    loose = F.when(is_complete_object(text), F.try_parse_json(text).try_cast(_with_untyped_numbers(schema)))
+    return F.coalesce(_fitting_object(text, schema), _computed_once(loose, lambda value: _typed(value, schema)))
 
 
-def fitting_object(strict: Column) -> Column:
-    """The object that ``read_strictly`` found, or null unless it was complete and all its values fit."""
-    values = strict["values"]
-    return F.when(strict["error"].isNull() & F.get(values, 1)[_MARK.name], F.get(values, 0).dropFields(_MARK.name))
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, without Spark computing the value again for each mention of it."""
+    return F.transform(F.array(value), use)[0]
 
 
-def read_loosely(text: Column, schema: StructType) -> Column:
-    """A complete object in the shape of ``schema``, else null. Its numbers are left to ``typed_value``."""
-    return F.when(is_complete_object(text), F.try_parse_json(text).try_cast(_with_untyped_numbers(schema)))
+def _fitting_object(text: Column, schema: StructType) -> Column:
+    def if_flawless(parsed: Column) -> Column:
+        values = parsed["values"]
+        return F.when(parsed["error"].isNull() & F.get(values, 1)[_MARK.name], values[0].dropFields(_MARK.name))
+
+    envelope = StructType().add("values", ArrayType(StructType([*schema, _MARK]))).add("error", StringType())
+    listed = F.concat(F.lit('{"values":['), text, F.lit(f",{_MARK_JSON}]}}"))
+    return _computed_once(F.from_json(listed, envelope, _STANDARD_JSON), if_flawless)
 
 
 def _with_untyped_numbers(data_type: DataType) -> DataType:
@@ -68,15 +73,15 @@ def _with_untyped_numbers(data_type: DataType) -> DataType:
     return VariantType() if isinstance(data_type, NumericType) else data_type
 
 
-def typed_value(loose: Column, data_type: DataType) -> Column:
-    """Finish a value of ``read_loosely``: JSON numbers and plain decimal text become numbers."""
+def _typed(loose: Column, data_type: DataType) -> Column:
+    """Finish a value whose numbers are still variants: JSON numbers and plain decimal text become numbers."""
     if _with_untyped_numbers(data_type) == data_type:
         return loose
     if isinstance(data_type, StructType):
-        fields = [typed_value(loose[field.name], field.dataType).alias(field.name) for field in data_type]
+        fields = [_typed(loose[field.name], field.dataType).alias(field.name) for field in data_type]
         return F.when(loose.isNotNull(), F.struct(*fields))
     if isinstance(data_type, ArrayType):
-        return F.transform(loose, lambda element: typed_value(element, data_type.elementType))
+        return F.transform(loose, lambda element: _typed(element, data_type.elementType))
     is_number_or_decimal_text = F.to_json(loose).rlike(rf'\A(-?\d|"{_PLAIN_DECIMAL}"\z)')
     return F.when(is_number_or_decimal_text, _exact_cast(loose.try_cast(StringType()), data_type))
 

@@ -29,8 +29,9 @@ def segment_movies(movies: DataFrame, segments: int = 6, seed: int = 1) -> Learn
         assigned = points.withColumn("segment", F.lit(0))
     else:
         scaled = StandardScaler(withMean=True, inputCol="point", outputCol="features").fit(points).transform(points)
-        model = KMeans(k=segments, seed=seed, maxIter=100, tol=_SETTLED, predictionCol="segment").fit(scaled)
-        assigned = model.transform(scaled)
+        # The block solver fails when there are fewer distinct points than segments.
+        k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=_SETTLED, solver="row", predictionCol="segment")
+        assigned = k_means.fit(scaled).transform(scaled)
     report = assigned.groupBy("segment").agg(
         measures.movie_count(), *[F.avg(name).alias(name) for name in (*AMOUNTS, "vote_average")]
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetally.network.graph import CastGraph
-from cinetally.operators.joins import salted_join
+from cinetally.operators.joins import salted_join, with_group_totals
 from cinetally.workspace import materialize, materialize_table
 
 # A star works with everyone, so beyond this many movies an actor's vote is spread thin.
@@ -126,8 +126,6 @@ def _describe(graph: CastGraph, labels: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.max("label").alias("label"), F.try_divide(F.sum("inside"), F.sum("costars")).alias("inside_share"))
     )
-    members = materialize(graph.with_actors(inside_shares))
-    communities = members.groupBy("label").agg(F.min("actor").alias("community"), F.count("*").alias("community_size"))
-    return salted_join(members, communities, ["label"], spread_by="node").select(
-        "actor", "community", "community_size", "movie_count", "inside_share"
-    )
+    first_actor = F.min("actor").alias("community")
+    members = with_group_totals(graph.with_actors(inside_shares), ["label"], [first_actor], "community_size", "node")
+    return members.select("actor", "community", "community_size", "movie_count", "inside_share")

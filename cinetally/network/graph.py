@@ -5,18 +5,22 @@ n squared. The edges are kept sorted twice, by movie and by actor, and each step
 A star's edges are split into shards of bounded size. A movie needs none: its cast fits in one record.
 """
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.catalog.movies import actors
 from cinetally.operators.joins import MAX_SALTS, ROWS_PER_SALT, salted_join
-from cinetally.session import shuffle_partitions
+from cinetally.session import session_settings
 from cinetally.workspace import materialize, materialize_table
 
+_FEWEST_EDGES_PER_TASK = 30_000
+_MOST_EDGES_PER_TASK = 2_000_000
+
 
 @dataclass(frozen=True)
 class CastGraph:
@@ -50,25 +54,37 @@ def _shards(shard_size: int) -> Column:
 
 @contextmanager
 def cast_graph(movies: DataFrame, shard_size: int = ROWS_PER_SALT) -> Iterator[CastGraph]:
-    """Build the graph and keep its edges cached inside the block; a lost part is reloaded from shared storage."""
+    """Build the graph and keep its edges cached inside the block; a lost part is reloaded from shared storage.
+
+    Inside the block, all shuffles of the session have the graph's own number of partitions, so that
+    values arrive where their edges lie.
+    """
     casts = materialize(movies.select(F.col("id").alias("movie"), actors().alias("cast")))
     roles = casts.select("movie", F.explode("cast").alias("actor"))
     careers = roles.groupBy("actor").agg(F.count("*").alias("movie_count"))
     people = materialize(careers.withColumn("node", F.monotonically_increasing_id()))
-    actor_count, busiest = people.agg(F.count("*"), F.zeroifnull(F.max("movie_count"))).first()
-    edges = materialize_table(salted_join(roles, people, ["actor"], spread_by="movie").drop("actor"))
+    sizes = people.agg(F.count("*"), F.zeroifnull(F.sum("movie_count")), F.zeroifnull(F.max("movie_count")))
+    actor_count, edge_count, busiest = sizes.first()
+    known_sizes = people.select("actor", "movie_count")
+    edges = materialize_table(salted_join(roles, people, ["actor"], "movie", key_sizes=known_sizes).drop("actor"))
     actor_key = ["node", "shard"] if busiest > shard_size else ["node"]
     sharded = edges.withColumn("shard", F.pmod(F.xxhash64("movie"), _shards(shard_size)))
-    by_actor = _cached_by(sharded.select(*actor_key, "movie"), actor_key)
-    by_movie = _cached_by(edges, ["movie"])
-    try:
-        # Later plans can rely on the layout only once the cache is filled.
-        by_actor.select("movie").union(by_movie.select("movie")).count()
-        yield CastGraph(people, actor_count, by_actor, by_movie, shard_size)
-    finally:
-        by_actor.unpersist()
-        by_movie.unpersist()
+    with session_settings(movies.sparkSession, _fixed_layout(movies.sparkSession, edge_count)):
+        by_actor = _cached_by(sharded.select(*actor_key, "movie"), actor_key)
+        by_movie = _cached_by(edges, ["movie"])
+        try:
+            yield CastGraph(people, actor_count, by_actor, by_movie, shard_size)
+        finally:
+            by_actor.unpersist()
+            by_movie.unpersist()
+
+
+def _fixed_layout(spark: SparkSession, edge_count: int) -> dict[str, str]:
+    """Sizes are known and stars are sharded, so adaptive planning would only cost time at every step."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(edge_count / _FEWEST_EDGES_PER_TASK))
+    partitions = max(2, busy_cores, math.ceil(edge_count / _MOST_EDGES_PER_TASK))
+    return {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.enabled": "false"}
 
 
 def _cached_by(edges: DataFrame, key: list[str]) -> DataFrame:
-    return edges.repartition(shuffle_partitions(edges.sparkSession), *key).sortWithinPartitions(*key).persist()
+    return edges.repartition(*key).sortWithinPartitions(*key).persist()

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 from cinetally.catalog.movies import actors
 from cinetally.network.graph import CastGraph
 from cinetally.operators.components import connected_components
-from cinetally.operators.joins import salted_join
+from cinetally.operators.joins import with_group_totals
 from cinetally.workspace import materialize
 
 
 def costar_components(movies: DataFrame) -> DataFrame:
     """Each actor's connected group, named by its first actor in code point order, and the group's size."""
     casts = movies.select(actors().alias("members")).where(F.size("members") > 0)
-    labelled = materialize(connected_components(casts).toDF("actor", "label"))
-    components = labelled.groupBy("label").agg(F.min("actor").alias("component"), F.count("*").alias("component_size"))
-    return salted_join(labelled, components, ["label"], spread_by="actor").drop("label")
+    labelled = connected_components(casts).toDF("actor", "label")
+    first_actor = F.min("actor").alias("component")
+    return with_group_totals(labelled, ["label"], [first_actor], "component_size", spread_by="actor").drop("label")
 
 
 def actor_separation(graph: CastGraph, start: str) -> DataFrame:

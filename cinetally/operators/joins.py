@@ -6,9 +6,11 @@ Keys match as they do in a ``groupBy``: null equals null. Only inner and left jo
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinetally.workspace import materialize
+
 JoinType = Literal["inner", "left"]
 
 ROWS_PER_SALT = 10_000
@@ -29,18 +31,21 @@ def salted_join(
     spread_by: str,
     how: JoinType = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
+    key_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Join, spreading the left rows of each hot key over tasks by their ``spread_by`` column.
 
-    Only the right rows of hot keys are replicated. The keys of ``left`` are read twice, once to
-    count them, so a left side that is costly to compute should be materialized first.
+    Only the right rows of hot keys are replicated. ``key_sizes`` holds the keys and then their number
+    of left rows. Without it they are counted here, which reads ``left`` twice, so a left side that is
+    costly to compute should be materialized first.
     """
+    sizes = left.groupBy(*keys).count() if key_sizes is None else key_sizes
     hot = F.broadcast(
-        left.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), *keys)
+        sizes.toDF(*keys, "_rows")
+        .where(F.col("_rows") > rows_per_salt)
+        .orderBy(F.desc("_rows"), *keys)
         .limit(MAX_HOT_KEYS)
+        .select(*keys, F.ceil(F.col("_rows") / rows_per_salt).alias("_salts"))
     )
     salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(MAX_SALTS))
     spread = _join(left, hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
@@ -48,6 +53,19 @@ def salted_join(
     return _join(spread.drop("_salts"), replicated.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def with_group_totals(
+    df: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], size: str, spread_by: str, min_size: int = 1
+) -> DataFrame:
+    """Add to each row its group's ``aggregates`` and number of rows, named ``size``, in groups of ``min_size`` or more.
+
+    A window would do the same, but would send a whole group to one task.
+    """
+    rows = materialize(df)
+    totals = rows.groupBy(*keys).agg(*aggregates, F.count("*").alias(size)).where(F.col(size) >= min_size)
+    totals = materialize(totals)
+    return salted_join(rows, totals, keys, spread_by, key_sizes=totals.select(*keys, size))
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure whether ``df`` is small enough, in rows and in bytes, to send to every executor."""
     sizes = df.select(F.octet_length(F.to_json(F.struct("*"))).alias("size")).limit(MAX_BROADCAST_ROWS + 1)

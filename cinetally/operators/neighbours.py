@@ -1,7 +1,9 @@
-"""The entries nearest in size to each entry of a list, exactly, for lists of any length.
+"""The candidates nearest in size to each entry of a list, exactly, for lists of any length.
 
-All lists are range-partitioned and sorted together, so a long one spreads over many tasks. An
-entry's nearest are then among the rows next to it, and each task finds them with array shifts.
+All lists are range-partitioned and sorted together into even slices, so a long one spreads over many
+tasks. An entry's nearest ``k`` are then among the ``k`` candidates on either side of it, and a task
+finds them by index arithmetic. From other slices it needs only their first and last ``k`` candidates:
+at most ``2 * k`` rows per shuffle partition, whatever the size of the data, which are broadcast.
 """
 
 from collections.abc import Iterator
@@ -9,6 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,26 +19,25 @@ from cinetally.session import shuffle_partitions
 from cinetally.workspace import materialize
 
 _ORDER = ("list", "size", "id")
-_SCHEMA = "id long, tag int, neighbours array<struct<closeness: double, above: boolean, size: double, other_id: long>>"
+_SCHEMA = "id long, tag int, other_ids array<long>, closeness array<double>"
+_ENTRIES_AT_ONCE = 10_000
 
 
 def nearest_in_lists(entries: DataFrame, k: int) -> DataFrame:
-    """For entries (``list``, ``tag``, ``id``, ``size``), rows of ``id``, ``tag`` and up to ``k`` ``neighbours``.
+    """For entries (``list``, ``tag``, ``id``, ``size``, ``candidate``), the nearest ``k`` other candidates of the list.
 
-    A neighbour's ``closeness`` is the smaller size over the larger, and 0 if either is 0. Neighbours
-    come closest first; on ties those below the entry lead, and then the nearer in order of size and id.
-    An entry at the edge of a batch has several rows, which together hold its nearest ``k``.
+    Each entry that has any gives a row of ``id``, ``tag``, their ``other_ids`` and their ``closeness``,
+    closest first. Closeness is the smaller size over the larger, and 0 if either is 0.
     """
     in_order = materialize(
-        entries.select("tag", *_ORDER)
+        entries.select("tag", "candidate", *_ORDER)
         .repartitionByRange(shuffle_partitions(entries.sparkSession), *_ORDER)
         .sortWithinPartitions(*_ORDER)
+        .withColumn("slice", F.spark_partition_id())
     )
-    # The first and last k rows of every partition are all that can have neighbours in another one.
-    ends = in_order.mapInArrow(partial(_both_ends, k=k), in_order.schema)
-    seams = ends.repartition("list").sortWithinPartitions(*_ORDER)
-    search = partial(_search_batches, k=k)
-    return in_order.mapInArrow(search, _SCHEMA).unionByName(seams.mapInArrow(search, _SCHEMA))
+    ends = in_order.where("candidate").mapInArrow(partial(_both_ends, k=k), in_order.schema).toArrow()
+    shared_ends = entries.sparkSession.sparkContext.broadcast(ends.sort_by([(name, "ascending") for name in _ORDER]))
+    return in_order.mapInArrow(partial(_search_slice, ends=shared_ends, k=k), _SCHEMA)
 
 
 def _both_ends(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
@@ -48,31 +50,42 @@ def _both_ends(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordB
     yield from tail
 
 
-def _search_batches(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    overlap = []
-    for batch in batches:
-        rows = pa.concat_batches([*overlap, batch])
-        overlap = [rows[-k:]]
-        yield _search(rows, k)
+def _search_slice(batches: Iterator[pa.RecordBatch], ends: Broadcast, k: int) -> Iterator[pa.RecordBatch]:
+    batches = list(batches)
+    if not batches:
+        return
+    own = pa.Table.from_batches(batches)
+    number = own["slice"][0].as_py()
+    start, stop = np.searchsorted(ends.value["slice"], [number, number + 1])
+    before, after = ends.value[max(start - k, 0) : start], ends.value[stop : stop + k]
+    rows = {name: np.concatenate([before[name], own[name], after[name]]) for name in own.column_names}
+    candidates = np.flatnonzero(rows["candidate"])
+    if len(candidates) == 0:
+        return
+    places = len(before) + np.arange(len(own))
+    for first in range(0, len(own), _ENTRIES_AT_ONCE):
+        yield _nearest(rows, places[first : first + _ENTRIES_AT_ONCE], candidates, k)
 
 
-def _search(rows: pa.RecordBatch, k: int) -> pa.RecordBatch:
-    lists, sizes, ids = (rows[name].to_numpy() for name in _ORDER)
-    own = np.arange(len(rows))[:, None]
-    reach = np.arange(1, k + 1)
-    wanted = own + np.concatenate([-reach, reach])
-    other = wanted.clip(0, len(rows) - 1)
+def _nearest(rows: dict[str, np.ndarray], places: np.ndarray, candidates: np.ndarray, k: int) -> pa.RecordBatch:
+    """The result for the sorted ``rows`` at ``places``, given the places of all ``candidates``."""
+    lists, sizes, ids = (rows[name] for name in _ORDER)
+    own, steps = places[:, None], np.arange(k)
+    below, above = np.searchsorted(candidates, own) - 1, np.searchsorted(candidates, own, side="right")
+    wanted = np.hstack([below - steps, above + steps])
+    other = candidates.take(wanted, mode="clip")
     smaller, larger = np.minimum(sizes[own], sizes[other]), np.maximum(sizes[own], sizes[other])
     closeness = np.divide(smaller, larger, out=np.zeros_like(larger), where=larger > 0)
-    closeness[(other != wanted) | (lists[other] != lists[own])] = -1.0
+    closeness[(wanted < 0) | (wanted >= len(candidates)) | (lists[other] != lists[own])] = -1.0
 
     best = np.argsort(-closeness, axis=1, kind="stable")[:, :k]
-    closeness, other = closeness[own, best], other[own, best]
+    closeness, other = np.take_along_axis(closeness, best, axis=1), np.take_along_axis(other, best, axis=1)
     found = closeness >= 0
-    neighbours = pa.StructArray.from_arrays(
-        [closeness[found], (other > own)[found], sizes[other[found]], ids[other[found]]],
-        names=["closeness", "above", "size", "other_id"],
-    )
     offsets = np.concatenate([[0], found.sum(axis=1).cumsum()]).astype(np.int32)
-    per_entry = pa.ListArray.from_arrays(offsets, neighbours)
-    return pa.record_batch({"id": ids, "tag": rows["tag"], "neighbours": per_entry}).filter(found[:, 0])
+    columns = {
+        "id": ids[places],
+        "tag": rows["tag"][places],
+        "other_ids": pa.ListArray.from_arrays(offsets, ids[other[found]]),
+        "closeness": pa.ListArray.from_arrays(offsets, closeness[found]),
+    }
+    return pa.record_batch(columns).filter(found[:, 0])

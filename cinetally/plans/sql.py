@@ -41,6 +41,7 @@ UNION ALL
 SELECT 'search_actor_director', row_number() OVER (ORDER BY runtime NULLS FIRST, id), id, title, runtime
 FROM movies WHERE {WITH_ACTOR_AND_DIRECTOR}
 UNION ALL
-SELECT 'franchise_vs_standalone', row_number() OVER (ORDER BY collection_status), NULL, collection_status, avg(revenue_musd)
+SELECT 'franchise_vs_standalone', row_number() OVER (ORDER BY collection_status),
+    NULL, collection_status, avg(revenue_musd)
 FROM movies GROUP BY collection_status
 """

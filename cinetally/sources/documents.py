@@ -37,20 +37,13 @@ def parse_documents(documents: DataFrame, schema: StructType = MOVIE_RECORD) ->
     # JSON allows a key to repeat, and the last value counts. A variant only accepts that with this setting.
     documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     payload, accepted = F.col("payload"), F.col("_record").isNotNull()
-    fitting = json_values.fitting_object(F.col("_strict"))
-    repaired = json_values.typed_value(F.col("_loose"), schema)
-    record = F.when(json_values.has_keys(payload), F.coalesce(fitting, repaired))
-    return (
-        documents.withColumn("_strict", json_values.read_strictly(payload, schema))
-        .withColumn("_loose", F.when(fitting.isNull(), json_values.read_loosely(payload, schema)))
-        # No later filter is pushed below a generator, where it would parse the text a second time.
-        .withColumn("_record", F.explode(F.array(record)))
-        .select(
-            *[name for name in documents.columns if name != "payload"],
-            F.when(accepted, ACCEPTED).otherwise(QUARANTINED).alias("outcome"),
-            F.when(~accepted, payload).alias("payload"),
-            "_record.*",
-        )
+    record = F.when(json_values.has_keys(payload), json_values.read_object(payload, schema))
+    # No later filter is pushed below a generator, where it would parse the text a second time.
+    return documents.withColumn("_record", F.explode(F.array(record))).select(
+        *[name for name in documents.columns if name != "payload"],
+        F.when(accepted, ACCEPTED).otherwise(QUARANTINED).alias("outcome"),
+        F.when(~accepted, payload).alias("payload"),
+        "_record.*",
     )
 
 
