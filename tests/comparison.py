@@ -33,6 +33,10 @@ def _plain(value):
     return tuple(map(_plain, value)) if isinstance(value, (list, tuple)) else value
 
 
+def _plain_rows(rows: DataFrame | Iterable) -> list[tuple]:
+    return [_plain(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows)]
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [value for value in row if not isinstance(value, float)]
     return repr(exact), [value is None for value in row], [value for value in row if isinstance(value, float)]
@@ -48,9 +52,7 @@ def _same(a, b) -> bool:
 
 def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable, ordered: bool = False) -> None:
     """Equal rows, with doubles compared to nine digits, in any order unless ``ordered``."""
-    found, wanted = (
-        [_plain(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows)] for rows in (actual, expected)
-    )
+    found, wanted = _plain_rows(actual), _plain_rows(expected)
     if not ordered:
         found, wanted = sorted(found, key=_sort_key), sorted(wanted, key=_sort_key)
     for place, (a, b) in enumerate(zip(found, wanted)):
