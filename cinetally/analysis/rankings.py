@@ -73,6 +73,8 @@ def meeting_minimums(movies: DataFrame, min_budget: float | None = None, min_vot
 def rank_movies(movies: DataFrame, ranking: Ranking) -> DataFrame:
     """One ranking: ``position``, the ranking columns that the catalog has, and the score."""
     require_columns(movies, [ranking.score])
+    if ranking.top_n < 0:
+        raise ValueError("a ranking cannot have a negative length")
     score = F.col(ranking.score)
     contenders = meeting_minimums(movies, ranking.min_budget, ranking.min_votes).where(score.isNotNull())
     order = [score.asc() if ranking.lowest_first else score.desc(), "id"]

@@ -9,6 +9,7 @@ lists, and Spark reads just the fields behind the columns that a later step asks
 """
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,12 +90,20 @@ def coerce_numbers(raw: DataFrame) -> DataFrame:
     return raw.withColumns(converted) if converted else raw
 
 
+@cache
+def _clean_column(name: str) -> Column:
+    """Built once, as building these expressions takes longer than cleaning a small batch with them."""
+    source, rule = COLUMN_RULES[name]
+    return rule(F.col(source)).alias(name)
+
+
 def clean_values(raw: DataFrame) -> dict[str, Column]:
-    """The expression for each clean column whose raw field ``raw`` has."""
+    """The named expression for each clean column whose raw field ``raw`` has."""
     available = set(raw.columns)
-    values = {name: rule(F.col(source)) for name, (source, rule) in COLUMN_RULES.items() if source in available}
+    values = {name: _clean_column(name) for name, (source, _) in COLUMN_RULES.items() if source in available}
     if {"vote_average", "vote_count"} <= available:
-        values["vote_average"] = fields.rating_if_voted(values["vote_average"], values["vote_count"])
+        rating = fields.rating_if_voted(F.col("vote_average"), F.col("vote_count"))
+        values["vote_average"] = rating.alias("vote_average")
     return values
 
 
@@ -104,9 +113,8 @@ def flatten_records(raw: DataFrame, extra: Mapping[str, Column] | None = None) -
     listed = F.col("title").isNotNull()
     if "status" in raw.columns:
         listed &= fields.is_released(F.col("status"))
-    columns = {**clean_values(raw), **(extra or {}), "listed": listed}
-    identified = coerce_numbers(raw).where(F.col("id").isNotNull())
-    return identified.select(*[value.alias(name) for name, value in columns.items()])
+    added = [value.alias(name) for name, value in {**(extra or {}), "listed": listed}.items()]
+    return coerce_numbers(raw).where(F.col("id").isNotNull()).select(*clean_values(raw).values(), *added)
 
 
 def clean_movies(

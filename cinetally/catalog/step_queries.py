@@ -23,7 +23,7 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def _cleaned_values(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     raw = _raw(spark, data_dir)
     values = cleaning.clean_values(raw)
-    return raw.select("record_id", *[values[name].alias(name) for name in columns])
+    return raw.select("record_id", *[values[name] for name in columns])
 
 
 def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,15 +8,20 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetally.catalog.cleaning import clean_movies
+from cinetally.analysis import rankings, search
+from cinetally.catalog.cleaning import add_kpis, clean_movies
 from cinetally.catalog.store import CatalogStore
+from cinetally.models import break_even, genre, revenue, segments
+from cinetally.plans.audit_run import run_audit
 from cinetally.plans.batch_run import run_batch
 from cinetally.plans.report_run import ReportSearches, run_report
 from cinetally.queries import QUERIES
 from cinetally.schema import MOVIE_RECORD, TABLES
 from cinetally.session import build_session
 from cinetally.sources import documents, sinks
+from cinetally.sources.fetch import retry_failed
 from cinetally.sources.http_transport import HttpTransport
+from cinetally.sources.keyed_table import NothingStored
 from cinetally.sources.schema_profile import infer_schema
 from cinetally.sources.services import LiveService, MovieService, RecordedService
 from cinetally.streaming.ingest import DocumentIngest
@@ -30,10 +35,18 @@ API_KEY_VARIABLE = "CINETALLY_API_KEY"
 
 STREAMS = {"ingest": DocumentIngest, "catalog": LiveCatalog, "popularity": DailyPopularity, "fetch-health": FetchHealth}
 STREAMS_WITH_PAST = {"franchise-totals": FranchiseTotals, "new-releases": NewReleases}
+MODELS = {
+    "revenue": revenue.predict_revenue,
+    "break-even": break_even.predict_break_even,
+    "genre": genre.predict_genre,
+    "segments": segments.segment_movies,
+}
 
 _SHOWN_ROWS = 20
 _SHOWN_WIDTH = 40
 
+AddCommand = Callable[[str, Callable[[argparse.Namespace], None]], argparse.ArgumentParser]
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
@@ -51,6 +64,13 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
+    _add_runs(command)
+    _add_catalog_steps(command)
+    _add_questions(command)
+    return parser
+
+
+def _add_runs(command: AddCommand) -> None:
     _add_fetch_options(command("batch", _batch))
 
     report = command("report", _report)
@@ -60,6 +80,12 @@ def build_parser() -> argparse.ArgumentParser:
     report.add_argument("--director-actor", required=True, help="the actor to search for by director")
     report.add_argument("--director", required=True)
 
+    audit = command("audit", _audit)
+    audit.add_argument("--raw", required=True, help="a Parquet table of nested records with a record_id")
+    audit.add_argument("--out", required=True, help="the folder that gets one table per audit")
+
+
+def _add_catalog_steps(command: AddCommand) -> None:
     ingest = command("ingest", _ingest)
     source = ingest.add_mutually_exclusive_group(required=True)
     source.add_argument("--json-lines", help="files with one JSON record per line")
@@ -76,6 +102,7 @@ def build_parser() -> argparse.ArgumentParser:
     merge.add_argument("--store", required=True, help="the folder of the stored catalog")
     merge.add_argument("--raw", help="the Parquet snapshot that a new store starts from")
     merge.add_argument("--updates", required=True, help="a Parquet table of refetched records with a batch_no")
+    merge.add_argument("--export", help="also overwrite this plain Parquet table with the merged catalog")
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=[*STREAMS, *STREAMS_WITH_PAST])
@@ -85,24 +112,46 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'; else catch up and stop")
 
+
+def _add_questions(command: AddCommand) -> None:
+    rank = command("rank", _rank)
+    rank.add_argument("score", choices=rankings.SCORES)
+    rank.add_argument("--top", type=int, default=rankings.DEFAULT_LENGTH)
+    rank.add_argument("--lowest-first", action="store_true")
+    rank.add_argument("--min-budget", type=float, help="in millions")
+    rank.add_argument("--min-votes", type=int)
+
+    find = command("search", _search)
+    find.add_argument("actor")
+    narrowed_by = find.add_mutually_exclusive_group()
+    narrowed_by.add_argument("--genres", nargs="+", default=(), help="the genres that all hits must have")
+    narrowed_by.add_argument("--director")
+
+    model = command("model", _model)
+    model.add_argument("name", choices=MODELS)
+    model.add_argument("--out", required=True, help="the folder for predictions and report")
+
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     query.add_argument("--data", required=True, help="the folder with the input tables")
-    query.add_argument("--out", help="overwrite this Parquet table with the whole result")
 
     command("list", _list)
-    return parser
+    for parser in (rank, find, model):
+        parser.add_argument("--catalog", required=True, help="a clean Parquet table")
+    for parser in (rank, find, query):
+        parser.add_argument("--out", help="overwrite this Parquet table with the whole result")
 
 
 def _add_fetch_options(parser: argparse.ArgumentParser) -> None:
     ids = parser.add_mutually_exclusive_group(required=True)
     ids.add_argument("--ids", type=int, nargs="+", help="the movie ids to fetch")
-    ids.add_argument("--id-table", help="a Parquet table with a movie_id column, such as a retry or refetch list")
+    ids.add_argument("--id-table", help="a Parquet table with a movie_id column, such as a refetch list")
     service = parser.add_mutually_exclusive_group(required=True)
     service.add_argument("--service-url", help=f"the live service's base URL; its key is read from {API_KEY_VARIABLE}")
     service.add_argument("--recorded", help="a Parquet log of the service's answers to replay")
     parser.add_argument("--ids-per-second", type=float, default=LiveService.ids_per_second)
     parser.add_argument("--landing", help="keep fetched records here, so that a new run asks only for the rest")
+    parser.add_argument("--retry-failed", action="store_true", help="first ask again for the landed ids that failed")
     parser.add_argument("--out", required=True, help="the folder that gets one table per output")
 
 
@@ -121,6 +170,16 @@ def _service(spark: SparkSession, options: argparse.Namespace) -> MovieService:
     return LiveService(HttpTransport(options.service_url, os.environ[API_KEY_VARIABLE]), options.ids_per_second)
 
 
+def _prepare_fetch(options: argparse.Namespace) -> tuple[DataFrame, MovieService]:
+    if options.retry_failed and not options.landing:
+        raise SystemExit("--retry-failed needs --landing")
+    spark = build_session()
+    service = _service(spark, options)
+    if options.retry_failed:
+        retry_failed(spark, service, options.landing)
+    return _requests(spark, options), service
+
+
 def _show(tables: Mapping[str, DataFrame], *prefixes: str) -> None:
     for name, table in tables.items():
         if name.startswith(prefixes):
@@ -128,20 +187,31 @@ def _show(tables: Mapping[str, DataFrame], *prefixes: str) -> None:
             table.show(_SHOWN_ROWS, _SHOWN_WIDTH)
 
 
+def _catalog(options: argparse.Namespace) -> DataFrame:
+    return add_kpis(build_session().read.parquet(options.catalog))
+
+
+def _deliver(result: DataFrame, out: str | None) -> None:
+    (sinks.write_parquet(result, out) if out else result).show(_SHOWN_ROWS, _SHOWN_WIDTH)
+
+
 def _batch(options: argparse.Namespace) -> None:
     """Fetch the listed movies, store them raw and clean, and write the reports and chart data."""
-    spark = build_session()
-    _show(run_batch(_requests(spark, options), _service(spark, options), options.out, options.landing), "top_")
+    _show(run_batch(*_prepare_fetch(options), options.out, options.landing), "top_")
 
 
 def _report(options: argparse.Namespace) -> None:
     """Fetch the listed movies and write the analyst's report: rankings, searches, groups and chart data."""
-    spark = build_session()
     searches = ReportSearches(options.genre_actor, options.genres, options.director_actor, options.director)
-    tables = run_report(_requests(spark, options), _service(spark, options), searches, options.out, options.landing)
+    tables = run_report(*_prepare_fetch(options), searches, options.out, options.landing)
     _show(tables, "kpi_", "top_", "search_", "franchise_")
 
 
+def _audit(options: argparse.Namespace) -> None:
+    """Write what cleaning drops and nulls in a raw snapshot, and what it lets through that looks wrong."""
+    _show(run_audit(build_session().read.parquet(options.raw), options.out), "field_quality")
+
+
 def _ingest(options: argparse.Namespace) -> None:
     """Turn JSON records into the nested raw snapshot, and quarantine the unreadable ones."""
     spark = build_session()
@@ -171,6 +241,8 @@ def _merge(options: argparse.Namespace) -> None:
     elif not store.is_loaded():
         raise SystemExit("a new store needs --raw")
     store.merge_deliveries(spark.read.parquet(options.updates))
+    if options.export:
+        sinks.write_parquet(store.catalog(), options.export)
     store.net_changes().groupBy("change").count().orderBy("change").show()
 
 
@@ -186,16 +258,37 @@ def _stream(options: argparse.Namespace) -> None:
     arrivals = read_arrivals(spark, options.inbox, job.reads, options.files_per_batch)
     if options.every:
         job.start(arrivals, options.every).awaitTermination()
-    else:
+        return
+    try:
         job.catch_up(arrivals).show(_SHOWN_ROWS, _SHOWN_WIDTH)
+    except NothingStored:
+        logger.info("no file has arrived in %s yet", options.inbox)
+
+
+def _rank(options: argparse.Namespace) -> None:
+    """Rank the movies of a clean catalog by one score."""
+    ranking = rankings.Ranking(options.score, options.top, options.lowest_first, options.min_budget, options.min_votes)
+    _deliver(rankings.rank_movies(_catalog(options), ranking), options.out)
+
+
+def _search(options: argparse.Namespace) -> None:
+    """Find an actor's movies with given genres, best rated first, or with a director, shortest first."""
+    if options.director is None:
+        hits = search.search_actor_genres(_catalog(options), options.actor, options.genres)
+    else:
+        hits = search.search_actor_director(_catalog(options), options.actor, options.director)
+    _deliver(hits, options.out)
+
+
+def _model(options: argparse.Namespace) -> None:
+    """Learn a model from a clean catalog, and write its predictions and its report."""
+    learned = MODELS[options.name](_catalog(options))
+    _show(sinks.write_tables(learned._asdict(), options.out), "report")
 
 
 def _query(options: argparse.Namespace) -> None:
     """Run one ready-made query over a data folder and show its first rows."""
-    result = QUERIES[options.name](build_session(), options.data)
-    if options.out:
-        result = sinks.write_parquet(result, options.out)
-    result.show(_SHOWN_ROWS, _SHOWN_WIDTH)
+    _deliver(QUERIES[options.name](build_session(), options.data), options.out)
 
 
 def _list(_options: argparse.Namespace) -> None:

@@ -83,7 +83,12 @@ def _fixed_layout(spark: SparkSession, edge_count: int) -> dict[str, str]:
     """Sizes are known and stars are sharded, so adaptive planning would only cost time at every step."""
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(edge_count / _FEWEST_EDGES_PER_TASK))
     partitions = max(2, busy_cores, math.ceil(edge_count / _MOST_EDGES_PER_TASK))
-    return {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.adaptive.enabled": "false"}
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "false",
+        # Without adaptive planning, the timeout would also cover the large job that finds a few hot keys.
+        "spark.sql.broadcastTimeout": "-1",
+    }
 
 
 def _cached_by(edges: DataFrame, key: list[str]) -> DataFrame:

@@ -60,13 +60,16 @@ def _search_slice(batches: Iterator[pa.RecordBatch], ends: Broadcast, k: int) ->
     before, after = ends.value[max(start - k, 0) : start], ends.value[stop : stop + k]
     rows = {name: np.concatenate([before[name], own[name], after[name]]) for name in own.column_names}
     candidates = np.flatnonzero(rows["candidate"])
-    if len(candidates) == 0:
-        return
-    places = len(before) + np.arange(len(own))
-    for first in range(0, len(own), _ENTRIES_AT_ONCE):
+    places = len(before) + np.flatnonzero(_has_other_candidates(rows)[len(before) : len(before) + len(own)])
+    for first in range(0, len(places), _ENTRIES_AT_ONCE):
         yield _nearest(rows, places[first : first + _ENTRIES_AT_ONCE], candidates, k)
 
 
+def _has_other_candidates(rows: dict[str, np.ndarray]) -> np.ndarray:
+    _, list_number = np.unique(rows["list"], return_inverse=True)
+    return np.bincount(list_number, weights=rows["candidate"])[list_number] > rows["candidate"]
+
+
 def _nearest(rows: dict[str, np.ndarray], places: np.ndarray, candidates: np.ndarray, k: int) -> pa.RecordBatch:
     """The result for the sorted ``rows`` at ``places``, given the places of all ``candidates``."""
     lists, sizes, ids = (rows[name] for name in _ORDER)
@@ -88,4 +91,4 @@ def _nearest(rows: dict[str, np.ndarray], places: np.ndarray, candidates: np.nda
         "other_ids": pa.ListArray.from_arrays(offsets, ids[other[found]]),
         "closeness": pa.ListArray.from_arrays(offsets, closeness[found]),
     }
-    return pa.record_batch(columns).filter(found[:, 0])
+    return pa.record_batch(columns)

@@ -22,10 +22,10 @@ def best_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
 def top_rows(df: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
     """The first ``n`` rows in ``order``, led by their ``position`` from 1.
 
-    Every task keeps its best ``n`` rows, and only the final ``n`` are numbered.
+    Every task keeps its best ``n`` rows, and only the final ``n`` meet in one task to be numbered.
     """
-    position = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order))
-    return df.orderBy(*order).limit(n).select(position.alias("position"), "*")
+    best = df.orderBy(*order).limit(n).coalesce(1).sortWithinPartitions(*order)
+    return best.select((F.monotonically_increasing_id() + 1).cast("int").alias("position"), "*")
 
 
 def top_per_group(df: DataFrame, keys: Sequence[str], ascending: Sequence[str], n: int) -> DataFrame:

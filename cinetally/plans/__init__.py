@@ -1 +1 @@
-"""The two end-to-end runs: from a list of movie ids to stored tables, reports and chart data."""
+"""The end-to-end runs, each of which fills a folder with tables: the batch run, the report and the audit."""

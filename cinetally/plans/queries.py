@@ -1,4 +1,4 @@
-"""The two runs as ready-made queries over a data folder's id list and recorded answers."""
+"""The batch run and the report as ready-made queries over a data folder's id list and recorded answers."""
 
 from pyspark.sql import DataFrame, SparkSession
 

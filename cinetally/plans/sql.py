@@ -1,4 +1,4 @@
-"""What the two runs return, stated in DuckDB SQL. The tests compare the two."""
+"""What the batch run and the report return, stated in DuckDB SQL. The tests compare the two."""
 
 from cinetally.analysis.sql import FRANCHISE_REPORT, WITH_ACTOR_AND_DIRECTOR, WITH_GENRES, WITH_STAR
 from cinetally.catalog.sql import CLEANING

@@ -1,4 +1,4 @@
-"""Steps that both runs take."""
+"""Steps that both the batch run and the report take."""
 
 from pyspark.sql import DataFrame
 

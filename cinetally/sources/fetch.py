@@ -1,10 +1,14 @@
-"""Fetch a list of movie ids into a landing folder, so that nothing is asked for twice."""
+"""Fetch a list of movie ids into a landing folder, so that nothing is asked for twice.
+
+The folder holds ``results``, with one row per id that was asked for, ``recovered``, with the later
+outcome of ids that had failed, and ``retry_list``, the ids that still count as failed.
+"""
 
 import logging
 import math
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,38 +22,66 @@ from cinetally.workspace import materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
 
-RESULTS, RETRY_LIST = "results", "retry_list"
+RESULTS, RECOVERED, RETRY_LIST = "results", "recovered", "retry_list"
 
 
 def land_movies(requests: DataFrame, service: MovieService, landing_dir: str) -> DataFrame:
     """Fetch every distinct ``movie_id`` of ``requests`` that ``landing_dir`` lacks, and return all it holds.
 
-    Results are appended to ``landing_dir/results`` part by part, so a stopped fetch loses only the
-    part it was working on and a new start asks only for the rest. The ids that failed are written
-    to ``landing_dir/retry_list``, which can serve as the id list of a fetch into a new folder.
+    Results are appended part by part, so a stopped fetch loses only the part it was working on and a
+    new start asks only for the rest. A failure is a result too; ``retry_failed`` asks again for those.
     """
     spark = requests.sparkSession
-    results_path = f"{landing_dir}/{RESULTS}"
-    files.make_folder(spark, results_path)
-
-    def landed() -> DataFrame:
-        return spark.read.schema(RESULT_SCHEMA).parquet(results_path)
-
     pending = requests.select("movie_id").dropna().distinct()
-    if landed().inputFiles():
-        pending = pending.join(landed().hint("merge"), "movie_id", "left_anti")
+    if files.list_names(spark, f"{landing_dir}/{RESULTS}"):
+        _reject_own_retry_list(requests, landing_dir)
+        pending = pending.join(read_landing(spark, landing_dir).hint("merge"), "movie_id", "left_anti")
+    files.make_folder(spark, f"{landing_dir}/{RESULTS}")
     for ids in _in_parts(pending, service.ids_per_landing):
-        service.fetch(ids).write.mode("append").parquet(results_path)
-    results = landed()
-    write_parquet(results.where(F.col("outcome") == FAILED).select("movie_id"), f"{landing_dir}/{RETRY_LIST}")
-    return results
+        service.fetch(ids).write.mode("append").parquet(f"{landing_dir}/{RESULTS}")
+    return _with_new_retry_list(spark, landing_dir)
+
+
+def retry_failed(spark: SparkSession, service: MovieService, landing_dir: str) -> DataFrame:
+    """Give each failed id of ``landing_dir`` new attempts, and return all that the folder then holds."""
+    for ids in _in_parts(_failed_ids(read_landing(spark, landing_dir)), service.ids_per_landing):
+        service.fetch(ids).where(F.col("outcome") != FAILED).write.mode("append").parquet(f"{landing_dir}/{RECOVERED}")
+    return _with_new_retry_list(spark, landing_dir)
+
+
+def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The latest outcome of every id in a landing folder."""
+    results = spark.read.schema(RESULT_SCHEMA).parquet(f"{landing_dir}/{RESULTS}")
+    if not files.list_names(spark, f"{landing_dir}/{RECOVERED}"):
+        return results
+    recovered = spark.read.schema(RESULT_SCHEMA).parquet(f"{landing_dir}/{RECOVERED}")
+    failed = F.col("outcome") == FAILED
+    still_failed = results.where(failed).join(recovered.hint("merge"), "movie_id", "left_anti")
+    return results.where(~failed).union(recovered).union(still_failed)
+
+
+def _failed_ids(landed: DataFrame) -> DataFrame:
+    return landed.where(F.col("outcome") == FAILED).select("movie_id")
+
+
+def _with_new_retry_list(spark: SparkSession, landing_dir: str) -> DataFrame:
+    landed = read_landing(spark, landing_dir)
+    write_parquet(_failed_ids(landed), f"{landing_dir}/{RETRY_LIST}")
+    return landed
+
+
+def _reject_own_retry_list(requests: DataFrame, landing_dir: str) -> None:
+    names = files.list_names(requests.sparkSession, f"{landing_dir}/{RETRY_LIST}")
+    own_files = tuple(f"/{RETRY_LIST}/{name}" for name in names)
+    if any(path.endswith(own_files) for path in requests.inputFiles()):
+        raise ValueError(f"a fetch into {landing_dir} rewrites this id list; retry the folder's failed ids instead")
 
 
 def _in_parts(ids: DataFrame, ids_per_part: int) -> Iterator[DataFrame]:
     ids = materialize(ids)
     id_count = ids.count()
     parts = math.ceil(id_count / ids_per_part)
-    logger.info("%d ids are not landed yet and will be fetched in %d parts", id_count, parts)
+    logger.info("fetching %d ids in %d parts", id_count, parts)
     if parts == 1:
         yield ids
     elif parts > 1:

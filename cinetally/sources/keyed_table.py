@@ -25,6 +25,10 @@ _VERSION, _DELETED = "_version", "_deleted"
 _FOLDED = "folded"
 
 
+class NothingStored(LookupError):
+    """The table has no complete commit yet."""
+
+
 class Commit(NamedTuple):
     """One step of a table. Its ``name`` is that of both its folder and its marker."""
 
@@ -126,7 +130,7 @@ class KeyedTable:
         """The last full copy and the changes after it."""
         commits = self.commits()
         if not commits:
-            raise LookupError(f"nothing is stored at {self.path} yet")
+            raise NothingStored(f"nothing is stored at {self.path} yet")
         if as_of is not None:
             commits = commits[: self._labelled(as_of).version + 1]
         return commits[max(commit.version for commit in commits if commit.kind == _FULL) :]

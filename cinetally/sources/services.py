@@ -42,6 +42,7 @@ class RecordedService:
     """Replays a log of the service's answers, one per ``movie_id`` and ``attempt``.
 
     An attempt that the log lacks counts as a network error. Waits are added up but not slept.
+    Each part of a fetch reads the whole log, so the parts are large.
     """
 
     answers: DataFrame

@@ -7,13 +7,12 @@ from py4j.protocol import Py4JJavaError
 
 from cinetally import cli
 from cinetally.catalog import sql
-from cinetally.catalog.cleaning import CLEAN_COLUMNS
-from cinetally.catalog.store import CatalogStore
+from cinetally.catalog.cleaning import CLEAN_COLUMNS, clean_movies
 from cinetally.plans import batch_run
 from cinetally.queries import QUERIES
 from cinetally.streaming.monitors import NewReleases
 from cinetally.streaming.sql import STREAM_NEW_RELEASES
-from tests.builders import START, worked_example, write_file
+from tests.builders import START, raw_table, worked_example, write_file
 from tests.comparison import assert_matches_sql, assert_rows
 
 CHARTS = "revenue_budget revenue_budget_fit popularity_rating roi_by_genre yearly_revenue top_franchises".split()
@@ -100,13 +99,13 @@ def test_json_lines_can_be_ingested_and_then_cleaned(spark, out, tmp_path, schem
     assert_rows(clean.select("id", "vote_average"), enumerate([8.0, 7.0, 9.0, 9.5, None, 5.0], 1))
 
 
-def test_merge(spark, odd_data, out):
-    options = ["--store", out, "--updates", f"{odd_data}/movie_updates.parquet"]
+def test_merge(spark, odd_data, out, tmp_path):
+    options = ["--store", tmp_path / "store", "--updates", f"{odd_data}/movie_updates.parquet", "--export", out]
     with pytest.raises(SystemExit, match="--raw"):
         run("merge", *options)
     run("merge", "--raw", f"{odd_data}/raw_movies.parquet", *options)
     expected = f"{sql.WITH_UPDATED_MOVIES} SELECT {sql.CLEAN_COLUMNS} FROM movies"
-    assert_matches_sql(CatalogStore(spark, str(out)).catalog(), odd_data, expected)
+    assert_matches_sql(spark.read.parquet(str(out)), odd_data, expected)
 
 
 def test_stream(spark, odd_data, out, tmp_path):
@@ -119,6 +118,47 @@ def test_stream(spark, odd_data, out, tmp_path):
     assert_matches_sql(NewReleases(spark, str(out), past).result(), odd_data, STREAM_NEW_RELEASES)
 
 
+def test_a_stream_with_nothing_to_read_yet_says_so(spark, out, tmp_path, caplog):
+    (tmp_path / "inbox").mkdir()
+    run("stream", "catalog", "--inbox", tmp_path / "inbox", "--out", out)
+    assert "no file has arrived" in caplog.text
+
+
+def test_audit(spark, odd_data, out):
+    run("audit", "--raw", f"{odd_data}/raw_movies.parquet", "--out", out)
+    of_cleaning = {"dispositions", "quarantine", "field_quality", "duplicate_conflicts"}
+    distortions = {"double_entries", "split_franchises", "implausible_values"}
+    assert {folder.name for folder in out.iterdir()} == of_cleaning | distortions
+    assert_matches_sql(spark.read.parquet(f"{out}/field_quality"), odd_data, sql.FIELD_QUALITY_PROFILE)
+
+
+@pytest.fixture
+def stored_catalog(spark, tmp_path):
+    clean_movies(raw_table(spark, worked_example())).write.parquet(f"{tmp_path}/catalog")
+    return tmp_path / "catalog"
+
+
+@pytest.mark.parametrize(
+    ("question", "ids"),
+    [
+        ("rank roi --top 2 --min-budget 10", [3, 1]),
+        ("rank vote_average --lowest-first --min-votes 500", [2, 1]),
+        ("search Bob", [4, 1]),
+        ("search Bob --genres Fiction Action", [1]),
+        ("search Ann --director Dee", [3, 2, 1]),
+    ],
+)
+def test_rank_and_search(spark, stored_catalog, out, question, ids):
+    run(*question.split(), "--catalog", stored_catalog, "--out", out)
+    assert [row.id for row in spark.read.parquet(str(out)).collect()] == ids
+
+
+def test_model(spark, stored_catalog, out):
+    run("model", "revenue", "--catalog", stored_catalog, "--out", out)
+    assert spark.read.parquet(f"{out}/predictions").count() == 5
+    assert_rows(spark.read.parquet(f"{out}/report"), [(0, None, None)])
+
+
 def test_query_and_list(spark, odd_data, out, capsys):
     run("list")
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

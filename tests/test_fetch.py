@@ -120,6 +120,20 @@ def test_a_restart_asks_only_for_what_is_not_landed(spark, tmp_path):
     assert_rows(shorter_list.select("movie_id", "requests", "outcome"), [(3, 2, "not_found")])
 
 
+def test_a_retry_replaces_the_failures_that_it_repairs(spark, tmp_path):
+    fetch.land_movies(requests_for(spark, SCRIPTS), recorded(spark), str(tmp_path))
+    back_up = Watched(RecordedService(table(spark, [(7, 1, START, 200, None, RECORD)], TABLES["api_responses"])))
+    fetch.retry_failed(spark, back_up, str(tmp_path))
+    landed = fetch.retry_failed(spark, back_up, str(tmp_path))
+
+    assert sorted(back_up.asked) == [7, 2**53 + 1, 2**53 + 1]
+    assert_rows(landed, {**EXPECTED, 7: (7, "fetched", 1, 0, RECORD)}.values())
+    retry_list = spark.read.parquet(f"{tmp_path}/{fetch.RETRY_LIST}")
+    with pytest.raises(ValueError, match="rewrites this id list"):
+        fetch.land_movies(retry_list, back_up, str(tmp_path))
+    assert_rows(retry_list, [(2**53 + 1,)])
+
+
 class Response(io.BytesIO):
     status = 200
 

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from cinetally.catalog.cleaning import clean_movies
 from cinetally.catalog.store import FIRST_LOAD, CatalogStore
 from cinetally.sources import files
-from cinetally.sources.keyed_table import KeyedTable
+from cinetally.sources.keyed_table import KeyedTable, NothingStored
 from tests.builders import movie, raw_table, table
 from tests.comparison import assert_rows
 
@@ -77,5 +77,5 @@ def test_folding_keeps_the_rows_and_the_earlier_versions(spark, tmp_path):
 
 
 def test_reading_a_table_that_was_never_written_says_so(spark, tmp_path):
-    with pytest.raises(LookupError, match="nothing is stored"):
+    with pytest.raises(NothingStored, match="nothing is stored"):
         KeyedTable(spark, str(tmp_path), ["key"]).read()
