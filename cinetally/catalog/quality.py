@@ -17,6 +17,10 @@ NULL_ID, NULL_TITLE, NOT_RELEASED = "null_id", "null_title", "not_released"
 NULLABLE_BY_CLEANING = ("budget_musd", "revenue_musd", "runtime", "vote_average", "tagline", "overview", "release_date")
 
 
+def _strongest_first() -> list[Column]:
+    return [F.desc("vote_count"), F.desc("record_id")]
+
+
 def record_dispositions(raw: DataFrame) -> DataFrame:
     """One row per raw record: how often it was delivered, and whether cleaning kept it or why not."""
     own_fault = F.when(F.col("title").isNull(), NULL_TITLE).when(~fields.is_released(F.col("status")), NOT_RELEASED)
@@ -24,9 +28,7 @@ def record_dispositions(raw: DataFrame) -> DataFrame:
         raw.groupBy("record_id", "id", "vote_count", own_fault.alias("own_fault")).agg(F.count("*").alias("deliveries"))
     )
     identified = records.where(F.col("id").isNotNull()).select("id", "vote_count", "record_id")
-    winners = best_per_key(identified, ["id"], [F.desc("vote_count"), F.desc("record_id")]).select(
-        "id", F.col("record_id").alias("winner_record_id")
-    )
+    winners = best_per_key(identified, ["id"], _strongest_first()).drop("vote_count").toDF("id", "winner_record_id")
     disposition = (
         F.when(F.col("id").isNull(), NULL_ID)
         .when(F.col("record_id") != F.col("winner_record_id"), SUPERSEDED)
@@ -88,27 +90,21 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
         .select("id", "vote_count", "record_id", *[value.alias(name) for name, value in compared.items()])
         .distinct()
     )
-    # Most movies have no conflict at all; finding the disputed fields first spares unpivoting the rest.
-    disputed = (
-        records.groupBy("id")
-        .agg(F.array_compact(F.array(*[F.when(_differs(name), name) for name in compared])).alias("disputed"))
-        .where(F.size("disputed") > 0)
-    )
-    value = F.coalesce(*[F.when(F.col("field") == name, F.col(name).cast("string")) for name in compared])
-    return (
-        salted_join(records, disputed, ["id"], spread_by="record_id")
-        .withColumn("field", F.explode("disputed"))
-        .groupBy("id", "field", value.alias("value"))
-        .agg(F.count("*").alias("holders"), F.max(F.struct("vote_count", "record_id")).alias("strongest"))
-        .groupBy("id", "field")
-        .agg(
-            F.sum("holders").alias("records"),
-            F.count("*").alias("distinct_values"),
-            F.max_by("holders", "strongest").alias("agreeing"),
-        )
-    )
+    refetched = materialize(records.groupBy("id").agg(F.count("*").alias("records")).where(F.col("records") > 1))
+    winners = best_per_key(records, ["id"], _strongest_first()).select("id", F.struct(*compared).alias("winner"))
+    winners = winners.join(refetched.hint("merge"), "id")
 
+    def deviation(name: str) -> Column:
+        entry = F.struct(F.lit(name).alias("field"), F.col(name).cast("string").alias("value"))
+        return F.when(~F.col(name).eqNullSafe(F.col("winner")[name]), entry)
 
-def _differs(name: str) -> Column:
-    """Aggregate: whether a column has more than one value, counting null as one."""
-    return F.count(name).between(1, F.count("*") - 1) | (F.min(name) < F.max(name))
+    # Only the values that differ from the winner's are unpivoted, and those are few.
+    return (
+        salted_join(records, winners, ["id"], spread_by="record_id", key_sizes=refetched)
+        .select("id", "records", F.inline(F.array(*map(deviation, compared))))
+        .dropna(subset="field")
+        .groupBy("id", "field", "records", "value")
+        .count()
+        .groupBy("id", "field", "records")
+        .agg((F.count("*") + 1).alias("distinct_values"), (F.col("records") - F.sum("count")).alias("agreeing"))
+    )

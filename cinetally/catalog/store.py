@@ -33,14 +33,23 @@ class CatalogStore:
 
     def load(self, raw: DataFrame) -> None:
         """Store the catalog of a raw snapshot, unless that was done before."""
-        self._apply(raw, FIRST_LOAD, is_update=False)
+        self.merge_cleaned(self.clean(raw, is_update=False), FIRST_LOAD)
 
     def is_loaded(self) -> bool:
         return self.table.has(FIRST_LOAD)
 
     def merge(self, records: DataFrame, label: str) -> None:
         """Apply the inserts, updates and deletes that raw ``records`` cause, once per ``label``."""
-        self._apply(records, label, is_update=True)
+        self.merge_cleaned(self.clean(records), label)
+
+    def clean(self, records: DataFrame, is_update: bool = True) -> DataFrame:
+        """The first half of ``merge``. Applied to a stream, it keeps unused fields from being read."""
+        flat = flatten_records(records, {"is_update": F.lit(is_update), "record_id": F.col("record_id")})
+        return flat.select(*present(flat, ["id", *self.columns, *_PRECEDENCE, "listed"]))
+
+    def merge_cleaned(self, cleaned: DataFrame, label: str) -> None:
+        """The second half of ``merge``, for a result of ``clean``."""
+        self.table.upsert_greater(cleaned, _PRECEDENCE, ["listed", *self.tracked], label)
 
     def merge_deliveries(self, updates: DataFrame) -> None:
         """Merge each delivery (``batch_no``) that is not merged yet, in ascending order."""
@@ -76,8 +85,3 @@ class CatalogStore:
         taken_back = F.col("replaced").withField("sign", F.lit(-1))
         both = self.table.read_commit(label).select("id", F.inline(F.array(added, taken_back)))
         return both.where("listed").drop("listed")
-
-    def _apply(self, records: DataFrame, label: str, is_update: bool) -> None:
-        flat = flatten_records(records, {"is_update": F.lit(is_update), "record_id": F.col("record_id")})
-        stored = flat.select(*present(flat, ["id", *self.columns, *_PRECEDENCE, "listed"]))
-        self.table.upsert_greater(stored, _PRECEDENCE, ["listed", *self.tracked], label)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cinetally.catalog.movies import actors
 from cinetally.operators.joins import MAX_SALTS, ROWS_PER_SALT, salted_join
 from cinetally.session import session_settings
-from cinetally.workspace import materialize, materialize_table
+from cinetally.workspace import cached, materialize, materialize_table
 
 _FEWEST_EDGES_PER_TASK = 30_000
 _MOST_EDGES_PER_TASK = 2_000_000
@@ -69,14 +69,12 @@ def cast_graph(movies: DataFrame, shard_size: int = ROWS_PER_SALT) -> Iterator[C
     edges = materialize_table(salted_join(roles, people, ["actor"], "movie", key_sizes=known_sizes).drop("actor"))
     actor_key = ["node", "shard"] if busiest > shard_size else ["node"]
     sharded = edges.withColumn("shard", F.pmod(F.xxhash64("movie"), _shards(shard_size)))
-    with session_settings(movies.sparkSession, _fixed_layout(movies.sparkSession, edge_count)):
-        by_actor = _cached_by(sharded.select(*actor_key, "movie"), actor_key)
-        by_movie = _cached_by(edges, ["movie"])
-        try:
-            yield CastGraph(people, actor_count, by_actor, by_movie, shard_size)
-        finally:
-            by_actor.unpersist()
-            by_movie.unpersist()
+    with (
+        session_settings(movies.sparkSession, _fixed_layout(movies.sparkSession, edge_count)),
+        cached(_sorted_by(sharded.select(*actor_key, "movie"), actor_key)) as by_actor,
+        cached(_sorted_by(edges, ["movie"])) as by_movie,
+    ):
+        yield CastGraph(people, actor_count, by_actor, by_movie, shard_size)
 
 
 def _fixed_layout(spark: SparkSession, edge_count: int) -> dict[str, str]:
@@ -91,5 +89,5 @@ def _fixed_layout(spark: SparkSession, edge_count: int) -> dict[str, str]:
     }
 
 
-def _cached_by(edges: DataFrame, key: list[str]) -> DataFrame:
-    return edges.repartition(*key).sortWithinPartitions(*key).persist()
+def _sorted_by(edges: DataFrame, key: list[str]) -> DataFrame:
+    return edges.repartition(*key).sortWithinPartitions(*key)

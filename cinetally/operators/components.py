@@ -4,52 +4,54 @@ Every member joins the member of lowest random priority that it is known to be c
 the groups are rewritten in terms of those leaders. Each contraction removes at least a quarter of
 the members on average, so even a long chain takes a logarithmic number of steps (Bögeholz, Brand and
 Todor, "In-database connected component analysis", 2020). Tasks also follow the links within each
-batch of rows they hold, which in practice shrinks the graph much faster.
+chunk of rows they hold, which in practice shrinks the graph much faster. Once what is left of it
+measures no more than one chunk, a last step settles it.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.operators.joins import salted_join
-from cinetally.workspace import materialize, materialize_table
+from cinetally.operators.joins import lookup_join
+from cinetally.workspace import materialize
 
+MEMBERS_PER_CHUNK = 500_000
 
-def connected_components(groups: DataFrame) -> DataFrame:
+
+def connected_components(groups: DataFrame, chunk_size: int = MEMBERS_PER_CHUNK) -> DataFrame:
     """Given lists of ``members`` that belong together, a ``component`` for every ``member``.
 
     A component is named by one of its members. Lists must be non-empty and hold no nulls.
     """
-    contractions = []
     groups = _numbered(groups)
+    contractions = []
     while True:
-        leaders = materialize(_choose_leaders(groups, seed=len(contractions)))
-        contractions.append(leaders)
-        groups = _numbered(_contract(groups, leaders))
-        if groups.isEmpty():
+        contractions.append(_choose_leaders(groups, len(contractions), chunk_size))
+        groups = _numbered(_contract(groups, contractions[-1]))
+        if groups.agg(F.zeroifnull(F.sum(F.size("members")))).first()[0] <= chunk_size:
             break
-    labels = contractions.pop().toDF("member", "component")
-    for leaders in reversed(contractions):
-        later = labels.withColumnRenamed("member", "leader")
-        labels = salted_join(leaders, later, ["leader"], spread_by="member", how="left").select(
-            "member", F.coalesce("component", "leader").alias("component")
-        )
-    return labels
+    labels = _choose_leaders(groups.coalesce(1), len(contractions), chunk_size).toDF("member", "component")
+    first, *later = contractions
+    for leaders in reversed(later):
+        labels = materialize(_follow(leaders, labels))
+    return _follow(first, labels)
 
 
 def _numbered(groups: DataFrame) -> DataFrame:
-    return materialize_table(groups.select(F.monotonically_increasing_id().alias("group"), "members"))
+    return materialize(groups.select(F.monotonically_increasing_id().alias("group"), "members"))
 
 
-def _choose_leaders(groups: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(groups: DataFrame, seed: int, chunk_size: int) -> DataFrame:
     member_type = groups.schema["members"].dataType.elementType.simpleString()
+    schema = f"member {member_type}, leader {member_type}, priority long"
     priorities = F.transform("members", lambda member: F.xxhash64(F.lit(seed), member))
-    return (
+    return materialize(
         groups.select("members", priorities.alias("priorities"))
-        .mapInArrow(_batch_leaders, f"member {member_type}, leader {member_type}, priority long")
+        .mapInArrow(partial(_leaders_by_chunk, chunk_size=chunk_size), schema)
         .groupBy("member")
         .agg(F.min(F.struct("priority", "leader"))["leader"].alias("leader"))
     )
@@ -58,7 +60,7 @@ def _choose_leaders(groups: DataFrame, seed: int) -> DataFrame:
 def _contract(groups: DataFrame, leaders: DataFrame) -> DataFrame:
     members = groups.select("group", F.explode("members").alias("member"))
     return (
-        salted_join(members, leaders, ["member"], spread_by="group")
+        lookup_join(members, leaders, ["member"], spread_by="group")
         .groupBy("group")
         .agg(F.sort_array(F.collect_set("leader")).alias("members"))
         .where(F.size("members") > 1)
@@ -67,22 +69,39 @@ def _contract(groups: DataFrame, leaders: DataFrame) -> DataFrame:
     )
 
 
-def _batch_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each member in a batch, the member of lowest priority that the batch connects it to."""
+def _follow(leaders: DataFrame, labels: DataFrame) -> DataFrame:
+    """Give each member its leader's component; a leader without one has met nobody else and names its own."""
+    followed = lookup_join(leaders, labels.toDF("leader", "component"), ["leader"], spread_by="member", how="left")
+    return followed.select("member", F.coalesce("component", "leader").alias("component"))
+
+
+def _leaders_by_chunk(batches: Iterator[pa.RecordBatch], chunk_size: int) -> Iterator[pa.RecordBatch]:
+    chunk, members = [], 0
     for batch in batches:
-        entries = batch["members"].flatten().dictionary_encode()
-        codes = entries.indices.to_numpy()
-        priority = np.empty(len(entries.dictionary), dtype=np.int64)
-        priority[codes] = batch["priorities"].flatten().to_numpy()
-        by_priority = np.argsort(priority)
-        nodes = np.argsort(by_priority)[codes]
-        sizes = batch["members"].value_lengths().to_numpy()
-        first_of_group = np.repeat(nodes[np.cumsum(sizes) - sizes], sizes)
-        leader = by_priority[_lowest_connected(nodes, first_of_group, len(priority))]
-        members = entries.dictionary
-        yield pa.record_batch(
-            {"member": members.take(by_priority), "leader": members.take(leader), "priority": priority[leader]}
-        )
+        chunk.append(batch)
+        members += len(batch["members"].flatten())
+        if members >= chunk_size:
+            yield _chunk_leaders(pa.concat_batches(chunk))
+            chunk, members = [], 0
+    if members:
+        yield _chunk_leaders(pa.concat_batches(chunk))
+
+
+def _chunk_leaders(chunk: pa.RecordBatch) -> pa.RecordBatch:
+    """For each member in a chunk, the member of lowest priority that the chunk connects it to."""
+    entries = chunk["members"].flatten().dictionary_encode()
+    codes = entries.indices.to_numpy()
+    priority = np.empty(len(entries.dictionary), dtype=np.int64)
+    priority[codes] = chunk["priorities"].flatten().to_numpy()
+    by_priority = np.argsort(priority)
+    nodes = np.argsort(by_priority)[codes]
+    sizes = chunk["members"].value_lengths().to_numpy()
+    first_of_group = np.repeat(nodes[np.cumsum(sizes) - sizes], sizes)
+    leader = by_priority[_lowest_connected(nodes, first_of_group, len(priority))]
+    members = entries.dictionary
+    return pa.record_batch(
+        {"member": members.take(by_priority), "leader": members.take(leader), "priority": priority[leader]}
+    )
 
 
 def _lowest_connected(one_end: np.ndarray, other_end: np.ndarray, node_count: int) -> np.ndarray:

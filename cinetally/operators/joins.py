@@ -63,6 +63,8 @@ def with_group_totals(
     rows = materialize(df)
     totals = rows.groupBy(*keys).agg(*aggregates, F.count("*").alias(size)).where(F.col(size) >= min_size)
     totals = materialize(totals)
+    if fits_broadcast(totals):
+        return _join(rows, F.broadcast(totals), keys, "inner")
     return salted_join(rows, totals, keys, spread_by, key_sizes=totals.select(*keys, size))
 
 

@@ -13,7 +13,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cinetally.session import shuffle_partitions
 from cinetally.workspace import materialize
 
 _SLICE = "_slice"
@@ -46,7 +45,7 @@ def row_number() -> Measure:
     return Measure(
         lambda _: F.count("*"),
         _sum_before,
-        lambda earlier, rows: F.zeroifnull(earlier) + F.row_number().over(rows),
+        lambda earlier, rows: F.zeroifnull(earlier) + F.row_number().over(rows).cast("long"),
     )
 
 
@@ -102,9 +101,8 @@ class OrderedGroups:
 
         Slice borders come from a sample, so they are fixed by a checkpoint before anything uses them.
         """
-        slice_count = shuffle_partitions(df.sparkSession)
-        ranged = df.repartitionByRange(slice_count, *keys, *ascending)
-        return cls(materialize(ranged.withColumn(_SLICE, F.spark_partition_id())), keys, ascending, slice_count)
+        sliced = materialize(df.repartitionByRange(*keys, *ascending).withColumn(_SLICE, F.spark_partition_id()))
+        return cls(sliced, keys, ascending, sliced.rdd.getNumPartitions())
 
     @property
     def rows(self) -> DataFrame:
@@ -126,14 +124,17 @@ class OrderedGroups:
         score = self.ascending[0]
         rows = self._join_carried(self._slice_tasks(), self.keys, {"_earlier": row_number()})
         rows = self._join_carried(rows, [*self.keys, score], {"_earlier_ties": row_number()})
-        in_slice = F.rank().over(Window.partitionBy(_SLICE, *self.keys).orderBy(score))
+        in_slice = F.rank().over(Window.partitionBy(_SLICE, *self.keys).orderBy(score)).cast("long")
         ranked = rows.withColumn(name, in_slice + F.zeroifnull("_earlier") - F.zeroifnull("_earlier_ties"))
         return replace(self, sliced=ranked.drop("_earlier", "_earlier_ties"))
 
     def _slice_tasks(self) -> DataFrame:
-        return self.sliced.repartitionById(self.slice_count, _SLICE)
+        return self.sliced.repartitionById(self.slice_count, _SLICE) if self.slice_count > 1 else self.sliced
 
     def _join_carried(self, rows: DataFrame, keys: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
+        """Add for each measure what the row's slice must know of the other slices of its group."""
+        if self.slice_count <= 1:
+            return rows.withColumns(dict.fromkeys(measures, F.lit(None)))
         group = F.struct(*keys)
         ends = self.sliced.groupBy(_SLICE).agg(F.min(group).alias("_first"), F.max(group).alias("_last"))
         sort_key = F.struct(*self.ascending)

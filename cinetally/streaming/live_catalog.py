@@ -1,5 +1,7 @@
 """The clean catalog and its franchise totals, kept current while raw records arrive."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,11 +9,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from cinetally.analysis.franchises import FRANCHISE, in_a_franchise
 from cinetally.catalog.store import FIRST_LOAD, CatalogStore
 from cinetally.streaming.job import StreamingJob, batch_label
+from cinetally.workspace import cached
 
 # Sums are decimals, so that taking a movie back leaves no rounding residue.
 _SUMMED = {"budget_musd": "decimal(28,6)", "revenue_musd": "decimal(28,6)", "vote_average": "decimal(28,15)"}
 
 
+def _merge_batch(store: CatalogStore, cleaned: DataFrame, number: int) -> None:
+    with cached(cleaned) as batch:
+        store.merge_cleaned(batch, batch_label(number))
+
+
 class LiveCatalog(StreamingJob):
     """Merges each batch into a ``CatalogStore``: a record can add, replace or remove a movie."""
 
@@ -25,7 +33,7 @@ class LiveCatalog(StreamingJob):
         return self.store.catalog()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(lambda records, number: self.store.merge(records, batch_label(number)))
+        return self.store.clean(stream).writeStream.foreachBatch(partial(_merge_batch, self.store))
 
 
 class FranchiseTotals(StreamingJob):
@@ -59,11 +67,11 @@ class FranchiseTotals(StreamingJob):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         self.movies.load(self.past)
         self._add_to_totals(FIRST_LOAD)
-        return stream.writeStream.foreachBatch(self._apply)
+        return self.movies.clean(stream).writeStream.foreachBatch(self._apply)
 
-    def _apply(self, records: DataFrame, number: int) -> None:
+    def _apply(self, cleaned: DataFrame, number: int) -> None:
         # Each step is committed under the batch's label, so a restart repeats only the one that is missing.
-        self.movies.merge(records, batch_label(number))
+        _merge_batch(self.movies, cleaned, number)
         self._add_to_totals(batch_label(number))
 
     def _add_to_totals(self, label: str) -> None:

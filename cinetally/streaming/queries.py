@@ -10,7 +10,8 @@ from cinetally.workspace import scratch_folder
 
 
 def _catch_up(job: StreamingJob, data_dir: str) -> DataFrame:
-    # As a pattern, the path may name a single file as well as a folder of files.
+    # Only as a pattern may a stream's path name a single file. A pattern can match nothing, so check first.
+    read_table(job.spark, data_dir, job.reads)
     return job.catch_up(read_arrivals(job.spark, f"{data_dir}/{{{job.reads}}}.parquet", job.reads))
 
 

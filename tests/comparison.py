@@ -22,11 +22,6 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def run_sql(data_dir: str, sql: str) -> list[tuple]:
-    with connect(data_dir) as connection:
-        return connection.sql(sql).fetchall()
-
-
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())

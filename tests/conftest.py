@@ -3,6 +3,7 @@ import os
 import pytest
 
 from cinetally.catalog.movies import load_movies
+from cinetally.operators import joins
 from cinetally.session import build_session, session_settings
 from cinetally.workspace import SHARED_FOLDER_SETTING, materialize_table
 from tests import builders
@@ -58,3 +59,11 @@ def many_movies(spark, data_root):
 def either_ansi_mode(spark, request):
     with session_settings(spark, {"spark.sql.ansi.enabled": request.param}):
         yield
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Send small inputs down the paths that large ones take: many partitions, and nothing fits a broadcast."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

@@ -22,6 +22,7 @@ from tests.builders import table
 from tests.comparison import assert_rows
 
 ROWS = 3_000
+HOT_ROWS = 400_000
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +37,18 @@ def skewed(spark, rows):
     return table(spark, rows, "key string, id long, value double")
 
 
+@pytest.fixture(scope="module")
+def one_hot_key(spark):
+    """More data under one key than Spark would choose to put in one task."""
+    return spark.range(HOT_ROWS).selectExpr("'hot' AS key", "id", "sha2(string(id), 256) AS x").checkpoint()
+
+
+@pytest.fixture(params=["small", "large"])
+def either_size(request):
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+
+
 @pytest.fixture
 def short_arrow_batches(spark):
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
@@ -58,11 +71,10 @@ def test_salted_join_matches_a_plain_one(spark, rows, skewed, how):
     assert_rows(joined, [(*row, tag) for row in rows for tag in [t for key, t in right if key == row[0]] or unmatched])
 
 
-def test_salted_join_spreads_a_hot_key_over_tasks(spark):
-    left = spark.range(400_000).selectExpr("'hot' AS key", "id", "sha2(string(id), 256) AS x")
-    joined = joins.salted_join(left.checkpoint(), table(spark, [("hot",)], "key string"), ["key"], "id")
+def test_salted_join_spreads_a_hot_key_over_tasks(spark, one_hot_key):
+    joined = joins.salted_join(one_hot_key, table(spark, [("hot",)], "key string"), ["key"], "id")
     per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("x")).collect()
-    assert max(row[1] for row in per_task) < 400_000 / 3
+    assert max(row[1] for row in per_task) < HOT_ROWS / 3
 
 
 @pytest.mark.parametrize("limit", ["MAX_BROADCAST_ROWS", "MAX_BROADCAST_BYTES"])
@@ -75,7 +87,13 @@ def test_lookup_join_gives_the_same_rows_beyond_its_broadcast_limits(spark, skew
     assert_rows(joins.lookup_join(skewed, lookup, ["key"], "id"), broadcast)
 
 
-def test_sliced_windows_match_plain_ones(skewed):
+def test_group_totals_match_a_window(skewed, either_size):
+    group = Window.partitionBy("key")
+    expected = skewed.select("*", F.max("value").over(group), F.count("*").over(group).alias("n")).where("n >= 4")
+    assert_rows(joins.with_group_totals(skewed, ["key"], [F.max("value").alias("top")], "n", "id", 4), expected)
+
+
+def test_sliced_windows_match_plain_ones(skewed, either_size):
     groups = ordered.OrderedGroups.of(skewed, ["key"], ["id"])
     measured = groups.with_columns(
         place=ordered.row_number(),
@@ -93,18 +111,22 @@ def test_sliced_windows_match_plain_ones(skewed):
         *[function("value").over(window) for function in (F.sum, F.lag, F.lead)],
     )
     assert_rows(measured.rows.select("id", "place", "size", "total", "before.value", "after.value"), expected)
-    per_task = measured.rows.groupBy(F.spark_partition_id()).agg(F.count("total")).collect()
-    assert max(row[1] for row in per_task) < ROWS / 6
 
 
-def test_ties_share_a_rank_across_slices(skewed):
+def test_sliced_windows_spread_a_hot_group_over_tasks(one_hot_key):
+    numbered = ordered.OrderedGroups.of(one_hot_key, ["key"], ["id"]).with_columns(place=ordered.row_number()).rows
+    per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("place")).collect()
+    assert max(row[1] for row in per_task) < HOT_ROWS / 6
+
+
+def test_ties_share_a_rank_across_slices(skewed, either_size):
     ranked = ordered.OrderedGroups.of(skewed, ["key"], ["value", "id"]).with_rank("rank").rows
     expected = skewed.select("id", F.rank().over(Window.partitionBy("key").orderBy("value")))
     assert_rows(ranked.select("id", "rank"), expected)
 
 
 @pytest.mark.parametrize("n", [3, 1_200])
-def test_top_per_group_for_short_and_long_lists(rows, skewed, n):
+def test_top_per_group_for_short_and_long_lists(rows, skewed, either_size, n):
     ids = defaultdict(list)
     for key, row_id, _ in rows:
         ids[key].append(row_id)
@@ -112,7 +134,7 @@ def test_top_per_group_for_short_and_long_lists(rows, skewed, n):
     assert_rows(top_per_group(skewed, ["key"], ["id"], n).select("id", "position"), expected)
 
 
-def test_exact_median_with_ties_and_nulls(rows, skewed):
+def test_exact_median_with_ties_and_nulls(rows, skewed, either_size):
     known = defaultdict(list)
     for key, _, value in rows:
         known[key] += [] if value is None else [value]
@@ -120,7 +142,7 @@ def test_exact_median_with_ties_and_nulls(rows, skewed):
     assert_rows(aggregate_with_median(skewed, ["key"], [F.count("value").alias("n")], "value", "median"), expected)
 
 
-def test_exact_median_of_more_values_than_a_sketch_holds(spark):
+def test_exact_median_of_more_values_than_a_sketch_holds(spark, either_size):
     values = spark.range(200_000).selectExpr("id % 2 AS key", "double(id * 7919 % 200003) AS value")
     expected = [(key, float(median_low(n * 7919 % 200003 for n in range(key, 200_000, 2)))) for key in (0, 1)]
     assert_rows(aggregate_with_median(values, ["key"], [], "value", "median"), expected)
@@ -146,9 +168,10 @@ def test_similar_sets_miss_no_pair(spark, threshold):
     assert_rows(similar_sets(df, threshold), expected)
 
 
-def test_components_of_a_long_chain_a_star_and_a_loner(spark, short_arrow_batches):
+@pytest.mark.parametrize("chunk_size", [5, 1_000])
+def test_components_of_a_long_chain_a_star_and_a_loner(spark, short_arrow_batches, chunk_size):
     groups = [*([n, n + 1] for n in range(150)), *([1000, n] for n in range(1001, 1100)), [5000]]
-    labels = connected_components(table(spark, [(members,) for members in groups], "members array<long>"))
+    labels = connected_components(table(spark, [(members,) for members in groups], "members array<long>"), chunk_size)
     found = labels.groupBy("component").agg(F.sort_array(F.collect_list("member"))).collect()
     assert sorted(row[1] for row in found) == [list(range(151)), list(range(1000, 1100)), [5000]]
 

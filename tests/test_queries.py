@@ -56,7 +56,7 @@ def test_generated_tables(spark, small_data, name):
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_awkward_rows(spark, odd_data, name):
+def test_awkward_rows(spark, odd_data, as_if_large, name):
     check(spark, name, odd_data)
 
 

@@ -3,11 +3,11 @@
 from datetime import timedelta
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from cinetally.sources import files
 from cinetally.sources.tables import read_table
-from cinetally.streaming import sql
+from cinetally.streaming import queries, sql
 from cinetally.streaming.ingest import DocumentIngest
 from cinetally.streaming.job import read_arrivals
 from cinetally.streaming.live_catalog import FranchiseTotals, LiveCatalog
@@ -80,6 +80,11 @@ def test_ingest_appends_each_document_once_across_a_replayed_batch(spark, odd_da
     assert set(map(tuple, quarantine.select("document_id", "fetched_at", "payload").collect())) < set(rows)
 
 
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        queries.stream_ingest_documents(spark, str(tmp_path))
+
+
 def test_totals_follow_each_batch_and_drop_a_franchise_with_its_last_movie(spark, tmp_path):
     def part_of(name, movie_id, **fields):
         return movie(movie_id, belongs_to_collection={"name": name}, **fields)
