@@ -22,7 +22,7 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-_PLAIN_DECIMAL = r"[+-]?(\d+\.?\d*|\.\d+)"
+_PLAIN_DECIMAL = r"[+-]?(\d+(\.\d*)?|\.\d+)"
 _MARK = StructField("end_of_document_mark", BooleanType())
 _MARK_JSON = json.dumps({_MARK.name: True})
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}

@@ -1,15 +1,17 @@
 """JSON documents. All payloads are made up, and many are damaged on purpose."""
 
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, NumericType, StringType, StructType
 
 from cinetally.functions.json_values import is_complete_object, load_object
 from cinetally.schema import MOVIE_RECORD
 from cinetally.sources import documents, schema_profile
 from cinetally.sources.tables import read_table
-from tests.builders import table
+from tests.builders import odd_record, table
 from tests.comparison import assert_rows
 
 OBJECTS = ['{"id":1}', ' {\t"a" : [1, {"b": null}] }\r\n', '{"id":1,"id":2}', '{"t":"\\u00e9\\n]}"}', '{"id":"x"}']
@@ -74,6 +76,43 @@ def test_an_unfit_nested_value_spoils_nothing_around_it(spark):
     assert read_field(spark, "credits", ['{"cast":7,"crew":[]}', "[]"]) == [{"cast": None, "crew": []}, None]
 
 
+def damaged(rng, value, data_type):
+    """A value with some of its numbers, lists and structs swapped for something else, and what must be read."""
+    if value is None or isinstance(data_type, StringType):
+        return value, value
+    if rng.random() < 0.04:
+        swaps = [("", None), ("text", None), (True, None), ({"a": [{}]} if isinstance(value, list) else [[{}]], None)]
+        if isinstance(data_type, NumericType):
+            return rng.choice([*swaps, (str(value), value), (0.5, 0.5 if isinstance(data_type, DoubleType) else None)])
+        return rng.choice([*swaps, (3, None)])
+    if isinstance(value, list):
+        pairs = [damaged(rng, entry, data_type.elementType) for entry in value]
+        return [sent for sent, _ in pairs], [read for _, read in pairs]
+    if isinstance(data_type, StructType):
+        pairs = {field.name: damaged(rng, value.get(field.name), field.dataType) for field in data_type}
+        return {name: pairs[name][0] for name in rng.sample(list(value), len(value))}, [p[1] for p in pairs.values()]
+    return value, value
+
+
+def test_randomly_swapped_types_null_only_their_own_value(spark, either_ansi_mode):
+    rng = random.Random(1)
+    cases = [damaged(rng, odd_record(rng, n), MOVIE_RECORD) for n in range(1_500)]
+    records = documents.read_records(payloads(spark, [json.dumps(sent) for sent, _ in cases]))
+    assert_rows(records.orderBy("n"), [(n, *read) for n, (_, read) in enumerate(cases) if read], ordered=True)
+
+
+def test_randomly_mistyped_texts_are_accepted_exactly_if_they_are_still_json(spark):
+    rng, texts = random.Random(2), []
+    for n in range(4_000):
+        text = json.dumps(odd_record(rng, n))
+        start = rng.randrange(len(text) + 1)
+        texts.append(text[:start] + rng.choice(["", *'{}[]",:\\ 0-.e\t']) + text[start + rng.choice([0, 1, 9, 9_999]) :])
+    assert_rows(
+        documents.read_records(payloads(spark, texts)).select("n"),
+        [(n,) for n, text in enumerate(texts) if load_object(text)],
+    )
+
+
 @pytest.mark.parametrize("first_field", ["", '"adult":[],'], ids=["fitting", "repaired"])
 def test_records_survive_a_round_trip_through_json(spark, odd_data, first_field):
     records = read_table(spark, odd_data, "raw_movies").select(*MOVIE_RECORD.names)

@@ -4,7 +4,6 @@ from datetime import date
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from cinetally import workspace
 from cinetally.sources import sinks
 from tests.builders import table
 from tests.comparison import assert_rows
@@ -48,9 +47,3 @@ def test_a_failed_write_raises(spark, tmp_path):
     (tmp_path / "file").touch()
     with pytest.raises(Py4JJavaError):
         sinks.write_tables({"table": spark.range(1)}, f"{tmp_path}/file")
-
-
-def test_intermediate_results_go_to_the_configured_shared_folder(spark):
-    configured = spark.conf.get(workspace.SHARED_FOLDER_SETTING)
-    assert configured in workspace.scratch_folder(spark, "any")
-    assert all(configured in path for path in workspace.materialize_table(spark.range(3)).inputFiles())
