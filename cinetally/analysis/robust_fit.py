@@ -24,8 +24,8 @@ _STEPS_PER_SIDE = 24
 
 
 class Line(NamedTuple):
-    slope: float
-    intercept: float
+    slope: float | None
+    intercept: float | None
 
     def residual(self) -> Column:
         return F.col("y") - (self.intercept + self.slope * F.col("x"))
@@ -43,14 +43,14 @@ def robust_revenue_fit(movies: DataFrame, tolerance: float = 1e-4) -> DataFrame:
         F.stddev_pop("x").alias("x_spread"),
         F.stddev_pop("y").alias("y_spread"),
     ).first()
-    slope = intercept = error = None
+    line = Line(None, None)
     if start.slope is not None:
         gridded = points.withColumn("column", _step((F.col("x") - start.x_mean) * 2 / start.x_spread))
-        error, (slope, intercept) = _descend(gridded, Line(start.slope, start.intercept), start.y_spread, tolerance)
-    fit = {"slope": slope, "intercept": intercept, "mean_abs_error": error}
-    return movies.sparkSession.range(1, numPartitions=1).select(
-        *[F.lit(value).cast("double").alias(name) for name, value in fit.items()],
-        F.lit(start.pair_count).cast("long").alias("pair_count"),
+        line = _descend(gridded, Line(start.slope, start.intercept), start.y_spread, tolerance)
+    return points.agg(
+        *[F.lit(value).cast("double").alias(name) for name, value in line._asdict().items()],
+        F.avg(F.abs(line.residual())).alias("mean_abs_error"),
+        F.count("*").alias("pair_count"),
     )
 
 
@@ -59,8 +59,8 @@ def _step(value: Column) -> Column:
     return F.greatest(F.least(F.floor(2 * F.asinh(value)), F.lit(_STEPS_PER_SIDE)), F.lit(-_STEPS_PER_SIDE))
 
 
-def _descend(points: DataFrame, line: Line, y_spread: float, tolerance: float) -> tuple[float, Line]:
-    """The least mean absolute error found, and its line."""
+def _descend(points: DataFrame, line: Line, y_spread: float, tolerance: float) -> Line:
+    """The line with the least mean absolute error that the passes find."""
     tried: list[tuple[float, Line]] = []
     scale = y_spread or 1.0
     noise = scale * 1e-12
@@ -77,9 +77,9 @@ def _descend(points: DataFrame, line: Line, y_spread: float, tolerance: float) -
         bound, line = _best_line(x, y, count / count.sum(), line.slope)
         scale = min(tried)[0]
         if scale <= bound * (1 + tolerance) + noise:
-            return min(tried)
+            return min(tried)[1]
     logger.warning("the robust fit stopped at error %g; the least possible is at least %g", scale, bound)
-    return min(tried)
+    return min(tried)[1]
 
 
 def _best_line(x: np.ndarray, y: np.ndarray, weight: np.ndarray, slope: float) -> tuple[float, Line]:

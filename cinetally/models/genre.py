@@ -1,18 +1,18 @@
-"""Suggest a genre from the overview alone, with naive Bayes over the words that tell genres apart."""
+"""Suggest a genre from the overview alone, with naive Bayes over the words that tell genres apart.
+
+The model is a table of clues, one per word and genre that it points to, and is applied with a join.
+So neither the vocabulary nor the number of genres has to fit on one machine.
+"""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetally.catalog.movies import genres_of
 from cinetally.models import training
 from cinetally.models.training import TEST, TRAIN, Learned, in_split
-from cinetally.workspace import materialize_table
-
-# The model holds one number per genre and word and goes to every executor, so both are bounded.
-MAX_GENRES = 128
-MAX_WORDS = 30_000
+from cinetally.operators.joins import lookup_join
+from cinetally.operators.topk import best_per_key
+from cinetally.workspace import materialize
 
 # The G-test statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
@@ -23,11 +23,12 @@ _ANY_GENRE = ""
 def predict_genre(movies: DataFrame) -> Learned:
     """A ``predicted_genre`` for every movie with an overview, null only if there is nothing to learn from.
 
-    The report gives the share of test movies that have the suggested genre, for the model and for the
-    baseline of always naming the most frequent one.
+    It is the genre with the best odds among those that the overview has a clue for, and the most
+    frequent genre if there is none. The report gives the share of test movies that have the suggested
+    genre, for the model and for the baseline of always naming the most frequent one.
     """
     genres = genres_of(movies)
-    examples = materialize_table(
+    examples = materialize(
         movies.dropna(subset="overview").select(
             "id",
             training.split_by(F.array_size(genres) > 0),
@@ -35,61 +36,58 @@ def predict_genre(movies: DataFrame) -> Learned:
             F.array_distinct(training.words("overview")).alias("words"),
         )
     )
-    train = examples.where(in_split(TRAIN))
-    shares = _genre_shares(train)
-    names = F.lit(list(shares)).cast("array<string>")
-    vocabulary = _telling_words(train, names, list(shares.values()))
-    if vocabulary:
-        encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-        # A movie teaches each of its genres, and all of them together as much as any other movie.
-        lessons = (
-            encoder.transform(train)
-            .select(F.explode("genres").alias("genre"), (1 / F.size("genres")).alias("weight"), "features")
-            .withColumn("label", F.array_position(names, F.col("genre")) - 1.0)
-            .where(F.col("label") >= 0)
+    lessons = examples.where(in_split(TRAIN)).withColumn("genre", F.explode(F.array_append("genres", _ANY_GENRE)))
+    sizes = materialize(lessons.groupBy("genre").agg(F.count("*").alias("movies")))
+    largest = dict(sizes.orderBy(F.desc("movies"), "genre").take(2))
+    trained_on = largest.pop(_ANY_GENRE, 0)
+    most_frequent = F.lit(next(iter(largest), None)).cast("string")
+
+    suggestions = _best_odds(examples, materialize(_clues(lessons, sizes, trained_on)))
+    scored = materialize(
+        examples.join(suggestions.hint("merge"), "id", "left").select(
+            "id", "split", "genres", F.coalesce("genre", most_frequent).alias("predicted_genre")
         )
-        model = NaiveBayes(smoothing=_SMOOTHING, weightCol="weight").fit(lessons)
-        scored = model.transform(encoder.transform(examples))
-    else:
-        scored = examples.withColumn("prediction", F.lit(0))
-    scored = scored.withColumn("predicted_genre", F.get(names, F.col("prediction").cast("int")))
+    )
     report = scored.where(in_split(TEST)).agg(
         F.count("*").alias("test_movies"),
         F.avg(F.array_contains("genres", F.col("predicted_genre")).cast("int")).alias("model_hit_rate"),
-        F.avg(F.array_contains("genres", F.get(names, 0)).cast("int")).alias("baseline_hit_rate"),
+        F.avg(F.array_contains("genres", most_frequent).cast("int")).alias("baseline_hit_rate"),
     )
-    return Learned(scored.select("id", "split", "predicted_genre"), report)
-
-
-def _in_each_and_any_genre(train: DataFrame) -> DataFrame:
-    return train.withColumn("genre", F.explode(F.array_append("genres", _ANY_GENRE)))
+    return Learned(scored.drop("genres"), report)
 
 
-def _genre_shares(train: DataFrame) -> dict[str, float]:
-    """The genres that the model chooses from, most frequent first, with the share of the movies that has each."""
-    counted = _in_each_and_any_genre(train).groupBy("genre").count().orderBy(F.desc("count"), "genre")
-    counts = dict(counted.take(MAX_GENRES + 1))
-    total = counts.pop(_ANY_GENRE, 0)
-    return {genre: count / total for genre, count in counts.items()}
+def _log_odds(hits: Column, total: Column | int) -> Column:
+    return F.log((hits + _SMOOTHING) / (total - hits + _SMOOTHING))
 
 
-def _telling_words(train: DataFrame, names: Column, shares: list[float]) -> list[str]:
-    """The words that are significantly more common in some genre than in all movies, most telling first."""
-    uses, in_genre = F.col("uses"), F.col("count")
-    share = F.get(F.lit(shares).cast("array<double>"), (F.array_position(names, F.col("genre")) - 1).cast("int"))
+def _surprise(observed: Column, expected: Column) -> Column:
+    return F.zeroifnull(2 * observed * F.log(F.try_divide(observed, expected)))
 
-    def surprise(observed: Column, expected: Column) -> Column:
-        return F.zeroifnull(2 * observed * F.log(F.try_divide(observed, expected)))
 
-    words = (
-        _in_each_and_any_genre(train)
-        .select("genre", F.explode("words").alias("word"))
+def _clues(lessons: DataFrame, sizes: DataFrame, trained_on: int) -> DataFrame:
+    """Each ``word`` that is significantly more common in a ``genre``, with what it adds to that genre's ``prior``."""
+    counts = (
+        lessons.select("genre", F.explode("words").alias("word"))
         .groupBy("word", "genre")
         .count()
         .withColumn("uses", F.max("count").over(Window.partitionBy("word")))
-        .where(in_genre > uses * share)
-        .groupBy("word")
-        .agg(F.max(surprise(in_genre, uses * share) + surprise(uses - in_genre, uses * (1 - share))).alias("g"))
-        .where(F.col("g") > _SIGNIFICANT)
     )
-    return [row.word for row in words.orderBy(F.desc("g"), "word").take(MAX_WORDS)]
+    uses, in_genre = F.col("uses"), F.col("count")
+    by_chance = uses * F.try_divide("movies", F.lit(trained_on))
+    g_statistic = _surprise(in_genre, by_chance) + _surprise(uses - in_genre, uses - by_chance)
+    prior = _log_odds(F.col("movies"), trained_on)
+    return (
+        lookup_join(counts, sizes, ["genre"], spread_by="word")
+        .where((in_genre > by_chance) & (g_statistic > _SIGNIFICANT))
+        .select("word", "genre", prior.alias("prior"), (_log_odds(in_genre, uses) - prior).alias("weight"))
+    )
+
+
+def _best_odds(examples: DataFrame, clues: DataFrame) -> DataFrame:
+    odds = (
+        lookup_join(examples.select("id", F.explode("words").alias("word")), clues, ["word"], spread_by="id")
+        .repartition("id")
+        .groupBy("id", "genre")
+        .agg((F.max("prior") + F.sum("weight")).alias("log_odds"))
+    )
+    return best_per_key(odds, ["id"], [F.desc("log_odds"), "genre"])

@@ -3,7 +3,8 @@
 Each commit writes only the rows that change, to a new folder, and then creates an empty marker
 file. Readers follow the markers, so a stop midway leaves the last complete version readable, and
 what a commit writes follows the size of the change, not of the table. Now and then the changes are
-folded into a new full copy. No file is ever removed, and one writer at a time is assumed.
+folded into one, and into a new full copy only once they amount to a good part of the table. No file
+is ever removed, and one writer at a time is assumed.
 """
 
 import uuid
@@ -20,9 +21,10 @@ from cinetally.operators.joins import fits_broadcast
 from cinetally.operators.topk import best_per_key
 from cinetally.sources import files
 
-_FULL, _CHANGES = "full", "changes"
+_FULL, _CHANGES, _ALL_CHANGES = "full", "changes", "all-changes"
 _VERSION, _DELETED = "_version", "_deleted"
 _FOLDED = "folded"
+_CHANGED_SHARE_TO_REWRITE = 0.25
 
 
 class NothingStored(LookupError):
@@ -66,7 +68,7 @@ class KeyedTable:
         rows = self._read([full])
         if changes:
             changed = self._read(changes)
-            unchanged = rows.join(changed.select(*self.keys), list(self.keys), "left_anti").select(*rows.columns)
+            unchanged = _filtered(rows, changed.select(*self.keys), "left_anti")
             rows = unchanged.unionByName(self._newest(changed))
         return _visible(rows)
 
@@ -75,13 +77,8 @@ class KeyedTable:
         return _visible(self._read([self._labelled(label)]))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match the distinct rows of ``wanted``, whose columns are some or all of the keys.
-
-        While ``wanted`` is small enough to broadcast, the stored rows are scanned but not shuffled.
-        """
-        stored = self._read(self._live_commits())
-        keys = F.broadcast(wanted) if fits_broadcast(wanted) else wanted.distinct().hint("merge")
-        return _visible(self._newest(stored.join(keys, wanted.columns, "left_semi")))
+        """The current rows that match a row of ``wanted``, whose columns are some or all of the keys."""
+        return _visible(self._newest(_filtered(self._read(self._live_commits()), wanted, "left_semi")))
 
     def upsert(self, rows: DataFrame, label: str, delete_where: Column | None = None) -> None:
         """Insert ``rows`` or replace those with the same keys, unless ``label`` is already committed.
@@ -93,8 +90,7 @@ class KeyedTable:
         deleted = F.lit(False) if delete_where is None else delete_where
         self._commit(rows.withColumn(_DELETED, deleted), _CHANGES if self.commits() else _FULL, label)
         if len(self._live_commits()) > self.fold_after:
-            whole = self.read().withColumn(_DELETED, F.lit(False))
-            self._commit(whole.sortWithinPartitions(*self.keys), _FULL, _FOLDED)
+            self._fold()
 
     def upsert_greater(self, rows: DataFrame, by: Sequence[str], remember: Sequence[str], label: str) -> None:
         """Keep for each key the row that is greatest in the ``by`` columns, null being the least.
@@ -115,6 +111,15 @@ class KeyedTable:
         greater = F.col("_to_beat").isNull() | (F.struct(*by) > F.col("_to_beat"))
         self.upsert(contests.where(greater).drop("_to_beat"), label)
 
+    def _fold(self) -> None:
+        full, *changes = self._live_commits()
+        changed = self._read(changes)
+        if changed.count() < _CHANGED_SHARE_TO_REWRITE * self._read([full]).count():
+            self._commit(self._newest(changed), _ALL_CHANGES, _FOLDED)
+        else:
+            whole = self.read().withColumn(_DELETED, F.lit(False))
+            self._commit(whole.sortWithinPartitions(*self.keys), _FULL, _FOLDED)
+
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
         commit = Commit(len(self.commits()), kind, uuid.uuid4().hex, label)
         rows.withColumn(_VERSION, F.lit(commit.version)).write.parquet(self._folder(commit))
@@ -127,13 +132,15 @@ class KeyedTable:
         raise LookupError(f"{self.path} has no commit labelled {label}")
 
     def _live_commits(self, as_of: str | None = None) -> list[Commit]:
-        """The last full copy and the changes after it."""
+        """The last full copy, and the changes after it that no fold has replaced."""
         commits = self.commits()
         if not commits:
             raise NothingStored(f"nothing is stored at {self.path} yet")
         if as_of is not None:
             commits = commits[: self._labelled(as_of).version + 1]
-        return commits[max(commit.version for commit in commits if commit.kind == _FULL) :]
+        full = max(commit for commit in commits if commit.kind == _FULL)
+        last_fold = max(commit for commit in commits if commit.kind != _CHANGES)
+        return sorted({full, *commits[last_fold.version :]})
 
     def _folder(self, commit: Commit) -> str:
         return f"{self.path}/data/{commit.name}"
@@ -149,5 +156,11 @@ class KeyedTable:
         return best_per_key(rows, self.keys, [F.desc(_VERSION)])
 
 
+def _filtered(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join. While ``keys`` measure small enough to broadcast, ``rows`` are not shuffled."""
+    other = F.broadcast(keys) if fits_broadcast(keys) else keys.distinct().hint("merge")
+    return rows.join(other, keys.columns, how).select(*rows.columns)
+
+
 def _visible(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col(_DELETED)).drop(_VERSION, _DELETED)

@@ -87,6 +87,11 @@ def test_genre_reads_the_whole_overview_in_any_case(spark):
     assert (predicted[2], predicted[5]) == ("Western", "Drama")
 
 
+def test_genre_learns_any_number_of_genres_without_a_broadcast(spark, as_if_large):
+    records = [movie(n, overview=f"the word{n // 10}", genres=named(f"Genre {n // 10}")) for n in range(3_000)]
+    assert predict_genre(catalog(spark, records)).report.first()[:2] == (600, 1.0)
+
+
 def test_one_training_movie_is_enough_to_answer(spark):
     fields = {"budget": M, "overview": "words", "popularity": 1.0, "vote_average": 5.0}
     movies = catalog(spark, [movie(1, revenue=3 * M, genres=named("War"), **fields), movie(2, **fields)])

@@ -76,6 +76,17 @@ def test_folding_keeps_the_rows_and_the_earlier_versions(spark, tmp_path):
     assert_rows(stored.read(as_of="step.1"), [(2, "b"), (3, "c")])
 
 
+def test_small_changes_to_a_large_table_are_folded_without_rewriting_it(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), ["key"], fold_after=2)
+    steps = [[(key, "old") for key in range(100)], [(1, None), (2, "b")], [(2, "B")], [(100, "new")]]
+    for number, rows in enumerate(steps):
+        stored.upsert(table(spark, rows, "key int, value string"), f"step-{number}", F.col("value").isNull())
+    kinds = ["full", "changes", "changes", "all-changes", "changes", "all-changes"]
+    assert [commit.kind for commit in stored.commits()] == kinds
+    assert_rows(stored.read(), [(0, "old"), (2, "B"), *steps[0][3:], (100, "new")])
+    assert_rows(stored.lookup(table(spark, [(1,), (2,), (2,), (3,)], "key int")), [(2, "B"), (3, "old")])
+
+
 def test_reading_a_table_that_was_never_written_says_so(spark, tmp_path):
     with pytest.raises(NothingStored, match="nothing is stored"):
         KeyedTable(spark, str(tmp_path), ["key"]).read()

@@ -22,7 +22,8 @@ class Inbox:
 
     def deliver(self, rows):
         self.files += 1
-        write_file(self.folder / f"{self.files}.parquet", self.name, rows)
+        write_file(self.folder / "_incomplete", self.name, rows)
+        (self.folder / "_incomplete").rename(self.folder / f"{self.files}.parquet")
 
     def run(self, job):
         return job.catch_up(read_arrivals(job.spark, str(self.folder), self.name, files_per_batch=1))
@@ -80,6 +81,23 @@ def test_ingest_appends_each_document_once_across_a_replayed_batch(spark, odd_da
     assert set(map(tuple, quarantine.select("document_id", "fetched_at", "payload").collect())) < set(rows)
 
 
+def test_a_running_job_picks_up_files_as_they_arrive(spark, tmp_path):
+    released, withdrawn = in_arrival_order([movie(1), movie(1, status="Canceled")])
+    job, inbox = LiveCatalog(spark, f"{tmp_path}/out"), Inbox(tmp_path, "raw_movies")
+    inbox.deliver([released])
+    running = job.start(read_arrivals(spark, str(inbox.folder), job.reads), every="200 milliseconds")
+    try:
+        running.processAllAvailable()
+        assert job.result().count() == 1
+        inbox.deliver([withdrawn])
+        # The first wait can be ended by a look at the folder that began before the file was there.
+        running.processAllAvailable()
+        running.processAllAvailable()
+        assert job.result().isEmpty()
+    finally:
+        running.stop()
+
+
 def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         queries.stream_ingest_documents(spark, str(tmp_path))
