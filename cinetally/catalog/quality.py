@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.catalog.cleaning import COLUMN_RULES, clean_movies
+from cinetally.catalog.cleaning import COLUMN_RULES, clean_movies, clean_values
 from cinetally.functions import fields
 from cinetally.operators.joins import salted_join
 from cinetally.operators.topk import best_per_key
@@ -58,11 +58,15 @@ def audit_records(raw: DataFrame, out_dir: str) -> DataFrame:
 
 def field_quality(raw: DataFrame) -> DataFrame:
     """Per field, how many movies have it ``missing`` at the source, ``nulled`` by cleaning, or ``usable``."""
-    sources = {column: COLUMN_RULES[column][0] for column in NULLABLE_BY_CLEANING}
-    movies = clean_movies(raw, extra={f"{field}_sent": F.col(field).isNotNull() for field in sources.values()})
-
-    def counts(column: str, field: str) -> Column:
-        total, sent, usable = F.count("*"), F.count_if(f"{field}_sent"), F.count(column)
+    values = clean_values(raw)
+    cleaned = {COLUMN_RULES[column][0]: values[column] for column in NULLABLE_BY_CLEANING}
+    # Only these flags are shuffled to find the winners, not the texts.
+    sent_flags = {f"{field}_sent": F.col(field).isNotNull() for field in cleaned}
+    usable_flags = {f"{field}_usable": value.isNotNull() for field, value in cleaned.items()}
+    movies = clean_movies(raw, extra={**sent_flags, **usable_flags})
+
+    def counts(field: str) -> Column:
+        total, sent, usable = F.count("*"), F.count_if(f"{field}_sent"), F.count_if(f"{field}_usable")
         return F.struct(
             F.lit(field).alias("field"),
             (total - sent).alias("missing"),
@@ -71,8 +75,7 @@ def field_quality(raw: DataFrame) -> DataFrame:
             F.try_divide(usable, total).alias("usable_share"),
         )
 
-    profile = movies.agg(F.array(*[counts(column, field) for column, field in sources.items()]).alias("fields"))
-    return profile.select(F.inline("fields"))
+    return movies.agg(F.array(*map(counts, cleaned)).alias("fields")).select(F.inline("fields"))
 
 
 def duplicate_conflicts(raw: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetally.operators.topk import best_per_key
 from cinetally.sources import documents, fetch, sinks
 from cinetally.sources.schema_profile import profile_schema
 from cinetally.sources.tables import read_table, recorded_fetch
@@ -46,7 +45,7 @@ def ingest_raw_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_record_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path and type in the JSON documents, with how many distinct documents have it."""
-    return profile_schema(best_per_key(_documents(spark, data_dir), ["document_id"], ["document_id"]))
+    return profile_schema(_documents(spark, data_dir), ["document_id"])
 
 
 def sink_parquet_raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Which fields the JSON documents really hold, with which types: the way to notice that a feed drifts."""
 
-from collections import Counter
-from collections.abc import Iterator
+import hashlib
+import json
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -13,6 +14,8 @@ from cinetally.functions.json_values import load_object
 # A feed with more paths than this uses its keys as data and has no schema worth inferring.
 MAX_INFERRED_PATHS = 2_000
 
+_SHAPE_COLUMNS = "shape binary, fields string"
+
 # Objects are loaded as tuples of their (key, value) pairs, so a repeated key shows all its values.
 _JSON_TYPES = {
     tuple: "object",
@@ -25,17 +28,25 @@ _JSON_TYPES = {
 }
 
 
-def profile_schema(documents: DataFrame) -> DataFrame:
+def profile_schema(documents: DataFrame, key: Sequence[str] = ()) -> DataFrame:
     """One row per ``path`` and ``json_type`` at any depth, with the number of ``documents`` that have it.
 
     A path reads like ``credits.cast[].name``. Its ``inferred_type`` is its only type apart from
     null, ``double`` for a mix of numbers and ``string`` otherwise. Payloads that are not complete
-    JSON objects are skipped.
+    JSON objects are skipped, and copies with the same ``key`` columns count once.
+
+    No payload is shuffled: each becomes a digest of its *shape*, the set of its paths and types.
     """
+    schema = StructType([*documents.select(*key).schema, *StructType.fromDDL(_SHAPE_COLUMNS)])
+    shapes = documents.select(*key, "payload").mapInArrow(_shapes, schema)
+    spelled_out = F.first("fields", ignorenulls=True).alias("fields")
+    if key:
+        shapes = shapes.groupBy(*key, "shape").agg(spelled_out)
     counts = (
-        documents.select("payload")
-        .mapInArrow(_count_fields, "path string, json_type string, documents long")
-        .groupBy("path", "json_type")
+        shapes.groupBy("shape")
+        .agg(F.count("*").alias("documents"), spelled_out)
+        .select(F.explode(F.from_json("fields", "array<array<string>>")).alias("field"), "documents")
+        .groupBy(F.col("field")[0].alias("path"), F.col("field")[1].alias("json_type"))
         .agg(F.sum("documents").alias("documents"))
     )
     types = F.array_sort(F.array_remove(F.collect_set("json_type").over(Window.partitionBy("path")), "null"))
@@ -73,18 +84,19 @@ def _type_at(path: str, types: dict[str, str]) -> DataType:
     return DataType.fromDDL("long" if json_type == "integer" else json_type)
 
 
-def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each payload by the digest of its shape. A batch spells out each shape once, as ``fields``."""
     for batch in batches:
-        counts = Counter()
+        digests, shapes, spelled_out = {}, [], []
         for payload in batch["payload"].to_pylist():
-            counts.update(_typed_paths(load_object(payload, make_object=tuple) or ()))
-        # A JSON escape can name half a character, which UTF-8 cannot hold.
-        rows = [
-            {"path": path.encode(errors="replace").decode(), "json_type": _JSON_TYPES[kind], "documents": documents}
-            for (path, kind), documents in counts.items()
-        ]
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
+            shape, fields = frozenset(_typed_paths(load_object(payload, make_object=tuple) or ())), None
+            if shape not in digests:
+                fields = json.dumps(sorted((path, _JSON_TYPES[kind]) for path, kind in shape))
+                digests[shape] = hashlib.blake2b(fields.encode(), digest_size=16).digest()
+            shapes.append(digests[shape])
+            spelled_out.append(fields)
+        with_shapes = batch.drop_columns("payload").append_column("shape", pa.array(shapes, pa.binary()))
+        yield with_shapes.append_column("fields", pa.array(spelled_out, pa.string()))
 
 
 def _typed_paths(fields: tuple) -> set[tuple[str, type]]:

@@ -45,9 +45,13 @@ def test_a_report_reads_only_its_own_fields_even_inside_the_credits(plan_of):
     assert "PushedFilters: [IsNotNull(id)]" in plan
 
 
-def test_a_search_does_not_shuffle_the_casts(plan_of):
-    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of("search_actor_genres"))
-    assert shuffled and not any("cast#" in columns for columns in shuffled)
+@pytest.mark.parametrize(
+    ("name", "bulky"),
+    [("search_actor_genres", "cast"), ("field_quality_profile", "overview"), ("infer_record_schema", "payload")],
+)
+def test_a_bulky_column_that_is_only_looked_at_is_not_shuffled(plan_of, name, bulky):
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(name))
+    assert shuffled and not any(f"{bulky}#" in columns for columns in shuffled)
 
 
 def test_later_filters_do_not_parse_a_document_again(plan_of):
