@@ -69,10 +69,14 @@ def with_group_totals(
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Measure whether ``df`` is small enough, in rows and in bytes, to send to every executor."""
-    sizes = df.select(F.octet_length(F.to_json(F.struct("*"))).alias("size")).limit(MAX_BROADCAST_ROWS + 1)
-    rows, size = sizes.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
-    return rows <= MAX_BROADCAST_ROWS and size <= MAX_BROADCAST_BYTES
+    """Measure whether ``df`` is small enough, in rows and in bytes, to send to every executor.
+
+    Counting reads no column and stops at the partition that exceeds the limit. Only a table of few rows is weighed.
+    """
+    if not df.offset(MAX_BROADCAST_ROWS).isEmpty():
+        return False
+    size = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    return df.agg(size).first()[0] <= MAX_BROADCAST_BYTES
 
 
 def lookup_join(

@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -36,6 +36,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def job_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session for one job: the caller's cluster and settings, and ``settings`` on top that nobody else sees."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
+def in_session(df: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows, planned by ``session``. A union belongs to its first side, which Spark drops if it is empty."""
+    return session.createDataFrame([], df.schema).limit(0).union(df)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session inside the block, for all its threads, and restore them afterwards."""

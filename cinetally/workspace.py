@@ -7,7 +7,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinetally.session import in_session, job_session
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,11 +39,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_table(df: DataFrame) -> DataFrame:
-    """Like ``materialize``, through Parquet: readers skip unused columns and plan with the true size."""
-    path = scratch_folder(df.sparkSession, "table")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def materialize_table(df: DataFrame, **write_options: str | int) -> DataFrame:
+    """Like ``materialize``, through Parquet: readers skip unused columns and plan with the true size.
+
+    Spark frees the shuffle files behind the table as soon as it is written, so a job of many steps
+    needs room for the shuffles of one step at a time.
+    """
+    spark = df.sparkSession
+    path = scratch_folder(spark, "table")
+    in_session(df, job_session(spark, _FREE_SHUFFLE_FILES)).write.options(**write_options).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager

@@ -87,6 +87,12 @@ def test_lookup_join_gives_the_same_rows_beyond_its_broadcast_limits(spark, skew
     assert_rows(joins.lookup_join(skewed, lookup, ["key"], "id"), broadcast)
 
 
+def test_a_large_table_is_refused_a_broadcast_after_its_first_partitions(spark):
+    rows = spark.range(0, 100 * joins.MAX_BROADCAST_ROWS, numPartitions=50)
+    readable = F.when(F.spark_partition_id() < 10, True).otherwise(F.raise_error("read too far").cast("boolean"))
+    assert not joins.fits_broadcast(rows.where(readable))
+
+
 def test_group_totals_match_a_window(skewed, either_size):
     group = Window.partitionBy("key")
     expected = skewed.select("*", F.max("value").over(group), F.count("*").over(group).alias("n")).where("n >= 4")

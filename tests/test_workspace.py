@@ -1,5 +1,6 @@
 """Intermediate results must live where they outlast the executors that computed them."""
 
+import time
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +10,7 @@ from cinetally.analysis.sql import MOVIE_STANDINGS
 from cinetally.catalog.sql import MOVIE_HISTORY
 from cinetally.network.sql import ACTOR_INFLUENCE, COSTAR_COMPONENTS
 from cinetally.queries import QUERIES
-from cinetally.session import session_settings, shuffle_partitions
+from cinetally.session import in_session, job_session, session_settings, shuffle_partitions
 from tests.comparison import assert_matches_sql
 
 CHECKPOINTING_QUERIES = {
@@ -61,3 +62,21 @@ def test_changed_settings_are_restored_after_a_failure(spark):
         assert shuffle_partitions(spark) == 3
         raise InterruptedError
     assert shuffle_partitions(spark) == before
+
+
+def test_a_job_session_inherits_settings_and_keeps_its_own_to_itself(spark):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        session = job_session(spark, {"spark.sql.shuffle.partitions": "3"})
+    counts = in_session(spark.range(50).selectExpr("id % 10 AS digit").groupBy("digit").count(), session)
+    assert (counts.rdd.getNumPartitions(), counts.count()) == (3, 10)
+    assert shuffle_partitions(spark) == 8
+
+
+def test_a_materialized_table_leaves_no_shuffle_behind(spark):
+    shuffles = spark.sparkContext._jsc.sc().env().mapOutputTracker().shuffleStatuses()
+    before = shuffles.size()
+    assert workspace.materialize_table(spark.range(100).repartition(4, "id")).collect()
+    deadline = time.monotonic() + 10
+    while shuffles.size() > before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert shuffles.size() <= before
