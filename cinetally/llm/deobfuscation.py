@@ -105,7 +105,11 @@ class CharacterModel:
 
     @classmethod
     def fit(cls, docs: DataFrame) -> CharacterModel:
-        """Count all characters of every ``text`` and smooth by Witten-Bell. Without any text the model is uniform."""
+        """Count all characters of every ``text``. Without any text the model is uniform.
+
+        Each distinct gram gives one occurrence up to the next lower order. The texts to restore are among those
+        counted, so a disguise would otherwise vouch for itself.
+        """
         counted = (
             docs.select(text_or_empty().alias("text"))
             .mapInArrow(_count_grams, "gram long, occurrences long")
@@ -120,7 +124,10 @@ class CharacterModel:
         for forgotten in reversed(range(_CONTEXT + 1)):
             seen = counts.sum(axis=tuple(range(forgotten)))
             novelty = np.maximum(np.count_nonzero(seen, axis=-1, keepdims=True), 1)
-            probability = (seen + novelty * probability) / (seen.sum(axis=-1, keepdims=True) + novelty)
+            probability = np.maximum(seen - 1, 0) + novelty * probability
+            probability /= probability.sum(axis=-1, keepdims=True)
+        # How much white space follows a word says nothing about its spelling.
+        probability[..., _SPACE, _SPACE] = 1
         for symbol, size in _CLASS_SIZES.items():
             probability[..., symbol] /= size
         return cls(np.rint(-np.log(probability) * _UNITS_PER_NAT).astype(np.int16).reshape(-1))

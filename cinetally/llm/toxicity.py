@@ -1,14 +1,16 @@
 """Score texts for toxicity after undoing leetspeak, spacing and repetition.
 
-The classifier is a noisy OR over cues: words and parts of words, each of which makes a restored text toxic
-with a probability of its own. A single insult therefore counts as much in a long text as in a short one.
-Cues are learned from labels; no word list is built in. The model has a fixed greatest size and
-travels with the tasks, so scoring shuffles nothing.
+The classifier reads the restored text in two steps. Cues, which are words and parts of words that the labels
+tie to toxic texts, give each word a strength; no word list is built in. A logistic regression on a text's
+strongest words then gives the probability, having learned how many such words it takes at which length.
+The model has a fixed greatest size and travels with the tasks, so scoring shuffles nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import heapq
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import ahocorasick
@@ -19,65 +21,72 @@ from pyspark.sql import functions as F
 
 from cinetally.llm import arrays
 from cinetally.llm.deobfuscation import TEXT_BYTES_AT_ONCE, CharacterModel, Characters
+from cinetally.llm.documents import text_or_empty
+from cinetally.operators.topk import best_per_key
 from cinetally.workspace import materialize_table
 
 TOXIC_FROM = 0.7
 MAX_EXAMPLES = 40_000
-MAX_CUES = 8_192
+MAX_CUES = 20_000
 
-# Cues are whole words, and pieces of these lengths of a word with a space on either side.
+# Cues are the beginnings of a word with a space on either side, and its pieces of these lengths.
 _PIECE_LENGTHS = (4, 5, 6)
-# The log-likelihood in nats that a cue must add. Among so many pieces, weaker ones arise by chance.
-_LEAST_GAIN = 6.0
-_RESAMPLES = 32
+_LONGEST_BEGINNING = 16
+# The log-likelihood ratio in nats at which a cue is half believed. Among so many, weaker ones arise by chance.
+_EVIDENCE_NEEDED = 8.0
+# A cue weighs much only if its words are nearly always in toxic texts.
+_PRECISION_POWER = 4
+_NEGLIGIBLE_STRENGTH = 0.005
+_STRONGEST_WORDS = 3
+_FEATURES = _STRONGEST_WORDS + 3
+_RIDGE = 0.01
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A text is harmless with probability ``exp(-hazard)``, given ``base_hazard`` plus the hazards of its cues."""
+    """The character model that restores a text, the cues in it, and the ``coefficients`` of their features."""
 
     characters: CharacterModel
-    hazards: dict[str, float]
-    base_hazard: float
+    cues: Cues
+    coefficients: np.ndarray
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
-        """Learn the character model from all of ``docs``, and the cues from ``labels`` (``doc_id``, ``toxic``).
+        """Learn the character model from all of ``docs``, and the classifier from ``labels`` (``doc_id``, ``toxic``).
 
-        The cues are fitted on the distinct texts of at most ``max_examples`` labelled ids, chosen by hash.
-        A label without id, value or document is ignored. An id or text that is labelled both ways is toxic.
-        Without toxic examples no cue is learned, and every text scores at most one half.
+        The classifier is fitted on the texts of at most ``max_examples`` labelled ids, chosen by hash. A label
+        without id, value or document is ignored, and an id that is labelled both ways is toxic. Without toxic
+        examples no cue is learned, and every text scores at most one half.
         """
         characters = CharacterModel.fit(docs)
         examples = materialize_table(_examples(docs, labels, characters, max_examples), compression="zstd")
-        toxic, harmless = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-        candidates = _candidate_cues(examples, (toxic + 1) / (toxic + harmless + 2)).collect()
-        cues = [candidate.cue for candidate in candidates]
+        cues = Cues.fit(examples)
 
-        @F.arrow_udf("array<short>")
-        def cue_numbers(words: pa.Array) -> pa.Array:
-            return pa.array(map(_cue_finder(cues), words.to_pylist()), pa.list_(pa.int16()))
+        @F.arrow_udf("array<double>")
+        def features(words: pa.Array, toxic: pa.Array) -> pa.Array:
+            return pa.array(cues.features(words.to_pylist(), toxic.to_pylist()).tolist(), pa.list_(pa.float64()))
 
-        found = examples.where("toxic").select("key", cue_numbers("words").alias("cues")).toArrow().sort_by("key")
-        false_alarms = np.array([candidate.harmless for candidate in candidates], dtype=np.float64)
-        hazards, base_hazard = _fit_noisy_or(found["cues"].combine_chunks(), false_alarms, harmless)
-        return cls(characters, {cue: hazard for cue, hazard in zip(cues, hazards.tolist()) if hazard}, base_hazard)
+        measured = examples.select("key", "toxic", features("words", "toxic").alias("features"))
+        sample = measured.orderBy("key", "toxic").limit(max_examples).toArrow()
+        table = np.array(sample["features"].to_pylist()).reshape(-1, _FEATURES)
+        return cls(characters, cues, _logistic_regression(table, sample["toxic"].to_numpy()))
 
     def restored(self, text: Column | str) -> Column:
-        """The text as the classifier reads it: undisguised and in lower case. Null counts as empty."""
-        return _restored(text, self.characters, Characters.texts)
+        """The text undisguised and in lower case. Null counts as empty."""
+
+        @F.arrow_udf("string")
+        def restore(texts: pa.Array) -> pa.Array:
+            return pa.array([each for part in _restore(texts, self.characters) for each in part.texts()], pa.string())
+
+        return restore(text)
 
     def probability(self, text: Column | str) -> Column:
-        """How likely the whole text is toxic. A null or empty text gets the rate of toxic texts without a cue."""
-        characters, base_hazard = self.characters, self.base_hazard
-        cues, hazards = list(self.hazards), list(self.hazards.values())
+        """How likely the whole text is toxic. A null or empty text scores like any other without a cue."""
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            find = _cue_finder(cues)
-            words = (each for part in _restore(texts, characters) for each in part.without_signs().texts())
-            hazard = np.array([sum(hazards[cue] for cue in find(each)) for each in words], dtype=np.float64)
-            return pa.array(-np.expm1(-base_hazard - hazard))
+            features = self.cues.features(_restored_words(texts, self.characters), [None] * len(texts))
+            return pa.array(_logistic((features * self.coefficients).sum(axis=1)))
 
         return toxicity(text)
 
@@ -97,96 +106,147 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_
     return docs.where(model.probability("text") < toxic_from)
 
 
+@dataclass(frozen=True)
+class Cues:
+    """For each cue, how many distinct words of harmless and of toxic examples hold it.
+
+    ``toxic_share`` is the part of all the examples' distinct words that lie in toxic ones. ``lengths`` are
+    those of the shortest, the typical and the longest toxic example; nothing is known of lengths beyond them.
+    """
+
+    counts: dict[str, tuple[int, int]]
+    toxic_share: float
+    lengths: tuple[int, int, int]
+
+    @classmethod
+    def fit(cls, examples: DataFrame) -> Cues:
+        """The ``MAX_CUES`` that are most surely frequent in toxic examples, less those too weak to matter."""
+        words = materialize_table(
+            examples.select("toxic", F.explode_outer(F.array_distinct(F.split("words", " "))).alias("word"))
+            .where(F.col("word") != "")
+            .groupBy(F.concat(F.lit(" "), "word", F.lit(" ")).alias("word"))
+            .agg(F.count_if(~F.col("toxic")).alias("harmless"), F.count_if("toxic").alias("toxic"))
+        )
+        harmless, toxic = F.zeroifnull(F.sum("harmless")), F.zeroifnull(F.sum("toxic"))
+        share = words.agg((toxic + 1) / (toxic + harmless + 2)).first()[0]
+        beginnings = [F.substring("word", 1, length) for length in range(max(_PIECE_LENGTHS), _LONGEST_BEGINNING + 1)]
+        pieces = [F.regexp_extract_all("word", F.lit(f"(?=(.{{{length}}}))")) for length in _PIECE_LENGTHS]
+        best = (
+            words.withColumn("cue", F.explode_outer(F.array_distinct(F.concat(F.array("word", *beginnings), *pieces))))
+            .groupBy("cue")
+            .agg(harmless, toxic, (toxic / (toxic + harmless + _EVIDENCE_NEEDED)).alias("cautious_precision"))
+            .orderBy(F.desc("cautious_precision"), "cue")
+            .limit(MAX_CUES)
+        )
+        # A cue is kept if it would matter to a harmless example that is left out, so that its false alarms are seen.
+        counts = {cue: (a, b) for cue, a, b, _ in best.collect()}
+        kept = (cue for cue, (a, b) in counts.items() if _strength(max(a - 1, 0), b, share) > _NEGLIGIBLE_STRENGTH)
+        length = F.length("words") + 1
+        extent = F.min(length), F.round(F.exp(F.avg(F.log(length)))).cast("int"), F.max(length)
+        lengths = examples.where("toxic").agg(*extent).first()
+        return cls({cue: counts[cue] for cue in kept}, share, tuple(each or 1 for each in lengths))
+
+    def features(self, texts: Iterable[str], labels: Iterable[bool | None]) -> np.ndarray:
+        """A row per text: 1, its strongest distinct words, the mass of all, and the strongest times its log length.
+
+        Length counts only through that product, so that no text is toxic for its length alone.
+        A text with a label is one of the examples. It is left out of the counts, or its own words would give it away.
+        """
+        automaton = ahocorasick.Automaton()
+        for cue in self.counts:
+            automaton.add_word(cue, cue)
+        automaton.make_automaton()
+        shortest, typical, longest = self.lengths
+        rows = []
+        for text, label in zip(texts, labels):
+            found = _words_with_cues(automaton, f" {text} ") if self.counts else set()
+            cue_strengths = {}
+            for cue, own in Counter(cue for _, cue in found).items():
+                harmless, toxic = self.counts[cue]
+                others = harmless - own * (label is False), toxic - own * (label is True)
+                cue_strengths[cue] = _strength(*others, self.toxic_share)
+            by_word = {word: strength for strength, word in sorted((cue_strengths[cue], word) for word, cue in found)}
+            strongest = heapq.nlargest(_STRONGEST_WORDS, [*by_word.values(), *[0.0] * _STRONGEST_WORDS])
+            mass = np.log1p(sum(strength**2 for strength in by_word.values()))
+            length = min(max(len(text) + 1, shortest), longest)
+            rows.append([1.0, *strongest, mass, strongest[0] * np.log(length / typical)])
+        return np.array(rows).reshape(-1, _FEATURES)
+
+
+def _strength(harmless: int, toxic: int, toxic_share: float) -> float:
+    """From 0 to 1: how purely a cue marks toxic texts, times how sure it is that this is no chance."""
+    precision = toxic / (toxic + harmless + 1)
+    if precision <= toxic_share:
+        return 0.0
+    evidence = toxic * np.log(precision / toxic_share) + harmless * np.log((1 - precision) / (1 - toxic_share))
+    return precision**_PRECISION_POWER * _logistic(evidence - _EVIDENCE_NEEDED)
+
+
+def _words_with_cues(automaton: ahocorasick.Automaton, text: str) -> set[tuple[str, str]]:
+    found, word, word_end = set(), "", 0
+    for end, cue in automaton.iter(text):
+        if end > word_end:
+            word_end = text.find(" ", end)
+            word = text[text.rfind(" ", 0, end) + 1 : word_end]
+        found.add((word, cue))
+    return found
+
+
 def _restore(texts: pa.Array, model: CharacterModel) -> Iterator[Characters]:
     return (model.restore(texts[part]) for part in arrays.text_slices(texts, TEXT_BYTES_AT_ONCE))
 
 
-def _restored(text: Column | str, model: CharacterModel, show: Callable[[Characters], list[str]]) -> Column:
-    @F.arrow_udf("string")
-    def restore(texts: pa.Array) -> pa.Array:
-        return pa.array([each for part in _restore(texts, model) for each in show(part)], pa.string())
+def _restored_words(texts: pa.Array, model: CharacterModel) -> Iterator[str]:
+    return (each for part in _restore(texts, model) for each in part.without_signs().texts())
 
-    return restore(text)
 
+def _examples(docs: DataFrame, labels: DataFrame, characters: CharacterModel, most_ids: int) -> DataFrame:
+    """The labelled texts as restored ``words``.
 
-def _cue_finder(cues: Sequence[str]) -> Callable[[str], list[int]]:
-    """A function from words between spaces to the numbers of the cues in them, each once."""
-    automaton = ahocorasick.Automaton()
-    for number, cue in enumerate(cues):
-        automaton.add_word(cue, number)
-    automaton.make_automaton()
-    return lambda words: sorted({number for _, number in automaton.iter(f" {words} ")}) if cues else []
+    Texts with the same label and the same smallest hash of three words count once. Otherwise any word of a
+    toxic text with many near copies would look like a cue.
+    """
 
+    @F.arrow_udf("string")
+    def restored_words(texts: pa.Array) -> pa.Array:
+        return pa.array(_restored_words(texts, characters), pa.string())
 
-def _examples(docs: DataFrame, labels: DataFrame, characters: CharacterModel, most: int) -> DataFrame:
-    """At most ``most`` distinct labelled texts, as restored ``words``."""
     sample = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(most)
-    )
-    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("key"))
-    # An id may have any number of texts, so the bound is applied to these again.
-    chosen = keyed.join(F.broadcast(sample), "doc_id").groupBy("key").agg(F.max("toxic").alias("toxic"))
-    chosen = materialize_table(chosen.orderBy("key").limit(most))
-    texts = keyed.drop("doc_id").join(F.broadcast(chosen), "key").distinct()
-    words = _restored("text", characters, lambda restored: restored.without_signs().texts())
-    return texts.select("key", "toxic", words.alias("words"))
-
-
-def _candidate_cues(examples: DataFrame, toxic_share: float) -> DataFrame:
-    """The ``MAX_CUES`` cues that best tell toxic from harmless examples, each taken alone; the longest first."""
-    words = (
-        examples.select("toxic", F.explode(F.array_distinct(F.split("words", " "))).alias("word"))
-        .where(F.col("word") != "")
-        .groupBy(F.concat(F.lit(" "), "word", F.lit(" ")).alias("word"))
-        .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("harmless"))
+        .limit(most_ids)
     )
-    pieces = [F.regexp_extract_all("word", F.lit(f"(?=(.{{{length}}}))")) for length in _PIECE_LENGTHS]
-    toxic, harmless = F.col("toxic"), F.col("harmless")
-    rate = toxic / (toxic + harmless + 1)
-    gain = toxic * F.log(rate / toxic_share) + harmless * F.log((1 - rate) / (1 - toxic_share))
-    return (
-        words.select("toxic", "harmless", F.explode(F.array_distinct(F.concat(F.array("word"), *pieces))).alias("cue"))
-        .groupBy("cue")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("harmless").alias("harmless"))
-        .where(rate > max(0.5, toxic_share))
-        .orderBy(F.desc(gain), "cue")
-        .limit(MAX_CUES)
-        .orderBy(F.desc(F.length("cue")), "cue")
+    triples = F.transform("split", lambda word, at: F.xxhash64(word, F.get("split", at + 1), F.get("split", at + 2)))
+    keyed = (
+        docs.select("doc_id", text_or_empty().alias("text"))
+        .join(F.broadcast(sample), "doc_id")
+        .withColumn("split", F.split("text", " "))
+        .select(F.array_min(triples).alias("key"), "toxic", "text")
     )
+    distinct = best_per_key(keyed, ["key", "toxic"], ["text"])
+    return distinct.select("key", "toxic", restored_words("text").alias("words"))
 
 
-def _fit_noisy_or(toxic: pa.ListArray, false_alarms: np.ndarray, harmless: int) -> tuple[np.ndarray, float]:
-    """The cues' hazards and the base hazard, given the cues of each ``toxic`` example.
+def _logistic(logit: np.ndarray | float) -> np.ndarray | float:
+    return np.exp(-np.logaddexp(0, -logit))
 
-    Harmless examples enter the likelihood only through each cue's number of ``false_alarms``. A greedy fit
-    ignores a cue whose examples others already explain, and trusts some that are there by chance. Averaging
-    the fits of resampled examples mends both.
-    """
-    sizes = toxic.value_lengths().to_numpy()
-    offsets, cues, examples = arrays.offsets_of(sizes), toxic.flatten().to_numpy(), arrays.row_numbers(sizes)
-    hazards, base_hazard = np.zeros(len(false_alarms)), 0.0
-    random = np.random.default_rng(0)
-    for _ in range(_RESAMPLES):
-        unexplained = random.poisson(size=len(sizes)).astype(np.float64)
-        support = np.bincount(cues, unexplained[examples], len(hazards))
-        unused = np.ones(len(hazards), dtype=bool)
-        while True:
-            base_rate = (unexplained.sum() + 0.5) / (unexplained.sum() + harmless + 1)
-            rate = np.maximum(support / (support + false_alarms + 1), base_rate)
-            gain = unused * (support * np.log(rate / base_rate) + false_alarms * np.log((1 - rate) / (1 - base_rate)))
-            if gain.max(initial=0) < _LEAST_GAIN:
-                break
-            best = np.argmax(gain >= gain.max() - 1e-9)
-            unused[best] = False
-            hazards[best] -= np.log1p(-rate[best])
-            holders = examples[cues == best]
-            explained = unexplained[holders] * rate[best]
-            unexplained[holders] -= explained
-            their_cues = cues[arrays.ranges(offsets[holders], sizes[holders])]
-            support -= np.bincount(their_cues, np.repeat(explained, sizes[holders]), len(hazards))
-        base_hazard -= np.log1p(-base_rate)
-    return hazards / _RESAMPLES, float(base_hazard) / _RESAMPLES
+
+def _logistic_regression(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Newton's method, with steps halved until they lower the loss. The ridge keeps separable examples solvable."""
+
+    def loss(coefficients: np.ndarray) -> float:
+        logits = features @ coefficients
+        return np.logaddexp(0, np.where(toxic, -logits, logits)).sum() + _RIDGE / 2 * coefficients @ coefficients
+
+    coefficients = np.zeros(features.shape[1])
+    while True:
+        predicted = _logistic(features @ coefficients)
+        curvature = features.T * predicted * (1 - predicted) @ features + _RIDGE * np.eye(len(coefficients))
+        step = np.linalg.solve(curvature, features.T @ (predicted - toxic) + _RIDGE * coefficients)
+        while loss(coefficients - step) > loss(coefficients):
+            step /= 2
+        coefficients = coefficients - step
+        if np.abs(step).max() < 1e-6:
+            return coefficients
