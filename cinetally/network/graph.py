@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cinetally.catalog.movies import actors
 from cinetally.operators.joins import MAX_SALTS, ROWS_PER_SALT, salted_join
-from cinetally.session import session_settings
+from cinetally.session import in_session, job_session
 from cinetally.workspace import cached, materialize, materialize_table
 
 _FEWEST_EDGES_PER_TASK = 30_000
@@ -56,8 +56,8 @@ def _shards(shard_size: int) -> Column:
 def cast_graph(movies: DataFrame, shard_size: int = ROWS_PER_SALT) -> Iterator[CastGraph]:
     """Build the graph and keep its edges cached inside the block; a lost part is reloaded from shared storage.
 
-    Inside the block, all shuffles of the session have the graph's own number of partitions, so that
-    values arrive where their edges lie.
+    The edges belong to a session of their own, all of whose shuffles have the graph's number of partitions, so
+    that values arrive where their edges lie. ``with_actors`` leads back to the caller's session.
     """
     casts = materialize(movies.select(F.col("id").alias("movie"), actors().alias("cast")))
     roles = casts.select("movie", F.explode("cast").alias("actor"))
@@ -69,10 +69,10 @@ def cast_graph(movies: DataFrame, shard_size: int = ROWS_PER_SALT) -> Iterator[C
     edges = materialize_table(salted_join(roles, people, ["actor"], "movie", key_sizes=known_sizes).drop("actor"))
     actor_key = ["node", "shard"] if busiest > shard_size else ["node"]
     sharded = edges.withColumn("shard", F.pmod(F.xxhash64("movie"), _shards(shard_size)))
+    session = job_session(movies.sparkSession, _fixed_layout(movies.sparkSession, edge_count))
     with (
-        session_settings(movies.sparkSession, _fixed_layout(movies.sparkSession, edge_count)),
-        cached(_sorted_by(sharded.select(*actor_key, "movie"), actor_key)) as by_actor,
-        cached(_sorted_by(edges, ["movie"])) as by_movie,
+        cached(_sorted_by(in_session(sharded.select(*actor_key, "movie"), session), actor_key)) as by_actor,
+        cached(_sorted_by(in_session(edges, session), ["movie"])) as by_movie,
     ):
         yield CastGraph(people, actor_count, by_actor, by_movie, shard_size)
 

@@ -73,7 +73,7 @@ def fits_broadcast(df: DataFrame) -> bool:
 
     Counting reads no column and stops at the partition that exceeds the limit. Only a table of few rows is weighed.
     """
-    if not df.offset(MAX_BROADCAST_ROWS).isEmpty():
+    if df.select().offset(MAX_BROADCAST_ROWS).take(1):
         return False
     size = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))
     return df.agg(size).first()[0] <= MAX_BROADCAST_BYTES

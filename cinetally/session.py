@@ -1,8 +1,9 @@
 """A Spark session with the settings the jobs are meant to run with."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
@@ -18,6 +19,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Checkpoints of intermediate results are freed once no DataFrame needs them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # JSON lets a key repeat, and the last value counts. Without this, such a record must fit its schema to be read.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams accept rows however late they are, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -39,26 +42,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def job_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session for one job: the caller's cluster and settings, and ``settings`` on top that nobody else sees."""
     session = spark.newSession()
-    inherited = session.conf.getAll
-    for name, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(name) != value:
+    initial = session.conf.getAll
+    for name, value in spark.conf.getAll.items() - initial.items():
+        # A builder can leave settings in a session that only a new cluster would heed, and that cannot be set.
+        with suppress(AnalysisException):
             session.conf.set(name, value)
+    # Sharing the executors' Python workers and compiled code spares each job a cold start.
+    for name, value in {"spark.sql.artifact.isolation.enabled": "false", **settings}.items():
+        session.conf.set(name, value)
     return session
 
 
 def in_session(df: DataFrame, session: SparkSession) -> DataFrame:
     """The same rows, planned by ``session``. A union belongs to its first side, which Spark drops if it is empty."""
     return session.createDataFrame([], df.schema).limit(0).union(df)
-
-
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session inside the block, for all its threads, and restore them afterwards."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

@@ -34,8 +34,6 @@ def parse_documents(documents: DataFrame, schema: StructType = MOVIE_RECORD) ->
     else is quarantined: it keeps its payload and has null fields. Missing and unfit values are null,
     numbers may come as plain decimal text, and unknown fields are ignored.
     """
-    # JSON allows a key to repeat, and the last value counts. A variant only accepts that with this setting.
-    documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     payload, accepted = F.col("payload"), F.col("_record").isNotNull()
     record = F.when(json_values.has_keys(payload), json_values.read_object(payload, schema))
     # No later filter is pushed below a generator, where it would parse the text a second time.

@@ -4,7 +4,7 @@ import pytest
 
 from cinetally.catalog.movies import load_movies
 from cinetally.operators import joins
-from cinetally.session import build_session, session_settings
+from cinetally.session import build_session
 from cinetally.workspace import SHARED_FOLDER_SETTING, materialize_table
 from tests import builders
 
@@ -57,7 +57,7 @@ def many_movies(spark, data_root):
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
 def either_ansi_mode(spark, request):
-    with session_settings(spark, {"spark.sql.ansi.enabled": request.param}):
+    with builders.session_settings(spark, {"spark.sql.ansi.enabled": request.param}):
         yield
 
 
@@ -65,5 +65,5 @@ def either_ansi_mode(spark, request):
 def as_if_large(spark, monkeypatch):
     """Send small inputs down the paths that large ones take: many partitions, and nothing fits a broadcast."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with builders.session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield

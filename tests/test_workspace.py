@@ -10,7 +10,8 @@ from cinetally.analysis.sql import MOVIE_STANDINGS
 from cinetally.catalog.sql import MOVIE_HISTORY
 from cinetally.network.sql import ACTOR_INFLUENCE, COSTAR_COMPONENTS
 from cinetally.queries import QUERIES
-from cinetally.session import in_session, job_session, session_settings, shuffle_partitions
+from cinetally.session import in_session, job_session, shuffle_partitions
+from tests.builders import session_settings
 from tests.comparison import assert_matches_sql
 
 CHECKPOINTING_QUERIES = {
@@ -56,14 +57,6 @@ def test_jobs_survive_losing_all_shuffles_and_caches_at_each_checkpoint(
     assert_matches_sql(QUERIES[name](spark, tiny_data), tiny_data, CHECKPOINTING_QUERIES[name])
 
 
-def test_changed_settings_are_restored_after_a_failure(spark):
-    before = shuffle_partitions(spark)
-    with pytest.raises(InterruptedError), session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
-        assert shuffle_partitions(spark) == 3
-        raise InterruptedError
-    assert shuffle_partitions(spark) == before
-
-
 def test_a_job_session_inherits_settings_and_keeps_its_own_to_itself(spark):
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         session = job_session(spark, {"spark.sql.shuffle.partitions": "3"})
