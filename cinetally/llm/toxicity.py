@@ -12,6 +12,7 @@ import heapq
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -40,6 +41,7 @@ _NEGLIGIBLE_STRENGTH = 0.005
 _STRONGEST_WORDS = 3
 _FEATURES = _STRONGEST_WORDS + 3
 _RIDGE = 0.01
+_SHORTEST_PASSAGE = 1_000
 
 
 @dataclass(frozen=True)
@@ -81,12 +83,24 @@ class ToxicityModel:
         return restore(text)
 
     def probability(self, text: Column | str) -> Column:
-        """How likely the whole text is toxic. A null or empty text scores like any other without a cue."""
+        """How likely the text is toxic. A null or empty text scores like any other without a cue.
+
+        A text longer than all toxic examples is read passage by passage and is as toxic as its worst one, or else
+        the weak cues that any text has by chance would add up.
+        """
+        longest = max(self.cues.lengths[-1], _SHORTEST_PASSAGE)
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            features = self.cues.features(_restored_words(texts, self.characters), [None] * len(texts))
-            return pa.array(_logistic((features * self.coefficients).sum(axis=1)))
+            counts = []
+
+            def passages() -> Iterator[str]:
+                for words in _restored_words(texts, self.characters):
+                    counts.append(len(parts := _cut_at_spaces(words, longest)))
+                    yield from parts
+
+            logits = (self.cues.features(passages(), repeat(None)) * self.coefficients).sum(axis=1)
+            return pa.array(_logistic(np.maximum.reduceat(logits, arrays.offsets_of(counts)[:-1])))
 
         return toxicity(text)
 
@@ -192,6 +206,15 @@ def _words_with_cues(automaton: ahocorasick.Automaton, text: str) -> set[tuple[s
     return found
 
 
+def _cut_at_spaces(text: str, length: int) -> list[str]:
+    """Passages of about equal size, each at most a word longer than ``length``."""
+    size, passages, start = len(text) // (len(text) // length + 1), [], 0
+    while (end := text.find(" ", start + size + 1)) >= 0:
+        passages.append(text[start:end])
+        start = end
+    return [*passages, text[start:]]
+
+
 def _restore(texts: pa.Array, model: CharacterModel) -> Iterator[Characters]:
     return (model.restore(texts[part]) for part in arrays.text_slices(texts, TEXT_BYTES_AT_ONCE))
 

@@ -15,7 +15,8 @@ CLASHING_NAMES = """
 block key row origin words shingle position score toxic kept count node digest shard slot ids secrets leaks stretch
 n_words set_aside start end window tokens system place vector task _slice _salt
 """.split()
-ODD_TEXTS = [None, "", " \t\n\v\f\r ", "one", "Two  WORDS", "ÀÉ ß İ K     \x1c \x00 😀 ▁ 日本語", "x" * 70_000]
+_ODD_CHARACTERS = "ÀÉ ß İ \N{KELVIN SIGN} \N{NO-BREAK SPACE} \N{EM SPACE} \x1c \x00 😀 ▁ 日本語"
+ODD_TEXTS = [None, "", " \t\n\v\f\r ", "one", "Two  THINGS", _ODD_CHARACTERS, "x" * 70_000]
 _A_TO_Z = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 

@@ -52,7 +52,8 @@ def test_a_worked_example(spark):
 def test_escaping_hides_every_control_string_and_can_be_undone(spark, prose):
     texts = [("".join(prose.choices(FRAGMENTS, k=8)),) for _ in range(3_000)]
     text = F.col("text")
-    for plain, escaped, back in spark.createDataFrame(texts, ["text"]).select(text, escape(text), unescape(escape(text))).collect():
+    both_ways = spark.createDataFrame(texts, ["text"]).select(text, escape(text), unescape(escape(text)))
+    for plain, escaped, back in both_ways.collect():
         assert back == plain
         assert not any(mark in escaped for mark in CONTROL_STRINGS)
 

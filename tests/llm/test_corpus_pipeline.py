@@ -13,7 +13,8 @@ from tests.test_workspace import lose_what_the_executors_hold
 
 
 def write_folder(spark, folder, rows, labels, items):
-    documents(spark, rows).withColumn("n_chars", F.length("text").cast("long")).write.parquet(f"{folder}/documents.parquet")
+    docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
+    docs.write.parquet(f"{folder}/documents.parquet")
     frame(spark, labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     frame(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)

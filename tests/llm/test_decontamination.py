@@ -39,20 +39,24 @@ def test_the_index_finds_exactly_the_fingerprints_within_its_radius(spark, prose
     targets = [(number, number % 2, prose.getrandbits(simhash.BITS)) for number in range(40)]
     flips = [sum(1 << bit for bit in prose.sample(range(simhash.BITS), prose.randint(0, 20))) for _ in range(1_500)]
     probes = [(number, 0, prose.choice(targets)[2] ^ flip) for number, flip in enumerate(flips)]
-    tables = [spark.createDataFrame(rows, [name, "size", "fingerprint"]) for rows, name in ((probes, "p"), (targets, "t"))]
+    tables = [spark.createDataFrame(rows, [key, "size", "fingerprint"]) for key, rows in zip("pt", (probes, targets))]
     pairs = [(p, t, (one ^ other).bit_count()) for p, _, one in probes for t, size, other in targets if size == 0]
     found = index.search(*tables, ["size"], spread_by="p").select("p", "t", "distance")
     assert_rows(found, [pair for pair in pairs if pair[2] <= index.radius])
 
 
 @pytest.mark.parametrize("broadcast_limit", [10**6, 0])
-def test_edited_and_templated_items_match_a_search_of_all_windows(spark, prose, as_if_large, monkeypatch, broadcast_limit):
+def test_edited_and_templated_items_match_a_full_search(spark, prose, as_if_large, monkeypatch, broadcast_limit):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_SHINGLES", broadcast_limit)
     instruction, refrain = prose.text(25), prose.text(6)
-    texts = [prose.text(size) for size in (5, 14, 30, 30, 60, 90)] + [f"{instruction} {prose.text(4)}" for _ in range(6)]
+    texts = [prose.text(size) for size in (5, 14, 30, 30, 60, 90)]
+    texts += [f"{instruction} {prose.text(4)}" for _ in range(6)]
     items = list(enumerate([*texts, " ".join([refrain] * 5)]))
-    planted = [prose.edited(text, edits) for _, text in items for edits in (0, 1, 2)] + [instruction, f"{refrain} {refrain}"]
-    rows = [(n, f"{prose.text(prose.randint(0, 40))} {text} {prose.text(prose.randint(0, 9))}") for n, text in enumerate(planted)]
+    planted = [prose.edited(text, edits) for _, text in items for edits in (0, 1, 2)]
+    rows = [
+        (doc_id, f"{prose.text(prose.randint(0, 40))} {text} {prose.text(prose.randint(0, 9))}")
+        for doc_id, text in enumerate([*planted, instruction, f"{refrain} {refrain}"])
+    ]
     expected = list(brute_force(rows, items))
     assert len({similarity for *_, similarity in expected}) > 5
     assert_rows(leaks(find_leaks(documents(spark, rows), benchmark(spark, items))), expected)

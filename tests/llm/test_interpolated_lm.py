@@ -88,7 +88,7 @@ def test_the_model_beats_the_unigram_base_on_held_out_documents(spark, small_dat
     assert sum(row.score - row.base_score for row in scores if row.held_out) > 0
 
 
-@pytest.mark.parametrize("rows", [[], [(4, "only held out")], [(1, "only training")]], ids=["empty", "held out", "train"])
+@pytest.mark.parametrize("rows", [[], [(4, "only held out")], [(1, "only training")]])
 def test_a_corpus_that_lacks_a_part(spark, rows):
     model = fit(spark, rows)
     assert_rows(model.scores(), PlainModel(rows, 3).scores(model.weights))

@@ -44,7 +44,7 @@ def test_odd_rows(spark, prose):
     assert_rows(near_duplicate_groups(documents(spark, rows)), brute_force(rows))
 
 
-def test_a_crowded_group_loses_no_link_and_is_not_paired_with_itself(spark, prose, tiny_blocks, as_if_large, monkeypatch):
+def test_a_crowded_group_loses_no_link_and_takes_few_comparisons(spark, prose, tiny_blocks, as_if_large, monkeypatch):
     original, boilerplate = prose.text(120), prose.text(60)
     texts = [original, *(prose.edited(original, prose.randint(1, 7)) for _ in range(500))]
     texts += [f"{boilerplate} {prose.text(prose.randint(4, 25))}" for _ in range(100)] + [original] * 200

@@ -48,7 +48,7 @@ def test_odd_rows_near_copies_and_a_passage_in_a_third_of_the_documents(spark, p
 
 
 def test_colliding_fingerprints_remove_nothing(spark, prose, monkeypatch):
-    monkeypatch.setattr(repeated_passages, "window_fingerprints", lambda _, starts, __: np.zeros(len(starts), np.uint64))
+    monkeypatch.setattr(repeated_passages, "window_fingerprints", lambda _, starts, __: np.zeros_like(starts, "u8"))
     rows = [(doc_id, prose.text(80)) for doc_id in range(9)]
     for partitions in (1, 3):
         assert remove_repeated_passages(documents(spark, rows, partitions)).where("n_removed > 0").isEmpty()

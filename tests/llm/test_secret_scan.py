@@ -35,7 +35,8 @@ def spelt(number, alphabet, length):
 
 
 def test_random_fragments_and_odd_rows_match_a_scan_of_the_whole_text(spark, prose):
-    fragments = "password PassWD secret secretoken TOKEN api_key apiKey ſecret toKen = = : ' \" AKIA akia é 😀 ? x Z9 - .".split()
+    fragments = "password PassWD secret secretoken TOKEN api_key apiKey".split()
+    fragments += "ſecret toKen = = : ' \" AKIA akia é 😀 ? x Z9 - .".split()
     fragments += [" ", "  ", "\n", "\t", "0123456789abcdef", "deadbeef", "ABCDEFGH", "f" * 31, "toKen=", "token="]
     rows = [(doc_id, "".join(prose.choices(fragments, k=25))) for doc_id in range(4_000)] + odd_rows(prose)
     rows.append((-1, prose.text(50_000) + " passwd = made-up-value " + "a" * 100_000))

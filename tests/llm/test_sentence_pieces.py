@@ -22,7 +22,7 @@ def vocabulary():
 
 @pytest.fixture(scope="module")
 def library():
-    return sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE))
+    return sentencepiece.SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE))
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +35,8 @@ def ids_of(vocabulary, texts, dropout):
 
 
 def test_without_dropout_the_ids_are_those_of_the_library(vocabulary, library, texts):
-    texts = [*texts, "", " ", " " * 300, "theresa" * 500, "<s> </s> <0x41> <unk>", "日本語の文章😀\x00\r\n\ttab", "=" * 129]
+    texts = [*texts, "", " ", " " * 300, "theresa" * 500]
+    texts += ["<s> </s> <0x41> <unk>", "日本語の文章😀\x00\r\n\ttab", "=" * 129]
     assert ids_of(vocabulary, texts, 0) == library.encode(texts)
 
 

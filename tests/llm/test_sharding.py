@@ -66,7 +66,8 @@ def test_the_query_measures_every_document(spark, tmp_path):
     documents(spark, list(texts.items())).write.parquet(f"{tmp_path}/documents.parquet")
     result = queries.document_shards(spark, str(tmp_path)).collect()
     encoded = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
-    assert_rows([row[:4] for row in result], [(k, len(data) + 8, zlib.crc32(data), "key") for k, data in encoded.items()])
+    expected = [(doc_id, len(data) + 8, zlib.crc32(data), "key") for doc_id, data in encoded.items()]
+    assert_rows([row[:4] for row in result], expected)
     assert all(0 <= row.shard < 24 and row.grown_shard in (row.shard, 24) for row in result)
     assert_gapless(result)
 

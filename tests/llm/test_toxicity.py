@@ -80,12 +80,13 @@ def test_the_search_finds_the_cheapest_path(model, text):
 
 
 def test_odd_rows_are_harmless_and_an_insult_counts_at_the_end_of_a_long_text(spark, model, prose):
-    # Enough random syllables would spell "loser" and "tupid" by chance.
+    # So many random syllables also spell "loser" and "tupid" by chance.
     harmless = [(doc_id, text and text.replace("se", "sa").replace("pi", "pa")) for doc_id, text in odd_rows(prose)]
     harmless += [(1, "1" * 3_000 + "a"), (2, "a " * 3_000)]
     docs = documents(spark, [*harmless, (3, "kanu veto " * 100_000 + "1d10t")])
     scores = score_toxicity(docs, model).collect()
-    assert all(0 < row.score < 1 and row.toxic == (row.doc_id == 3) for row in scores)
+    assert [row.doc_id for row in scores if row.toxic] == [3]
+    assert all(0 < row.score < 1 for row in scores)
     assert len(scores) == len(harmless) + 1
     kept = drop_toxic(docs, model)
     assert kept.columns == docs.columns
