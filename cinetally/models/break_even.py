@@ -2,15 +2,15 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.models import training
 from cinetally.models.training import TEST, TRAIN, Learned, in_split
+from cinetally.operators import ordered
 from cinetally.workspace import materialize
 
 _RIDGE = 1e-2
-_ROC_STEPS = 10_000
 
 
 def predict_break_even(movies: DataFrame) -> Learned:
@@ -42,17 +42,15 @@ def predict_break_even(movies: DataFrame) -> Learned:
 def roc_report(predictions: DataFrame) -> DataFrame:
     """The chance that a movie that broke even was given more than one that did not; null without both kinds.
 
-    Probabilities count as tied within 1 / 10,000, which bounds the one sorted table at 10,001 rows.
+    Equal probabilities count half. The area is exact, and the movies are put in order in slices.
     """
     hits, flops = F.col("hits"), F.col("flops")
-    pairs = F.sum(hits).cast("double") * F.sum(flops)
-    flops_so_far = F.sum(flops).over(Window.partitionBy(F.lit(0)).orderBy("step"))
-    return (
-        predictions.groupBy(F.floor(F.col("probability") * _ROC_STEPS).alias("step"))
-        .agg(F.count_if("broke_even").alias("hits"), F.count_if(~F.col("broke_even")).alias("flops"))
-        .withColumn("flops_below", flops_so_far - flops / 2)
-        .agg(
-            F.zeroifnull(F.sum(hits + flops)).alias("test_movies"),
-            F.try_divide(F.sum(hits * F.col("flops_below")), pairs).alias("area_under_roc"),
-        )
+    steps = predictions.groupBy("probability").agg(
+        F.count_if("broke_even").alias("hits"), F.count_if(~F.col("broke_even")).alias("flops"), F.lit(0).alias("all")
+    )
+    in_order = ordered.OrderedGroups.of(steps, ["all"], ["probability"])
+    won = F.sum(hits * (F.col("flops_so_far") - flops / 2))
+    return in_order.with_columns(flops_so_far=ordered.running_sum(flops)).rows.agg(
+        F.zeroifnull(F.sum(hits + flops)).alias("test_movies"),
+        F.try_divide(won, F.sum(hits).cast("double") * F.sum(flops)).alias("area_under_roc"),
     )

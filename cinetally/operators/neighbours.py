@@ -1,94 +1,41 @@
-"""The candidates nearest in size to each entry of a list, exactly, for lists of any length.
+"""Sorted neighbourhoods: the few candidates that stand nearest to each entry of a list, for lists of any length.
 
-All lists are range-partitioned and sorted together into even slices, so a long one spreads over many
-tasks. An entry's nearest ``k`` are then among the ``k`` candidates on either side of it, and a task
-finds them by index arithmetic. From other slices it needs only their first and last ``k`` candidates:
-at most ``2 * k`` rows per shuffle partition, whatever the size of the data, which are broadcast.
+The candidates of a list are numbered in order, in slices, and filed in overlapping cells of fixed size. An
+entry is joined with the cell around its own place. So no task holds more of a list than a cell.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.session import shuffle_partitions
+from cinetally.operators import ordered
+from cinetally.operators.joins import salted_join
 from cinetally.workspace import materialize
 
-_ORDER = ("list", "size", "id")
-_SCHEMA = "id long, tag int, other_ids array<long>, closeness array<double>"
-_ENTRIES_AT_ONCE = 10_000
 
+def neighbours_in_lists(entries: DataFrame, ascending: Sequence[str], profiles: DataFrame) -> DataFrame:
+    """Pair each entry (``list``, ``id``, ``candidate``, ``reach``) with the other candidates around it in its list.
 
-def nearest_in_lists(entries: DataFrame, k: int) -> DataFrame:
-    """For entries (``list``, ``tag``, ``id``, ``size``, ``candidate``), the nearest ``k`` other candidates of the list.
-
-    Each entry that has any gives a row of ``id``, ``tag``, their ``other_ids`` and their ``closeness``,
-    closest first. Closeness is the smaller size over the larger, and 0 if either is 0.
+    ``reach`` is the same throughout a list. An entry gets at most twice as many candidates, among them the
+    nearest ``(reach - 1) // 2`` on either side. The result has the rows of ``profiles`` (``id``, ...) of both,
+    as the structs ``own`` and ``other``.
     """
-    in_order = materialize(
-        entries.select("tag", "candidate", *_ORDER)
-        .repartitionByRange(shuffle_partitions(entries.sparkSession), *_ORDER)
-        .sortWithinPartitions(*_ORDER)
-        .withColumn("slice", F.spark_partition_id())
+    reach, place = F.col("reach"), F.col("place")
+    lists = ordered.OrderedGroups.of(entries, ["list"], [*ascending, "id"])
+    numbered = lists.with_columns(place=ordered.running_sum(F.col("candidate").cast("long"))).rows
+    described = materialize(
+        numbered.select("list", "id", "candidate", "reach", "place")
+        .join(profiles.select("id", F.struct("*").alias("own")).hint("merge"), "id")
+        .withColumn("cell", F.floor(place / reach + 0.5))
     )
-    ends = in_order.where("candidate").mapInArrow(partial(_both_ends, k=k), in_order.schema).toArrow()
-    shared_ends = entries.sparkSession.sparkContext.broadcast(ends.sort_by([(name, "ascending") for name in _ORDER]))
-    return in_order.mapInArrow(partial(_search_slice, ends=shared_ends, k=k), _SCHEMA)
-
-
-def _both_ends(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    lacking, tail = k, []
-    for batch in batches:
-        head, rest = batch[:lacking], batch[lacking:]
-        lacking -= len(head)
-        tail = [pa.concat_batches([*tail, rest[-k:]])[-k:]]
-        yield head
-    yield from tail
-
-
-def _search_slice(batches: Iterator[pa.RecordBatch], ends: Broadcast, k: int) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    own = pa.Table.from_batches(batches)
-    number = own["slice"][0].as_py()
-    start, stop = np.searchsorted(ends.value["slice"], [number, number + 1])
-    before, after = ends.value[max(start - k, 0) : start], ends.value[stop : stop + k]
-    rows = {name: np.concatenate([before[name], own[name], after[name]]) for name in own.column_names}
-    candidates = np.flatnonzero(rows["candidate"])
-    places = len(before) + np.flatnonzero(_has_other_candidates(rows)[len(before) : len(before) + len(own)])
-    for first in range(0, len(places), _ENTRIES_AT_ONCE):
-        yield _nearest(rows, places[first : first + _ENTRIES_AT_ONCE], candidates, k)
-
-
-def _has_other_candidates(rows: dict[str, np.ndarray]) -> np.ndarray:
-    _, list_number = np.unique(rows["list"], return_inverse=True)
-    return np.bincount(list_number, weights=rows["candidate"])[list_number] > rows["candidate"]
-
-
-def _nearest(rows: dict[str, np.ndarray], places: np.ndarray, candidates: np.ndarray, k: int) -> pa.RecordBatch:
-    """The result for the sorted ``rows`` at ``places``, given the places of all ``candidates``."""
-    lists, sizes, ids = (rows[name] for name in _ORDER)
-    own, steps = places[:, None], np.arange(k)
-    below, above = np.searchsorted(candidates, own) - 1, np.searchsorted(candidates, own, side="right")
-    wanted = np.hstack([below - steps, above + steps])
-    other = candidates.take(wanted, mode="clip")
-    smaller, larger = np.minimum(sizes[own], sizes[other]), np.maximum(sizes[own], sizes[other])
-    closeness = np.divide(smaller, larger, out=np.zeros_like(larger), where=larger > 0)
-    closeness[(wanted < 0) | (wanted >= len(candidates)) | (lists[other] != lists[own])] = -1.0
-
-    best = np.argsort(-closeness, axis=1, kind="stable")[:, :k]
-    closeness, other = np.take_along_axis(closeness, best, axis=1), np.take_along_axis(other, best, axis=1)
-    found = closeness >= 0
-    offsets = np.concatenate([[0], found.sum(axis=1).cumsum()]).astype(np.int32)
-    columns = {
-        "id": ids[places],
-        "tag": rows["tag"][places],
-        "other_ids": pa.ListArray.from_arrays(offsets, ids[other[found]]),
-        "closeness": pa.ListArray.from_arrays(offsets, closeness[found]),
-    }
-    return pa.record_batch(columns)
+    # Cell c holds the candidates whose numbers are within reach of c * reach.
+    first_cell = F.floor((place - 1) / reach)
+    cells = (
+        described.where("candidate")
+        .withColumn("cell", F.explode(F.array(first_cell, first_cell + 1)))
+        .groupBy("list", "cell")
+        .agg(F.collect_list("own").alias("others"))
+    )
+    paired = salted_join(described, cells, ["list", "cell"], spread_by="id")
+    return paired.select("own", F.explode("others").alias("other")).where(F.col("own.id") != F.col("other.id"))

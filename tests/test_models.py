@@ -1,8 +1,9 @@
 """The models on movies that they did not learn from, and on awkward or very few rows."""
 
 import math
+import re
 from collections import Counter, defaultdict
-from statistics import median
+from statistics import median, median_low
 
 import numpy as np
 import pytest
@@ -10,13 +11,12 @@ from pyspark.sql import functions as F
 
 from cinetally.catalog.movies import load_movies
 from cinetally.models import comparables
-from cinetally.models.break_even import predict_break_even
+from cinetally.models.break_even import predict_break_even, roc_report
 from cinetally.models.genre import predict_genre
 from cinetally.models.revenue import predict_revenue
 from cinetally.models.segments import segment_movies
-from cinetally.models.training import words
 from cinetally.workspace import materialize_table
-from tests.builders import M, catalog, movie, named
+from tests.builders import M, catalog, movie, named, people, table
 
 
 @pytest.fixture(scope="module")
@@ -113,34 +113,73 @@ def test_segments_are_six_tight_groups(many_movies):
     assert {row.segment: row.movie_count for row in report.collect()} == Counter(segment)
 
 
-def similarity(a, b, keywords):
-    def share(one, other):
-        return bool(set(filter(None, one or [])) & set(other or []))
+def test_the_area_under_the_curve_tells_the_closest_probabilities_apart(spark, as_if_large):
+    # Of the six pairs of a hit and a flop, four are in order, one is tied and one is not.
+    rows = [(0.5, False), (0.5 + 1e-9, True), (0.5 + 2e-9, False), (0.5 + 2e-9, True), (0.5 + 3e-9, True)]
+    assert tuple(roc_report(table(spark, rows, "probability double, broke_even boolean")).first()) == (5, 4.5 / 6)
 
-    genres_a, genres_b = (set(filter(None, row.genre_names or [])) for row in (a, b))
-    genres = "none" if not genres_a & genres_b else "same" if genres_a == genres_b else "shared"
-    links = {
-        "director": share([a.director], [b.director]),
-        "actor": share(a.cast, b.cast),
-        "keyword": share(keywords.get(a.id), keywords.get(b.id)),
-        "none": True,
-    }
-    low, high = sorted(max(row.budget_musd or 0, 0) for row in (a, b))
-    connection = max(comparables.CONNECTION_WEIGHTS[kind] for kind, holds in links.items() if holds)
-    return comparables.GENRE_WEIGHTS[genres] + connection + comparables.BUDGET_WEIGHT * low / (high or 1)
 
+def plain_similarity(movies):
+    """The similarity of two of the ``movies``, worked out from the rows alone."""
+    worded = {row.id: set(re.findall(r"[^\W_]+", (row.overview or "").lower())) for row in movies}
+    spread = Counter(word for own in worded.values() for word in own)
+    squared_weight = {word: math.ceil(4 * math.log2((len(movies) + 1) / n)) ** 2 for word, n in spread.items()}
 
-def test_comparables_are_the_best_of_all_pairs(odd_movies):
-    movies = {row.id: row for row in odd_movies.collect()}
-    keywords = dict(comparables.overview_keywords(odd_movies.withColumn("words", words("overview"))).collect())
-    found = defaultdict(list)
+    def cosine(one, other, mass=len):
+        one, other = set(filter(None, one or [])), set(filter(None, other or []))
+        return mass(one & other) / math.sqrt(mass(one) * mass(other)) if one & other else 0
+
+    def similarity(a, b):
+        low, high = sorted(row.budget_musd or 0 for row in (a, b))
+        return (
+            0.3 * cosine(worded[a.id], worded[b.id], lambda some: sum(map(squared_weight.get, some)))
+            + 0.25 * cosine(a.genre_names, b.genre_names)
+            + 0.15 * cosine(a.cast, b.cast)
+            + 0.1 * cosine([a.director], [b.director])
+            + 0.2 * (low / high if low >= 0.001 else 0.5)
+        )
+
+    return similarity
+
+
+def test_comparables_are_scored_exactly_and_are_nearly_the_best_of_all_pairs(odd_movies):
+    movies = odd_movies.collect()
+    similarity, found, hits = plain_similarity(movies), defaultdict(list), 0
+    credible = [row for row in movies if (row.roi or 0) > 0 and row.budget_musd >= 0.001]
     for row in comparables.comparable_movies(odd_movies).orderBy("position").collect():
         found[row.id].append(row)
-    for own_id, own in movies.items():
-        others = [other for other in movies.values() if other.id != own_id and other.roi is not None]
-        scores = {other.id: similarity(own, other, keywords) for other in others}
-        best = sorted(scores.values(), reverse=True)[:10]
-        returns = [movies[row.comparable_id].roi for row in found[own_id]]
-        assert [row.similarity for row in found[own_id]] == pytest.approx(best)
-        assert [scores.pop(row.comparable_id) for row in found[own_id]] == pytest.approx(best)
-        assert found[own_id][0].benchmark_roi == pytest.approx(median(returns))
+    for own in movies:
+        scores = {other.id: similarity(own, other) for other in credible if other.id != own.id}
+        tenth_best, listed = sorted(scores.values())[-10], [row.similarity for row in found[own.id]]
+        assert len(listed) == 10 and listed == sorted(listed, reverse=True)
+        assert [scores.pop(row.comparable_id) for row in found[own.id]] == pytest.approx(listed)
+        middles = median(row.comparable_roi for row in found[own.id]), median_low(row.roi for row in credible)
+        assert found[own.id][0].benchmark_roi == pytest.approx(math.sqrt(math.prod(middles)))
+        hits += sum(score > tenth_best - 1e-9 for score in listed)
+    assert hits >= 0.9 * 10 * len(movies)
+
+
+def test_a_near_copy_of_an_overview_beats_one_shared_word_and_a_whole_cast_beats_one_actor(spark):
+    def film(number, plot, cast=()):
+        return movie(number, overview=" ".join(plot), credits=people(cast), budget=10 * M, revenue=20 * M)
+
+    plot = [f"word{n}" for n in range(40)]
+    films = [film(1, [*plot, "rare", "rarer", "rarest"], "ABC"), film(2, [*plot, "x", "y", "z"])]
+    films += [film(3, ["other"], "ABC"), film(4, ["again"], "AYZ"), film(5, ["rarest", "thing"]), film(6, ["nothing"])]
+    found = comparables.comparable_movies(catalog(spark, films)).where("id = 1").orderBy("position").collect()
+    assert [row.comparable_id for row in found] == [2, 3, 4, 5, 6]
+    assert len({row.similarity for row in found}) == 5
+
+
+def test_a_mistyped_budget_sets_no_benchmark_and_an_unknown_one_is_neutral(spark):
+    films = [movie(1), movie(2, budget=6, revenue=9 * M), movie(3, budget=M, revenue=2 * M)]
+    found = comparables.comparable_movies(catalog(spark, [*films, movie(4, budget=90 * M, revenue=180 * M)])).collect()
+    assert {row.comparable_id for row in found} == {3, 4}
+    assert [row.benchmark_roi for row in found] == pytest.approx([2] * 6)
+    assert {row.budget_score for row in found if row.id in (1, 2)} == {0.5}
+
+
+def test_benchmarks_are_closer_to_the_true_returns_than_the_overall_median(many_movies):
+    benchmarks = comparables.comparable_movies(many_movies).where("position = 1 AND roi > 0")
+    true, benchmark = np.log(np.array(benchmarks.select("roi", "benchmark_roi").collect())).T
+    assert np.median(np.abs(true - benchmark)) < np.median(np.abs(true - np.median(true)))

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from cinetally.operators import joins, ordered
 from cinetally.operators.components import connected_components
 from cinetally.operators.cooccurrence import repeated_pairs
-from cinetally.operators.neighbours import nearest_in_lists
+from cinetally.operators.neighbours import neighbours_in_lists
 from cinetally.operators.quantiles import aggregate_with_median
 from cinetally.operators.set_similarity import similar_sets
 from cinetally.operators.topk import top_per_group
-from cinetally.session import session_settings
-from tests.builders import table
+from tests.builders import session_settings, table
 from tests.comparison import assert_rows
 
 ROWS = 3_000
@@ -182,18 +181,17 @@ def test_components_of_a_long_chain_a_star_and_a_loner(spark, short_arrow_batche
     assert sorted(row[1] for row in found) == [list(range(151)), list(range(1000, 1100)), [5000]]
 
 
-def test_nearest_candidates_are_found_across_slices_that_hold_none(spark, short_arrow_batches):
-    rng, k = random.Random(3), 4
-    sized = [(rng.choice([0, 0, rng.randrange(40)]), n, float(rng.randrange(200))) for n in range(400)]
-    entries = [(*entry, rng.random() < 0.8 and not 30 < entry[2] < 170, 0) for entry in sized]
-    df = table(spark, entries, "list long, id long, size double, candidate boolean, tag int")
-    found = {row.id: dict(zip(row.other_ids, row.closeness)) for row in nearest_in_lists(df, k).collect()}
-    for own_list, own_id, own_size, *_ in entries:
-        closeness = {
-            other: min(size, own_size) / (max(size, own_size) or 1)
-            for in_list, other, size, candidate, _ in entries
-            if in_list == own_list and other != own_id and candidate
-        }
-        nearest = found.get(own_id, {})
-        assert list(nearest.values()) == sorted(closeness.values(), reverse=True)[:k]
-        assert nearest.items() <= closeness.items()
+def test_nearest_candidates_are_found_across_slices_that_hold_none(spark, either_size):
+    rng, reach = random.Random(3), 5
+    sized = [(rng.choice([0, 0, rng.randrange(40)]), rng.randrange(200), n) for n in range(400)]
+    entries = sorted((*entry, rng.random() < 0.8 and not 30 < entry[1] < 170, reach) for entry in sized)
+    df = table(spark, entries, "list long, size int, id long, candidate boolean, reach int")
+    found = defaultdict(list)
+    for own, other in neighbours_in_lists(df, ["size"], df.select("id")).collect():
+        found[own.id].append(other.id)
+    for own in entries:
+        others = [entry for entry in entries if entry[0] == own[0] and entry[3]]
+        before, after = [entry[2] for entry in others if entry < own], [entry[2] for entry in others if entry > own]
+        neighbours = found[own[2]]
+        assert {*before[-2:], *after[:2]} <= set(neighbours) <= {*before[-2 * reach :], *after[: 2 * reach]}
+        assert len(set(neighbours)) == len(neighbours) <= 2 * reach
