@@ -10,7 +10,8 @@ from cinetally.operators import ordered
 from cinetally.operators.columns import present, require_columns
 from cinetally.operators.joins import lookup_join
 from cinetally.operators.topk import top_per_group, top_rows
-from cinetally.workspace import materialize
+from cinetally.sources.sinks import write_parquet
+from cinetally.workspace import materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -22,8 +23,6 @@ MIN_VOTES_FOR_RATING = 10
 # A movie with this many votes has a weighted rating halfway between its own and the catalog's mean.
 PRIOR_VOTES = 100
 
-_SPECS_NAMED_IN_LOG = 20
-
 SCORES = ("revenue_musd", "budget_musd", "profit_musd", "roi", "vote_average", "popularity", "vote_count", "runtime")
 
 # The columns that a ranking shows of each movie.
@@ -101,19 +100,21 @@ def unknown_score_specs(specs: DataFrame) -> DataFrame:
     return specs.where(~_names_a_score())
 
 
-def rank_by_specs(movies: DataFrame, specs: DataFrame) -> DataFrame:
+def rank_by_specs(movies: DataFrame, specs: DataFrame, report_path: str | None = None) -> DataFrame:
     """Answer a table of rankings in one job: a row per ``spec_id`` and ``position``.
 
     A spec has ``score_col``, ``top_n``, ``lowest_first``, ``min_budget`` and ``min_votes``; null means
-    not set. Specs with an unknown score give no rows and are reported in a warning. The catalog is
-    never sorted: a first pass finds for each spec a score that enough movies reach, and only the few
-    movies that reach it are ranked.
+    not set. Specs with an unknown score give no rows; a warning names the table that lists them all,
+    at ``report_path`` or else in the shared folder. The catalog is never sorted: a first pass finds for each
+    spec a score that enough movies reach, and only the few movies that reach it are ranked.
     """
     specs = specs.fillna({"top_n": DEFAULT_LENGTH, "lowest_first": False})
     longest, unknown = specs.agg(F.max(F.when(_names_a_score(), F.col("top_n"))), F.count_if(~_names_a_score())).first()
+    if unknown or report_path:
+        report_path = report_path or scratch_folder(specs.sparkSession, "unknown-specs")
+        write_parquet(unknown_score_specs(specs).select("spec_id", "score_col"), report_path)
     if unknown:
-        first = unknown_score_specs(specs).select("spec_id", "score_col").orderBy("spec_id").take(_SPECS_NAMED_IN_LOG)
-        logger.warning("%d ranking specs name no known score and give no rows, starting with %s", unknown, dict(first))
+        logger.warning("%d ranking specs name no known score and give no rows; see %s", unknown, report_path)
     score_no = (F.array_position(F.lit(list(SCORES)), F.col("score_col")) - 1).cast("int")
     usable = specs.where(_names_a_score() & (F.col("top_n") > 0)).withColumn("score_no", score_no)
     scores = materialize(movies.select("id", "title", *SCORES)).select(

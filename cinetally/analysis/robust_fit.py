@@ -5,7 +5,6 @@ every cell to its centre of mass. Merging points can only hide error, so the bes
 centres gives a lower bound for all lines. The passes stop when a line's true error meets that bound.
 """
 
-import logging
 import math
 from typing import NamedTuple
 
@@ -17,9 +16,6 @@ from cinetally.analysis.scatter import revenue_budget_points
 from cinetally.functions.statistics import least_squares
 from cinetally.workspace import materialize
 
-logger = logging.getLogger(__name__)
-
-_MAX_PASSES = 25
 _STEPS_PER_SIDE = 24
 
 
@@ -34,7 +30,8 @@ class Line(NamedTuple):
 def robust_revenue_fit(movies: DataFrame, tolerance: float = 1e-4) -> DataFrame:
     """One row: a line whose ``mean_abs_error`` is within the share ``tolerance`` of the least possible.
 
-    The line and its error are null without two distinct budgets.
+    The line and its error are null without two distinct budgets. ``ArithmeticError`` is raised if the passes
+    go in circles, which takes a tolerance that doubles cannot resolve.
     """
     points = materialize(revenue_budget_points(movies).select("budget_musd", "revenue_musd").toDF("x", "y"))
     start = points.agg(
@@ -60,11 +57,11 @@ def _step(value: Column) -> Column:
 
 
 def _descend(points: DataFrame, line: Line, y_spread: float, tolerance: float) -> Line:
-    """The line with the least mean absolute error that the passes find."""
+    """A line whose mean absolute error is proven to be within ``tolerance`` of the least."""
     tried: list[tuple[float, Line]] = []
     scale = y_spread or 1.0
     noise = scale * 1e-12
-    while len(tried) < _MAX_PASSES:
+    while not any(np.allclose(line, earlier, rtol=1e-13, atol=0) for _, earlier in tried[:-1]):
         # Cells also stay split along the earlier lines, so the bound is exact there and none comes up again.
         sides = [earlier.residual() >= 0 for _, earlier in tried]
         cells = (
@@ -78,8 +75,7 @@ def _descend(points: DataFrame, line: Line, y_spread: float, tolerance: float) -
         scale = min(tried)[0]
         if scale <= bound * (1 + tolerance) + noise:
             return min(tried)[1]
-    logger.warning("the robust fit stopped at error %g; the least possible is at least %g", scale, bound)
-    return min(tried)[1]
+    raise ArithmeticError(f"the robust fit is stuck at error {scale:g}; the least possible is at least {bound:g}")
 
 
 def _best_line(x: np.ndarray, y: np.ndarray, weight: np.ndarray, slope: float) -> tuple[float, Line]:

@@ -16,26 +16,34 @@ from cinetally.workspace import materialize, materialize_table
 # A star works with everyone, so beyond this many movies an actor's vote is spread thin.
 FULL_VOTE_MOVIES = 10
 MIN_AFFINITY = 0.04
+MIN_GAIN = 0.0005
+# Before this many votes, labels are too scattered to tell which belong together.
+_VOTES_BEFORE_MERGING = 2
 
 # Votes are whole numbers, which add up to the same result in any order.
 _FULL_VOTE = 1_000_000
 
 
-def actor_communities(
-    graph: CastGraph, plain_votes: int = 2, merging_votes: int = 2, min_affinity: float = MIN_AFFINITY
-) -> DataFrame:
+def actor_communities(graph: CastGraph, min_gain: float = MIN_GAIN, min_affinity: float = MIN_AFFINITY) -> DataFrame:
     """One row per actor: their ``community``, named by its first actor, and its ``community_size``.
 
     ``inside_share`` is the part of the actor's co-star slots that is filled from their own community,
     null for an actor who never had a co-star.
+
+    Voting goes on until it raises the agreement, the share of all votes that go to their movie's winning
+    label, by no more than ``min_gain``. That share cannot exceed 1, so the voting ends.
     """
     labels = graph.actors.select("node", "movie_count", F.xxhash64("actor").alias("label"))
-    for _ in range(plain_votes):
+    for _ in range(_VOTES_BEFORE_MERGING):
         labels = _vote_on_actors(graph, _winners(_tally_casts(graph, labels)))
-    for _ in range(merging_votes):
+    winning_votes = F.sum(F.when(F.col("label") == F.col("winner"), F.col("votes")))
+    agreement = 0.0
+    while True:
         tallies = materialize_table(_tally_casts(graph, labels))
+        before, agreement = agreement, tallies.agg(F.zeroifnull(winning_votes / F.sum("votes"))).first()[0]
+        if agreement - before <= min_gain:
+            return _describe(graph, materialize(labels))
         labels = _vote_on_actors(graph, _merged_winners(tallies, min_affinity))
-    return _describe(graph, materialize(labels))
 
 
 def _tally_casts(graph: CastGraph, labels: DataFrame) -> DataFrame:

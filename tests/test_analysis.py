@@ -48,12 +48,14 @@ def test_a_column_that_the_caller_names_must_exist(movies):
         people.director_performance(movies.drop("director"))
 
 
-def test_specs_with_unknown_scores_are_reported_and_any_length_is_allowed(spark, movies, caplog):
-    specs = table(spark, [(1, "roi", 2**31 - 1), (2, "awards"), (3, None)], TABLES["ranking_specs"])
+def test_all_specs_with_unknown_scores_are_reported_and_any_length_is_allowed(spark, movies, caplog, tmp_path):
+    unknown = [(2, None), *((spec_id, f"awards {spec_id}") for spec_id in range(3, 27))]
+    specs = table(spark, [(1, "roi", 2**31 - 1), *unknown], TABLES["ranking_specs"])
     with caplog.at_level(logging.WARNING, rankings.logger.name):
-        ranked = rankings.rank_by_specs(movies, specs)
+        ranked = rankings.rank_by_specs(movies, specs, f"{tmp_path}/unknown")
     assert titles(ranked.orderBy("position")) == "Delta Gamma Alpha Beta Zeta"
-    assert "{2: 'awards', 3: None}" in caplog.text
+    assert "25 ranking specs" in caplog.text and f"{tmp_path}/unknown" in caplog.text
+    assert_rows(spark.read.parquet(f"{tmp_path}/unknown"), unknown)
 
 
 def test_searches(movies):

@@ -133,6 +133,11 @@ def test_no_nearby_line_beats_the_robust_one(movies):
     assert fit.mean_abs_error <= 1.0001 * min(np.abs(offset - np.median(offset)).mean() for offset in offsets)
 
 
+def test_a_bound_that_cannot_be_met_raises(spark):
+    with pytest.raises(ArithmeticError, match="stuck"):
+        robust_revenue_fit(points(spark, [(1, 1), (2, 5), (3, 2), (4, 9), (5, 4)]), tolerance=-0.5)
+
+
 def test_equal_budgets_give_neither_a_band_nor_a_robust_line(spark):
     flat = points(spark, [(0.1, 1), (0.1, 2), (0.1, 3)])
     assert revenue_fit_band(flat).isEmpty()

@@ -1,11 +1,12 @@
 import random
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from cinetally.analysis.queries import FEATURED_STAR
 from cinetally.catalog.movies import load_movies
-from cinetally.network import sql
+from cinetally.network import communities, sql
 from cinetally.network.communities import actor_communities
 from cinetally.network.graph import cast_graph
 from cinetally.network.influence import actor_influence
@@ -55,3 +56,26 @@ def test_planted_troupes_are_found_although_a_star_joins_them_all(spark):
     for actor, costars in inside.items():
         assert found[actor].community_size == sizes[found[actor].community]
         assert found[actor].inside_share == pytest.approx(sum(costars) / len(costars))
+
+
+def test_large_loose_troupes_come_out_whole_after_many_votes(spark, monkeypatch):
+    rng, votes = random.Random(2), []
+    troupes = [[f"{troupe}-{member}" for member in range(150)] for troupe in range(3)]
+    casts = [rng.sample(troupe, 4) for troupe in troupes for _ in range(250)]
+
+    def count_vote(*arguments, vote=communities._vote_on_actors):
+        votes.append(vote(*arguments))
+        return votes[-1]
+
+    monkeypatch.setattr(communities, "_vote_on_actors", count_vote)
+    with cast_graph(movies_with(spark, casts)) as graph:
+        found = actor_communities(graph).collect()
+        assert votes[3].select("label").distinct().count() > 3
+    assert {(row.actor[0], row.community) for row in found} == {("0", "0-0"), ("1", "1-0"), ("2", "2-0")}
+
+
+def test_other_threads_see_unchanged_settings_during_a_graph_job(spark):
+    before = spark.conf.getAll
+    with cast_graph(movies_with(spark, [["a", "b"]])) as graph, ThreadPoolExecutor(1) as other_thread:
+        assert other_thread.submit(lambda: spark.conf.getAll).result() == before
+        assert actor_influence(graph, iterations=1).sparkSession is spark
