@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.catalog.cleaning import CLEAN_COLUMNS, flatten_records
@@ -10,7 +10,7 @@ from cinetally.operators.columns import present
 from cinetally.sources.keyed_table import KeyedTable
 
 FIRST_LOAD = "first-load"
-INSERTED, UPDATED, DELETED, UNCHANGED = "inserted", "updated", "deleted", "unchanged"
+INSERTED, UPDATED, DELETED, UNCHANGED, ABSENT = "inserted", "updated", "deleted", "unchanged", "absent"
 
 # With equal votes, an update beats the first load, and then the later record wins.
 _PRECEDENCE = ("vote_count", "is_update", "record_id")
@@ -51,10 +51,20 @@ class CatalogStore:
         """The second half of ``merge``, for a result of ``clean``."""
         self.table.upsert_greater(cleaned, _PRECEDENCE, ["listed", *self.tracked], label)
 
+    def merge_fresh(self, records: DataFrame, label: str) -> None:
+        """Like ``merge``, for records just fetched, one per id: each wins unless the stored one has more votes."""
+        unnumbered = self.clean(records.withColumn("record_id", F.lit(None).cast("long")))
+        self.table.upsert_greater(unnumbered, ["vote_count"], ["listed", *self.tracked], label, or_equal=True)
+
     def merge_deliveries(self, updates: DataFrame) -> None:
-        """Merge each delivery (``batch_no``) that is not merged yet, in ascending order."""
-        for (number,) in updates.select("batch_no").distinct().orderBy("batch_no").toLocalIterator():
-            self.merge(updates.where(F.col("batch_no") == number), f"delivery-{number}")
+        """Merge each delivery (``batch_no``) in ascending order, unless just these records were merged as it before.
+
+        A delivery is known by its number and a digest of its record ids, so one that has grown is merged again.
+        """
+        records = updates.select("batch_no", "record_id").distinct()
+        deliveries = records.groupBy("batch_no").agg(F.hex(F.bit_xor(F.xxhash64("record_id"))))
+        for number, digest in deliveries.orderBy("batch_no").toLocalIterator():
+            self.merge(updates.where(F.col("batch_no") == number), f"delivery-{number}-{digest}")
 
     def catalog(self, as_of: str | None = None) -> DataFrame:
         """The clean table now, or right after the merge labelled ``as_of``."""
@@ -68,16 +78,25 @@ class CatalogStore:
         """
         now = self.table.read()
         then = self.table.read(since).where("listed").select("id", F.struct(*_PRECEDENCE).alias("listed_winner"))
-        listed, was_listed = F.col("listed"), F.col("listed_winner").isNotNull()
-        change = (
-            F.when(~was_listed, INSERTED)
-            .when(~listed, DELETED)
-            .when(F.struct(*_PRECEDENCE) != F.col("listed_winner"), UPDATED)
-            .otherwise(UNCHANGED)
-        )
-        values = [F.when(listed, F.col(name)).alias(name) for name in present(now, self.columns) if name != "id"]
-        either = now.join(then.hint("merge"), "id", "left").where(listed | was_listed)
-        return either.select("id", change.alias("change"), "record_id", *values)
+        was_listed = F.col("listed_winner").isNotNull()
+        change = _change(was_listed, replaced=F.struct(*_PRECEDENCE) != F.col("listed_winner"))
+        either = now.join(then.hint("merge"), "id", "left").where(F.col("listed") | was_listed)
+        return either.select("id", change, "record_id", *self._values_if_listed(now))
+
+    def changes_to(self, ids: DataFrame, label: str) -> DataFrame:
+        """What the merge labelled ``label`` did to each ``id``, and its clean columns if it is listed now.
+
+        Only these ids are looked up, however large the store is.
+        """
+        now = self.table.lookup(ids)
+        won = self.table.read_commit(label).select("id", F.col("replaced.listed").eqNullSafe(True).alias("was_listed"))
+        change = _change(F.coalesce("was_listed", "listed", F.lit(False)), replaced=F.isnotnull("was_listed"))
+        known = ids.join(now.hint("merge"), "id", "left").join(won.hint("merge"), "id", "left")
+        return known.select("id", change, *self._values_if_listed(now))
+
+    def _values_if_listed(self, winners: DataFrame) -> list[Column]:
+        names = [name for name in present(winners, self.columns) if name != "id"]
+        return [F.when(F.col("listed"), F.col(name)).alias(name) for name in names]
 
     def change_feed(self, label: str) -> DataFrame:
         """What one merge did: the ``tracked`` values it added, with ``sign`` 1, and took back, with -1."""
@@ -85,3 +104,8 @@ class CatalogStore:
         taken_back = F.col("replaced").withField("sign", F.lit(-1))
         both = self.table.read_commit(label).select("id", F.inline(F.array(added, taken_back)))
         return both.where("listed").drop("listed")
+
+
+def _change(was_listed: Column, replaced: Column) -> Column:
+    if_listed = F.when(~was_listed, INSERTED).when(replaced, UPDATED).otherwise(UNCHANGED)
+    return F.when(F.col("listed"), if_listed).when(was_listed, DELETED).otherwise(ABSENT).alias("change")

@@ -19,6 +19,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from the root, so that it means the same wherever it is used."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)

@@ -1,17 +1,19 @@
 """A stored Parquet table with one row per key that is updated in atomic steps.
 
-Each commit writes only the rows that change, to a new folder, and then creates an empty marker
-file. Readers follow the markers, so a stop midway leaves the last complete version readable, and
-what a commit writes follows the size of the change, not of the table. Now and then the changes are
-folded into one, and into a new full copy only once they amount to a good part of the table. No file
-is ever removed, and one writer at a time is assumed.
+Each commit writes only the rows that change, to a new folder, and then creates a marker. Readers follow
+the markers, so a stop midway leaves the last complete version readable. Now and then the changes are
+folded into one, and into a new full copy only once they amount to a good part of the table.
+
+A large commit is stored in sorted buckets by key. A few keys are looked up in just their own buckets, and
+many are sent to the buckets where they belong, so what a merge reads and moves follows the batch and not
+the table. No file is ever removed, and one writer at a time is assumed.
 """
 
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
-from typing import NamedTuple
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +22,15 @@ from pyspark.sql.types import StructType
 from cinetally.operators.joins import fits_broadcast
 from cinetally.operators.topk import best_per_key
 from cinetally.sources import files
+from cinetally.sources.bucketed import MAX_BUCKETS, read_bucketed, write_bucketed
+from cinetally.sources.commit_log import ALL_CHANGES, CHANGES, FULL, Commit, CommitLog
+from cinetally.workspace import cached
+
+ROWS_PER_BUCKET = 500_000
+# Up to this many keys become a filter of the scan. More would leave few buckets untouched.
+MAX_KEYS_IN_FILTER = 20_000
 
-_FULL, _CHANGES, _ALL_CHANGES = "full", "changes", "all-changes"
 _VERSION, _DELETED = "_version", "_deleted"
-_FOLDED = "folded"
 _CHANGED_SHARE_TO_REWRITE = 0.25
 
 
@@ -31,19 +38,6 @@ class NothingStored(LookupError):
     """The table has no complete commit yet."""
 
 
-class Commit(NamedTuple):
-    """One step of a table. Its ``name`` is that of both its folder and its marker."""
-
-    version: int
-    kind: str
-    attempt: str
-    label: str
-
-    @property
-    def name(self) -> str:
-        return f"{self.version:010d}.{self.kind}.{self.attempt}.{self.label}"
-
-
 @dataclass(frozen=True)
 class KeyedTable:
     """The table stored at ``path``. Its ``keys`` are never null, and its columns are those of its first commit."""
@@ -54,13 +48,13 @@ class KeyedTable:
     fold_after: int = 32
 
     def commits(self) -> list[Commit]:
-        """The complete commits, oldest first."""
-        markers = (name.split(".", 3) for name in files.list_names(self.spark, f"{self.path}/commits"))
-        return [Commit(int(version), *rest) for version, *rest in markers]
+        """The whole history of complete commits, oldest first."""
+        latest = self._log.latest()
+        return self._log.between(0, latest.version) if latest else []
 
     def has(self, label: str) -> bool:
         """Whether a step was already committed under this label."""
-        return any(commit.label == label for commit in self.commits())
+        return self._log.labelled(label) is not None
 
     def read(self, as_of: str | None = None) -> DataFrame:
         """The current rows, or the rows right after the commit labelled ``as_of``."""
@@ -68,8 +62,8 @@ class KeyedTable:
         rows = self._read([full])
         if changes:
             changed = self._read(changes)
-            unchanged = _filtered(rows, changed.select(*self.keys), "left_anti")
-            rows = unchanged.unionByName(self._newest(changed))
+            unchanged = rows.join(_build_side(changed.select(*self.keys)), list(self.keys), "left_anti")
+            rows = self._newest(changed).unionByName(unchanged)
         return _visible(rows)
 
     def read_commit(self, label: str) -> DataFrame:
@@ -78,7 +72,17 @@ class KeyedTable:
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match a row of ``wanted``, whose columns are some or all of the keys."""
-        return _visible(self._newest(_filtered(self._read(self._live_commits()), wanted, "left_semi")))
+        commits, wanted = self._live_commits(), wanted.distinct()
+        scans = self._scans(commits)
+        if any(commit.buckets > 1 for commit in commits):
+            leading = wanted.columns[0]
+            values = [value for (value,) in wanted.select(leading).take(MAX_KEYS_IN_FILTER + 1)]
+            if len(values) <= MAX_KEYS_IN_FILTER:
+                is_wanted = F.col(leading).isin(values)
+                scans = [scan.where(is_wanted) for scan in scans]
+        keys = _build_side(wanted)
+        matches = reduce(DataFrame.union, [scan.join(keys, wanted.columns, "left_semi") for scan in scans])
+        return _visible(self._newest(matches.select(*self._schema.names)))
 
     def upsert(self, rows: DataFrame, label: str, delete_where: Column | None = None) -> None:
         """Insert ``rows`` or replace those with the same keys, unless ``label`` is already committed.
@@ -88,19 +92,22 @@ class KeyedTable:
         if self.has(label):
             return
         deleted = F.lit(False) if delete_where is None else delete_where
-        self._commit(rows.withColumn(_DELETED, deleted), _CHANGES if self.commits() else _FULL, label)
-        if len(self._live_commits()) > self.fold_after:
-            self._fold()
+        live = self._log.live_at(self._commit(rows.withColumn(_DELETED, deleted), CHANGES, label))
+        if len(live) > self.fold_after:
+            self._fold(live)
 
-    def upsert_greater(self, rows: DataFrame, by: Sequence[str], remember: Sequence[str], label: str) -> None:
+    def upsert_greater(
+        self, rows: DataFrame, by: Sequence[str], remember: Sequence[str], label: str, or_equal: bool = False
+    ) -> None:
         """Keep for each key the row that is greatest in the ``by`` columns, null being the least.
 
+        A tie goes to the stored row unless ``or_equal`` is set.
         A stored row gains the struct ``replaced``: the ``remember`` columns of the row it displaced.
         """
         if self.has(label):
             return
         candidates = best_per_key(rows, self.keys, [F.desc(name) for name in by])
-        if not self.commits():
+        if self._log.latest() is None:
             self.upsert(candidates.withColumn("replaced", F.when(F.lit(False), F.struct(*remember))), label)
             return
         holders = self.lookup(rows.select(*self.keys)).select(
@@ -108,58 +115,75 @@ class KeyedTable:
         )
         # Both sides are already partitioned and sorted by key, so this join moves nothing.
         contests = candidates.join(holders.hint("merge"), list(self.keys), "left")
-        greater = F.col("_to_beat").isNull() | (F.struct(*by) > F.col("_to_beat"))
+        new, old = F.struct(*by), F.col("_to_beat")
+        greater = old.isNull() | (new >= old if or_equal else new > old)
         self.upsert(contests.where(greater).drop("_to_beat"), label)
 
-    def _fold(self) -> None:
-        full, *changes = self._live_commits()
-        changed = self._read(changes)
+    def _fold(self, live: Sequence[Commit]) -> None:
+        full, *changes = live
+        changed, label = self._read(changes), f"folded-{live[-1].version}"
         if changed.count() < _CHANGED_SHARE_TO_REWRITE * self._read([full]).count():
-            self._commit(self._newest(changed), _ALL_CHANGES, _FOLDED)
+            self._commit(self._newest(changed), ALL_CHANGES, label)
         else:
-            whole = self.read().withColumn(_DELETED, F.lit(False))
-            self._commit(whole.sortWithinPartitions(*self.keys), _FULL, _FOLDED)
+            self._commit(self.read().withColumn(_DELETED, F.lit(False)), FULL, label)
+
+    def _commit(self, rows: DataFrame, kind: str, label: str) -> Commit:
+        """The first commit is a full copy, whatever its ``kind``."""
+        latest = self._log.latest()
+        version, kind = (latest.version + 1, kind) if latest else (0, FULL)
+        with cached(rows.withColumn(_VERSION, F.lit(version))) as versioned:
+            buckets = min(MAX_BUCKETS, math.ceil(versioned.count() / ROWS_PER_BUCKET))
+            commit = Commit(version, version if kind == FULL else latest.base, buckets, kind, uuid.uuid4().hex, label)
+            if buckets > 1:
+                write_bucketed(versioned, self._folder(commit), self.keys, buckets)
+            else:
+                versioned.write.parquet(self._folder(commit))
+        self._log.append(commit)
+        return commit
 
-    def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
-        commit = Commit(len(self.commits()), kind, uuid.uuid4().hex, label)
-        rows.withColumn(_VERSION, F.lit(commit.version)).write.parquet(self._folder(commit))
-        files.create_marker(self.spark, f"{self.path}/commits/{commit.name}")
+    @property
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, self.path)
 
     def _labelled(self, label: str) -> Commit:
-        for commit in self.commits():
-            if commit.label == label:
-                return commit
-        raise LookupError(f"{self.path} has no commit labelled {label}")
+        if (commit := self._log.labelled(label)) is None:
+            raise LookupError(f"{self.path} has no commit labelled {label}")
+        return commit
 
     def _live_commits(self, as_of: str | None = None) -> list[Commit]:
-        """The last full copy, and the changes after it that no fold has replaced."""
-        commits = self.commits()
-        if not commits:
+        if (latest := self._log.latest()) is None:
             raise NothingStored(f"nothing is stored at {self.path} yet")
-        if as_of is not None:
-            commits = commits[: self._labelled(as_of).version + 1]
-        full = max(commit for commit in commits if commit.kind == _FULL)
-        last_fold = max(commit for commit in commits if commit.kind != _CHANGES)
-        return sorted({full, *commits[last_fold.version :]})
+        return self._log.live_at(latest if as_of is None else self._labelled(as_of))
 
     def _folder(self, commit: Commit) -> str:
-        return f"{self.path}/data/{commit.name}"
+        return f"{self._data_folder}/{commit.name}"
+
+    @cached_property
+    def _data_folder(self) -> str:
+        return files.qualified(self.spark, f"{self.path}/data")
 
     @cached_property
     def _schema(self) -> StructType:
         return self.spark.read.parquet(self._folder(self._live_commits()[0])).schema
 
+    def _scans(self, commits: Sequence[Commit]) -> list[DataFrame]:
+        """A scan for each large commit, which knows its buckets, and one for all the small ones."""
+        large = [commit for commit in commits if commit.buckets > 1]
+        scans = [read_bucketed(self.spark, self._folder(each), self._schema, self.keys, each.buckets) for each in large]
+        if small := [self._folder(commit) for commit in commits if commit not in large]:
+            scans.append(self.spark.read.schema(self._schema).parquet(*small))
+        return scans
+
     def _read(self, commits: Sequence[Commit]) -> DataFrame:
-        return self.spark.read.schema(self._schema).parquet(*map(self._folder, commits))
+        return reduce(DataFrame.union, self._scans(commits))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return best_per_key(rows, self.keys, [F.desc(_VERSION)])
 
 
-def _filtered(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join. While ``keys`` measure small enough to broadcast, ``rows`` are not shuffled."""
-    other = F.broadcast(keys) if fits_broadcast(keys) else keys.distinct().hint("merge")
-    return rows.join(other, keys.columns, how).select(*rows.columns)
+def _build_side(keys: DataFrame) -> DataFrame:
+    """``keys`` for a semi or anti join that leaves stored rows where they are: broadcast, or sent to their buckets."""
+    return F.broadcast(keys) if fits_broadcast(keys) else keys.hint("merge")
 
 
 def _visible(rows: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from cinetally.catalog.cleaning import clean_movies
 from cinetally.catalog.store import FIRST_LOAD, CatalogStore
-from cinetally.sources import files
+from cinetally.sources import commit_log, files, keyed_table
 from cinetally.sources.keyed_table import KeyedTable, NothingStored
 from tests.builders import movie, raw_table, table
 from tests.comparison import assert_rows
@@ -24,8 +26,9 @@ NET_CHANGES = [
 ]
 
 
-@pytest.fixture
-def store(spark, tmp_path):
+@pytest.fixture(params=[1_000, 1], ids=["plain", "bucketed"])
+def store(spark, tmp_path, monkeypatch, request):
+    monkeypatch.setattr(keyed_table, "ROWS_PER_BUCKET", request.param)
     loaded = CatalogStore(spark, str(tmp_path))
     loaded.load(raw_table(spark, PAST))
     return loaded
@@ -45,8 +48,10 @@ def test_the_order_of_deliveries_and_their_repetition_change_nothing(spark, stor
 
 
 def test_a_stopped_merge_leaves_the_last_version_and_a_restart_finishes_it(spark, store, updates, monkeypatch):
-    def stop_before_the_marker(_spark, _path):
-        raise InterruptedError
+    def stop_before_the_marker(session, path, mark=files.create_marker):
+        if "/commits/" in path:
+            raise InterruptedError
+        mark(session, path)
 
     store.merge_deliveries(updates.where("batch_no = 1"))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -56,10 +61,65 @@ def test_a_stopped_merge_leaves_the_last_version_and_a_restart_finishes_it(spark
 
     restarted = CatalogStore(spark, store.table.path)
     restarted.merge_deliveries(updates)
-    assert [commit.label for commit in restarted.table.commits()] == [FIRST_LOAD, "delivery-1", "delivery-2"]
+    assert [commit.label[:10] for commit in restarted.table.commits()] == [FIRST_LOAD, "delivery-1", "delivery-2"]
     assert_rows(restarted.net_changes().select("id", "change", "title"), NET_CHANGES)
 
 
+def test_a_delivery_that_has_grown_is_merged_again_and_an_exact_repeat_is_not(store, updates):
+    store.merge_deliveries(updates.where("id IN (2, 3)"))
+    store.merge_deliveries(updates)
+    commits = store.table.commits()
+    store.merge_deliveries(updates.union(updates).repartition(3))
+    assert store.table.commits() == commits
+    assert_rows(store.net_changes().select("id", "change", "title"), NET_CHANGES)
+
+
+@pytest.fixture
+def twenty_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "ROWS_PER_BUCKET", 100)
+    stored = KeyedTable(spark, f"{tmp_path}/it's here", ["id"])
+    stored.upsert(spark.range(2_000).withColumn("value", -F.col("id")), "first")
+    return stored
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_small_batch_reads_only_its_own_buckets(spark, twenty_buckets):
+    found = twenty_buckets.lookup(table(spark, [(7,), (7,), (1_500,), (9_999,)], "id long"))
+    assert re.search("SelectedBucketsCount: [123] out of 20", plan_of(found))
+    assert_rows(found, [(7, -7), (1_500, -1_500)])
+
+
+def test_a_large_batch_goes_to_the_stored_rows_without_moving_them(spark, twenty_buckets, as_if_large, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_KEYS_IN_FILTER", 10)
+    found = twenty_buckets.lookup(spark.range(3_000).selectExpr("id DIV 2 AS id"))
+    above_the_stored_rows = plan_of(found).partition("FileScan")[0]
+    assert "Join" in above_the_stored_rows and "Exchange" not in above_the_stored_rows
+    assert_rows(found, [(key, -key) for key in range(1_500)])
+
+
+def test_the_live_version_and_a_label_are_found_without_listing_the_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commit_log, "COMMITS_PER_PAGE", 4)
+    log = commit_log.CommitLog(spark, str(tmp_path))
+    kinds = {0: commit_log.FULL, 150: commit_log.ALL_CHANGES, 290: commit_log.ALL_CHANGES}
+    history = [commit_log.Commit(n, 0, 1, kinds.get(n, commit_log.CHANGES), "try", f"step-{n}") for n in range(298)]
+    for commit in history:
+        log.append(commit)
+        assert commit.version > 40 or log.latest() == commit
+    listed = set()
+
+    def note_listing(session, folder, list_names=files.list_names):
+        listed.add(folder)
+        return list_names(session, folder)
+
+    monkeypatch.setattr(files, "list_names", note_listing)
+    assert log.live_at(log.latest()) == [history[0], *history[290:]]
+    assert (log.labelled("step-77"), log.labelled("step-999")) == (history[77], None)
+    assert len(listed) < 22
+
+
 def test_a_delivery_too_large_to_broadcast_merges_the_same(store, updates, monkeypatch):
     monkeypatch.setattr("cinetally.operators.joins.MAX_BROADCAST_ROWS", 1)
     store.merge(updates, "all")

@@ -49,7 +49,7 @@ def test_a_stop_between_storing_a_batch_and_noting_it_doubles_nothing(
 
     def mark_and_stop(session, path, mark=files.create_marker):
         mark(session, path)
-        if path.endswith("batch-1"):
+        if "/commits/" in path and path.endswith("batch-1"):
             raise InterruptedError
 
     rows = odd_tables()[job_type.reads]
