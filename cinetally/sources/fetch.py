@@ -5,7 +5,6 @@ outcome of ids that had failed, and ``retry_list``, the ids that still count as
 """
 
 import logging
-import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +15,9 @@ from cinetally.operators.joins import salted_join
 from cinetally.schema import MOVIE_RECORD
 from cinetally.sources import files
 from cinetally.sources.documents import read_records
-from cinetally.sources.services import FAILED, FETCHED, RESULT_SCHEMA, MovieService
+from cinetally.sources.services import FAILED, FETCHED, RESULT_SCHEMA, MovieService, split_by_id
 from cinetally.sources.sinks import write_parquet
-from cinetally.workspace import materialize, scratch_folder
+from cinetally.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -37,15 +36,15 @@ def land_movies(requests: DataFrame, service: MovieService, landing_dir: str) ->
         _reject_own_retry_list(requests, landing_dir)
         pending = pending.join(read_landing(spark, landing_dir).hint("merge"), "movie_id", "left_anti")
     files.make_folder(spark, f"{landing_dir}/{RESULTS}")
-    for ids in _in_parts(pending, service.ids_per_landing):
-        service.fetch(ids).write.mode("append").parquet(f"{landing_dir}/{RESULTS}")
+    for results in _fetch_in_parts(pending, service):
+        results.write.mode("append").parquet(f"{landing_dir}/{RESULTS}")
     return _with_new_retry_list(spark, landing_dir)
 
 
 def retry_failed(spark: SparkSession, service: MovieService, landing_dir: str) -> DataFrame:
     """Give each failed id of ``landing_dir`` new attempts, and return all that the folder then holds."""
-    for ids in _in_parts(_failed_ids(read_landing(spark, landing_dir)), service.ids_per_landing):
-        service.fetch(ids).where(F.col("outcome") != FAILED).write.mode("append").parquet(f"{landing_dir}/{RECOVERED}")
+    for results in _fetch_in_parts(_failed_ids(read_landing(spark, landing_dir)), service):
+        results.where(F.col("outcome") != FAILED).write.mode("append").parquet(f"{landing_dir}/{RECOVERED}")
     return _with_new_retry_list(spark, landing_dir)
 
 
@@ -77,20 +76,12 @@ def _reject_own_retry_list(requests: DataFrame, landing_dir: str) -> None:
         raise ValueError(f"a fetch into {landing_dir} rewrites this id list; retry the folder's failed ids instead")
 
 
-def _in_parts(ids: DataFrame, ids_per_part: int) -> Iterator[DataFrame]:
+def _fetch_in_parts(ids: DataFrame, service: MovieService) -> Iterator[DataFrame]:
     ids = materialize(ids)
     id_count = ids.count()
-    parts = math.ceil(id_count / ids_per_part)
-    logger.info("fetching %d ids in %d parts", id_count, parts)
-    if parts == 1:
-        yield ids
-    elif parts > 1:
-        numbered = ids.withColumn("part", F.pmod(F.xxhash64("movie_id"), F.lit(parts)))
-        path = scratch_folder(ids.sparkSession, "pending-ids")
-        numbered.hint("rebalance", "part").write.partitionBy("part").parquet(path)
-        stored = ids.sparkSession.read.schema(numbered.schema).parquet(path)
-        for part in range(parts):
-            yield stored.where(F.col("part") == part).drop("part")
+    fetches = service.in_parts(id_count)
+    logger.info("fetching %d ids in %d parts", id_count, len(fetches))
+    return (fetch(part) for fetch, part in zip(fetches, split_by_id(ids, len(fetches))))
 
 
 def fetch_ids(requests: DataFrame, service: MovieService, landing_dir: str) -> DataFrame:

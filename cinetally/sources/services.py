@@ -6,10 +6,12 @@ service asks for, in whole seconds, or else one second. After anything else it i
 as attempts were made. An id that uses up its attempts has ``failed``.
 """
 
+import math
 import re
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple, Protocol
 
 import pandas as pd
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.functions import json_values
+from cinetally.workspace import scratch_folder
 
 FETCHED, EMPTY, NOT_FOUND, FAILED = "fetched", "empty", "not_found", "failed"
 HTTP_OK, HTTP_NOT_FOUND, HTTP_RATE_LIMITED = 200, 404, 429
@@ -26,37 +29,53 @@ RESULT_SCHEMA = "movie_id long, outcome string, attempts int, wait_seconds long,
 _WHOLE_SECONDS = "[0-9]{1,9}"
 _DEFAULT_RETRY_AFTER = 1
 
+Fetch = Callable[[DataFrame], DataFrame]
+"""Gives one row of ``RESULT_SCHEMA`` for each of a table's distinct ``movie_id`` values."""
+
 
 class MovieService(Protocol):
     """Anything that can answer a table of ids."""
 
-    ids_per_landing: int
-    """How many ids a resumable fetch asks for before it makes the results durable."""
+    def in_parts(self, id_count: int) -> list[Fetch]:
+        """A fetch for each part of so many ids, as ``split_by_id`` cuts them. Results are made durable part by part."""
 
-    def fetch(self, ids: DataFrame) -> DataFrame:
-        """One row of ``RESULT_SCHEMA`` for each of the distinct ``movie_id`` values."""
+
+def split_by_id(rows: DataFrame, parts: int) -> list[DataFrame]:
+    """Cut ``rows`` by a hash of their ``movie_id``. They are computed once, and a part reads only its own files."""
+    if parts <= 1:
+        return [rows] * parts
+    numbered = rows.withColumn("part", F.pmod(F.xxhash64("movie_id"), F.lit(parts)))
+    path = scratch_folder(rows.sparkSession, "parts")
+    numbered.hint("rebalance", "part").write.partitionBy("part").parquet(path)
+    stored = rows.sparkSession.read.schema(numbered.schema).parquet(path)
+    return [stored.where(F.col("part") == part).drop("part") for part in range(parts)]
 
 
 @dataclass(frozen=True)
 class RecordedService:
     """Replays a log of the service's answers, one per ``movie_id`` and ``attempt``.
 
-    An attempt that the log lacks counts as a network error. Waits are added up but not slept.
-    Each part of a fetch reads the whole log, so the parts are large.
+    An attempt that the log lacks counts as a network error. Waits are added up but not slept. The log is
+    read once, however many parts there are. Beyond ``max_parts`` they grow, to keep a large cluster busy.
     """
 
     answers: DataFrame
     max_attempts: int = MAX_ATTEMPTS
-    ids_per_landing: int = 10_000_000_000
+    ids_per_landing: int = 250_000
+    max_parts: int = 200
 
-    def fetch(self, ids: DataFrame) -> DataFrame:
+    def in_parts(self, id_count: int) -> list[Fetch]:
+        parts = min(self.max_parts, math.ceil(id_count / self.ids_per_landing))
+        return [partial(self._replay, answers) for answers in split_by_id(self._answers_by_id(), parts)]
+
+    def _replay(self, answers: DataFrame, ids: DataFrame) -> DataFrame:
         ended_at = F.col("final.attempt")
         waits = [
             F.when(ended_at <= attempt, 0).otherwise(F.coalesce(f"retry_after_{attempt}", F.lit(attempt)))
             for attempt in range(1, self.max_attempts + 1)
         ]
         # Spark takes any text for 20 bytes, so without the hint it could choose to broadcast the payloads.
-        return ids.join(self._answers_by_id().hint("merge"), "movie_id", "left").select(
+        return ids.join(answers.hint("merge"), "movie_id", "left").select(
             "movie_id",
             F.coalesce("final.outcome", F.lit(FAILED)).alias("outcome"),
             F.coalesce(ended_at, F.lit(self.max_attempts)).alias("attempts"),
@@ -109,9 +128,8 @@ class LiveService:
     seconds_per_landing: float = 600.0
     sleep: Callable[[float], None] = time.sleep
 
-    @property
-    def ids_per_landing(self) -> int:
-        return max(1, int(self.ids_per_second * self.seconds_per_landing))
+    def in_parts(self, id_count: int) -> list[Fetch]:
+        return [self.fetch] * math.ceil(id_count / max(1.0, self.ids_per_second * self.seconds_per_landing))
 
     def fetch(self, ids: DataFrame) -> DataFrame:
         shares = ids.select("movie_id").repartition(self.workers, "movie_id")

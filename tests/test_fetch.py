@@ -3,7 +3,8 @@
 import io
 import sys
 import time
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import partial
 from urllib.error import HTTPError, URLError
 
 import pytest
@@ -69,16 +70,18 @@ class Watched:
     """Notes the ids that it is asked for, and breaks down after some parts."""
 
     service: MovieService
-    ids_per_landing: int = 100
     parts_left: int = 100
     asked: list = field(default_factory=list)
 
-    def fetch(self, ids):
+    def in_parts(self, id_count):
+        return [partial(self._watch, fetch_part) for fetch_part in self.service.in_parts(id_count)]
+
+    def _watch(self, fetch_part, ids):
         if self.parts_left == 0:
             raise InterruptedError
         self.parts_left -= 1
-        self.asked += [row.movie_id for row in ids.collect()]
-        return self.service.fetch(ids)
+        self.asked += ids.toArrow()["movie_id"].to_pylist()
+        return fetch_part(ids)
 
 
 @pytest.mark.parametrize("make_service", [recorded, live])
@@ -105,7 +108,7 @@ def test_all_tasks_together_start_at_most_four_ids_a_second(spark, tmp_path):
 
 def test_a_restart_asks_only_for_what_is_not_landed(spark, tmp_path):
     requests = requests_for(spark, [*SCRIPTS, 7])
-    stopped = Watched(recorded(spark), ids_per_landing=5, parts_left=1)
+    stopped = Watched(replace(recorded(spark), ids_per_landing=5), parts_left=1)
     with pytest.raises(InterruptedError):
         fetch.land_movies(requests, stopped, str(tmp_path))
     resumed, again = Watched(stopped.service), Watched(stopped.service)
@@ -120,6 +123,21 @@ def test_a_restart_asks_only_for_what_is_not_landed(spark, tmp_path):
     assert_rows(shorter_list.select("movie_id", "requests", "outcome"), [(3, 2, "not_found")])
 
 
+def test_a_long_recorded_fetch_lands_in_parts_by_default(spark, tmp_path):
+    stopped = Watched(recorded(spark), parts_left=1)
+    with pytest.raises(InterruptedError):
+        fetch.land_movies(spark.range(300_000).toDF("movie_id"), stopped, str(tmp_path))
+    assert fetch.read_landing(spark, str(tmp_path)).count() == len(stopped.asked) == pytest.approx(150_000, rel=0.02)
+
+
+def test_the_parts_of_a_recorded_fetch_do_not_read_the_log_again(spark, tmp_path):
+    recorded(spark).answers.write.parquet(f"{tmp_path}/log")
+    service = RecordedService(spark.read.parquet(f"{tmp_path}/log"), ids_per_landing=3)
+    ids = requests_for(spark, SCRIPTS).select("movie_id")
+    assert not any(f"{tmp_path}/log" in path for part in service.in_parts(9) for path in part(ids).inputFiles())
+    assert_rows(fetch.land_movies(ids, service, f"{tmp_path}/landing"), EXPECTED.values())
+
+
 def test_a_retry_replaces_the_failures_that_it_repairs(spark, tmp_path):
     fetch.land_movies(requests_for(spark, SCRIPTS), recorded(spark), str(tmp_path))
     back_up = Watched(RecordedService(table(spark, [(7, 1, START, 200, None, RECORD)], TABLES["api_responses"])))

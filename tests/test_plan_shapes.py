@@ -55,12 +55,13 @@ def test_a_bulky_column_that_is_only_looked_at_is_not_shuffled(plan_of, name, bu
 
 
 def test_later_filters_do_not_parse_a_document_again(plan_of):
-    assert plan_of("clean_json_documents").count('{"values":[') == 1
+    assert plan_of("clean_json_documents").count('{"values":') == 1
 
 
 def test_recorded_payloads_are_never_broadcast(spark, tiny_data, explain):
     requests, service = recorded_fetch(spark, tiny_data)
-    assert "BroadcastExchange" not in steps(explain(service.fetch(requests.select("movie_id").distinct())))
+    (fetch,) = service.in_parts(1)
+    assert "BroadcastExchange" not in steps(explain(fetch(requests.select("movie_id").distinct())))
 
 
 @pytest.mark.parametrize("name", ["saved_search_matches", "rank_by_specs", "refetch_list", "top_weighted_ratings"])
