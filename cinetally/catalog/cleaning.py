@@ -119,7 +119,7 @@ def flatten_records(raw: DataFrame, extra: Mapping[str, Column] | None = None) -
 
 def clean_movies(
     raw: DataFrame,
-    arrival: Sequence[str] = ("record_id",),
+    arrival: Sequence[str] | None = None,
     extra: Mapping[str, Column] | None = None,
     where: Column | None = None,
 ) -> DataFrame:
@@ -128,11 +128,14 @@ def clean_movies(
     Only ``id``, ``title`` and ``release_date`` are required: a step that needs an absent field is
     skipped, and its output is left out.
 
-    ``arrival`` names the raw columns that rise with the order of arrival; a source without them has
-    ties settled by a hash of the values. ``extra`` adds columns computed from the winning raw record.
-    ``where`` gives the same rows as filtering the result, but is applied before the shuffle.
+    ``arrival`` names the raw columns that rise with the order of arrival, and these must exist. By default
+    it is ``record_id``, and a source without that has ties settled by a hash of the values. ``extra`` adds
+    columns computed from the winning raw record. ``where`` gives the same rows as filtering the result,
+    but is applied before the shuffle.
     """
-    arrived = {f"_arrival_{name}": F.col(name) for name in present(raw, arrival)}
+    arrival = present(raw, ["record_id"]) if arrival is None else arrival
+    require_columns(raw, arrival)
+    arrived = {f"_arrival_{name}": F.col(name) for name in arrival}
     flat = flatten_records(raw, {**(extra or {}), **arrived})
     if not arrived:
         arrived = {"_arrival": F.xxhash64(*flat.columns)}

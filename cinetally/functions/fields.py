@@ -14,12 +14,13 @@ FRANCHISE, STANDALONE = "Franchise", "Standalone"
 # Texts that the service sends in place of a missing tagline or overview.
 PLACEHOLDERS = ("", " ", "No Data", "N/A")
 
-_FOUR_DIGIT_YEAR = r"^\s*(?!0000)\d{4}(-|\s*$)"
+_TIME_OF_DAY = r"[ T] *\d\d?:\d\d(:\d\d(\.\d+)?)? *([AaPp][Mm])? *(Z|UTC|GMT)?([+-]\d\d(:?\d\d)?)?"
+_DATE = rf"\A\s*(?!0000)\d{{4}}(-\d\d?(-\d\d?({_TIME_OF_DAY})?)?)?\s*\z"
 
 
 def parse_date(text: Column) -> Column:
-    """A valid ``yyyy``, ``yyyy-M`` or ``yyyy-M-d`` as a date, else null. A time of day is ignored."""
-    return F.when(text.rlike(_FOUR_DIGIT_YEAR), text.try_cast("date"))
+    """A valid ``yyyy``, ``yyyy-M`` or ``yyyy-M-d`` as a date, else null. Only a time of day may follow."""
+    return F.when(text.rlike(_DATE), text.try_cast("date"))
 
 
 def zero_as_null(amount: Column) -> Column:

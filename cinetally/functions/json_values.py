@@ -2,17 +2,16 @@
 
 Spark's JSON reader stops after the first value and ignores what follows. It is therefore given the
 list ``[text, mark]``: the mark comes out as the second element only if the text was exactly one value.
+The mark holds a digest of the text, so no text can supply its own.
 """
 
 import json
 from collections.abc import Callable
-from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DataType,
     IntegralType,
     NumericType,
@@ -23,16 +22,22 @@ from pyspark.sql.types import (
 )
 
 _PLAIN_DECIMAL = r"[+-]?(\d+(\.\d*)?|\.\d+)"
-_MARK = StructField("end_of_document_mark", BooleanType())
-_MARK_JSON = json.dumps({_MARK.name: True})
+_MARK = StructField("end_of_document_mark", StringType())
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
+def _listed_with_mark(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_MARK.name}":"'), F.sha1(text), F.lit('"}]'))
+
+
+def _second_is_mark(values: Column, text: Column) -> Column:
+    return F.get(values, 1)[_MARK.name] == F.sha1(text)
+
+
 def is_complete_object(text: Column) -> Column:
     """True if the text is one whole JSON object, with or without keys; never null."""
-    listed = F.concat(F.lit("["), text, F.lit(f",{_MARK_JSON}]"))
-    values = F.from_json(listed, ArrayType(StructType([_MARK])), _STANDARD_JSON)
-    return text.rlike(r"\A\s*\{") & F.get(values, 1)[_MARK.name].eqNullSafe(True)
+    values = F.from_json(_listed_with_mark(text), ArrayType(StructType([_MARK])), _STANDARD_JSON)
+    return (text.rlike(r"\A\s*\{") & _second_is_mark(values, text)).eqNullSafe(True)
 
 
 def has_keys(object_text: Column) -> Column:
@@ -58,10 +63,10 @@ def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
 def _fitting_object(text: Column, schema: StructType) -> Column:
     def if_flawless(parsed: Column) -> Column:
         values = parsed["values"]
-        return F.when(parsed["error"].isNull() & F.get(values, 1)[_MARK.name], values[0].dropFields(_MARK.name))
+        return F.when(parsed["error"].isNull() & _second_is_mark(values, text), values[0].dropFields(_MARK.name))
 
     envelope = StructType().add("values", ArrayType(StructType([*schema, _MARK]))).add("error", StringType())
-    listed = F.concat(F.lit('{"values":['), text, F.lit(f",{_MARK_JSON}]}}"))
+    listed = F.concat(F.lit('{"values":'), _listed_with_mark(text), F.lit("}"))
     return _computed_once(F.from_json(listed, envelope, _STANDARD_JSON), if_flawless)
 
 
@@ -99,12 +104,12 @@ def _exact_cast(digits: Column, data_type: DataType) -> Column:
     return F.when(decimal % 1 == 0, decimal.try_cast(data_type))
 
 
-def load_object(text: str | None, make_object: Callable[[list], Any] = dict) -> Any:
+def load_object(text: str | None) -> dict | None:
     """Inside a Python task: the complete JSON object in ``text``, or None for any other text."""
     if text is None or not text.lstrip().startswith("{"):
         return None
     try:
-        return json.loads(text, object_pairs_hook=make_object, parse_constant=_reject_constant)
+        return json.loads(text, parse_constant=_reject_constant)
     except (ValueError, RecursionError):
         return None
 

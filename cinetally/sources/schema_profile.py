@@ -1,78 +1,145 @@
-"""Which fields the JSON documents really hold, with which types: the way to notice that a feed drifts."""
+"""Which fields the JSON documents really hold, with which types: the way to notice that a feed drifts.
 
-import hashlib
-import json
-from collections.abc import Iterator, Sequence
+Each payload is first cut down to a skeleton, in which all strings are alike and so are all numbers that are
+written alike. The entries of a list then mostly become equal, and only distinct ones are descended into.
+All of this runs in the JVM, to any depth, and no payload is shuffled.
+"""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from cinetally.functions.json_values import load_object
+from cinetally.functions.json_values import is_complete_object
 
 # A feed with more paths than this uses its keys as data and has no schema worth inferring.
 MAX_INFERRED_PATHS = 2_000
+ALWAYS_EMPTY = "always_empty"
 
-_SHAPE_COLUMNS = "shape binary, fields string"
-
-# Objects are loaded as tuples of their (key, value) pairs, so a repeated key shows all its values.
-_JSON_TYPES = {
-    tuple: "object",
-    list: "array",
-    str: "string",
-    bool: "boolean",
-    int: "integer",
-    float: "double",
-    type(None): "null",
-}
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_KEY_OR_STRING = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}"'
+_NUMBER = r"-?(?:\d{18}(?<wide>\d)\d*+|\d++)(?:(?<mark>[.eE])[-+.eE\d]*+)?"
+_UP_TO_A_NUMBER = rf'\G(?<before>(?:[^"\d-]++|"{_STRING_BODY}")*+){_NUMBER}'
+# In a skeleton every number starts with 1. Then comes its point or exponent, if it has one, and another 1.
+# An integer that may not fit 64 bits keeps one more digit.
+_INTEGER, _WIDE_INTEGER = "11", "decimal(38,0)"
+# The other types by the first character of a value's text, which for a string is empty.
+_TYPES_BY_START = {"{": "object", "[": "array", "": "string", "t": "boolean", "f": "boolean", "n": "null"}
+# A node is one string: a value's text, this character, which JSON text cannot hold, and the value's path.
+_AT = "\x00"
 
 
 def profile_schema(documents: DataFrame, key: Sequence[str] = ()) -> DataFrame:
     """One row per ``path`` and ``json_type`` at any depth, with the number of ``documents`` that have it.
 
-    A path reads like ``credits.cast[].name``. Its ``inferred_type`` is its only type apart from
-    null, ``double`` for a mix of numbers and ``string`` otherwise. Payloads that are not complete
-    JSON objects are skipped, and copies with the same ``key`` columns count once.
+    A path reads like ``credits.cast[].name``. A number is an ``integer`` if it is written without fraction or
+    exponent. A path's ``inferred_type`` is its only type apart from null, ``double`` for a mix of numbers and
+    ``string`` otherwise. Payloads that are not complete JSON objects are skipped, and copies with the same
+    ``key`` columns count once.
+    """
+    return _profile(documents, key, lambda name: name, wide="integer")
+
 
-    No payload is shuffled: each becomes a digest of its *shape*, the set of its paths and types.
+def infer_schema(documents: DataFrame, max_paths: int = MAX_INFERRED_PATHS) -> StructType:
+    """A schema with every field of every document, for a snapshot that keeps unknown fields too.
+
+    Parquet has no place without a type, so what is always an empty list or object is typed as text and has
+    ``ALWAYS_EMPTY`` in its metadata. More than ``max_paths`` paths raise ``ValueError``.
     """
-    schema = StructType([*documents.select(*key).schema, *StructType.fromDDL(_SHAPE_COLUMNS)])
-    shapes = documents.select(*key, "payload").mapInArrow(_shapes, schema)
-    spelled_out = F.first("fields", ignorenulls=True).alias("fields")
-    if key:
-        shapes = shapes.groupBy(*key, "shape").agg(spelled_out)
+    # With its keys in hexadecimal, a path can be split again whatever characters they hold.
+    profile = _profile(documents, (), F.hex, wide=_WIDE_INTEGER)
+    paths = profile.select("path", "inferred_type").distinct().take(max_paths + 1)
+    if len(paths) > max_paths:
+        raise ValueError(f"the documents have more than {max_paths} different paths")
+    return _struct_under("", dict(sorted(paths)))
+
+
+def _profile(documents: DataFrame, key: Sequence[str], spell: Callable[[Column], Column], wide: str) -> DataFrame:
+    """``spell`` writes the keys in a path, and ``wide`` is the type of integers with 19 digits or more."""
+    payload = F.col("payload")
+    fields = F.when(is_complete_object(payload), _typed_paths(_skeleton(payload), spell, wide))
+    shapes = documents.select(*key, fields.alias("fields"))
     counts = (
-        shapes.groupBy("shape")
-        .agg(F.count("*").alias("documents"), spelled_out)
-        .select(F.explode(F.from_json("fields", "array<array<string>>")).alias("field"), "documents")
-        .groupBy(F.col("field")[0].alias("path"), F.col("field")[1].alias("json_type"))
-        .agg(F.sum("documents").alias("documents"))
+        (shapes.distinct() if key else shapes)
+        .select(F.explode_outer("fields").alias("field"))
+        .groupBy("field")
+        .agg(F.count("field").alias("documents"))
+        .where(F.col("documents") > 0)
+        .select(F.substr(_path("field"), F.lit(2)).alias("path"), _value("field").alias("json_type"), "documents")
     )
-    types = F.array_sort(F.array_remove(F.collect_set("json_type").over(Window.partitionBy("path")), "null"))
+    types = F.array_remove(F.collect_set("json_type").over(Window.partitionBy("path")), "null")
     inferred = (
         F.when(F.size(types) == 1, F.get(types, 0))
-        .when(types == F.lit(["double", "integer"]), "double")
+        .when(F.exists(types, lambda name: ~name.isin("double", "integer", wide)), "string")
+        .when(F.array_contains(types, "double"), "double")
+        .when(F.size(types) > 1, wide)
         .otherwise("string")
     )
     return counts.withColumn("inferred_type", inferred)
 
 
-def infer_schema(documents: DataFrame) -> StructType:
-    """A schema with every field of every document, for a snapshot that keeps unknown fields too.
+def _skeleton(text: Column) -> Column:
+    without_strings = F.regexp_replace(text, _KEY_OR_STRING, "$1$2$2")
+    return F.regexp_replace(without_strings, _UP_TO_A_NUMBER, "${before}1${mark}1${wide}")
+
+
+def _value(node: Column | str) -> Column:
+    return F.substring_index(node, _AT, 1)
 
-    Keys that hold a dot or brackets are left out. Lists and objects that are always empty become text.
-    """
-    paths = profile_schema(documents).select("path", "inferred_type").distinct().take(MAX_INFERRED_PATHS + 1)
-    if len(paths) > MAX_INFERRED_PATHS:
-        raise ValueError(f"the documents have more than {MAX_INFERRED_PATHS} different paths")
-    return _struct_under("", dict(sorted(paths)))
+
+def _path(node: Column | str) -> Column:
+    return F.substr(node, F.instr(node, _AT) + 1)
+
+
+def _typed_paths(skeleton: Column, spell: Callable[[Column], Column], wide: str) -> Column:
+    """The distinct nodes below the root with their types for values, found level by level."""
+
+    def node(value: Column, *path: Column) -> Column:
+        return F.concat(F.coalesce(value, F.lit("null")), F.lit(_AT), *path)
+
+    def members(value: Column, path: Column) -> Column:
+        entries = F.map_entries(F.from_json(value, "map<string, string>"))
+        return F.transform(entries, lambda entry: node(entry["value"], path, F.lit("."), spell(entry["key"])))
+
+    def children(parent: Column) -> Column:
+        value, path = parent["value"], parent["path"]
+        elements = F.transform(F.from_json(value, "array<string>"), lambda element: node(element, path, F.lit("[]")))
+        return F.when(value.startswith("{"), members(value, path)).otherwise(elements)
+
+    def next_level(level: Column) -> Column:
+        containers = F.filter(level, lambda each: each.startswith("{") | each.startswith("["))
+        parents = F.transform(containers, lambda each: F.struct(_value(each).alias("value"), _path(each).alias("path")))
+        return F.array_distinct(F.flatten(F.transform(parents, children)))
+
+    def descend(levels: Column, _: Column) -> Column:
+        deepest = F.element_at(levels, -1)
+        return F.when(F.size(deepest) > 0, F.array_append(levels, next_level(deepest))).otherwise(levels)
+
+    def typed(each: Column) -> Column:
+        json_type = F.when(each.startswith(_INTEGER + _AT), "integer").when(each.startswith(_INTEGER), wide)
+        for start, name in _TYPES_BY_START.items():
+            json_type = json_type.when(each.startswith(start or _AT), name)
+        return node(json_type.otherwise("double"), _path(each))
+
+    most_levels = F.regexp_count(skeleton, F.lit(r"[{\[]"))
+    first_level = F.array(members(skeleton, F.lit(""))).cast("array<array<string>>")
+    levels = F.aggregate(F.array_repeat(F.lit(0), most_levels), first_level, descend)
+    return F.array_distinct(F.transform(F.flatten(levels), typed))
 
 
 def _struct_under(prefix: str, types: dict[str, str]) -> StructType:
     below = (path.removeprefix(prefix) for path in types if path.startswith(prefix))
-    keys = [key for key in below if key and not set(key) & set(".[]")]
-    return StructType([StructField(key, _type_at(prefix + key, types)) for key in keys])
+    keys = [key for key in below if not set(key) & set(".[]")]
+    return StructType([_field_at(prefix + key, bytes.fromhex(key).decode(), types) for key in keys])
+
+
+def _field_at(path: str, name: str, types: dict[str, str]) -> StructField:
+    innermost = path
+    while types.get(innermost) == "array":
+        innermost += "[]"
+    is_empty = types.get(innermost, "object") == "object" and _type_at(innermost, types) == StringType()
+    return StructField(name, _type_at(path, types), metadata={ALWAYS_EMPTY: True} if is_empty else None)
 
 
 def _type_at(path: str, types: dict[str, str]) -> DataType:
@@ -82,32 +149,3 @@ def _type_at(path: str, types: dict[str, str]) -> DataType:
     if json_type == "object":
         return _struct_under(f"{path}.", types) or StringType()
     return DataType.fromDDL("long" if json_type == "integer" else json_type)
-
-
-def _shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each payload by the digest of its shape. A batch spells out each shape once, as ``fields``."""
-    for batch in batches:
-        digests, shapes, spelled_out = {}, [], []
-        for payload in batch["payload"].to_pylist():
-            shape, fields = frozenset(_typed_paths(load_object(payload, make_object=tuple) or ())), None
-            if shape not in digests:
-                fields = json.dumps(sorted((path, _JSON_TYPES[kind]) for path, kind in shape))
-                digests[shape] = hashlib.blake2b(fields.encode(), digest_size=16).digest()
-            shapes.append(digests[shape])
-            spelled_out.append(fields)
-        with_shapes = batch.drop_columns("payload").append_column("shape", pa.array(shapes, pa.binary()))
-        yield with_shapes.append_column("fields", pa.array(spelled_out, pa.string()))
-
-
-def _typed_paths(fields: tuple) -> set[tuple[str, type]]:
-    found = set()
-    pending = list(fields)
-    while pending:
-        path, value = pending.pop()
-        kind = type(value)
-        found.add((path, kind))
-        if kind is tuple:
-            pending += [(f"{path}.{key}", child) for key, child in value]
-        elif kind is list:
-            pending += [(f"{path}[]", child) for child in value]
-    return found

@@ -48,6 +48,8 @@ def test_dates(spark, either_ansi_mode):
         "2019-04-24T10:00:00": date(2019, 4, 24),
         "2020-02-29 23:59": date(2020, 2, 29),
         **dict.fromkeys(["", "TBA", "2019-02-30", "2019-13", "24/04/2019", "20190424", "-2019", "19-04-24", None]),
+        **dict.fromkeys(["2019-04-24TBA", "2019-04-24 or later", "2019-04-24 10:00 or later"]),
+        "2019-04-24T23:30:00.5+02:00": date(2019, 4, 24),
     }
     assert cleaned(spark, "release_date", expected) == list(expected.values())
 
@@ -130,3 +132,8 @@ def test_faulty_records_reach_the_quarantine_whole(spark, tmp_path):
     reasons = [(7, "not_released"), (8, "null_title"), (None, "null_id"), (9, "not_released")]
     assert_rows(quarantine.select("id", "reason"), reasons)
     assert_rows(quarantine.select(*raw.columns), raw.where("record_id >= 7"))
+
+
+def test_a_misspelt_arrival_column_is_rejected(spark):
+    with pytest.raises(ValueError, match="missing column: record_no"):
+        clean_movies(raw_table(spark, worked_example()), arrival=["record_no"])

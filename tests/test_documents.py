@@ -21,6 +21,7 @@ NOT_OBJECTS = [
     *['{"id":1', '{"id":1,"title":"cu', '{"id":1,"genres":[{"id":2}', '{"id":"x","genres":[{"id":2}]'],
     *['{"id":1}}', '{"id":1}]', '{"id":1} x', '{"id":1}{"id":2}', '{"id":1},{"id":2}', '{"id":1}],"crew":[{"id":2}'],
     *["{'id':1}", "{id:1}", '{"id":1,}', '{"id":01}', '{"a":NaN}', '{"a":"\\q"}', '{"a":"line\nbreak"}'],
+    *['{"id":12,"title":"t"},{"end_of_document_mark":true}] <html>', '{"id":1},{"end_of_document_mark":"x"}]} <p>'],
 ]
 
 
@@ -148,6 +149,32 @@ def test_profile_counts_each_document_once_per_path_and_type(spark):
     )
 
 
+def test_a_number_is_an_integer_just_if_it_is_written_as_one(spark):
+    written = {
+        **dict.fromkeys(["1", "-0", "11", "9" * 25, "9" * 60], "integer"),
+        **dict.fromkeys(["1.0", "1e3", "1E+3", "-1.5e-3", "11.0", "9" * 25 + ".0"], "double"),
+        **dict.fromkeys(['"11"', '"1.0"', '"null"', '"{\\"a\\": [1"', '"x\\\\"'], "string"),
+    }
+    text = "{" + ", ".join(f'"key {n}: -1.5" : {value}' for n, value in enumerate(written)) + "}"
+    profile = schema_profile.profile_schema(payloads(spark, [text]))
+    assert_rows(profile.select("path", "json_type"), [(f"key {n}: -1.5", t) for n, t in enumerate(written.values())])
+
+
+def test_the_profile_follows_any_depth_and_reads_long_texts_without_python(spark):
+    texts = ['{"a":[' * 150 + "1" + "]}" * 150, json.dumps({"b": '\\"é\n' * 100_000, "c": list(range(50_000))})]
+    profile = schema_profile.profile_schema(payloads(spark, texts))
+    leaves = profile.where("json_type NOT IN ('object', 'array')").select("path", "json_type")
+    assert_rows(leaves, [(".".join(["a[]"] * 150), "integer"), ("b", "string"), ("c[]", "integer")])
+    assert "Arrow" not in profile._jdf.queryExecution().executedPlan().toString()
+
+
+def test_keys_with_dots_and_brackets_survive_an_inferred_schema(spark, tmp_path):
+    record = {"a": {"b": 1, "c[]": [True]}, "a.b": "dotted"}
+    feed = payloads(spark, [json.dumps(record)])
+    snapshot, _ = documents.ingest_documents(feed, str(tmp_path), schema_profile.infer_schema(feed))
+    assert snapshot.first().asDict(recursive=True) == {"n": 0, **record}
+
+
 def test_an_inferred_schema_keeps_unknown_fields(spark):
     texts = ['{"id":1,"awards":[{"year":2001,"won":true}],"notes":{}}', '{"id":2,"tags":[],"score":0.5}']
     feed = payloads(spark, texts)
