@@ -1,13 +1,11 @@
 """The confidence band around the line of revenue on budget, by a Poisson bootstrap.
 
-Drawing n movies with replacement would need the whole table in one place. Giving each movie an
-independent Poisson(1) number of copies is the distributed equivalent: every task adds up the
-regression sums of all resamples over its own rows, and only those sums are shuffled.
+Drawing n movies with replacement would need the whole table in one place. Instead one aggregation deals
+the movies into a fixed number of lots by hash and sums up each. The lots are independent samples, so giving
+each a Poisson(1) number of copies resamples the line as giving them to single movies would.
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,85 +13,68 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.analysis.scatter import revenue_budget_points
-from cinetally.functions.statistics import least_squares
-from cinetally.workspace import materialize
 
 BAND_SCHEMA = "point int, budget_musd double, fitted_musd double, lower_musd double, upper_musd double"
+LOTS = 8_192
 
-_SUMS = ("n", "x", "y", "xx", "xy")
-_ROWS_AT_ONCE = 256
+_LOTS_AT_ONCE = 256
 # A resample whose budgets spread less than this, relative to their size, drew only one budget.
 _FLAT = 1e-12
 
 
 def revenue_fit_band(
-    movies: DataFrame, confidence: float = 0.95, points: int = 100, resamples: int = 1_000, seed: int = 1
+    movies: DataFrame, confidence: float = 0.95, points: int = 100, resamples: int = 2_000, seed: int = 1
 ) -> DataFrame:
     """The fitted line and its band at evenly spaced budgets; no rows without two distinct budgets.
 
-    The copies come from a hash of the movie's id, so every run draws the same resamples.
+    Lots and copies come from hashes, so every run draws the same resamples.
     """
-    pairs = materialize(revenue_budget_points(movies))
-    line = pairs.agg(
-        *least_squares("budget_musd", "revenue_musd"),
-        F.min("budget_musd").alias("lowest"),
-        F.max("budget_musd").alias("highest"),
-        F.avg("budget_musd").alias("centre"),
-    ).first()
-    if line.slope is None:
-        return movies.sparkSession.createDataFrame([], BAND_SCHEMA)
-
-    budget = F.col("budget_musd")
-    fitted = line.intercept + line.slope * budget
-    # Resamples are fitted to residuals around the mean budget, which keeps the sums well conditioned.
-    centred = pairs.select(
-        F.xxhash64(F.lit(seed), "id").alias("lot"),
-        (budget - line.centre).alias("x"),
-        (F.col("revenue_musd") - fitted).alias("y"),
-    )
-    tail = (1 - confidence) / 2
-    return (
-        _resampled_lines(centred, resamples)
-        .withColumn("point", F.explode(F.sequence(F.lit(1), F.lit(points))))
-        .withColumn("budget_musd", line.lowest + (line.highest - line.lowest) * (F.col("point") - 1) / (points - 1))
-        .groupBy("point", "budget_musd")
-        .agg(F.percentile(F.col("level") + F.col("tilt") * (budget - line.centre), [tail, 1 - tail]).alias("shift"))
-        .select(
-            "point",
-            "budget_musd",
-            fitted.alias("fitted_musd"),
-            (fitted + F.col("shift")[0]).alias("lower_musd"),
-            (fitted + F.col("shift")[1]).alias("upper_musd"),
+    budget, revenue = F.col("budget_musd"), F.col("revenue_musd")
+    lots = (
+        revenue_budget_points(movies)
+        .groupBy(F.xxhash64(F.lit(seed), F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(LOTS))).alias("lot"))
+        .agg(
+            F.count("*"),
+            F.min(budget),
+            F.max(budget),
+            F.avg(budget),
+            F.avg(revenue),
+            F.var_pop(budget),
+            F.covar_pop(budget, revenue),
         )
     )
+    seeds, n, lowest, highest, x, y, variance, covariance = map(np.asarray, lots.toArrow().sort_by("lot").columns)
+    if not len(n) or lowest.min() == highest.max():
+        return movies.sparkSession.createDataFrame([], BAND_SCHEMA)
 
-
-def _resampled_lines(centred: DataFrame, resamples: int) -> DataFrame:
-    """The least-squares line ``level + tilt * x`` of each resample that has one."""
-    schema = "resample long, " + ", ".join(f"{name} double" for name in _SUMS)
-    n, x, y, xx, xy = map(F.col, _SUMS)
+    # Sums are taken around the overall means, which keeps them well conditioned.
+    centre, level = np.average([x, y], axis=1, weights=n)
+    x, y = x - centre, y - level
+    sums = n * np.stack([np.ones(len(n)), x, y, variance + x * x, covariance + x * y])
+    budgets = np.linspace(lowest.min(), highest.max(), points)
+    (fitted,) = level + _lines_at(budgets - centre, sums.sum(axis=1, keepdims=True))
+    resampled = level + _lines_at(budgets - centre, _resampled(sums, seeds, resamples))
+    lower, upper = np.quantile(resampled, [(1 - confidence) / 2, (1 + confidence) / 2], axis=0)
+    band = pa.table([np.arange(1, points + 1), budgets, fitted, lower, upper], BAND_SCHEMA.split()[::2])
+    return movies.sparkSession.createDataFrame(band, BAND_SCHEMA)
+
+
+def _lines_at(budgets: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """For each column of ``sums`` that has a least-squares line, a row of its values at ``budgets``."""
+    n, x, y, xx, xy = sums
     spread = n * xx - x * x
-    tilt = (n * xy - x * y) / spread
-    return (
-        centred.mapInArrow(partial(_weighted_sums, resamples=resamples), schema)
-        .groupBy("resample")
-        .agg(*[F.sum(name).alias(name) for name in _SUMS])
-        .where(spread > _FLAT * n * xx)
-        .select(((y - tilt * x) / n).alias("level"), tilt.alias("tilt"))
-    )
+    has_line = spread > _FLAT * n * xx
+    slope = (n * xy - x * y)[has_line] / spread[has_line]
+    intercept = (y[has_line] - slope * x[has_line]) / n[has_line]
+    return intercept[:, None] + np.outer(slope, budgets)
 
 
-def _weighted_sums(batches: Iterator[pa.RecordBatch], resamples: int) -> Iterator[pa.RecordBatch]:
+def _resampled(sums: np.ndarray, seeds: np.ndarray, resamples: int) -> np.ndarray:
+    """From a column of sums per lot, a column per resample."""
     cumulative = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(12)])
     copies_of_draw = np.searchsorted(cumulative, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
-    sums = np.zeros((len(_SUMS), resamples))
-    for batch in batches:
-        lots, x, y = (batch[name].to_numpy() for name in ("lot", "x", "y"))
-        terms = np.stack([np.ones_like(x), x, y, x * x, x * y])
-        for start in range(0, len(lots), _ROWS_AT_ONCE):
-            rows = slice(start, start + _ROWS_AT_ONCE)
-            sums += terms[:, rows] @ copies_of_draw.take(_draws(lots[rows], resamples)).astype(float)
-    yield pa.record_batch([np.arange(resamples), *sums], names=["resample", *_SUMS])
+    parts = (slice(start, start + _LOTS_AT_ONCE) for start in range(0, len(seeds), _LOTS_AT_ONCE))
+    return sum(sums[:, part] @ copies_of_draw.take(_draws(seeds[part], resamples)).astype(float) for part in parts)
 
 
 def _draws(lots: np.ndarray, count: int) -> np.ndarray:

@@ -29,4 +29,9 @@ def highest_revenue_first(name: str) -> list[Column]:
 
 def leading_groups(movies: DataFrame, name: str, n: int) -> DataFrame:
     """The ``n`` values of the column ``name`` whose movies earned the most, with their mean rating."""
-    return top_rows(movies.groupBy(name).agg(total_revenue(), avg_rating()), highest_revenue_first(name), n)
+    return head_of_report(movies.groupBy(name).agg(total_revenue(), avg_rating()), name, n)
+
+
+def head_of_report(report: DataFrame, name: str, n: int) -> DataFrame:
+    """The same as ``leading_groups``, from a report that already has a row per group."""
+    return top_rows(report.select(name, "total_revenue", "avg_rating"), highest_revenue_first(name), n)

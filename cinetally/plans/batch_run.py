@@ -5,11 +5,13 @@ import logging
 from pyspark.sql import DataFrame
 
 from cinetally.analysis import franchises, people
+from cinetally.analysis.measures import head_of_report
 from cinetally.analysis.rankings import STANDARD_RANKINGS, rank_movies
-from cinetally.catalog.cleaning import add_kpis, clean_movies
+from cinetally.catalog.cleaning import add_kpis, clean_movies, cleaning_input_schema
 from cinetally.operators.joins import salted_join
 from cinetally.plans import steps
 from cinetally.sources.documents import read_records
+from cinetally.sources.full_snapshot import write_full_snapshot
 from cinetally.sources.services import MovieService
 from cinetally.sources.sinks import write_csv_preview, write_parquet, write_tables
 
@@ -17,12 +19,13 @@ logger = logging.getLogger(__name__)
 
 
 def run_batch(
-    requests: DataFrame, service: MovieService, out_dir: str, landing_dir: str | None = None
+    requests: DataFrame, service: MovieService, out_dir: str, landing_dir: str | None = None, all_fields: bool = False
 ) -> dict[str, DataFrame]:
     """Overwrite one folder per table in ``out_dir`` and return the tables by name, as read back.
 
     If nothing is fetched, nothing is written there and the result is empty. A failed write fails the
     run, and running again repairs it. With a ``landing_dir``, a new run fetches only what is missing.
+    With ``all_fields``, the raw snapshot has the schema inferred from all records; the other tables stay the same.
     """
     payloads = steps.fetch_payloads(requests, service, landing_dir)
     if payloads.isEmpty():
@@ -30,10 +33,15 @@ def run_batch(
         return {}
 
     listed = requests.select("request_id", "movie_id")
-    per_request = salted_join(listed, read_records(payloads), ["movie_id"], spread_by="request_id")
-    raw = write_parquet(per_request, f"{out_dir}/raw_movies")
+    if all_fields:
+        raw = write_full_snapshot(listed, payloads, f"{out_dir}/raw_movies")
+        # An inferred schema changes with the batch, so cleaning still goes by the declared one.
+        records = read_records(payloads, cleaning_input_schema())
+    else:
+        per_request = salted_join(listed, read_records(payloads), ["movie_id"], spread_by="request_id")
+        raw = records = write_parquet(per_request, f"{out_dir}/raw_movies")
     logger.info("wrote the raw snapshot")
-    clean = write_parquet(clean_movies(raw, steps.FETCH_ORDER), f"{out_dir}/clean_movies")
+    clean = write_parquet(clean_movies(records, steps.FETCH_ORDER), f"{out_dir}/clean_movies")
     preview = write_csv_preview(clean, f"{out_dir}/preview_csv")
     logger.info("wrote the clean table and its preview")
 
@@ -43,9 +51,15 @@ def run_batch(
         "top_roi": rank_movies(movies, STANDARD_RANKINGS["top_roi"]),
         "franchise_performance": franchises.franchise_performance(movies),
         "director_performance": people.director_performance(movies),
-        **steps.leading_groups(movies),
         **steps.chart_tables(movies),
     }
     delivered = write_tables(reports, out_dir)
+    by_franchise, by_director = delivered["franchise_performance"], delivered["director_performance"]
+    heads = {
+        "top_franchises": head_of_report(by_franchise, franchises.FRANCHISE, steps.LEADING_GROUPS),
+        "top_directors": head_of_report(by_director, "director", steps.LEADING_GROUPS),
+        "chart_top_franchises": head_of_report(by_franchise, franchises.FRANCHISE, steps.CHARTED_FRANCHISES),
+    }
+    delivered |= write_tables(heads, out_dir)
     logger.info("wrote %d report and chart tables", len(delivered))
     return {"raw_movies": raw, "clean_movies": clean, "preview_csv": preview, **delivered}

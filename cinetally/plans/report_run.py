@@ -7,16 +7,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinetally.analysis import franchises, search
+from cinetally.analysis import franchises, people, search
 from cinetally.analysis.rankings import STANDARD_RANKINGS, rank_movies
-from cinetally.catalog.cleaning import KPI_COLUMNS, add_kpis, clean_movies, cleaning_input_schema
+from cinetally.catalog.cleaning import KPI_COLUMNS
 from cinetally.operators import ordered
 from cinetally.operators.topk import top_rows
 from cinetally.plans import steps
-from cinetally.sources.documents import read_records
 from cinetally.sources.services import MovieService
 from cinetally.sources.sinks import preview, write_parquet, write_tables
-from cinetally.workspace import materialize_table
 
 PREVIEW_ROWS = 5
 
@@ -37,27 +35,34 @@ def run_report(
 
     Returns the tables by name, as read back. ``report_lines`` sums up all sections in one list.
     """
-    records = read_records(steps.fetch_payloads(requests, service, landing_dir), cleaning_input_schema())
-    movies = add_kpis(materialize_table(clean_movies(records, steps.FETCH_ORDER)))
+    movies = steps.fetched_movies(requests, service, landing_dir)
     tables = write_tables(report_tables(movies, searches), out_dir)
-    return {**tables, "report_lines": write_parquet(report_lines(tables), f"{out_dir}/report_lines")}
+    derived = {
+        "top_franchises": _top_franchises(tables),
+        "chart_franchise_vs_standalone": franchises.comparison_in_long_form(tables["franchise_vs_standalone"]),
+        "report_lines": report_lines(tables),
+    }
+    return tables | write_tables(derived, out_dir)
 
 
 def report_tables(movies: DataFrame, searches: ReportSearches) -> dict[str, DataFrame]:
-    """Every table of the report, not yet computed."""
-    comparison = franchises.franchise_vs_standalone(movies)
+    """The tables of the report that read the catalog. The others are derived from these once they are written."""
     return {
         "kpi_preview": preview(movies.select(*KPI_COLUMNS), PREVIEW_ROWS),
         **{name: rank_movies(movies, ranking) for name, ranking in STANDARD_RANKINGS.items()},
         "search_actor_genres": search.search_actor_genres(movies, searches.genre_actor, searches.genres),
         "search_actor_director": search.search_actor_director(movies, searches.director_actor, searches.director),
-        "franchise_vs_standalone": comparison,
-        **steps.leading_groups(movies),
+        "franchise_vs_standalone": franchises.franchise_vs_standalone(movies),
+        "top_directors": people.top_directors(movies, steps.LEADING_GROUPS),
+        "chart_top_franchises": franchises.top_franchises(movies, steps.CHARTED_FRANCHISES),
         **steps.chart_tables(movies),
-        "chart_franchise_vs_standalone": franchises.comparison_in_long_form(comparison),
     }
 
 
+def _top_franchises(tables: Mapping[str, DataFrame]) -> DataFrame:
+    return tables["chart_top_franchises"].where(F.col("position") <= steps.LEADING_GROUPS)
+
+
 def report_lines(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per line of the report: ``section``, ``position``, the movie's ``id`` if any, ``label`` and ``value``."""
     no_id = F.lit(None).cast("long")
@@ -66,7 +71,7 @@ def report_lines(tables: Mapping[str, DataFrame]) -> DataFrame:
         *[_lines(tables[name], name, "id", "title", ranking.score) for name, ranking in STANDARD_RANKINGS.items()],
         _search_lines(tables),
         _lines(comparison, "franchise_vs_standalone", no_id, "collection_status", "revenue_musd"),
-        _lines(tables["top_franchises"], "top_franchises", no_id, franchises.FRANCHISE, "total_revenue"),
+        _lines(_top_franchises(tables), "top_franchises", no_id, franchises.FRANCHISE, "total_revenue"),
         _lines(tables["top_directors"], "top_directors", no_id, "director", "total_revenue"),
     ]
     return reduce(DataFrame.unionByName, sections)

@@ -1,11 +1,13 @@
-"""Steps that both the batch run and the report take."""
+"""Steps that several runs take."""
 
 from pyspark.sql import DataFrame
 
-from cinetally.analysis import fits, franchises, genres, people, scatter, trends
+from cinetally.analysis import fit_band, fits, genres, scatter, trends
+from cinetally.catalog.cleaning import add_kpis, clean_movies, cleaning_input_schema
 from cinetally.sources import fetch
+from cinetally.sources.documents import read_records
 from cinetally.sources.services import MovieService
-from cinetally.workspace import scratch_folder
+from cinetally.workspace import materialize_table, scratch_folder
 
 LEADING_GROUPS = 5
 CHARTED_FRANCHISES = 10
@@ -24,20 +26,19 @@ def fetch_payloads(requests: DataFrame, service: MovieService, landing_dir: str
     return fetch.fetched_payloads(landed)
 
 
-def leading_groups(movies: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "top_franchises": franchises.top_franchises(movies, LEADING_GROUPS),
-        "top_directors": people.top_directors(movies, LEADING_GROUPS),
-    }
+def fetched_movies(requests: DataFrame, service: MovieService, landing_dir: str | None) -> DataFrame:
+    """The requested movies with their profit and ROI, fetched and cleaned once for all that is asked of them."""
+    records = read_records(fetch_payloads(requests, service, landing_dir), cleaning_input_schema())
+    return add_kpis(materialize_table(clean_movies(records, FETCH_ORDER)))
 
 
 def chart_tables(movies: DataFrame) -> dict[str, DataFrame]:
-    """The data behind the five charts that both runs show; the first has its points and its line."""
+    """The data behind four charts that both runs show; the first has its points, its line and the line's band."""
     return {
         "chart_revenue_budget": scatter.revenue_budget_points(movies),
         "chart_revenue_budget_fit": fits.revenue_budget_fit(movies),
+        "chart_revenue_budget_band": fit_band.revenue_fit_band(movies).coalesce(1),
         "chart_popularity_rating": scatter.popularity_rating_points(movies),
         "chart_roi_by_genre": genres.roi_by_genre(movies),
         "chart_yearly_revenue": trends.yearly_revenue(movies),
-        "chart_top_franchises": franchises.top_franchises(movies, CHARTED_FRANCHISES),
     }

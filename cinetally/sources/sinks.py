@@ -22,10 +22,11 @@ _CSV_DIALECT = {
 }
 
 
-def write_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite the Parquet table at ``path`` and return it as read back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def write_parquet(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Overwrite the whole Parquet table at ``path`` and return it as read back."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path, partitionBy=partition_by)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored.select(*df.columns) if partition_by else stored
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
