@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cinetally.analysis import (
+    box_office,
     fit_band,
     fits,
     franchises,
@@ -15,7 +16,9 @@ from cinetally.analysis import (
     robust_fit,
     scatter,
     search,
+    track_record,
     trends,
+    word_search,
 )
 from cinetally.analysis.rankings import STANDARD_RANKINGS, Ranking, rank_movies
 from cinetally.catalog.movies import load_movies
@@ -26,6 +29,7 @@ FEATURED_STAR = "Orvell Tazmuir"
 FEATURED_GENRES = ("Science Fiction", "Action")
 FEATURED_ACTOR = "Ysmeny Quorrith"
 FEATURED_DIRECTOR = "Dravik Osselune"
+FEATURED_WORDS = "The detective heist café"
 
 
 def top_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,3 +240,18 @@ def robust_revenue_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_fit_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies furthest above and below their genre's line."""
     return fits.genre_fit_outliers(load_movies(spark, data_dir))
+
+
+def search_by_words(spark: SparkSession, data_dir: str, text: str = FEATURED_WORDS) -> DataFrame:
+    """The movies whose title, tagline or overview holds any word of a text, best match first."""
+    return word_search.search_by_words(load_movies(spark, data_dir), text)
+
+
+def talent_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each movie's director and cast had achieved before it opened."""
+    return track_record.talent_track_record(load_movies(spark, data_dir))
+
+
+def weekly_box_office(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each movie took from one week's fetch to the next, and its rank in that week."""
+    return box_office.weekly_box_office([read_table(spark, data_dir, name) for name in ("raw_movies", "movie_updates")])

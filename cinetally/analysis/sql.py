@@ -332,3 +332,64 @@ FILTER_NOT_NULL = f"""
 """
 LABEL_PRESENCE = f"{WITH_MOVIES} SELECT id, belongs_to_collection, collection_status FROM movies"
 EXTRACT_YEAR = f"{WITH_MOVIES} SELECT id, release_date, year(release_date)::INT AS year FROM movies"
+
+SEARCH_BY_WORDS = rf"""
+{WITH_MOVIES},
+uses AS (
+    SELECT id, title,
+        lower(unnest(regexp_extract_all(concat_ws(' ', title, tagline, overview), '[\p{{L}}\p{{Nd}}]+'))) AS word
+    FROM movies
+),
+counts AS (
+    SELECT id, title, word, count(*) AS f,
+        sum(count(*)) OVER (PARTITION BY id) AS length, count(*) OVER (PARTITION BY word) AS holders
+    FROM uses GROUP BY id, title, word
+),
+totals AS (SELECT count(*) AS n, (SELECT count(*) FROM uses) / count(*) AS mean_length FROM movies)
+SELECT id, title, count(*)::INT AS matched_words,
+    sum(ln(1 + (n - holders + 0.5) / (holders + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * length / mean_length)))
+        AS score
+FROM counts, totals
+WHERE word IN ('the', 'detective', 'heist', 'café')
+GROUP BY ALL
+"""
+
+TALENT_TRACK_RECORD = f"""
+{WITH_MOVIES},
+dated AS (SELECT id, release_date, director, revenue, actors FROM movies WHERE release_date IS NOT NULL),
+roles AS (SELECT id, release_date, revenue, unnest(actors) AS actor FROM dated),
+careers AS (
+    SELECT now.id, now.actor, count(past.id) AS movies, sum(past.revenue) AS gross
+    FROM roles AS now LEFT JOIN roles AS past ON past.actor = now.actor AND past.release_date < now.release_date
+    GROUP BY ALL
+),
+casts AS (
+    SELECT id, count(*) FILTER (movies = 0) AS debuts, max(gross)::DOUBLE / 1e6 AS top_actor_gross,
+        first(actor ORDER BY gross DESC, actor) FILTER (gross IS NOT NULL) AS top_actor
+    FROM careers GROUP BY id
+)
+SELECT now.id, now.release_date, now.director, count(past.id) AS director_movies,
+    avg(past.revenue) / 1e6 AS director_avg_revenue, coalesce(debuts, 0) AS debut_actors, top_actor, top_actor_gross
+FROM dated AS now
+LEFT JOIN dated AS past ON past.director = now.director AND past.release_date < now.release_date
+LEFT JOIN casts ON casts.id = now.id
+GROUP BY ALL
+"""
+
+WEEKLY_BOX_OFFICE = """
+WITH readings AS (
+    SELECT date_trunc('week', fetched_at)::DATE AS week_start, id, title, revenue::HUGEINT AS revenue
+    FROM (SELECT *, 0 AS source FROM raw_movies UNION ALL BY NAME SELECT *, 1 AS source FROM movie_updates)
+    WHERE id IS NOT NULL AND title IS NOT NULL AND status = 'Released' AND revenue > 0
+    QUALIFY row_number() OVER (PARTITION BY id, week_start ORDER BY fetched_at DESC, source DESC, record_id DESC) = 1
+),
+gains AS (
+    SELECT *, ((week_start - lag(week_start) OVER own) // 7)::INT AS weeks, revenue - lag(revenue) OVER own AS gain
+    FROM readings WINDOW own AS (PARTITION BY id ORDER BY week_start) QUALIFY weeks IS NOT NULL
+)
+SELECT week_start, id, title, revenue / 1e6 AS revenue_musd, weeks, gain / 1e6 AS gain_musd,
+    gain / 1e6 / weeks AS weekly_gain_musd,
+    1 + (SELECT count(*) FROM gains AS b WHERE b.week_start = a.week_start AND b.gain * a.weeks > a.gain * b.weeks)
+        AS week_rank
+FROM gains AS a
+"""

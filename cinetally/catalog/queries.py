@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinetally.catalog import cleaning, credits, distortions, history, quality, refetch
+from cinetally.catalog import cleaning, credits, distortions, entities, history, quality, refetch
 from cinetally.catalog.movies import load_movies
 from cinetally.catalog.store import CatalogStore
 from cinetally.sources import sinks
@@ -89,3 +89,8 @@ def movie_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the full cast and crew as a flat table and return it as read back."""
     return sinks.write_parquet(credits.credit_rows(_raw(spark, data_dir)), scratch_folder(spark, "credits"))
+
+
+def export_entity_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the catalog as linked tables of movies and entities, and return the entities as read back."""
+    return entities.export_entities(_raw(spark, data_dir), scratch_folder(spark, "entities")).entities

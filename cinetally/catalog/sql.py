@@ -34,7 +34,7 @@ flat AS (
             CASE
                 WHEN regexp_full_match(trim(release_date), '\d\d\d\d') THEN trim(release_date) || '-1-1'
                 WHEN regexp_full_match(trim(release_date), '\d\d\d\d-\d\d?') THEN trim(release_date) || '-1'
-                ELSE regexp_extract(trim(release_date), '^(\d\d\d\d-\d\d?-\d\d?)($|[ T])', 1)
+                ELSE regexp_extract(trim(release_date), '^(\d\d\d\d-\d\d?-\d\d?)([ T]\d\d?:\d\d[-+:.\dZ]*)?$', 1)
             END AS DATE
         ) AS release_date,
         {_JOINED_NAMES},
@@ -259,3 +259,29 @@ PLACEHOLDER_TO_NULL = f"{WITH_MOVIES} SELECT record_id, tagline, overview FROM f
 PLUCK_CAST_NAMES = f'{WITH_MOVIES} SELECT record_id, "cast" FROM flat'
 ARRAY_SIZES = f"{WITH_MOVIES} SELECT record_id, cast_size, crew_size FROM flat"
 FIRST_MATCHING_ELEMENT = f"{WITH_MOVIES} SELECT record_id, director FROM flat"
+
+_MENTIONS = " UNION ".join(
+    f"SELECT id, '{kind}' AS kind, entry.{key}::VARCHAR AS entity_key, nullif(entry.name, '') AS name "
+    f"FROM (SELECT id, unnest({entries}) AS entry FROM movies) WHERE entry.{key} IS NOT NULL"
+    for kind, entries, key in (
+        ("collection", "[raw.belongs_to_collection]", "id"),
+        ("genre", "raw.genres", "id"),
+        ("company", "raw.production_companies", "id"),
+        ("person", 'raw.credits."cast"', "id"),
+        ("person", "raw.credits.crew", "id"),
+        ("country", "raw.production_countries", "code"),
+        ("language", "raw.spoken_languages", "code"),
+    )
+)
+EXPORT_ENTITY_TABLES = f"""
+{WITH_MOVIES},
+mentions AS (SELECT *, count(name) OVER (PARTITION BY kind, entity_key, name) AS uses FROM ({_MENTIONS})),
+entities AS (
+    SELECT kind, entity_key, first(name ORDER BY uses DESC, name) AS name, count(DISTINCT name) AS spellings,
+        count(DISTINCT id) AS movie_count
+    FROM mentions GROUP BY kind, entity_key
+)
+SELECT kind, entity_key, name, spellings, greatest(count(name) OVER (PARTITION BY kind, name) - 1, 0) AS namesakes,
+    movie_count
+FROM entities
+"""

@@ -8,12 +8,15 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetally.analysis import rankings, search
+from cinetally.analysis import rankings, search, word_search
 from cinetally.catalog.cleaning import add_kpis, clean_movies
+from cinetally.catalog.entities import export_entities
 from cinetally.catalog.store import CatalogStore
 from cinetally.models import break_even, genre, revenue, segments
 from cinetally.plans.audit_run import run_audit
 from cinetally.plans.batch_run import run_batch
+from cinetally.plans.chart_run import run_charts
+from cinetally.plans.refresh_run import run_refresh
 from cinetally.plans.report_run import ReportSearches, run_report
 from cinetally.queries import QUERIES
 from cinetally.schema import MOVIE_RECORD, TABLES
@@ -71,7 +74,9 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_runs(command: AddCommand) -> None:
-    _add_fetch_options(command("batch", _batch))
+    batch = command("batch", _batch)
+    _add_fetch_options(batch)
+    batch.add_argument("--infer-schema", action="store_true", help="keep all fields in the raw snapshot")
 
     report = command("report", _report)
     _add_fetch_options(report)
@@ -80,6 +85,13 @@ def _add_runs(command: AddCommand) -> None:
     report.add_argument("--director-actor", required=True, help="the actor to search for by director")
     report.add_argument("--director", required=True)
 
+    _add_fetch_options(command("charts", _charts))
+
+    refresh = command("refresh", _refresh)
+    _add_fetch_options(refresh)
+    refresh.add_argument("--raw", required=True, help="the Parquet snapshot that tells which movies are due")
+    refresh.add_argument("--store", required=True, help="the folder of the stored catalog; a new one starts from --raw")
+
     audit = command("audit", _audit)
     audit.add_argument("--raw", required=True, help="a Parquet table of nested records with a record_id")
     audit.add_argument("--out", required=True, help="the folder that gets one table per audit")
@@ -95,9 +107,13 @@ def _add_catalog_steps(command: AddCommand) -> None:
 
     clean = command("clean", _clean)
     clean.add_argument("--raw", required=True, help="a Parquet table of nested records")
-    clean.add_argument("--arrival", default="record_id", help="the column that rises with the order of arrival")
+    clean.add_argument("--arrival", nargs="+", help="the columns that rise with arrival; record_id if there is one")
     clean.add_argument("--out", required=True, help="the folder for clean_movies and preview_csv")
 
+    entities = command("entities", _entities)
+    entities.add_argument("--raw", required=True, help="a Parquet table of nested records")
+    entities.add_argument("--out", required=True, help="the folder for movies, entities and links")
+
     merge = command("merge", _merge)
     merge.add_argument("--store", required=True, help="the folder of the stored catalog")
     merge.add_argument("--raw", help="the Parquet snapshot that a new store starts from")
@@ -127,6 +143,9 @@ def _add_questions(command: AddCommand) -> None:
     narrowed_by.add_argument("--genres", nargs="+", default=(), help="the genres that all hits must have")
     narrowed_by.add_argument("--director")
 
+    words = command("words", _words)
+    words.add_argument("text", help="the words to look for")
+
     model = command("model", _model)
     model.add_argument("name", choices=MODELS)
     model.add_argument("--out", required=True, help="the folder for predictions and report")
@@ -136,9 +155,9 @@ def _add_questions(command: AddCommand) -> None:
     query.add_argument("--data", required=True, help="the folder with the input tables")
 
     command("list", _list)
-    for parser in (rank, find, model):
+    for parser in (rank, find, words, model):
         parser.add_argument("--catalog", required=True, help="a clean Parquet table")
-    for parser in (rank, find, query):
+    for parser in (rank, find, words, query):
         parser.add_argument("--out", help="overwrite this Parquet table with the whole result")
 
 
@@ -191,13 +210,13 @@ def _catalog(options: argparse.Namespace) -> DataFrame:
     return add_kpis(build_session().read.parquet(options.catalog))
 
 
-def _deliver(result: DataFrame, out: str | None) -> None:
-    (sinks.write_parquet(result, out) if out else result).show(_SHOWN_ROWS, _SHOWN_WIDTH)
+def _deliver(result: DataFrame, out: str | None, rows: int = _SHOWN_ROWS) -> None:
+    (sinks.write_parquet(result, out) if out else result).show(rows, _SHOWN_WIDTH)
 
 
 def _batch(options: argparse.Namespace) -> None:
     """Fetch the listed movies, store them raw and clean, and write the reports and chart data."""
-    _show(run_batch(*_prepare_fetch(options), options.out, options.landing), "top_")
+    _show(run_batch(*_prepare_fetch(options), options.out, options.landing, options.infer_schema), "top_")
 
 
 def _report(options: argparse.Namespace) -> None:
@@ -207,6 +226,19 @@ def _report(options: argparse.Namespace) -> None:
     _show(tables, "kpi_", "top_", "search_", "franchise_")
 
 
+def _charts(options: argparse.Namespace) -> None:
+    """Fetch the listed movies and write everything that the six charts draw."""
+    _show(run_charts(*_prepare_fetch(options), options.out, options.landing), "top_", "franchise_")
+
+
+def _refresh(options: argparse.Namespace) -> None:
+    """Fetch the listed movies that are missing, unreleased or stale, merge them into a store and renew its reports."""
+    spark = build_session()
+    raw, store = spark.read.parquet(options.raw), CatalogStore(spark, options.store)
+    refreshed = run_refresh(*_prepare_fetch(options), raw, store, options.out, options.landing)["refreshed"]
+    refreshed.groupBy("outcome", "change").count().orderBy("outcome", "change").show()
+
+
 def _audit(options: argparse.Namespace) -> None:
     """Write what cleaning drops and nulls in a raw snapshot, and what it lets through that looks wrong."""
     _show(run_audit(build_session().read.parquet(options.raw), options.out), "field_quality")
@@ -227,11 +259,17 @@ def _ingest(options: argparse.Namespace) -> None:
 def _clean(options: argparse.Namespace) -> None:
     """Turn a raw snapshot into the clean catalog and its CSV preview."""
     raw = build_session().read.parquet(options.raw)
-    clean = sinks.write_parquet(clean_movies(raw, [options.arrival]), f"{options.out}/clean_movies")
+    clean = sinks.write_parquet(clean_movies(raw, options.arrival), f"{options.out}/clean_movies")
     sinks.write_csv_preview(clean, f"{options.out}/preview_csv")
     logger.info("the catalog has %d movies", clean.count())
 
 
+def _entities(options: argparse.Namespace) -> None:
+    """Turn a raw snapshot into linked tables of movies, people, companies, collections, genres and markets."""
+    exported = export_entities(build_session().read.parquet(options.raw), options.out)
+    exported.entities.groupBy("kind").count().orderBy("kind").show()
+
+
 def _merge(options: argparse.Namespace) -> None:
     """Merge the deliveries that a stored catalog has not seen yet."""
     spark = build_session()
@@ -268,7 +306,7 @@ def _stream(options: argparse.Namespace) -> None:
 def _rank(options: argparse.Namespace) -> None:
     """Rank the movies of a clean catalog by one score."""
     ranking = rankings.Ranking(options.score, options.top, options.lowest_first, options.min_budget, options.min_votes)
-    _deliver(rankings.rank_movies(_catalog(options), ranking), options.out)
+    _deliver(rankings.rank_movies(_catalog(options), ranking), options.out, options.top)
 
 
 def _search(options: argparse.Namespace) -> None:
@@ -280,6 +318,11 @@ def _search(options: argparse.Namespace) -> None:
     _deliver(hits, options.out)
 
 
+def _words(options: argparse.Namespace) -> None:
+    """Find movies by the words of their title, tagline and overview, best match first."""
+    _deliver(word_search.search_by_words(_catalog(options), options.text), options.out)
+
+
 def _model(options: argparse.Namespace) -> None:
     """Learn a model from a clean catalog, and write its predictions and its report."""
     learned = MODELS[options.name](_catalog(options))

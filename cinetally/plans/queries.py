@@ -1,14 +1,17 @@
-"""The batch run and the report as ready-made queries over a data folder's id list and recorded answers."""
+"""The runs as ready-made queries over a data folder's id list and recorded answers."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cinetally.analysis.franchises import franchise_performance
 from cinetally.analysis.queries import FEATURED_ACTOR, FEATURED_DIRECTOR, FEATURED_GENRES, FEATURED_STAR
 from cinetally.catalog.cleaning import clean_movies
+from cinetally.catalog.store import CatalogStore
 from cinetally.plans.batch_run import run_batch
+from cinetally.plans.chart_run import chart_points, run_charts
+from cinetally.plans.refresh_run import run_refresh
 from cinetally.plans.report_run import ReportSearches, run_report
 from cinetally.schema import MOVIE_RECORD
-from cinetally.sources.tables import recorded_fetch
+from cinetally.sources.tables import read_table, recorded_fetch
 from cinetally.workspace import scratch_folder
 
 FEATURED_SEARCHES = ReportSearches(FEATURED_STAR, FEATURED_GENRES, FEATURED_ACTOR, FEATURED_DIRECTOR)
@@ -25,3 +28,15 @@ def catalog_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_report_run(spark: SparkSession, data_dir: str, searches: ReportSearches = FEATURED_SEARCHES) -> DataFrame:
     """Do the report run and return its lines."""
     return run_report(*recorded_fetch(spark, data_dir), searches, scratch_folder(spark, "report-run"))["report_lines"]
+
+
+def catalog_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the catalog, refresh the requested movies that are due, and return what became of each."""
+    store = CatalogStore(spark, scratch_folder(spark, "catalog"))
+    raw = read_table(spark, data_dir, "raw_movies")
+    return run_refresh(*recorded_fetch(spark, data_dir), raw, store, scratch_folder(spark, "refresh-run"))["refreshed"]
+
+
+def export_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch the listed movies, write the data of all six charts, and return it as one list."""
+    return chart_points(run_charts(*recorded_fetch(spark, data_dir), scratch_folder(spark, "charts")))

@@ -1,7 +1,7 @@
-"""What the batch run and the report return, stated in DuckDB SQL. The tests compare the two."""
+"""What the runs return, stated in DuckDB SQL. The tests compare the two."""
 
 from cinetally.analysis.sql import FRANCHISE_REPORT, WITH_ACTOR_AND_DIRECTOR, WITH_GENRES, WITH_STAR
-from cinetally.catalog.sql import CLEANING
+from cinetally.catalog.sql import CLEANING, REFETCH_LIST, WITH_MOVIES
 from cinetally.sources.sql import LANDED, PARSED_DOCUMENTS
 
 _WITH_FETCHED_MOVIES = f"""
@@ -45,3 +45,27 @@ SELECT 'franchise_vs_standalone', row_number() OVER (ORDER BY collection_status)
     NULL, collection_status, avg(revenue_musd)
 FROM movies GROUP BY collection_status
 """
+
+CATALOG_REFRESH_RUN = f"""
+WITH {LANDED},
+due AS ({REFETCH_LIST}),
+documents AS (SELECT movie_id AS document_id, payload FROM landed SEMI JOIN due USING (movie_id)), {PARSED_DOCUMENTS},
+earlier AS ({WITH_MOVIES} SELECT id FROM movies),
+records AS (
+    SELECT *, [0, record_id] AS arrival FROM raw_movies
+    UNION ALL BY NAME SELECT *, [1, 0] AS arrival FROM parsed WHERE id = document_id
+), {CLEANING}
+SELECT movie_id, reason,
+    if(outcome = 'fetched' AND parsed.id IS DISTINCT FROM movie_id, 'mismatched', outcome) AS outcome,
+    CASE
+        WHEN movies.id IS NULL THEN if(earlier.id IS NULL, 'absent', 'deleted')
+        WHEN earlier.id IS NULL THEN 'inserted'
+        ELSE if(arrival[1] = 1, 'updated', 'unchanged')
+    END AS change,
+    movies.title, movies.vote_count, budget_musd, revenue_musd
+FROM due
+JOIN landed USING (movie_id)
+LEFT JOIN parsed ON document_id = movie_id
+LEFT JOIN earlier ON earlier.id = movie_id
+LEFT JOIN movies ON movies.id = movie_id
+"""

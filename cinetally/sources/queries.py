@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetally.sources import documents, fetch, sinks
+from cinetally.sources import documents, fetch, full_snapshot, sinks
 from cinetally.sources.schema_profile import profile_schema
 from cinetally.sources.tables import read_table, recorded_fetch
 from cinetally.workspace import scratch_folder
@@ -51,3 +51,12 @@ def infer_record_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_parquet_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a Parquet snapshot of the nested raw table and return it as read back."""
     return sinks.write_parquet(read_table(spark, data_dir, "raw_movies"), scratch_folder(spark, "raw-movies"))
+
+
+def snapshot_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch the listed movies, store them with all their fields, and return that snapshot's inventory."""
+    requests, service = recorded_fetch(spark, data_dir)
+    payloads = fetch.fetched_payloads(fetch.land_movies(requests, service, scratch_folder(spark, "landing")))
+    if payloads.isEmpty():
+        return spark.createDataFrame([], full_snapshot.INVENTORY_SCHEMA)
+    return full_snapshot.inventory(full_snapshot.write_full_snapshot(requests, payloads, scratch_folder(spark, "raw")))

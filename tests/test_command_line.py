@@ -8,14 +8,17 @@ from py4j.protocol import Py4JJavaError
 from cinetally import cli
 from cinetally.catalog import sql
 from cinetally.catalog.cleaning import CLEAN_COLUMNS, clean_movies
-from cinetally.plans import batch_run
+from cinetally.plans import batch_run, refresh_run
+from cinetally.plans.sql import CATALOG_REFRESH_RUN
 from cinetally.queries import QUERIES
 from cinetally.streaming.monitors import NewReleases
 from cinetally.streaming.sql import STREAM_NEW_RELEASES
-from tests.builders import START, raw_table, worked_example, write_file
+from tests.builders import START, catalog, movie, raw_table, worked_example, write_file
 from tests.comparison import assert_matches_sql, assert_rows
 
-CHARTS = "revenue_budget revenue_budget_fit popularity_rating roi_by_genre yearly_revenue top_franchises".split()
+CHARTS = """
+revenue_budget revenue_budget_fit revenue_budget_band popularity_rating roi_by_genre yearly_revenue top_franchises
+""".split()
 IN_BOTH_RUNS = {"top_revenue", "top_roi", "top_franchises", "top_directors", *(f"chart_{name}" for name in CHARTS)}
 
 
@@ -56,6 +59,16 @@ def test_a_batch_run_after_a_stopped_one_leaves_all_its_tables(spark, answers, o
     assert "Gamma" in capsys.readouterr().out
 
 
+def test_a_batch_run_can_keep_unknown_fields_in_its_snapshot(spark, answers, out):
+    records = [movie(1, awards=3, budget="5000000", belongs_to_collection=None), movie(2, genres=[])]
+    write_file(answers, "api_responses", [(each["id"], 1, START, 200, None, json.dumps(each)) for each in records])
+    run("batch", "--ids", 1, 2, "--recorded", answers, "--infer-schema", "--out", out)
+    assert_rows(spark.read.parquet(f"{out}/raw_movies").select("record.id", "record.awards"), [(1, 3), (2, None)])
+    clean = spark.read.parquet(f"{out}/clean_movies")
+    assert clean.columns == list(CLEAN_COLUMNS)
+    assert_rows(clean.select("id", "budget_musd"), [(1, 5.0), (2, None)])
+
+
 def test_a_batch_run_that_fetches_nothing_writes_nothing(spark, answers, out, tmp_path):
     spark.range(1).toDF("movie_id").write.parquet(f"{tmp_path}/ids")
     run("batch", "--id-table", tmp_path / "ids", "--recorded", answers, "--out", out)
@@ -108,6 +121,42 @@ def test_merge(spark, odd_data, out, tmp_path):
     assert_matches_sql(spark.read.parquet(str(out)), odd_data, expected)
 
 
+def test_a_refresh_that_stopped_after_its_merge_ends_the_same_without_fetching_again(
+    spark, odd_data, answers, out, tmp_path, monkeypatch
+):
+    def stop(*_):
+        raise InterruptedError
+
+    options = ["--id-table", f"{odd_data}/fetch_requests.parquet", "--raw", f"{odd_data}/raw_movies.parquet"]
+    options += ["--store", tmp_path / "store", "--out", out]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(refresh_run, "write_tables", stop)
+        run("refresh", *options, "--recorded", f"{odd_data}/api_responses.parquet")
+    run("refresh", *options, "--recorded", answers)
+
+    refreshed = spark.read.parquet(f"{out}/refreshed")
+    assert_matches_sql(refreshed, odd_data, CATALOG_REFRESH_RUN)
+    assert_rows(spark.read.parquet(f"{out}/landing/*/results").select("movie_id"), refreshed.select("movie_id"))
+    set_aside = refreshed.where("outcome = 'mismatched'").select("movie_id")
+    assert_rows(spark.read.parquet(f"{out}/quarantine").select("movie_id"), set_aside)
+    assert {"franchise_performance", "director_performance"} <= {folder.name for folder in out.iterdir()}
+
+
+def test_charts(spark, answers, out):
+    run("charts", "--ids", *range(12), "--recorded", answers, "--out", out)
+    assert len(list(out.iterdir())) == 7
+    assert spark.read.parquet(f"{out}/revenue_fit_band").count() == 100
+
+
+def test_every_exported_link_has_both_its_ends(spark, tiny_data, out):
+    run("entities", "--raw", f"{tiny_data}/raw_movies.parquet", "--out", out)
+    movies, entities, links = (spark.read.parquet(f"{out}/{name}") for name in ("movies", "entities", "links"))
+    assert_matches_sql(movies, tiny_data, sql.CLEAN_CATALOG)
+    assert links.join(movies, links.movie_id == movies.id, "left_anti").isEmpty()
+    linked = links.distinct().groupBy("kind", "entity_key").count()
+    assert_rows(linked, entities.select("kind", "entity_key", "movie_count"))
+
+
 def test_stream(spark, odd_data, out, tmp_path):
     spark.read.parquet(f"{odd_data}/movie_updates.parquet").write.parquet(f"{tmp_path}/inbox")
     options = ["new-releases", "--inbox", tmp_path / "inbox", "--out", out]
@@ -144,6 +193,7 @@ def stored_catalog(spark, tmp_path):
         ("rank roi --top 2 --min-budget 10", [3, 1]),
         ("rank vote_average --lowest-first --min-votes 500", [2, 1]),
         ("search Bob", [4, 1]),
+        ("words GAMMA", [3]),
         ("search Bob --genres Fiction Action", [1]),
         ("search Ann --director Dee", [3, 2, 1]),
     ],
@@ -153,6 +203,12 @@ def test_rank_and_search(spark, stored_catalog, out, question, ids):
     assert [row.id for row in spark.read.parquet(str(out)).collect()] == ids
 
 
+def test_a_long_ranking_is_printed_whole(spark, tmp_path, capsys):
+    catalog(spark, [movie(n, popularity=float(n)) for n in range(60)]).write.parquet(f"{tmp_path}/catalog")
+    run("rank", "popularity", "--top", 50, "--catalog", tmp_path / "catalog")
+    assert capsys.readouterr().out.count("Movie ") == 50
+
+
 def test_model(spark, stored_catalog, out):
     run("model", "revenue", "--catalog", stored_catalog, "--out", out)
     assert spark.read.parquet(f"{out}/predictions").count() == 5

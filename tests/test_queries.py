@@ -24,7 +24,7 @@ SORTED = {
     *"search_actor_genres search_actor_director franchise_performance director_performance".split(),
     *"top_franchises top_directors roi_by_genre yearly_revenue export_csv_preview rank_by_score preview_rows".split(),
 }
-# These sample, sketch or learn. Their own modules test them; here is how many rows no input gives.
+# These sample, sketch, learn or have no fixed schema. Their own modules test them; no input gives so many rows.
 ESTIMATES = {
     "franchise_vs_standalone": 0,
     "unpivot_metrics": 0,
@@ -39,6 +39,8 @@ ESTIMATES = {
     "genre_from_overview": 0,
     "movie_segments": 0,
     "comparable_movies": 0,
+    "export_chart_data": 0,
+    "snapshot_all_fields": 0,
 }
 
 
