@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
+TEXT_BYTES_AT_ONCE = 1 << 19
 _ALL_BITS = (1 << 64) - 1
 
 
@@ -73,7 +74,7 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, start + length) for start, length in zip(starts.tolist(), lengths.tolist()))
 
 
-def text_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
+def text_slices(texts: pa.Array, limit: int = TEXT_BYTES_AT_ONCE) -> Iterator[slice]:
     """Slices of about ``limit`` bytes, which bound the memory of the vectorized code. No text is cut."""
     return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit)
 

@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from cinetally.llm import arrays
 from cinetally.llm.documents import text_or_empty
 
-TEXT_BYTES_AT_ONCE = 2 << 20
-
 # The letters that a digit or sign commonly stands in for.
 LOOK_ALIKES = {
     "0": "o",
@@ -253,7 +251,7 @@ def _suspects(points: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, list
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(_STATES * _SYMBOLS, np.int64)
     for batch in batches:
-        for part in arrays.text_slices(batch["text"], TEXT_BYTES_AT_ONCE):
+        for part in arrays.text_slices(batch["text"]):
             symbols = _symbols(Characters.of(batch["text"][part]).points)
             grams = symbols.astype(np.int32)
             for read in range(1, _CONTEXT + 1):

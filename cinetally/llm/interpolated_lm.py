@@ -60,7 +60,7 @@ class CorpusModel:
         """
         if order < 1 or tolerance <= 0:
             raise ValueError("order and tolerance must be positive")
-        corpus = PackedCorpus.of(docs, lower_case=True, set_aside=held_out)
+        corpus = PackedCorpus.of(docs, lower_case=True, set_aside=held_out, block_scale=3)
         tokens = F.col("n_words") + F.col("n_docs")
         counts = exchange_keys(corpus, partial(_report_ngrams, order=order), _add_up, order * corpus.total(tokens))
         vocabulary = counts.agg(F.zeroifnull(F.sum("tally"))).first()[0]

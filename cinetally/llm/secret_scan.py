@@ -125,13 +125,14 @@ class _Scanner:
                     findings.append(Finding(rule.kind, start, match.end(), match.start(secret)))
         return findings
 
-    def redact(self, text: str, replacement: str) -> str:
+    def redact(self, text: str, replacement: str) -> str | None:
+        """The text with its secrets replaced, or None if it has none."""
         pieces, done = [], 0
         for start, end in sorted((finding.secret_start, finding.end) for finding in self.scan(text)):
             if start >= done:
                 pieces += [text[done:start], replacement]
             done = max(done, end)
-        return "".join([*pieces, text[done:]])
+        return "".join([*pieces, text[done:]]) if pieces else None
 
 
 def _automaton(keywords_by_rule: Sequence[Sequence[str]]) -> ahocorasick.Automaton:
@@ -169,6 +170,7 @@ def redacted(text: Column | str, rules: Sequence[Rule] = RULES, replacement: str
     @F.arrow_udf("string")
     def redact(texts: pa.Array) -> pa.Array:
         scanner = _Scanner(rules)
-        return pa.array([text and scanner.redact(text, replacement) for text in texts.to_pylist()], pa.string())
+        return pa.array([scanner.redact(text.as_py() or "", replacement) for text in texts], pa.string())
 
-    return redact(text)
+    # Only the few texts that change travel back from Python.
+    return F.coalesce(redact(text), text)

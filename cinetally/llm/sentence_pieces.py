@@ -23,7 +23,6 @@ from cinetally.llm.documents import text_or_empty
 from cinetally.llm.merge_dropout import MERGED_AWAY, Merges, pair_key
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
-_TEXT_BYTES_AT_ONCE = 1 << 20
 # Pieces spell a space with this character.
 _SPACE_MARK = "▁"
 
@@ -115,7 +114,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, dropout: float = 0.1, seed:
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in arrays.text_slices(batch["text"], _TEXT_BYTES_AT_ONCE):
+            for part in arrays.text_slices(batch["text"]):
                 doc_ids, texts, keys = batch[part].columns
                 ids = vocabulary.encode(texts, keys.to_numpy().view(np.uint64), dropout)
                 lossless = pc.equal(vocabulary.decode(ids), texts)
@@ -136,7 +135,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("string")
     def spell(ids: pa.Array) -> pa.Array:
-        parts = arrays.bounded_slices(ids.value_lengths().fill_null(0).to_numpy() + 1, _TEXT_BYTES_AT_ONCE)
+        parts = arrays.bounded_slices(ids.value_lengths().fill_null(0).to_numpy() + 1, arrays.TEXT_BYTES_AT_ONCE)
         return pa.chunked_array([vocabulary.decode(ids[part]) for part in parts], pa.string()).combine_chunks()
 
     return encoded.select("doc_id", spell("ids").alias("text"))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.llm import arrays
-from cinetally.llm.deobfuscation import TEXT_BYTES_AT_ONCE, CharacterModel, Characters
+from cinetally.llm.deobfuscation import CharacterModel, Characters
 from cinetally.llm.documents import text_or_empty
 from cinetally.operators.topk import best_per_key
 from cinetally.workspace import materialize_table
@@ -216,7 +216,7 @@ def _cut_at_spaces(text: str, length: int) -> list[str]:
 
 
 def _restore(texts: pa.Array, model: CharacterModel) -> Iterator[Characters]:
-    return (model.restore(texts[part]) for part in arrays.text_slices(texts, TEXT_BYTES_AT_ONCE))
+    return (model.restore(texts[part]) for part in arrays.text_slices(texts))
 
 
 def _restored_words(texts: pa.Array, model: CharacterModel) -> Iterator[str]:

@@ -7,7 +7,6 @@ Words are the longest stretches without a space or one of the ASCII controls fro
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -25,10 +24,10 @@ from cinetally.llm.documents import text_or_empty
 from cinetally.session import shuffle_partitions
 from cinetally.workspace import materialize_table
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 3 << 20
 # Readers load a Parquet row group at once, so a file must not hold many blocks.
-BLOCKS_PER_FILE = 8
-_BLOCKS_PER_PARTITION = 1 << 14
+BLOCKS_PER_FILE = 12
+_BLOCKS_PER_PARTITION = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -44,8 +43,9 @@ class WordBlock:
 
     @classmethod
     def of(cls, number: int, doc_ids: pa.Array, texts: pa.Array, set_aside: bool = False) -> WordBlock:
-        words, lengths = split_words(texts)
-        coded = words.dictionary_encode()
+        parts = [split_words(texts[part]) for part in arrays.text_slices(texts)]
+        coded = pa.chunked_array(words for words, _ in parts).dictionary_encode().combine_chunks()
+        lengths = np.concatenate([lengths for _, lengths in parts])
         codes = coded.indices.to_numpy()
         # Frequent words get small codes, which compress well.
         by_frequency = np.argsort(-np.bincount(codes), kind="stable")
@@ -120,13 +120,16 @@ class PackedCorpus:
     id_type: str
 
     @classmethod
-    def of(cls, docs: DataFrame, lower_case: bool = False, set_aside: Column | None = None) -> PackedCorpus:
+    def of(
+        cls, docs: DataFrame, lower_case: bool = False, set_aside: Column | None = None, block_scale: int = 1
+    ) -> PackedCorpus:
         """Pack every row of ``docs``; a null text counts as empty, and ``lower_case`` folds A to Z only.
 
-        Documents for which ``set_aside`` holds get blocks of their own.
+        Documents for which ``set_aside`` holds get blocks of their own. Blocks that are ``block_scale`` times
+        as large take more of a task's memory, and hold more repeats that need not be shuffled.
         """
         id_type = docs.schema["doc_id"].dataType.simpleString()
-        block_bytes = BLOCK_BYTES
+        block_bytes = BLOCK_BYTES * block_scale
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = TaskContext.get().partitionId() * _BLOCKS_PER_PARTITION
@@ -177,7 +180,8 @@ class PackedCorpus:
 
 
 def _rows_of_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    sides = ((batch.filter(pc.invert(batch["set_aside"])), batch.filter(batch["set_aside"])) for batch in batches)
-    for rows in itertools.chain.from_iterable(sides):
-        for part in arrays.text_slices(rows["text"], block_bytes):
-            yield rows[part]
+    for batch in batches:
+        sizes, set_aside = pc.binary_length(batch["text"]).to_numpy() + 1, np.asarray(batch["set_aside"])
+        for rows in (np.flatnonzero(~set_aside), np.flatnonzero(set_aside)):
+            for part in arrays.bounded_slices(sizes[rows], block_bytes):
+                yield batch.take(rows[part])
