@@ -66,6 +66,40 @@ def unpack(packed: bytes, dtype: type = np.int64) -> np.ndarray:
     return values.reshape(-1).view(dtype)
 
 
+def binary_rows(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Bytes cut into rows at ``offsets``."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data).reshape(-1))]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def joined_bytes(rows: pa.ChunkedArray) -> np.ndarray:
+    joined = pc.binary_join(list_array(rows.combine_chunks(), np.array([len(rows)])), pa.scalar(b""))
+    return np.frombuffer(joined[0].as_buffer(), np.uint8)
+
+
+def to_varints(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Rows of non-negative integers, at seven bits a byte. Unlike ``pack``, this is as fast for many short rows."""
+    offsets = offsets_of(np.searchsorted(128 ** np.arange(1, 9), values, side="right") + 1)
+    data, at = np.empty(offsets[-1], np.uint8), offsets[:-1]
+    while len(values):
+        goes_on = np.flatnonzero(values > 127)
+        data[at] = values & 127
+        data[at[goes_on]] |= 128
+        values, at = values[goes_on] >> 7, at[goes_on] + 1
+    return binary_rows(data, offsets[offsets_of(lengths)])
+
+
+def from_varints(rows: pa.ChunkedArray) -> np.ndarray:
+    """The integers of all rows, one row after the other."""
+    data = joined_bytes(rows)
+    at = np.flatnonzero(data < 128)
+    values, unfinished = data[at].astype(np.int64), np.arange(len(at))
+    while len(goes_on := np.flatnonzero(data[at - 1] > 127)):
+        unfinished, at = unfinished[goes_on], at[goes_on] - 1
+        values[unfinished] = values[unfinished] << 7 | data[at] & 127
+    return values
+
+
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into even slices that each exceed ``limit`` by no more than their last row."""
     offsets = offsets_of(sizes)

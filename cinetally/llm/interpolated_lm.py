@@ -5,18 +5,20 @@ at order n - 1, down to a uniform distribution over the known tokens and one unk
 estimate depends on how often its context was seen, in buckets of powers of two. Weights are learned by
 expectation-maximisation on the held-out documents, whose tokens are deleted from the counts.
 
-Every n-gram of every training document is counted, under a 63-bit fingerprint. No vocabulary is cut and
-no table of counts is broadcast: each block of text learns the counts of its own n-grams in one exchange.
+Every n-gram of every training document is counted, under a 64-bit fingerprint. No vocabulary is cut and
+no table of counts is broadcast: each block of text learns the counts of its own n-grams, order by order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,10 +62,15 @@ class CorpusModel:
         """
         if order < 1 or tolerance <= 0:
             raise ValueError("order and tolerance must be positive")
-        corpus = PackedCorpus.of(docs, lower_case=True, set_aside=held_out, block_scale=3)
+        corpus = PackedCorpus.of(docs, lower_case=True, set_aside=held_out)
         tokens = F.col("n_words") + F.col("n_docs")
-        counts = exchange_keys(corpus, partial(_report_ngrams, order=order), _add_up, order * corpus.total(tokens))
-        vocabulary = counts.agg(F.zeroifnull(F.sum("tally"))).first()[0]
+        most_keys = corpus.total(tokens)
+        by_order = [
+            exchange_keys(corpus, partial(_report_ngrams, n=n), _add_up, most_keys).withColumn("n", F.lit(n))
+            for n in range(1, order + 1)
+        ]
+        counts = reduce(DataFrame.union, by_order)
+        vocabulary = by_order[0].agg(F.zeroifnull(F.sum("tally"))).first()[0]
         totals = Totals(corpus.where(~F.col("set_aside")).total(tokens), vocabulary)
         events = _held_out_events(corpus.where(F.col("set_aside")), counts, totals, order)
         return cls(corpus, counts, totals, _learn_weights(events, totals, order, tolerance))
@@ -83,27 +90,26 @@ class CorpusModel:
         )
 
 
-def _ngram_keys(block: WordBlock, order: int) -> np.ndarray:
-    """One row per order, with the fingerprint of the n-gram that ends at each token. Only unigrams' are odd."""
-    tokens = np.insert(block.word_fingerprints(), np.cumsum(block.lengths), _END)
+def _ngram_keys(block: WordBlock) -> Iterator[np.ndarray]:
+    """For n = 1, 2, ..., the fingerprint of the n-gram that ends at each token."""
+    keys = tokens = np.insert(block.word_fingerprints(), np.cumsum(block.lengths), _END)
     first_tokens = arrays.offsets_of(block.lengths + 1)[:-1]
-    keys = [arrays.mix(tokens) | 1]
-    for shorter in range(1, order):
-        contexts = np.roll(keys[-1], 1)
-        contexts[first_tokens] = _START * shorter
-        keys.append(arrays.combine(contexts, tokens) << 1)
-    return np.stack(keys)
+    while True:
+        yield keys
+        contexts = np.roll(keys, 1)
+        contexts[first_tokens] = _START
+        keys = arrays.combine(contexts, tokens)
 
 
-def _report_ngrams(block: WordBlock, order: int) -> tuple[np.ndarray, np.ndarray]:
-    keys, occurrences = np.unique(_ngram_keys(block, order), return_counts=True)
+def _report_ngrams(block: WordBlock, n: int) -> tuple[np.ndarray, np.ndarray]:
+    keys, occurrences = np.unique(next(islice(_ngram_keys(block), n - 1, None)), return_counts=True)
     return keys, np.zeros_like(occurrences) if block.set_aside else occurrences
 
 
 def _add_up(reports: Reports) -> tuple[np.ndarray, int]:
-    """Each n-gram's count in training, and how many distinct training tokens the shard has."""
+    """Each n-gram's count in training, and how many of the shard's n-grams occur there."""
     counts = np.add.reduceat(reports.values, reports.starts)
-    return np.repeat(counts, reports.sizes), int(np.count_nonzero(counts[reports.keys & 1 == 1]))
+    return np.repeat(counts, reports.sizes), np.count_nonzero(counts)
 
 
 def _token_counts(block: WordBlock, received: pa.Table, totals: Totals, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -112,11 +118,10 @@ def _token_counts(block: WordBlock, received: pa.Table, totals: Totals, order: i
     Some token follows every word, so a context occurs as often as the shorter n-gram that ends just before.
     The start of a text occurs as often as the end token.
     """
-    keys = _ngram_keys(block, order).reshape(-1)
-    by_key = np.argsort(keys)
-    counts = np.empty(len(keys), np.int64)
-    counts[by_key] = np.repeat(answers_in(received), arrays.runs(keys[by_key])[1])
-    counts = counts.reshape(order, -1)
+    counts = np.empty((order, len(block.codes) + len(block.lengths)), np.int64)
+    for n, keys in enumerate(islice(_ngram_keys(block), order), start=1):
+        by_key, answers = np.argsort(keys), answers_in(received.filter(pc.equal(received["n"], n)))
+        counts[n - 1, by_key] = np.repeat(answers, arrays.runs(keys[by_key])[1])
     contexts = np.roll(counts, (1, 1), axis=(0, 1))
     contexts[:, arrays.offsets_of(block.lengths + 1)[:-1]] = counts[0, -1]
     contexts[0] = totals.tokens

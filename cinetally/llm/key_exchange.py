@@ -1,8 +1,9 @@
 """Corpus-wide facts about fingerprints, such as how often an n-gram occurs, returned to the blocks that hold them.
 
-This is a grouping and a join back, with many keys to a row. A block reports each of its keys once,
-however often it holds it, so a frequent key makes no task larger. Keys are cut into shards by range and
-travel sorted and delta-coded, at about six bytes each. The answers return in the same order, without keys.
+This is a grouping and a join back, with a row for each block and shard of keys. A block reports each of its
+keys once, however often it holds it, so a frequent key is no more than one entry per block. The keys of a row
+travel sorted, at about six bytes each, and their answers return in the same order without them. The larger
+the corpus, the fewer keys share a row; nothing is done row by row, so it never costs more than a plain join.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cinetally.llm import arrays
@@ -20,17 +22,20 @@ from cinetally.llm.word_blocks import PackedCorpus, WordBlock
 from cinetally.session import shuffle_partitions
 from cinetally.workspace import materialize_table
 
-KEYS_PER_SHARD = 3_000_000
+KEYS_PER_SHARD = 2_000_000
+# Beyond this many shards, a task answers several, one after the other.
+_MOST_TASKS = 200_000
+# The low bytes of a key are random and travel as they are. Of the others, the step from the key before is enough.
+_RAW_BYTES = 5
 
 
 @dataclass(frozen=True)
 class Reports:
     """What the blocks say of one shard's keys: ``blocks`` and ``values`` by key, and for one key by block.
 
-    The reports on ``keys[i]`` are the ``sizes[i]`` from ``starts[i]`` on.
+    The reports on key i are the ``sizes[i]`` from ``starts[i]`` on.
     """
 
-    keys: np.ndarray
     starts: np.ndarray
     sizes: np.ndarray
     blocks: np.ndarray
@@ -55,50 +60,51 @@ def exchange_keys(
         keys, values = report(block)
         shard_of_key = (keys >> 32) * shards >> 32
         starts, sizes = arrays.runs(shard_of_key)
-        parts = [slice(start, start + size) for start, size in zip(starts, sizes)]
+        high = (keys >> 8 * _RAW_BYTES).view(np.int64)
+        steps = np.diff(high, prepend=0)
+        steps[starts] = high[starts]
+        low = keys.view(np.uint8).reshape(-1, 8)[:, :_RAW_BYTES]
         return pa.record_batch(
             {
                 "shard": pa.array(shard_of_key[starts], pa.int32()),
-                "block": np.full(len(parts), block.number),
-                "first_key": keys[starts].view(np.int64),
-                "gaps": pa.array([arrays.pack(np.diff(keys[part])) for part in parts], pa.binary()),
-                "values": pa.array([arrays.pack(values[part]) for part in parts], pa.binary()),
+                "block": np.full(len(starts), block.number),
+                "low": arrays.binary_rows(low, arrays.offsets_of(sizes * _RAW_BYTES)),
+                "steps": arrays.to_varints(steps, sizes),
+                "values": arrays.to_varints(values, sizes),
             }
         )
 
     def reply(received: pa.Table) -> pa.Table:
         received = received.sort_by("block")
-        reports, order, counts = _collate(received)
-        answers = np.empty(len(order), np.int64)
-        answers[order], tally = answer(reports)
-        packed = [arrays.pack(part) for part in np.split(answers, np.cumsum(counts)[:-1])]
-        tallies = [tally] + [0] * (len(packed) - 1)
-        return pa.table({"block": received["block"], "shard": received["shard"], "answers": packed, "tally": tallies})
+        sizes = pc.binary_length(received["low"]).to_numpy() // _RAW_BYTES
+        reports, order = _collate(received, sizes)
+        answers, tallies = np.empty(len(order), np.int64), np.zeros(len(sizes), np.int64)
+        answers[order], tallies[0] = answer(reports)
+        replies = {"answers": arrays.to_varints(answers, sizes), "tally": tallies}
+        return pa.table({"block": received["block"], "shard": received["shard"], **replies})
 
     return materialize_table(
-        corpus.map(send, "shard int, block long, first_key long, gaps binary, values binary")
-        .repartitionById(shards, "shard")
+        corpus.map(send, "shard int, block long, low binary, steps binary, values binary")
+        .repartitionById(min(shards, _MOST_TASKS), "shard")
         .groupBy("shard")
-        .applyInArrow(reply, "block long, shard int, answers binary, tally long")
+        .applyInArrow(reply, "block long, shard int, answers binary, tally long"),
+        compression="zstd",
     )
 
 
-def _collate(received: pa.Table) -> tuple[Reports, np.ndarray, list[int]]:
-    """The reports by key, the place that each had as received, and how many each row held."""
-    first_keys = received["first_key"].to_numpy().view(np.uint64)
-    gaps = (arrays.unpack(packed.as_py(), np.uint64) for packed in received["gaps"])
-    keys = [np.cumsum(np.insert(steps, 0, first)) for first, steps in zip(first_keys, gaps)]
-    counts = [len(part) for part in keys]
-    keys = np.concatenate(keys)
+def _collate(received: pa.Table, sizes: np.ndarray) -> tuple[Reports, np.ndarray]:
+    """The reports by key, and the place that each had as received."""
+    climbed = arrays.offsets_of(arrays.from_varints(received["steps"]))
+    high = climbed[1:] - np.repeat(climbed[arrays.offsets_of(sizes)[:-1]], sizes)
+    keys = high.view(np.uint64) << 8 * _RAW_BYTES
+    keys.view(np.uint8).reshape(-1, 8)[:, :_RAW_BYTES] = arrays.joined_bytes(received["low"]).reshape(-1, _RAW_BYTES)
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
-    starts, sizes = arrays.runs(keys)
-    values = np.concatenate([arrays.unpack(packed.as_py()) for packed in received["values"]])[order]
-    blocks = np.repeat(received["block"].to_numpy(), counts)[order]
-    return Reports(keys[starts], starts, sizes, blocks, values), order, counts
+    starts, lengths = arrays.runs(keys)
+    blocks = np.repeat(received["block"].to_numpy(), sizes)[order]
+    return Reports(starts, lengths, blocks, arrays.from_varints(received["values"])[order]), order
 
 
 def answers_in(received: pa.Table) -> np.ndarray:
     """The answers delivered to a block, in the order of the keys that it reported."""
-    parts = [arrays.unpack(packed.as_py()) for packed in received.sort_by("shard")["answers"]]
-    return np.concatenate([np.empty(0, np.int64), *parts])
+    return arrays.from_varints(received.sort_by("shard")["answers"])

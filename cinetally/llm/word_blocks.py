@@ -27,6 +27,7 @@ from cinetally.workspace import materialize_table
 BLOCK_BYTES = 3 << 20
 # Readers load a Parquet row group at once, so a file must not hold many blocks.
 BLOCKS_PER_FILE = 12
+_BLOCKS_PER_TASK = 128
 _BLOCKS_PER_PARTITION = 1 << 16
 
 
@@ -120,16 +121,13 @@ class PackedCorpus:
     id_type: str
 
     @classmethod
-    def of(
-        cls, docs: DataFrame, lower_case: bool = False, set_aside: Column | None = None, block_scale: int = 1
-    ) -> PackedCorpus:
+    def of(cls, docs: DataFrame, lower_case: bool = False, set_aside: Column | None = None) -> PackedCorpus:
         """Pack every row of ``docs``; a null text counts as empty, and ``lower_case`` folds A to Z only.
 
-        Documents for which ``set_aside`` holds get blocks of their own. Blocks that are ``block_scale`` times
-        as large take more of a task's memory, and hold more repeats that need not be shuffled.
+        Documents for which ``set_aside`` holds get blocks of their own.
         """
         id_type = docs.schema["doc_id"].dataType.simpleString()
-        block_bytes = BLOCK_BYTES * block_scale
+        block_bytes = BLOCK_BYTES
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = TaskContext.get().partitionId() * _BLOCKS_PER_PARTITION
@@ -174,7 +172,7 @@ class PackedCorpus:
             return pa.Table.from_batches([work(WordBlock.from_row(row), received)])
 
         # An explicit number of tasks, since Spark would size them by packed bytes and underrate the work.
-        tasks = shuffle_partitions(self.blocks.sparkSession)
+        tasks = max(shuffle_partitions(self.blocks.sparkSession), self.blocks.count() // _BLOCKS_PER_TASK)
         blocks, addressed = (side.repartition(tasks, "block").groupBy("block") for side in (self.blocks, messages))
         return blocks.cogroup(addressed).applyInArrow(one_block, schema)
 

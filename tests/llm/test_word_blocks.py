@@ -15,6 +15,13 @@ def test_packed_integers_come_back(values):
     assert arrays.unpack(arrays.pack(np.array(values, np.uint64)), np.uint64).tolist() == values
 
 
+@given(st.lists(st.lists(st.integers(0, 2**63 - 1) | st.integers(0, 300))))
+def test_rows_of_varints_come_back_in_any_order(rows):
+    values, lengths = np.array([value for row in rows for value in row], np.int64), np.array(list(map(len, rows)), int)
+    reversed_rows = pa.chunked_array([arrays.to_varints(values, lengths)[::-1]])
+    assert arrays.from_varints(reversed_rows).tolist() == [value for row in rows[::-1] for value in row]
+
+
 @given(st.lists(st.integers(0, 50)), st.integers(1, 60))
 def test_slices_hold_every_row_once_and_stay_near_the_limit(sizes, limit):
     parts = list(arrays.bounded_slices(np.array(sizes, np.int64), limit))
