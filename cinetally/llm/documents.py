@@ -4,12 +4,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetally.operators.joins import lookup_join
+from cinetally.session import in_session, job_session
+
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "3m"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """The same rows in a session of their own, which hands texts to Python a few megabytes at a time.
+
+    Spark's default of 64 MB makes both the JVM and each Python worker keep buffers of a multiple of that.
+    """
+    return in_session(docs, job_session(docs.sparkSession, _SMALL_BATCHES))
+
+
 def text_or_empty(text: Column | str = "text") -> Column:
     return F.coalesce(text, F.lit(""))
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cinetally.llm import arrays
 from cinetally.llm.deobfuscation import CharacterModel, Characters
-from cinetally.llm.documents import text_or_empty
+from cinetally.llm.documents import in_small_batches, text_or_empty
 from cinetally.operators.topk import best_per_key
 from cinetally.workspace import materialize_table
 
@@ -60,6 +60,7 @@ class ToxicityModel:
         without id, value or document is ignored, and an id that is labelled both ways is toxic. Without toxic
         examples no cue is learned, and every text scores at most one half.
         """
+        docs = in_small_batches(docs.select("doc_id", "text"))
         characters = CharacterModel.fit(docs)
         examples = materialize_table(_examples(docs, labels, characters, max_examples), compression="zstd")
         cues = Cues.fit(examples)

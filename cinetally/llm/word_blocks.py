@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.llm import arrays
-from cinetally.llm.documents import text_or_empty
-from cinetally.session import shuffle_partitions
+from cinetally.llm.documents import in_small_batches, text_or_empty
+from cinetally.session import in_session, shuffle_partitions
 from cinetally.workspace import materialize_table
 
-BLOCK_BYTES = 3 << 20
+BLOCK_BYTES = 4 << 20
 # Readers load a Parquet row group at once, so a file must not hold many blocks.
 BLOCKS_PER_FILE = 12
 _BLOCKS_PER_TASK = 128
@@ -143,7 +143,8 @@ class PackedCorpus:
             f"block long, set_aside boolean, n_docs long, n_words long, doc_ids array<{id_type}>, "
             "lengths binary, codes binary, vocabulary binary",
         )
-        return cls(materialize_table(packed, maxRecordsPerFile=BLOCKS_PER_FILE), id_type)
+        blocks = materialize_table(in_small_batches(packed), maxRecordsPerFile=BLOCKS_PER_FILE)
+        return cls(in_session(blocks, docs.sparkSession), id_type)
 
     def total(self, per_block: Column) -> int:
         return self.blocks.agg(F.zeroifnull(F.sum(per_block))).first()[0]
