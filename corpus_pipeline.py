@@ -15,18 +15,18 @@ from pyspark.sql import functions as F
 
 from cinetally.llm import sentence_pieces
 from cinetally.llm.decontamination import drop_contaminated
-from cinetally.llm.documents import read_table
+from cinetally.llm.documents import in_small_batches, read_table
 from cinetally.llm.near_duplicates import drop_near_duplicates
 from cinetally.llm.queries import fit_toxicity
 from cinetally.llm.secret_scan import redacted
 from cinetally.llm.toxicity import drop_toxic
-from cinetally.session import build_session
+from cinetally.session import build_session, in_session
 from cinetally.workspace import materialize_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learned from ``labels`` finds toxic. Repeated rows share their fate."""
-    return drop_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
+    return drop_toxic(in_small_batches(docs), fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,12 +45,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     changes = {"text": text}
     if "n_chars" in docs.columns:
         changes["n_chars"] = F.when(text != F.col("text"), F.length(text)).otherwise(F.col("n_chars"))
-    return docs.withColumns(changes)
+    return in_small_batches(docs).withColumns(changes)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, its piece ``ids``, none for a null or empty text, and whether they are ``lossless``."""
-    return sentence_pieces.encode(docs, sentence_pieces.Vocabulary.load())
+    return sentence_pieces.encode(in_small_batches(docs), sentence_pieces.Vocabulary.load())
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
@@ -66,7 +66,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written to the shared folder and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize_table(stage(spark, docs, sf_dir))
+        docs = in_session(materialize_table(stage(spark, docs, sf_dir)), spark)
     return docs
 
 
