@@ -92,7 +92,7 @@ def _with_prefix_sums(turns: DataFrame) -> DataFrame:
 
 
 def _place(turns: DataFrame, budget: int, history: int) -> DataFrame:
-    """A row for each turn in its own ``window``, and in the up to three later ones that may repeat it.
+    """A row for each turn in its own ``window``, and in the few later ones that may repeat it.
 
     Tokens are counted from the end of the system turn. Cell c has the windows 2c + 1 and, for an overhang, 2c + 2.
     """

@@ -3,7 +3,7 @@
 This is a grouping and a join back, with a row for each block and shard of keys. A block reports each of its
 keys once, however often it holds it, so a frequent key is no more than one entry per block. The keys of a row
 travel sorted, at about six bytes each, and their answers return in the same order without them. The larger
-the corpus, the fewer keys share a row; nothing is done row by row, so it never costs more than a plain join.
+the corpus, the fewer keys share a row; as nothing is done row by row, the cost only tends to that of a plain join.
 """
 
 from __future__ import annotations

@@ -28,7 +28,8 @@ BLOCK_BYTES = 4 << 20
 # Readers load a Parquet row group at once, so a file must not hold many blocks.
 BLOCKS_PER_FILE = 12
 _BLOCKS_PER_TASK = 128
-_BLOCKS_PER_PARTITION = 1 << 16
+# A prime, so that the blocks of different partitions are not all dealt to the same tasks.
+_BLOCKS_PER_PARTITION = 65_521
 
 
 @dataclass(frozen=True)
@@ -172,9 +173,10 @@ class PackedCorpus:
                 return pa.table({})
             return pa.Table.from_batches([work(WordBlock.from_row(row), received)])
 
-        # An explicit number of tasks, since Spark would size them by packed bytes and underrate the work.
+        # Blocks are dealt out in turn. Spark would size tasks by packed bytes, and a hash would load them unevenly.
         tasks = max(shuffle_partitions(self.blocks.sparkSession), self.blocks.count() // _BLOCKS_PER_TASK)
-        blocks, addressed = (side.repartition(tasks, "block").groupBy("block") for side in (self.blocks, messages))
+        sides = (side.withColumn("task", (F.col("block") % tasks).cast("int")) for side in (self.blocks, messages))
+        blocks, addressed = (side.repartitionById(tasks, "task").groupBy("task", "block") for side in sides)
         return blocks.cogroup(addressed).applyInArrow(one_block, schema)
 
 
