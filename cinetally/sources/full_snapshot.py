@@ -25,6 +25,7 @@ def write_full_snapshot(requests: DataFrame, payloads: DataFrame, path: str) ->
     Beside ``request_id`` and ``movie_id``, the struct ``record`` holds every field of any payload, so no key can
     clash with those. A field of mixed types keeps its numbers, lists and objects as the text that was sent.
     Spark does that only when it reads JSON from files, so the payloads pass through the shared folder.
+    The result belongs to a session that tells keys apart by case.
     """
     spark, record = payloads.sparkSession, infer_schema(payloads)
     listed = requests.select("request_id", "movie_id")

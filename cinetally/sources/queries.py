@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinetally.session import in_session
 from cinetally.sources import documents, fetch, full_snapshot, sinks
 from cinetally.sources.schema_profile import profile_schema
 from cinetally.sources.tables import read_table, recorded_fetch
-from cinetally.workspace import scratch_folder
+from cinetally.workspace import materialize, scratch_folder
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,4 +60,5 @@ def snapshot_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     payloads = fetch.fetched_payloads(fetch.land_movies(requests, service, scratch_folder(spark, "landing")))
     if payloads.isEmpty():
         return spark.createDataFrame([], full_snapshot.INVENTORY_SCHEMA)
-    return full_snapshot.inventory(full_snapshot.write_full_snapshot(requests, payloads, scratch_folder(spark, "raw")))
+    snapshot = full_snapshot.write_full_snapshot(requests, payloads, scratch_folder(spark, "full-snapshot"))
+    return in_session(materialize(full_snapshot.inventory(snapshot)), spark)
