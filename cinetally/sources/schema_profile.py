@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from cinetally.functions.json_values import is_complete_object
+from cinetally.session import shuffle_partitions
 
 # A feed with more paths than this uses its keys as data and has no schema worth inferring.
 MAX_INFERRED_PATHS = 2_000
@@ -58,11 +59,12 @@ def infer_schema(documents: DataFrame, max_paths: int = MAX_INFERRED_PATHS) -> S
 def _profile(documents: DataFrame, key: Sequence[str], spell: Callable[[Column], Column], wide: str) -> DataFrame:
     """``spell`` writes the keys in a path, and ``wide`` is the type of integers with 19 digits or more."""
     payload = F.col("payload")
-    fields = F.when(is_complete_object(payload), _typed_paths(_skeleton(payload), spell, wide))
-    shapes = documents.select(*key, fields.alias("fields"))
+    skeletons = documents.select(*key, F.when(is_complete_object(payload), _skeleton(payload)).alias("skeleton"))
+    if key:
+        # Skeletons compress so well that Spark, left to itself, would give all the work on them to few tasks.
+        skeletons = skeletons.distinct().repartition(shuffle_partitions(documents.sparkSession), *key)
     counts = (
-        (shapes.distinct() if key else shapes)
-        .select(F.explode_outer("fields").alias("field"))
+        skeletons.select(F.explode_outer(_typed_paths(F.col("skeleton"), spell, wide)).alias("field"))
         .groupBy("field")
         .agg(F.count("field").alias("documents"))
         .where(F.col("documents") > 0)
