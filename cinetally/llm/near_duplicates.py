@@ -5,8 +5,8 @@ on their full sets in three waves, each of which skips the pairs that earlier li
 
 1. each node's few most promising neighbours in the forest, which joins most of every group;
 2. the forest's other neighbours;
-3. among nodes in crowded subtrees, where the forest does not pair everyone, the pairs that an exact
-   bound on their overlap cannot rule out.
+3. among nodes in crowded subtrees, where the forest does not pair everyone, the pairs that exact
+   bounds on their overlap cannot rule out.
 
 A large group of near copies thus costs a few comparisons per member, and crowding loses no link.
 """
@@ -32,6 +32,8 @@ from cinetally.workspace import materialize_table
 # A node's number is its block's number followed by so many bits for its row in the block.
 _ROW_BITS = 24
 _FIRST_WAVE_PAIRS = 2
+# The parity bitmap of a set is so many long columns, which a join compares far faster than an array.
+_PARITY = [f"parity_{place}" for place in range(16)]
 
 
 def near_duplicate_groups(
@@ -126,10 +128,14 @@ def _sketch_block(block: WordBlock, shingle_words: int, forest: Forest) -> pa.Re
 
 
 def _full_sets(block: WordBlock, wanted: pa.Table, shingle_words: int) -> pa.RecordBatch:
+    """The wanted nodes' ``shingles``, and their parity: a bitmap in which each shingle has flipped one bit."""
     nodes = wanted["node"].to_numpy()
     shingles, sizes = _shingle_sets(block, nodes - (block.number << _ROW_BITS), shingle_words)
-    sets = arrays.list_array(shingles.view(np.int64), sizes)
-    return pa.record_batch({"node": nodes, "crowded": wanted["crowded"].combine_chunks(), "shingles": sets})
+    shingles = shingles.view(np.int64)
+    parity = np.zeros((len(_PARITY), len(nodes)), np.int64)
+    np.bitwise_xor.at(parity, ((shingles >> 6) % len(_PARITY), arrays.row_numbers(sizes)), 1 << (shingles & 63))
+    columns = [nodes, wanted["crowded"].combine_chunks(), arrays.list_array(shingles, sizes), *parity]
+    return pa.record_batch(columns, names=["node", "crowded", "shingles", *_PARITY])
 
 
 def _link_nodes(
@@ -146,8 +152,8 @@ def _link_nodes(
         .agg(F.max("crowded").alias("crowded"))
         .withColumn("block", F.shiftright("node", _ROW_BITS))
     )
-    read_sets = partial(_full_sets, shingle_words=shingle_words)
-    sets = materialize_table(corpus.deliver(wanted, read_sets, "node long, crowded boolean, shingles array<long>"))
+    columns = "node long, crowded boolean, shingles array<long>, " + ", ".join(f"{name} long" for name in _PARITY)
+    sets = materialize_table(corpus.deliver(wanted, partial(_full_sets, shingle_words=shingle_words), columns))
 
     links = _confirm(_best_pairs(candidates), sets, threshold)
     components = _components(links)
@@ -220,6 +226,7 @@ def _crowded_pairs(sets: DataFrame, threshold: Fraction, components: DataFrame)
     With shingles ordered from rare to common, the overlap of two sets is at most what remains of either
     from their first common shingle on (Xiao, Wang, Lin and Yu, 2008). Under each shingle, only the nodes
     outside its largest component look for partners, so a connected group is never paired with itself.
+    A second bound holds most of the rest back: two sets differ in at least as many shingles as their parities in bits.
     """
     prefixes = materialize_table(_with_component(_prefixes(sets, threshold), components, "node", "component"))
     shingles = materialize_table(
@@ -238,13 +245,18 @@ def _crowded_pairs(sets: DataFrame, threshold: Fraction, components: DataFrame)
         salted_join(prefixes, shingles, ["shingle"], "node", key_sizes=shingles.select("shingle", "nodes"))
         .where(_reaches(F.col("remaining"), F.col("size") + F.col("smallest"), threshold))
         .select("shingle", "node", "component", "size", "remaining", F.expr("component <> largest").alias("stray"))
+        .join(sets.select("node", *_PARITY), "node")
     )
-    strays = entries.where("stray").select("shingle", F.struct("node", "component", "size", "remaining").alias("other"))
+    others = {name: f"other_{name}" for name in entries.columns if name != "shingle"}
+    strays = entries.where("stray").withColumnsRenamed(others)
+    both_sizes = F.col("size") + F.col("other_size")
+    differing = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(others[name]))) for name in _PARITY)
     return (
         salted_join(entries, strays, ["shingle"], "node", rows_per_salt=ROWS_PER_SALT_MANY_TO_MANY)
-        .where(~F.col("stray") | (F.col("component") < F.col("other.component")))
-        .where(_reaches(F.least("remaining", "other.remaining"), F.col("size") + F.col("other.size"), threshold))
-        .select(*_pair("node", "other.node"))
+        .where(~F.col("stray") | (F.col("component") < F.col("other_component")))
+        .where(_reaches(F.least("remaining", "other_remaining"), both_sizes, threshold))
+        .where(_reaches(F.shiftright(both_sizes - differing, 1), both_sizes, threshold))
+        .select(*_pair("node", "other_node"))
         .distinct()
     )
 
