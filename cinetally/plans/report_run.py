@@ -14,7 +14,7 @@ from cinetally.operators import ordered
 from cinetally.operators.topk import top_rows
 from cinetally.plans import steps
 from cinetally.sources.services import MovieService
-from cinetally.sources.sinks import preview, write_parquet, write_tables
+from cinetally.sources.sinks import preview, write_tables
 
 PREVIEW_ROWS = 5
 

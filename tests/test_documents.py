@@ -5,7 +5,7 @@ import random
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, NumericType, StringType, StructType
+from pyspark.sql.types import DoubleType, NumericType, StringType, StructType
 
 from cinetally.functions.json_values import is_complete_object, load_object
 from cinetally.schema import MOVIE_RECORD
