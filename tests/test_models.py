@@ -1,6 +1,7 @@
 """The models on movies that they did not learn from, and on awkward or very few rows."""
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
 from statistics import median, median_low
@@ -159,6 +160,32 @@ def test_comparables_are_scored_exactly_and_are_nearly_the_best_of_all_pairs(odd
     assert hits >= 0.9 * 10 * len(movies)
 
 
+def test_no_better_comparable_is_lost_in_crowded_lists(spark, as_if_large):
+    rng = random.Random(5)
+    films = [
+        movie(
+            number,
+            overview=" ".join(f"word{n}" for n in rng.sample(range(25), rng.choice([0, 3, 8]))),
+            genres=named(*rng.sample(["Action", "Comedy", "Drama", "Horror"], rng.randint(0, 3))),
+            credits=people(rng.sample("ABCDEFGH", rng.randint(0, 2)), rng.choice([None, None, "X", "Y"])),
+            budget=rng.choice([0, 16, rng.randint(1, 300)]) * M,
+            revenue=rng.randint(1, 300) * M,
+        )
+        for number in range(1, 401)
+    ]
+    crowded = materialize_table(catalog(spark, films))
+    movies = crowded.collect()
+    similarity, found = plain_similarity(movies), defaultdict(list)
+    for row in comparables.comparable_movies(crowded).orderBy("position").collect():
+        found[row.id].append(row.comparable_id)
+    for own in movies:
+        scores = {other.id: similarity(own, other) for other in movies if other.roi and other.id != own.id}
+        best = sorted(scores, key=lambda other: (-scores[other], other))[:10]
+        assert [scores[other] for other in found[own.id]] == pytest.approx([scores[other] for other in best])
+        if not (own.overview or own.cast or own.director or own.budget_musd):
+            assert found[own.id] == best
+
+
 def test_a_near_copy_of_an_overview_beats_one_shared_word_and_a_whole_cast_beats_one_actor(spark):
     def film(number, plot, cast=()):
         return movie(number, overview=" ".join(plot), credits=people(cast), budget=10 * M, revenue=20 * M)
