@@ -1,13 +1,13 @@
 """Find benchmark items inside documents, with DataFrame functions alone.
 
-An item has leaked if some window of a document, as many words long as the item, is similar to it. Similarity
-is the weighted Jaccard index of their shingles, repeats included. A shingle weighs less the more items
-hold it, so the instructions that items share do not make a leak.
+An item has leaked if some window of a document, as many words long as the item, is similar to it. A document
+shorter than the item is one window. Similarity is the weighted Jaccard index of their shingles, repeats included.
+A shingle weighs less the more items hold it, so the instructions that items share do not make a leak.
 
 1. Screen. A similar window must hold most of an item's weight in shingles that the benchmark knows. One scan
    finds the stretches of text that do; this loses no leak and spares the rest of the corpus the work below.
-2. Fingerprint. Every item-sized window in those stretches gets a SimHash, from prefix sums of its votes.
-3. Search. A multi-index finds all items of that size within a Hamming radius of each window.
+2. Fingerprint. Every window in those stretches gets a SimHash, from prefix sums of its votes.
+3. Search. A multi-index finds all items of the size sought within a Hamming radius of each window.
 4. Verify. The exact similarity of window and item decides.
 
 Texts are known by their digest throughout, so the copies of a document are examined once.
@@ -150,7 +150,7 @@ def _leaks_by_text(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFra
     shingles = materialize_table(_shingles_in(stretches, texts, benchmark, rule))
     windows = materialize_table(_fingerprint_windows(shingles, rule))
     candidates = rule.index.search(windows, benchmark.items, ["n_words"], spread_by="key")
-    leak = F.struct("item_id", "start", "n_words", "similarity", "distance")
+    leak = F.struct("item_id", "start", F.col("window_words").alias("n_words"), "similarity", "distance")
     return materialize_table(
         _verify(candidates, shingles, benchmark, rule)
         .groupBy("key", "item")
@@ -193,6 +193,7 @@ def _screen(texts: DataFrame, benchmark: _Benchmark, rule: LeakRule) -> DataFram
 def _shingles_in(stretches: DataFrame, texts: DataFrame, benchmark: _Benchmark, rule: LeakRule) -> DataFrame:
     """A row for each shingle of each stretch. One that no item holds weighs as much as one that a single item does."""
     first = F.col("stretch") * rule.span
+    window_words = F.least("n_words", F.size("words")).alias("window_words")
     shingles = (
         lookup_join(texts, stretches, ["key"], spread_by="origin")
         .drop("origin")
@@ -200,7 +201,7 @@ def _shingles_in(stretches: DataFrame, texts: DataFrame, benchmark: _Benchmark,
         .select("key", "stretches", _words().alias("words"))
         .select("key", "words", F.inline("stretches"))
         .select("*", _positions(first, F.least(first + 2 * rule.span - 2, F.size("words") - rule.width)))
-        .select(*_STRETCH, "position", rule.shingle(rule.width).alias("shingle"))
+        .select(*_STRETCH, window_words, "position", rule.shingle(rule.width).alias("shingle"))
     )
     weighed = _look_up(shingles, benchmark.weights, ["shingle"], "key", benchmark.is_small, "left")
     return weighed.fillna({"weight": benchmark.top_weight})
@@ -212,7 +213,7 @@ def _by_stretch(rows: DataFrame) -> DataFrame:
 
 
 def _fingerprint_windows(shingles: DataFrame, rule: LeakRule) -> DataFrame:
-    """The ``start``, ``fingerprint`` and ``window_weight`` of every window.
+    """The ``start``, ``window_words``, ``fingerprint`` and ``window_weight`` of every window.
 
     A window's sums are the prefix sums at its last shingle less those a window's length earlier. That row is
     the one before among those whose positions are equal modulo the length.
@@ -223,16 +224,19 @@ def _fingerprint_windows(shingles: DataFrame, rule: LeakRule) -> DataFrame:
     in_window = F.coalesce(F.zip_with("tallies", "earlier_tallies", lambda now, earlier: now - earlier), "tallies")
     return (
         _by_stretch(shingles)
-        .select(*_STRETCH, "position", tallies.alias("tallies"), F.sum("weight").over(so_far).alias("weight"))
+        .withColumns({"tallies": tallies, "weight_so_far": F.sum("weight").over(so_far)})
         .select(
             *_STRETCH,
+            "window_words",
             "tallies",
             F.lag("tallies").over(in_step).alias("earlier_tallies"),
-            (F.col("weight") - F.lag("weight", 1, 0).over(in_step)).alias("window_weight"),
-            (F.col("position") - rule.span + 1).alias("start"),
+            (F.col("weight_so_far") - F.lag("weight_so_far", 1, 0).over(in_step)).alias("window_weight"),
+            (F.col("position") + rule.width - F.col("window_words")).alias("start"),
         )
         .where(F.col("start") >= F.col("stretch") * rule.span)
-        .select(*_STRETCH, "start", "window_weight", simhash.fingerprint(in_window).alias("fingerprint"))
+        .select(
+            *_STRETCH, "start", "window_words", "window_weight", simhash.fingerprint(in_window).alias("fingerprint")
+        )
     )
 
 
@@ -240,7 +244,7 @@ def _verify(candidates: DataFrame, shingles: DataFrame, benchmark: _Benchmark, r
     """The candidates whose exact ``similarity`` reaches the threshold."""
     terms = benchmark.terms.select("item", "shingle", "repeats")
     in_window = F.col("position").between(F.col("start"), F.col("start") + rule.span - 1)
-    contents = _by_stretch(candidates).join(_by_stretch(shingles), _STRETCH).where(in_window)
+    contents = _by_stretch(candidates).join(_by_stretch(shingles.drop("window_words")), _STRETCH).where(in_window)
     common = F.sum(F.least("count", "repeats") * F.col("weight"))
     return (
         _look_up(contents, terms, ["item", "shingle"], "key", benchmark.is_small)

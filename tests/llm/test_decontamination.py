@@ -27,7 +27,8 @@ def brute_force(rows, items):
     holders = Counter(shingle for _, text in items for shingle in shingles(text.split()))
     for doc_id, text in rows:
         for item_id, item in items:
-            words, size, target = text.split(), len(item.split()), shingles(item.split())
+            words, target = text.split(), shingles(item.split())
+            size = min(len(item.split()), len(words))
             windows = [shingles(words[at : at + size]) for at in range(len(words) - size + 1)]
             similarities = [weight(window & target) / weight(window | target) for window in windows]
             if (best := max(similarities, default=0)) >= 0.75:
@@ -62,6 +63,18 @@ def test_edited_and_templated_items_match_a_full_search(spark, prose, as_if_larg
     assert_rows(leaks(find_leaks(documents(spark, rows), benchmark(spark, items))), expected)
 
 
+def test_a_text_shorter_than_the_item_is_one_window(spark, prose):
+    words = prose.words(40)
+    items = [(1, " ".join(words))]
+    parts = [words[:-1], words[2:], words[2:-2], words[:30], words[:30], words[:3]]
+    rows = [(doc_id, " ".join(part)) for doc_id, part in enumerate(parts)]
+    expected = [(0, 1, 0, 39, 35 / 36), (1, 1, 0, 38, 34 / 36), (2, 1, 0, 36, 32 / 36)]
+    assert list(brute_force(rows, items)) == expected
+    docs = documents(spark, rows)
+    assert_rows(leaks(find_leaks(docs, benchmark(spark, items))), expected)
+    assert_rows(drop_contaminated(docs, benchmark(spark, items)).select("doc_id", "text"), rows[3:])
+
+
 def test_odd_rows_and_odd_items(spark, prose):
     item = prose.text(20)
     items = [(2, item), (1, item.upper()), (3, None), (4, " ?! "), (None, "Ünique short-item")]
