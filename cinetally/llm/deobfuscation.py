@@ -1,7 +1,7 @@
 """Restore disguised words by noisy-channel decoding under a character language model.
 
-The channel writes letters as look-alikes (``1d10t``), spaces words out (``i d i o t``, ``id.iot``) and
-repeats characters (``idiooot``). Undoing it gives each such character a few readings: as it stands, as a
+The channel writes letters as look-alikes (``1d10t``), spaces words out (``i d i o t``, ``id.iot``, ``id iot``) and
+repeats characters (``idiooot``, ``idioot``). Undoing it gives each such character a few readings: as it stands, as a
 letter, or as nothing. Viterbi search picks the path through this lattice that is likeliest under channel
 and language model together. All paths merge after a few characters that have one reading, so only the
 stretches in doubt are searched, all those of a batch side by side.
@@ -43,6 +43,8 @@ JOINERS = ".-_*"
 
 # What the channel pays for each kind of noise, in nats.
 _LOOK_ALIKE_COST, _SPACING_COST, _JOINER_COST, _REPEAT_COST = 2.0, 0.5, 4.0, 0.3
+# Plain text is full of gaps and doubled letters, so one that is not part of a pattern is seldom noise.
+_STRAY_COST = 16.0
 
 # The model's alphabet: white space, a to z, and five classes, which pay for naming one of their members.
 _SPACE, _OTHER_LETTER, _DIGIT, _STOP, _DASH, _OTHER_SIGN = 0, 27, 28, 29, 30, 31
@@ -134,7 +136,7 @@ class CharacterModel:
         """The likeliest undisguised form of each text, in lower case. Null counts as empty."""
         written = Characters.of(texts)
         symbols = _symbols(written.points)
-        lattice = _Lattice.of(written.points, symbols)
+        lattice = _Lattice.of(written.points, symbols, written.ends)
         read = self._best_readings(lattice, symbols)
         points = written.points.copy()
         points[lattice.positions[read != _NOTHING]] = read[read != _NOTHING]
@@ -190,8 +192,8 @@ class _Lattice:
     lengths: np.ndarray
 
     @classmethod
-    def of(cls, points: np.ndarray, symbols: np.ndarray) -> _Lattice:
-        disguised, droppable = _suspects(points, symbols)
+    def of(cls, points: np.ndarray, symbols: np.ndarray, text_ends: np.ndarray | tuple[()] = ()) -> _Lattice:
+        disguised, droppable = _suspects(points, symbols, np.asarray(text_ends, np.int64))
         in_doubt = np.concatenate([disguised, *(where for where, _ in droppable)])
         searched = np.zeros(len(points), dtype=bool)
         for after in range(_CONTEXT + 1):
@@ -216,7 +218,9 @@ class _Lattice:
         return cls(positions, readings, costs, *arrays.runs(stretch, piece))
 
 
-def _suspects(points: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, float]]]:
+def _suspects(
+    points: np.ndarray, symbols: np.ndarray, text_ends: np.ndarray
+) -> tuple[np.ndarray, list[tuple[np.ndarray, float]]]:
     """The positions that may be letters in disguise, and by kind of noise those that may be noise and their cost."""
     as_bytes = np.minimum(points, 255).astype(np.uint8).tobytes()
 
@@ -232,22 +236,41 @@ def _suspects(points: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, list
     letter = (symbols > _SPACE) & (symbols < _DIGIT)
     look_alike, joiner = among("".join(LOOK_ALIKES)), among(JOINERS)
     in_word = letter | look_alike
-    gap = (joiner | (symbols == _SPACE)) & between(in_word & between(~in_word))
-    spacing = gap & beside(gap, 2)
+    split, spacing = _gaps(joiner | (symbols == _SPACE), in_word, text_ends)
+    widening = split & np.roll(symbols == _SPACE, 1)
     repeat = in_word & (points == np.roll(points, 1))
     # Digits and signs pass for letters only next to a letter or in a word spaced out, so numbers stay numbers.
     signs = np.flatnonzero(look_alike)
     firsts, lengths = arrays.runs(signs - np.arange(len(signs)))
     wordlike = letter | spacing
     disguised = signs[np.repeat(wordlike[signs[firsts] - 1] | wordlike[signs[firsts] + lengths], lengths)]
+    # Dearest first: a position of several kinds pays for the last.
     noise = [
+        (split | repeat, _STRAY_COST),
         (joiner & between(in_word), _JOINER_COST),
-        (spacing, _SPACING_COST),
+        (spacing | widening, _SPACING_COST),
         (repeat & beside(repeat, 1), _REPEAT_COST),
     ]
     return disguised, [(np.flatnonzero(mask), cost) for mask, cost in noise]
 
 
+def _gaps(separator: np.ndarray, in_word: np.ndarray, text_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mark the gaps of any width between two words of one text, and those among three or more single characters."""
+
+    def marked(chosen: np.ndarray) -> np.ndarray:
+        edges = np.zeros(len(separator), dtype=bool)
+        edges[starts[chosen]] = edges[ends[chosen]] = True
+        return np.logical_xor.accumulate(edges)
+
+    within_text = separator.copy()
+    within_text[text_ends] = within_text[:_CONTEXT] = within_text[-_CONTEXT:] = False
+    starts, ends = np.flatnonzero(np.diff(within_text, prepend=False)).reshape(-1, 2).T
+    splits = in_word[starts - 1] & in_word[ends]
+    singles = splits & ~in_word[starts - 2] & ~in_word[ends + 1]
+    goes_on = singles & np.roll(singles, -1) & (np.roll(starts, -1) == ends + 1)
+    return marked(splits), marked(goes_on | np.roll(goes_on, 1))
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(_STATES * _SYMBOLS, np.int64)
     for batch in batches:

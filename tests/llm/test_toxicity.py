@@ -56,6 +56,29 @@ def test_disguised_words_are_restored_and_found_toxic(spark, model):
     assert drop_toxic(docs, model).isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("disguise", "plain"),
+    [
+        ("stuupid", "stupid"),
+        ("iiddiioott", "idiot"),
+        ("id iot", "idiot"),
+        ("wor  thless", "worthless"),
+        ("i  d  i  o  t", "idiot"),
+        ("l - 0 - s - 3 - r", "loser"),
+    ],
+)
+def test_doubled_letters_and_gaps_of_any_width_are_undone(spark, model, disguise, plain):
+    docs = documents(spark, [(1, f"Kanu {disguise} veto")])
+    assert_rows(docs.select(model.restored("text")), [(f"kanu {plain} veto",)])
+    assert drop_toxic(docs, model).isEmpty()
+
+
+def test_no_word_is_joined_across_texts(model):
+    texts = ["kanu id", "iot veto", "i d", "", "i", "o t", "wort ", " hless"]
+    alone = [model.characters.restore(pa.array([text])).texts()[0] for text in texts]
+    assert model.characters.restore(pa.array(texts)).texts() == alone
+
+
 def test_plain_text_is_left_alone(model):
     texts = ["kanu 2019 veto 1337", "kanu veto! lodi.", "", "😀 日本語", "kannu 3 veto"]
     assert model.characters.restore(pa.array([*texts, None])).texts() == [*texts, ""]
