@@ -16,6 +16,7 @@ from cinetally.models.break_even import predict_break_even, roc_report
 from cinetally.models.genre import predict_genre
 from cinetally.models.revenue import predict_revenue
 from cinetally.models.segments import segment_movies
+from cinetally.operators import tiles
 from cinetally.workspace import materialize_table
 from tests.builders import M, catalog, movie, named, people, table
 
@@ -186,6 +187,33 @@ def test_no_better_comparable_is_lost_in_crowded_lists(spark, as_if_large):
             assert found[own.id] == best
 
 
+def test_comparables_and_their_ties_are_the_same_in_many_small_tiles(spark, odd_movies, monkeypatch):
+    twins = catalog(spark, [movie(10**9 + number, budget=7 * M, revenue=9 * M) for number in range(40)])
+    movies = materialize_table(odd_movies.unionByName(twins))
+    whole = comparables.comparable_movies(movies, 3).collect()
+    monkeypatch.setattr(tiles, "VALUES_PER_PACK", 200)
+    monkeypatch.setattr(tiles, "SHARDS_PER_TASK", 3)
+    assert sorted(comparables.comparable_movies(movies, 3).collect()) == sorted(whole)
+
+
+def rows_shuffled(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
+    return {stage.stageId(): stage.shuffleWriteRecords() for stage in map(stages.apply, range(stages.size()))}
+
+
+def test_movies_that_all_share_their_words_are_compared_without_shuffling_their_pairs(spark):
+    films = [movie(number, overview="one common plot", budget=10 * M, revenue=20 * M) for number in range(1, 601)]
+    alike = materialize_table(catalog(spark, films))
+    earlier = rows_shuffled(spark)
+    found = comparables.comparable_movies(alike).collect()
+    assert max(rows for stage, rows in rows_shuffled(spark).items() if stage not in earlier) <= 20 * len(films)
+    assert len(found) == 10 * len(films)
+    assert all(row.comparable_id == row.position + (row.position >= row.id) for row in found)
+
+
 def test_a_near_copy_of_an_overview_beats_one_shared_word_and_a_whole_cast_beats_one_actor(spark):
     def film(number, plot, cast=()):
         return movie(number, overview=" ".join(plot), credits=people(cast), budget=10 * M, revenue=20 * M)
