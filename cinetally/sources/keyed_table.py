@@ -17,7 +17,7 @@ from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from cinetally.operators.joins import fits_broadcast
 from cinetally.operators.topk import best_per_key
@@ -26,9 +26,12 @@ from cinetally.sources.bucketed import MAX_BUCKETS, read_bucketed, write_buckete
 from cinetally.sources.commit_log import ALL_CHANGES, CHANGES, FULL, Commit, CommitLog
 from cinetally.workspace import cached
 
+# One task sorts and writes a whole bucket, and one reads it.
 ROWS_PER_BUCKET = 500_000
-# Up to this many keys become a filter of the scan. More would leave few buckets untouched.
+BYTES_PER_BUCKET = 64 << 20
+# Up to this many keys, in all and per bucket, become a filter of the scan. More would leave few buckets untouched.
 MAX_KEYS_IN_FILTER = 20_000
+MAX_FILTER_KEYS_PER_BUCKET = 4
 
 _VERSION, _DELETED = "_version", "_deleted"
 _CHANGED_SHARE_TO_REWRITE = 0.25
@@ -74,10 +77,10 @@ class KeyedTable:
         """The current rows that match a row of ``wanted``, whose columns are some or all of the keys."""
         commits, wanted = self._live_commits(), wanted.distinct()
         scans = self._scans(commits)
-        if any(commit.buckets > 1 for commit in commits):
-            leading = wanted.columns[0]
-            values = [value for (value,) in wanted.select(leading).take(MAX_KEYS_IN_FILTER + 1)]
-            if len(values) <= MAX_KEYS_IN_FILTER:
+        if (buckets := max(commit.buckets for commit in commits)) > 1:
+            leading, most = wanted.columns[0], min(MAX_KEYS_IN_FILTER, MAX_FILTER_KEYS_PER_BUCKET * buckets)
+            values = [value for (value,) in wanted.select(leading).take(most + 1)]
+            if len(values) <= most:
                 is_wanted = F.col(leading).isin(values)
                 scans = [scan.where(is_wanted) for scan in scans]
         keys = _build_side(wanted)
@@ -132,7 +135,7 @@ class KeyedTable:
         latest = self._log.latest()
         version, kind = (latest.version + 1, kind) if latest else (0, FULL)
         with cached(rows.withColumn(_VERSION, F.lit(version))) as versioned:
-            buckets = min(MAX_BUCKETS, math.ceil(versioned.count() / ROWS_PER_BUCKET))
+            buckets = _buckets_for(versioned)
             commit = Commit(version, version if kind == FULL else latest.base, buckets, kind, uuid.uuid4().hex, label)
             if buckets > 1:
                 write_bucketed(versioned, self._folder(commit), self.keys, buckets)
@@ -181,6 +184,16 @@ class KeyedTable:
         return best_per_key(rows, self.keys, [F.desc(_VERSION)])
 
 
+def _buckets_for(rows: DataFrame) -> int:
+    """Enough buckets to bound both the rows and the bytes of each. Whatever is not a number is weighed as text."""
+    widths = [
+        F.lit(8) if isinstance(field.dataType, NumericType) else F.octet_length(rows[field.name].cast("string"))
+        for field in rows.schema
+    ]
+    count, size = rows.agg(F.count("*"), F.sum(sum(F.zeroifnull(width).cast("long") for width in widths))).first()
+    return min(MAX_BUCKETS, math.ceil(max(count / ROWS_PER_BUCKET, (size or 0) / BYTES_PER_BUCKET)))
+
+
 def _build_side(keys: DataFrame) -> DataFrame:
     """``keys`` for a semi or anti join that leaves stored rows where they are: broadcast, or sent to their buckets."""
     return F.broadcast(keys) if fits_broadcast(keys) else keys.hint("merge")

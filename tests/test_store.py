@@ -100,6 +100,21 @@ def test_a_large_batch_goes_to_the_stored_rows_without_moving_them(spark, twenty
     assert_rows(found, [(key, -key) for key in range(1_500)])
 
 
+def test_wide_rows_are_spread_over_buckets_by_their_bytes(spark, tmp_path):
+    stored, text = KeyedTable(spark, str(tmp_path), ["id"]), F.repeat(F.md5(F.col("id").cast("string")), 1_000)
+    stored.upsert(spark.range(2_400).withColumns({"overview": text, "cast": F.array(text)}), "first")
+    assert [commit.buckets for commit in stored.commits()] == [3]
+    sizes = stored.read().groupBy(F.input_file_name()).agg(F.sum(2 * F.length("overview"))).collect()
+    assert max(size for _, size in sizes) <= keyed_table.BYTES_PER_BUCKET
+    assert sum(size for _, size in sizes) == 2_400 * 64_000
+
+
+def test_keys_that_touch_every_bucket_are_joined_without_becoming_a_filter(spark, twenty_buckets):
+    found = twenty_buckets.lookup(spark.range(500))
+    assert "INSET" not in plan_of(found)
+    assert_rows(found, [(key, -key) for key in range(500)])
+
+
 def test_the_live_version_and_a_label_are_found_without_listing_the_history(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(commit_log, "COMMITS_PER_PAGE", 4)
     log = commit_log.CommitLog(spark, str(tmp_path))
