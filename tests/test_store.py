@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from cinetally.catalog.cleaning import clean_movies
 from cinetally.catalog.store import FIRST_LOAD, CatalogStore
+from cinetally.plans.refresh_run import run_refresh
+from cinetally.plans.sql import CATALOG_REFRESH_RUN
 from cinetally.sources import commit_log, files, keyed_table
 from cinetally.sources.keyed_table import KeyedTable, NothingStored
+from cinetally.sources.tables import read_table, recorded_fetch
 from tests.builders import movie, raw_table, table
-from tests.comparison import assert_rows
+from tests.comparison import assert_matches_sql, assert_rows
 
 PAST = [movie(1, vote_count=5), movie(2, vote_count=5), movie(3, vote_count=5), movie(4, status="Planned")]
 UPDATES = [
@@ -109,6 +112,14 @@ def test_wide_rows_are_spread_over_buckets_by_their_bytes(spark, tmp_path):
     assert sum(size for _, size in sizes) == 2_400 * 64_000
 
 
+def test_a_refresh_of_few_but_bulky_rows_goes_through_several_buckets(spark, odd_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "BYTES_PER_BUCKET", 10_000)
+    stored, raw = CatalogStore(spark, f"{tmp_path}/catalog"), read_table(spark, odd_data, "raw_movies")
+    tables = run_refresh(*recorded_fetch(spark, odd_data), raw, stored, f"{tmp_path}/out")
+    assert stored.table.commits()[0].buckets > 1
+    assert_matches_sql(tables["refreshed"], odd_data, CATALOG_REFRESH_RUN)
+
+
 def test_keys_that_touch_every_bucket_are_joined_without_becoming_a_filter(spark, twenty_buckets):
     found = twenty_buckets.lookup(spark.range(500))
     assert "INSET" not in plan_of(found)
