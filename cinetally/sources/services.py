@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetally.functions import json_values
+from cinetally.session import shuffle_partitions
 from cinetally.workspace import scratch_folder
 
 FETCHED, EMPTY, NOT_FOUND, FAILED = "fetched", "empty", "not_found", "failed"
@@ -41,12 +42,18 @@ class MovieService(Protocol):
 
 
 def split_by_id(rows: DataFrame, parts: int) -> list[DataFrame]:
-    """Cut ``rows`` by a hash of their ``movie_id``. They are computed once, and a part reads only its own files."""
+    """Cut ``rows`` by a hash of their ``movie_id``. They are computed once, and a part reads only its own files.
+
+    However few the parts are, at least as many tasks as the session has shuffle partitions share the rows evenly.
+    """
     if parts <= 1:
         return [rows] * parts
-    numbered = rows.withColumn("part", F.pmod(F.xxhash64("movie_id"), F.lit(parts)))
+    # With a multiple of the parts, each task holds rows of one part and so writes one file.
+    tasks = parts * math.ceil(shuffle_partitions(rows.sparkSession) / parts)
+    hashed = F.xxhash64("movie_id")
+    numbered = rows.withColumn("part", F.pmod(hashed, F.lit(parts)))
     path = scratch_folder(rows.sparkSession, "parts")
-    numbered.hint("rebalance", "part").write.partitionBy("part").parquet(path)
+    numbered.repartitionById(tasks, F.pmod(hashed, F.lit(tasks)).cast("int")).write.partitionBy("part").parquet(path)
     stored = rows.sparkSession.read.schema(numbered.schema).parquet(path)
     return [stored.where(F.col("part") == part).drop("part") for part in range(parts)]
 

@@ -3,18 +3,20 @@
 import io
 import sys
 import time
+from collections import Counter
 from dataclasses import dataclass, field, replace
 from functools import partial
 from urllib.error import HTTPError, URLError
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from cinetally.schema import TABLES
 from cinetally.sources import fetch
 from cinetally.sources.http_transport import HttpTransport
-from cinetally.sources.services import Answer, LiveService, MovieService, RecordedService
-from tests.builders import START, table
+from cinetally.sources.services import Answer, LiveService, MovieService, RecordedService, split_by_id
+from tests.builders import START, session_settings, table
 from tests.comparison import assert_rows
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -138,6 +140,20 @@ def test_the_parts_of_a_recorded_fetch_do_not_read_the_log_again(spark, tmp_path
     assert_rows(fetch.land_movies(ids, service, f"{tmp_path}/landing"), EXPECTED.values())
 
 
+@pytest.mark.parametrize(("parts", "adaptive", "tasks"), [(2, "true", 8), (3, "false", 9), (11, "false", 11)])
+def test_all_tasks_share_the_cutting_into_parts_evenly(spark, parts, adaptive, tasks):
+    ids = [None, *range(8_000), 7]
+    with session_settings(spark, {"spark.sql.adaptive.enabled": adaptive, "spark.sql.shuffle.partitions": "8"}):
+        cut = split_by_id(table(spark, [(movie_id,) for movie_id in ids], "movie_id long"), parts)
+    writer = F.regexp_extract(F.input_file_name(), r"/part-(\d+)-[^/]*$", 1)
+    written = [part.select("movie_id", writer.alias("task")).collect() for part in cut]
+    shares = Counter(row.task for rows in written for row in rows)
+
+    assert max(shares.values()) < 1.2 * len(ids) / tasks
+    assert len(shares) == sum(len({row.task for row in rows}) for rows in written) == tasks
+    assert Counter(row.movie_id for rows in written for row in rows) == Counter(ids)
+
+
 def test_a_retry_replaces_the_failures_that_it_repairs(spark, tmp_path):
     fetch.land_movies(requests_for(spark, SCRIPTS), recorded(spark), str(tmp_path))
     back_up = Watched(RecordedService(table(spark, [(7, 1, START, 200, None, RECORD)], TABLES["api_responses"])))
